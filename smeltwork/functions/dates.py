@@ -3,18 +3,12 @@
 Times are `timestamp_ntz` throughout, so no result depends on the session's time zone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from smeltwork.functions.values import iso_date
-
-MONTH_NAMES = (
-    "january february march april may june july august september october november december"
-).split()
-
 # The ways in which reports print a date, as Spark datetime patterns.
 LABEL_STYLES = {
     "month_name": "MMMM",
@@ -24,10 +18,14 @@ LABEL_STYLES = {
     "short_day": "MMM dd, yyyy",
 }
 
-DATE_FORMS = ("long", "short", "iso")
-MONTH_STEPS = ("month", "30d")
+# The ways in which pages write a date: the exact shape of the text, and its Spark datetime pattern.
+DATE_FORMS = {
+    "long": ("[A-Za-z]+ [0-9]{1,2}, (?!0000)[0-9]{4}", "MMMM d, yyyy"),
+    "short": ("[A-Za-z]{3} [0-9]{1,2}, (?!0000)[0-9]{4}", "MMM d, yyyy"),
+    "iso": ("(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd"),
+}
 
-_NAMED_DATE = r"\A([A-Za-z]+) ([0-9]{1,2}), ((?!0000)[0-9]{4})\z"
+MONTH_STEPS = ("month", "30d")
 
 
 def timestamp_literal(moment: datetime) -> Column:
@@ -78,7 +76,7 @@ def short_date_text(text: Column, keep_commas: bool = True, width: int = 12) ->
     return F.substring(text if keep_commas else F.replace(text, F.lit(",")), 1, width)
 
 
-def parse_date_text(text: Column, forms: Sequence[str] = ("long",)) -> Column:
+def parse_date_text(text: Column, forms: Iterable[str] = ("long",)) -> Column:
     """The real date that all of `text` spells in one of `forms`, else null.
 
     The forms are `long` (March 5, 2024), `short` (Mar 5, 2024) and `iso` (2024-03-05). Month names
@@ -88,11 +86,5 @@ def parse_date_text(text: Column, forms: Sequence[str] = ("long",)) -> Column:
 
 
 def _date_in_form(text: Column, form: str) -> Column:
-    if form not in DATE_FORMS:
-        raise ValueError(f"form must be one of {DATE_FORMS}, not {form!r}")
-    if form == "iso":
-        return iso_date(text)
-    names = MONTH_NAMES if form == "long" else [name[:3] for name in MONTH_NAMES]
-    name, day, year = (F.regexp_extract(text, _NAMED_DATE, part) for part in (1, 2, 3))
-    month = F.find_in_set(F.lower(name), F.lit(",".join(names)))
-    return F.when(month > 0, F.concat_ws("-", year, month, day).try_cast("date"))
+    shape, pattern = DATE_FORMS[form]
+    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))

@@ -25,10 +25,9 @@ def strip_markup(html: Column) -> Column:
     Each pattern also consumes, and puts back, an opening that is never closed. Without that, a page
     full of stray `<` would be searched to its end once for each of them.
     """
-    uncommented = F.regexp_replace(html, r"<!--[^>]*-->|(<!--[^>]*+)", "$1")
-    return F.when(html.contains("<"), F.regexp_replace(uncommented, r"<[^>]*+>|(<[^>]*+)", "$1")).otherwise(
-        html
-    )
+    uncommented = F.regexp_replace(html, r"<!--(?:[^>]*-->|(?<=(<!--))([^>]*))", "$1$2")
+    untagged = F.regexp_replace(uncommented, r"<(?:[^>]*>|(?<=(<))([^>]*))", "$1$2")
+    return F.when(html.contains("<"), untagged).otherwise(html)
 
 
 def clean_title(html: Column, drop_latin1: bool = False) -> Column:

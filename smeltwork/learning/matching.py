@@ -16,10 +16,9 @@ from smeltwork.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_PLAIN_FIELDS = ("territory", "postcode", "segment", "signup_date")
-_FIELDS = ("customer_name", "email", "phone", *_PLAIN_FIELDS)
+_FIELDS = ("customer_name", "email", "phone", "territory", "postcode", "segment", "signup_date")
 _NATIONAL_NUMBER_DIGITS = 10
-_MAX_TYPOS = 3
+_MAX_TYPOS = 2
 
 
 def learn_matches(reviews: DataFrame, bronze: DataFrame, train_before: datetime) -> Learned:
@@ -47,21 +46,28 @@ def _comparable_records(reviews: DataFrame, bronze: DataFrame) -> DataFrame:
     values = {name: F.lower(strip_space(F.col(name))) for name in _FIELDS}
     without_extension = F.split(values["phone"], "ext|x")[0]
     values |= {
-        "customer_name": F.array_join(F.sort_array(words(F.col("customer_name"))), " "),
+        "customer_name": _plain_name(values["customer_name"]),
         "email": F.replace(values["email"], F.lit(" at "), F.lit("@")),
         "phone": F.right(normalize_phone(without_extension), F.lit(_NATIONAL_NUMBER_DIGITS)),
     }
-    return rows.select("source_seq", F.struct(*[non_empty(value).alias(name) for name, value in values.items()]).alias("record"))
+    record = F.struct(*[non_empty(value).alias(name) for name, value in values.items()])
+    return rows.select("source_seq", record.alias("record"))
+
+
+def _plain_name(name: Column) -> Column:
+    """`Lee, Ann "Annie"` as `ann lee`: no nickname, the given name first, and single spaces."""
+    without_nickname = F.regexp_replace(name, '"[^"]*"', " ")
+    return F.array_join(words(F.regexp_replace(without_nickname, r"(?s)\A([^,]*),(.*)", "$2 $1")), " ")
 
 
 def _evidence(left: Column, right: Column) -> Column:
-    """For each field, whether it agrees and whether it conflicts; a missing value does neither."""
+    """The signs for and against one person. A missing value gives no sign.
+
+    Strangers share names and housemates share contacts, so neither says much alone. A linear model
+    cannot see that by itself and gets their conjunction as a sign of its own.
+    """
+    agrees = {name: left[name] == right[name] for name in _FIELDS}
+    shares_contact = agrees["email"] | agrees["phone"] | agrees["postcode"]
     typos = F.levenshtein(left["customer_name"], right["customer_name"], _MAX_TYPOS)
-    signs = [
-        *[left[name] == right[name] for name in _FIELDS],
-        *[left[name] != right[name] for name in _FIELDS],
-        typos.between(0, 1),
-        typos >= 0,
-        F.arrays_overlap(F.split(left["customer_name"], " "), F.split(right["customer_name"], " ")),
-    ]
+    signs = [*agrees.values(), typos > 0, typos < 0, shares_contact, agrees["customer_name"] & shares_contact]
     return array_to_vector(F.array(*[F.when(sign, 1.0).otherwise(0.0) for sign in signs]))

@@ -9,7 +9,7 @@ from smeltwork.learning.forecast import forecast_record_counts
 from smeltwork.learning.highlights import learn_highlight_scores
 from smeltwork.learning.matching import learn_matches
 from smeltwork.learning.topics import discover_topics
-from smeltwork.releases.queries import stored_rules
+from smeltwork.releases.categories import stored_rules
 from smeltwork.sources.datasets import load
 
 NOTES_CUTOFF = date(2024, 7, 1)

@@ -3,17 +3,15 @@
 Clustering the notes themselves would group them by their stock sentences. So this works on phrases:
 
 1. Find the two-word title phrases that recur across sites, mostly in unclassified notes.
-2. Describe each phrase by the words that its notes' descriptions use more than others do. Over many
-   notes, the stock sentences cancel out.
-3. Cluster the phrases by those descriptions. A cluster is a topic, and its phrases are ready-made
-   keywords for a new rule.
+2. Find the words that each phrase's descriptions use far more than the others do. Over many notes,
+   the stock sentences cancel out.
+3. Group the phrases by those words, in one step of label propagation. A group is a topic, and its
+   phrases are ready-made keywords for a new rule.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,94 +21,98 @@ from smeltwork.functions.text import words
 from smeltwork.operators.classify import KeywordRules
 from smeltwork.operators.dedup import dedup_latest
 from smeltwork.operators.metrics import row_counts
-from smeltwork.operators.ranking import top_k
 from smeltwork.sources.scratch import materialize
 
-_CONTEXT_DIMENSIONS = 1_024
+# A word is telling of a phrase when its count exceeds the expected one by this many standard deviations.
+_TELLING_DEVIATIONS = 2.0
 
 
 @dataclass(frozen=True)
 class Topics:
-    """One row per topic, largest first, and the `topic_id` and `phrase` of each note that has a topic."""
+    """One row per topic, and the topic's `label` and own `phrase` for each note that has one."""
 
     topics: DataFrame
     notes: DataFrame
 
 
 def discover_topics(
-    notes: DataFrame, rules: KeywordRules, max_topics: int = 9, min_share: float = 0.004, min_sites: int = 2
+    notes: DataFrame, rules: KeywordRules, min_share: float = 0.004, min_sites: int = 2
 ) -> Topics:
-    """Group the unclassified notes into at most `max_topics` topics.
+    """Group the unclassified notes into topics, whose number follows from the data.
 
-    A phrase counts when at least `min_share` of those notes, on `min_sites` sites, have it in their title.
-    Each topic has a `label`, its `keywords`, its numbers of `notes` and `sites`, its `share_pct` of the
-    unclassified notes and an `example_title`.
+    A phrase counts when at least `min_share` of those notes, on `min_sites` sites, have it in their
+    title. That share also bounds the number of phrases, however large the archive is.
+
+    Each topic has a `topic_id` by size, a `label`, its `keywords`, its numbers of `notes` and `sites`,
+    its `share_pct` of the unclassified notes and an `example_title`.
     """
-    rows = notes.select("note_id", "site_id", "title", "description").distinct()
-    rows = rules.with_winner(rows, "title", "rule_id", "winner").withColumn("is_other", F.col("winner").isNull())
-    rows = materialize(rows.withColumn("phrases", _phrases(F.col("title"))))
+    rows = rules.with_winner(notes.select("note_id", "site_id", "title").distinct(), "title", "rule_id", "winner")
+    rows = materialize(rows.withColumns({"is_other": F.isnull("winner"), "phrases": _phrases(F.col("title"))}))
     total, others = rows.agg(F.count("*"), F.count_if("is_other")).first()
 
-    uses = rows.withColumn("phrase", F.explode("phrases"))
-    typical_share = (1 + others / max(total, 1)) / 2
-    recurring = (
-        uses.groupBy("phrase", "site_id")
-        .agg(F.count("*").alias("all"), F.count_if("is_other").alias("other"))
-        .groupBy("phrase")
-        .agg(F.sum("all").alias("all"), F.sum("other").alias("support"), F.count_if(F.col("other") > 0).alias("sites"))
-        .where((F.col("support") >= min_share * others) & (F.col("sites") >= min_sites))
-        .where(F.col("support") >= typical_share * F.col("all"))
-    )
-    candidates = uses.where("is_other").join(materialize(recurring), "phrase")
-    fields = ("note_id", "support", "phrase", "site_id", "title", "description")
-    members = materialize(dedup_latest(candidates.select(*fields), ["note_id"], ["support", "phrase"]))
-
-    members = members.join(materialize(_clustered_phrases(members, max_topics)), "phrase")
-    topics = top_k(_described(members, others), [F.desc("notes"), "label"], max_topics, "topic_id")
-    return Topics(
-        topics.select("topic_id", "label", "keywords", "notes", "sites", "share_pct", "example_title"),
-        members.join(topics.select("cluster", "topic_id"), "cluster").select("note_id", "topic_id", "phrase"),
-    )
+    uses = rows.select("note_id", "site_id", "title", "is_other", F.explode("phrases").alias("phrase"))
+    min_other_share = (1 + others / max(total, 1)) / 2
+    recurring = _recurring(uses, min_share * others, min_sites, min_other_share)
+    candidates = uses.where("is_other").join(recurring, "phrase")
+    members = materialize(dedup_latest(candidates, ["note_id"], ["support", "phrase"]))
+
+    descriptions = members.join(notes.select("note_id", "description").distinct(), "note_id")
+    labels = materialize(_phrase_labels(_telling_words(descriptions)))
+    members = members.join(labels, "phrase", "left").withColumn("label", F.coalesce("label", "phrase"))
+    return Topics(_described(members, others), members.select("note_id", "label", "phrase"))
 
 
 def _phrases(title: Column) -> Column:
     """The distinct pairs of neighbouring words in which neither is a stop word or names a release stage."""
-    ignored = "|".join([*StopWordsRemover.loadDefaultStopWords("english"), *STAGE_WORDS])
-    content = F.regexp_replace(F.lower(title), rf"(?<!\p{{L}})(?:{ignored})(?!\p{{L}})", "|")
-    return F.array_distinct(F.regexp_extract_all(content, F.lit(r"(?<!\p{L})(?=(\p{L}++[ -]\p{L}++))")))
-
-
-def _clustered_phrases(members: DataFrame, max_topics: int) -> DataFrame:
-    """Each `phrase` with its `cluster`."""
-    contexts = materialize(_contexts(members))
-    if contexts.count() <= max_topics:
-        return contexts.select("phrase", F.col("phrase").alias("cluster"))
-    model = BisectingKMeans(k=max_topics, distanceMeasure="cosine", seed=1, predictionCol="cluster").fit(contexts)
-    return model.transform(contexts).select("phrase", "cluster")
-
-
-def _contexts(members: DataFrame) -> DataFrame:
-    """For each phrase, a vector of how far each hashed description word exceeds its expected count."""
-    word = F.explode(F.array_append(words(F.coalesce("description", F.lit(""))), F.col("phrase")))
-    uses = members.select("phrase", word.alias("word"))
-    counts = row_counts(uses.withColumn("slot", F.pmod(F.hash("word"), F.lit(_CONTEXT_DIMENSIONS))), ["phrase", "slot"])
-    of_phrase, of_slot = (F.sum("n").over(Window.partitionBy(key)) for key in ("phrase", "slot"))
-    expected = of_phrase * (of_slot / counts.agg(F.sum("n")).scalar())
-    excess = counts.withColumn("excess", F.greatest((F.col("n") - expected) / F.sqrt(expected + 1), F.lit(1e-6)))
-    sparse = excess.groupBy("phrase").agg(F.map_from_entries(F.collect_list(F.struct("slot", "excess"))).alias("excess"))
-    slots = F.sequence(F.lit(0), F.lit(_CONTEXT_DIMENSIONS - 1))
-    dense = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("excess", slot), F.lit(0.0)))
-    return sparse.select("phrase", array_to_vector(dense).alias("features"))
+    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *STAGE_WORDS]
+    pairs = F.regexp_extract_all(F.lower(title), F.lit(r"(?<![\p{L}-])(?=(\p{L}[\p{L}-]*+ \p{L}[\p{L}-]*+))"))
+
+    def is_content(pair: Column) -> Column:
+        first, second = (F.substring_index(pair, " ", end) for end in (1, -1))
+        return ~first.isin(ignored) & ~second.isin(ignored)
+
+    return F.array_distinct(F.filter(pairs, is_content))
+
+
+def _recurring(uses: DataFrame, min_notes: float, min_sites: int, min_other_share: float) -> DataFrame:
+    """The phrases that are typical of unclassified notes, each with its number of them as `support`."""
+    support = F.col("support")
+    per_site = uses.groupBy("phrase", "site_id").agg(F.count("*").alias("n"), F.count_if("is_other").alias("other"))
+    counts = per_site.groupBy("phrase").agg(
+        F.sum("n").alias("n"), F.sum("other").alias("support"), F.count_if(F.col("other") > 0).alias("sites")
+    )
+    is_typical = (support >= min_notes) & (F.col("sites") >= min_sites) & (support >= min_other_share * F.col("n"))
+    return materialize(counts.where(is_typical).select("phrase", support))
+
+
+def _telling_words(descriptions: DataFrame) -> DataFrame:
+    """Each phrase's telling words, with the `excess` of their counts in standard deviations."""
+    word = F.explode(F.array_distinct(words(F.col("description"))))
+    counts = materialize(row_counts(descriptions.withColumn("word", word), ["phrase", "support", "word"]))
+    of_word = F.sum("n").over(Window.partitionBy("word"))
+    expected = F.col("of_phrase") * (of_word / counts.agg(F.sum("n")).scalar())
+    return (
+        counts.join(counts.groupBy("phrase").agg(F.sum("n").alias("of_phrase")), "phrase")
+        .withColumn("excess", (F.col("n") - expected) / F.sqrt(expected + 1))
+        .where(F.col("excess") >= _TELLING_DEVIATIONS)
+    )
+
+
+def _phrase_labels(telling: DataFrame) -> DataFrame:
+    """A word votes for the commonest phrase that it tells of, and a phrase follows its words' votes."""
+    leader = F.max(F.struct("support", "phrase")).over(Window.partitionBy("word"))["phrase"]
+    votes = telling.withColumn("label", leader).groupBy("phrase", "label").agg(F.sum("excess").alias("votes"))
+    return dedup_latest(votes, ["phrase"], ["votes"]).drop("votes")
 
 
 def _described(members: DataFrame, others: int) -> DataFrame:
     keywords = F.sort_array(F.collect_set(F.struct("support", "phrase")), asc=False)["phrase"]
     plainest = F.max(F.struct("support", -F.length("title"), "title"))["title"]
-    return members.groupBy("cluster").agg(
-        keywords[0].alias("label"),
+    topics = members.groupBy("label").agg(
         F.array_join(keywords, ", ").alias("keywords"),
         F.count("*").alias("notes"),
         F.count_distinct("site_id").alias("sites"),
         percentage(F.count("*"), F.lit(others)).alias("share_pct"),
         plainest.alias("example_title"),
     )
+    return topics.select(F.row_number().over(Window.orderBy(F.desc("notes"), "label")).alias("topic_id"), "*")

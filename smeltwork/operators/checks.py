@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltwork.functions.columns import column
 from smeltwork.functions.dates import seconds_between, timestamp_literal
 from smeltwork.functions.numbers import drop_percentage
 from smeltwork.operators.cleanse import label_flag
+from smeltwork.session import side_by_side
 from smeltwork.sources.datasets import literal_rows
 
 OK, FAILED = "OK", "FAILED"
@@ -40,7 +42,7 @@ def table_health(spark: SparkSession, tables: Sequence[str], as_of: datetime, mi
         shortfall = f"{records} rows, fewer than the minimum of {min_rows}" if records < min_rows else None
         return name, True, FAILED if shortfall else OK, records, columns, as_of, shortfall
 
-    return literal_rows(spark, map(probe, tables), _HEALTH_SCHEMA)
+    return literal_rows(spark, side_by_side(spark, [partial(probe, name) for name in tables]), _HEALTH_SCHEMA)
 
 
 def verdict(failed_checks: Column) -> Column:
@@ -49,8 +51,9 @@ def verdict(failed_checks: Column) -> Column:
 
 
 def quality_verdict(checks: DataFrame) -> DataFrame:
-    """Add the common `verdict` to the rows of one `table_health` report."""
-    return checks.withColumn("verdict", verdict(F.count_if(F.col("status") != OK).over(Window.partitionBy())))
+    """Add the common `verdict` to the rows, one per table, of a `table_health` report."""
+    failed = checks.where(F.col("status") != OK).take(1)
+    return checks.withColumn("verdict", verdict(F.lit(len(failed))))
 
 
 def reconcile_counts(counts: DataFrame, before: str, after: str, max_drop_pct: float = MAX_DROP_PCT) -> DataFrame:

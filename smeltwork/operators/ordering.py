@@ -76,7 +76,7 @@ def with_previous(
     name: str,
     block_rows: int = 20_000,
 ) -> DataFrame:
-    """Add an array of `value`, which must not be null, in the group's up to `depth` rows before each row.
+    """Add an array of `value` in the group's up to `depth` rows before each row, the nearest first.
 
     The sorted rows are cut into blocks, and the last `depth` rows of each block are lent to the next.
     """
@@ -84,15 +84,15 @@ def with_previous(
         raise ValueError("depth must lie between 1 and block_rows")
     position = F.col("_position")
     own_block = floor_divide(position, block_rows)
-    before = (
-        Window.partitionBy("_block", *map(column, group)).orderBy(position).rowsBetween(-depth, -1)
-    )
+    block = Window.partitionBy("_block", *map(column, group)).orderBy(position)
+    previous = F.array(*[F.lag("_value", back).over(block) for back in range(1, depth + 1)])
     return (
         with_position(rows, [*map(column, group), *order], "_position")
         .withColumn("_block", F.explode(F.sequence(own_block, floor_divide(position + depth, block_rows))))
-        .withColumn(name, F.collect_list(value).over(before))
+        .withColumn("_value", value)
+        .withColumn(name, F.slice(previous, 1, F.row_number().over(block) - 1))
         .where(F.col("_block") == own_block)
-        .drop("_position", "_block")
+        .drop("_position", "_block", "_value")
     )
 
 

@@ -8,7 +8,7 @@ compared, and no close pair can be missed.
 """
 
 from collections.abc import Iterator
-from itertools import combinations, product
+from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +59,7 @@ def similar_pairs(
 
 def _close_texts(texts: DataFrame, max_distance: int, crowded_texts: int) -> DataFrame:
     """Each pair of different close texts of a block once, the longer or later one as `other`."""
-    coarse, fine = max_distance + 1, 3 * max_distance + 1
+    coarse, fine = max_distance + 1, 2 * max_distance + 1
     crowded = materialize(texts.groupBy("block").count().where(F.col("count") > crowded_texts))
     sized = texts.join(crowded, "block", "left").select(
         "block",
@@ -97,15 +97,19 @@ def _recipes(segments: int, edits: int) -> Iterator[tuple[int, bool, tuple]]:
     Each is the growth in length, whether nothing moved, and the `edits + 1` runs of intact segments
     around the damaged ones, as `(first segment, end segment, shift)`.
     """
-    for damaged in combinations(range(segments), edits):
-        for changes in product(range(-edits, edits + 1), repeat=edits):
-            if sum(map(abs, changes)) <= edits and sum(changes) >= 0:
-                bounds = zip((0, *(segment + 1 for segment in damaged)), (*damaged, segments), strict=True)
-                runs = tuple(
-                    (first, end, sum(changes[:place]) if first < end else 0)
-                    for place, (first, end) in enumerate(bounds)
-                )
-                yield sum(changes), not sum(changes) and not any(shift for *_, shift in runs), runs
+    one_edit = product(range(segments), (-1, 0, 1))
+    for script in combinations_with_replacement(one_edit, edits):
+        growth = sum(change for _, change in script)
+        if growth < 0:
+            continue
+        # Edits that share a segment damage too few; the first intact segments make up the number.
+        damaged = sorted(list(dict.fromkeys([*(segment for segment, _ in script), *range(segments)]))[:edits])
+        bounds = zip((0, *(segment + 1 for segment in damaged)), (*damaged, segments), strict=True)
+        runs = tuple(
+            (first, end, sum(change for segment, change in script if segment < first < end))
+            for first, end in bounds
+        )
+        yield growth, not growth and not any(shift for *_, shift in runs), runs
 
 
 def _signature(run_count: int) -> Column:

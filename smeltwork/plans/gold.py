@@ -4,6 +4,7 @@ Dashboards read these tables, so an overwrite that would change their columns is
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from smeltwork.layers import GOLD_QUALITY, GOLD_SUMMARY, SILVER
 from smeltwork.operators.cleanse import stamp_snapshot
 from smeltwork.operators.metrics import completeness_breakdown, coverage_summary
 from smeltwork.run import Run
+from smeltwork.session import side_by_side
 from smeltwork.sources.tables import Namespace
 
 
@@ -37,8 +39,8 @@ def publish_quality_metrics(namespace: Namespace, run: Run) -> DataFrame:
 
 def publish_gold(namespace: Namespace, run: Run) -> None:
     """Replace both gold tables from silver."""
-    publish_customer_summary(namespace, run)
-    publish_quality_metrics(namespace, run)
+    jobs = (publish_customer_summary, publish_quality_metrics)
+    side_by_side(namespace.spark, [partial(job, namespace, run) for job in jobs])
 
 
 def _publish(namespace: Namespace, table: str, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from smeltwork.operators.skew import spread
 from smeltwork.plans import bronze, gold, silver, updates, validation
 from smeltwork.quality.loads import rolling_customers
 from smeltwork.releases.feed import FETCH_ORDER, PAGE
-from smeltwork.releases.queries import stored_rules
+from smeltwork.releases.categories import stored_rules
 from smeltwork.run import Run
 from smeltwork.sources.datasets import dataset_path, load
 from smeltwork.sources.scratch import scratch_namespace

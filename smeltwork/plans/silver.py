@@ -29,6 +29,7 @@ from smeltwork.operators.metrics import quality_summary
 from smeltwork.operators.profile import duplicate_count, null_profile
 from smeltwork.operators.ranking import preview_rows
 from smeltwork.run import Run
+from smeltwork.session import side_by_side
 from smeltwork.sources.tables import Namespace
 
 logger = logging.getLogger(__name__)
@@ -85,11 +86,11 @@ def rebuild_silver(namespace: Namespace, run: Run) -> DataFrame:
 def transform_silver(namespace: Namespace, run: Run) -> SilverReport:
     """Rebuild silver, and report on the quality of what went in and what came out."""
     bronze = namespace.read(BRONZE)
-    null_counts = null_profile(bronze).first().asDict()
-    duplicates = duplicate_count(bronze, [KEY]).first()
+    steps = (null_profile(bronze).first, duplicate_count(bronze, [KEY]).first, lambda: rebuild_silver(namespace, run))
+    nulls, duplicates, silver = side_by_side(namespace.spark, steps)
+    null_counts = nulls.asDict()
     logger.info("%s has %d duplicate ids and these nulls: %s", BRONZE, duplicates.duplicates, null_counts)
 
-    silver = rebuild_silver(namespace, run)
     counts = quality_summary(silver, QUALITY_COUNTS).first().asDict()
     kept = counts.pop("total_records")
     logger.info("%s keeps %d of %d rows: %s", SILVER, kept, duplicates.total_records, counts)

@@ -79,7 +79,7 @@ def size_anomalies(log: DataFrame, baseline_checks: int = 7, min_checks: int = 3
     lower, upper = (exact(F.col("sizes")[floor_divide(place, 2)]) for place in (known - 1, known))
     size, twice_baseline = exact(F.col("record_count")), F.col("twice_baseline")
     size_change = F.when(4 * size < twice_baseline, "drop").when(4 * size > 3 * twice_baseline, "jump")
-    column_change = F.col("column_count") - F.try_element_at("earlier.column_count", F.lit(-1))
+    column_change = F.col("column_count") - F.get("earlier.column_count", 0)
     return (
         checks.withColumn("sizes", F.sort_array("earlier.record_count"))
         .withColumn("twice_baseline", F.when(known >= min_checks, lower + upper))

@@ -1,8 +1,9 @@
-"""The keyword rules that apply when the caller supplies none."""
+"""Where keyword rules come from: a stored table, or the built-in list."""
 
 from pyspark.sql import SparkSession
 
 from smeltwork.operators.classify import KeywordRules
+from smeltwork.sources.datasets import load
 
 # Product areas of a data platform and the title keywords of each. An earlier area wins.
 DEFAULT_KEYWORDS = {
@@ -26,4 +27,10 @@ DEFAULT_KEYWORDS = {
 
 
 def default_rules(spark: SparkSession) -> KeywordRules:
+    """The rules that apply when the caller supplies none."""
     return KeywordRules.from_keywords(spark, DEFAULT_KEYWORDS)
+
+
+def stored_rules(spark: SparkSession, data_dir: str) -> KeywordRules:
+    """The rules in a data folder's `category_rules` table."""
+    return KeywordRules(load(spark, data_dir, "category_rules"))

@@ -46,10 +46,9 @@ def dated_notes(notes: DataFrame) -> DataFrame:
 
 def detail_listing(notes: DataFrame, rules: KeywordRules) -> DataFrame:
     """Every note, numbered from 1 by its real date, newest first; notes without one come last."""
-    rows = rules.classify(notes, "title").select(
-        *ARCHIVE_ORDER, "date_text", parse_date_text(F.col("date_text")).alias("published_on"), "category", "title"
-    )
-    return with_position(rows, [F.desc_nulls_last("published_on"), *ARCHIVE_ORDER], "row_no").select(
+    rows = notes.select(*ARCHIVE_ORDER, "title", "date_text", parse_date_text(F.col("date_text")).alias("published_on"))
+    numbered = with_position(rows, [F.desc_nulls_last("published_on"), *ARCHIVE_ORDER], "row_no")
+    return rules.classify(numbered, "title").select(
         "row_no",
         "note_id",
         "date_text",

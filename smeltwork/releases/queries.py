@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltwork.defaults import ARCHIVE_END
 from smeltwork.operators import sections
-from smeltwork.operators.classify import KeywordRules
 from smeltwork.operators.skew import spread
 from smeltwork.releases import feed, fetches, highlights, keywords, listings, trends
+from smeltwork.releases.categories import stored_rules
 from smeltwork.sources.datasets import load
 
 
-def stored_rules(spark: SparkSession, data_dir: str) -> KeywordRules:
-    """The keyword rules in a data folder's `category_rules` table."""
-    return KeywordRules(load(spark, data_dir, "category_rules"))
-
-
 def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "release_notes")
 

@@ -1,8 +1,10 @@
-"""Spark session setup."""
+"""Starting a Spark session, and running jobs in it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -24,6 +26,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Run independent Spark actions at the same time, so that one's last tasks do not idle the cluster.
+
+    Returns their results in order. If any fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `settings` that the session leaves unset, for the length of the block."""

@@ -24,6 +24,9 @@ from smeltwork.sources.storage import OwnFolder, StoragePath
 
 TARGET_FILE_BYTES = 64 * 1024 * 1024
 
+# Below this size, opening a file costs a scan more than reading it.
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 # Replaced files outlive this many further writes, so that queries already reading them can finish.
 GRACE_WRITES = 3
 
@@ -129,11 +132,13 @@ class Namespace:
         self._point_partitions(self.qualified(table), self._write_version(table, rows, partition_by, _PATCH))
         self._remove_own_retired(table)
 
-    def compact(self, table: str, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+    def compact(
+        self, table: str, target_bytes: int = TARGET_FILE_BYTES, small_bytes: int = SMALL_FILE_BYTES
+    ) -> bool:
         """Rewrite small files as fewer, near `target_bytes` each, and say whether that was needed.
 
-        A table whose files average a quarter of the target or more is left alone, so the call
-        costs only a listing after a write that sized its files well.
+        A table whose files average `small_bytes` or more is left alone, so after a write that sized
+        its files well the call costs only a listing.
         """
         rows = self.read(table)
         files = rows.inputFiles()
@@ -144,7 +149,7 @@ class Namespace:
             folders = [self._location(table)]
         sizes = [folder.total_bytes() for folder in folders]
         wanted = sum(max(1, math.ceil(size / target_bytes)) for size in sizes)
-        if len(files) <= wanted or sum(sizes) / len(files) >= target_bytes / 4:
+        if len(files) <= wanted or sum(sizes) / len(files) >= small_bytes:
             return False
         merged = rows.hint("rebalance", partition_by) if partition_by else rows.repartition(wanted)
         self.overwrite(table, merged, partition_by=partition_by)

@@ -56,3 +56,17 @@ def start_stream(
     )
     with default_settings(rows.sparkSession, _STATE_SETTINGS):
         return writer.start(queryName=namespace.qualified(table))
+
+
+def run_to_end(spark: SparkSession, start: Callable[[], StreamingQuery]) -> None:
+    """Start a stream and wait until it ends, raising its error if it fails.
+
+    Meanwhile a micro-batch's files are looked up with one task per core, not Spark's one per file.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        query = start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
