@@ -17,7 +17,7 @@ from smeltwork.plans.validation import ValidationReport, validate_layers
 from smeltwork.releases.categories import default_rules
 from smeltwork.run import Run
 from smeltwork.session import build_session
-from smeltwork.sources.scratch import release_scratch
+from smeltwork.sources.scratch import temporary_scratch
 from smeltwork.sources.tables import Namespace
 from smeltwork.sources.web import http_fetcher
 from smeltwork.streaming.customers import start_bronze_ingest
@@ -31,10 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltwork").setLevel(logging.INFO)
-    try:
+    with temporary_scratch():
         return options.command(build_session(options.master), options) or 0
-    finally:
-        release_scratch()
 
 
 def _customer_job(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -70,6 +68,7 @@ def _digest(spark: SparkSession, options: argparse.Namespace) -> None:
         fetches = updates.fetch_release_pages(sites, http_fetcher(), namespace, run, options.months)
     rules = KeywordRules(spark.read.parquet(options.rules)) if options.rules else default_rules(spark)
     digest = updates.publish_digest(fetches, rules, namespace, run.as_of.date(), options.months)
+    updates.report_feed(fetches, namespace, run.as_of.date(), options.months)
     updates.publish_weekly_summary(namespace, run.as_of.date(), options.months)
     digest.orderBy("site_id", "section", "rank").show(truncate=False)
 

@@ -2,6 +2,7 @@
 
 
 def whole_number(text: str, data_type: str = "INTEGER") -> str:
+    """Signed ASCII digits as a number. DuckDB's own cast would also take `7.9`."""
     digits = rf"regexp_extract({text}, '^[ \t\n\v\f\r]*([+-]?[0-9]+)[ \t\n\v\f\r]*$', 1)"
     return f"try_cast({digits} AS {data_type})"
 

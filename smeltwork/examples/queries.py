@@ -10,8 +10,8 @@ from smeltwork.defaults import CHECK_RUN, LOAD_RUN
 from smeltwork.functions import contacts, dates, numbers, stages, text, urls
 from smeltwork.operators import checks, cleanse, dedup, metrics, ranking
 from smeltwork.operators.skew import spread
-from smeltwork.releases.feed import ARCHIVE_ORDER, PAGE, fetched_sections
 from smeltwork.releases.categories import stored_rules
+from smeltwork.releases.feed import ARCHIVE_ORDER, PAGE, fetched_sections
 from smeltwork.sources.datasets import dataset_path, load
 from smeltwork.sources.scratch import scratch_namespace
 
@@ -39,7 +39,8 @@ def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three months up to each site's last fetch."""
-    sites = load(spark, data_dir, "page_fetches").groupBy("site_id").agg(F.max("fetched_at").cast("date").alias("as_of"))
+    last_fetch = F.max("fetched_at").cast("date").alias("as_of")
+    sites = load(spark, data_dir, "page_fetches").groupBy("site_id").agg(last_fetch)
     return sites.withColumn("month_start", F.explode(dates.trailing_months(F.col("as_of"))))
 
 

@@ -39,3 +39,13 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
 def non_empty(text: Column) -> Column:
     """`text`, with the empty string turned into null."""
     return F.nullif(text, F.lit(""))
+
+
+def row_digest(names: Iterable[str]) -> list[Column]:
+    """Two 64-bit hashes that together stand for a row's values in a shuffle.
+
+    Among a trillion rows, the chance that two different ones share both is below one in 10^14. Spark's
+    hashes skip nulls, so each value is hashed with whether it is one.
+    """
+    parts = [part for name in names for part in (column(name), F.isnull(column(name)))]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"digest_{seed}") for seed in (1, 2)]

@@ -31,6 +31,7 @@ def split_of(label: Column, is_early: Column) -> Column:
 
 
 def in_split(rows: DataFrame, split: str) -> DataFrame:
+    """The rows of one split."""
     return rows.where(F.col("split") == split)
 
 

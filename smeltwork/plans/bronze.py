@@ -13,10 +13,12 @@ from smeltwork.customers.records import KEY, PROFILE
 from smeltwork.layers import BRONZE
 from smeltwork.operators.cleanse import add_audit_columns
 from smeltwork.operators.ranking import preview_rows
-from smeltwork.quality.landing import checked_customer_lines
+from smeltwork.quality.landing import screened_lines
 from smeltwork.quality.loads import daily_customer_sketches, ingestion_stats
 from smeltwork.run import Run
+from smeltwork.session import side_by_side
 from smeltwork.sources.csv_files import Paths, list_files, read_by_header
+from smeltwork.sources.scratch import temporary_scratch
 from smeltwork.sources.tables import Namespace
 
 logger = logging.getLogger(__name__)
@@ -47,22 +49,19 @@ def bronze_rows(spark: SparkSession, source: Paths, run: Run) -> DataFrame:
     return add_audit_columns(read_by_header(spark, source, REQUIRED_COLUMNS), run, "source_file")
 
 
+@temporary_scratch()
 def load_bronze(source: str, namespace: Namespace, run: Run) -> BronzeReport:
     """Replace bronze, schema included, with the CSV files under `source`, and report on the result."""
     namespace.overwrite(BRONZE, bronze_rows(namespace.spark, source, run))
     namespace.compact(BRONZE)
     bronze = namespace.read(BRONZE)
-    stats = ingestion_stats(bronze).where(F.col("scope") == "all").first()
-    logger.info("%s holds %d records from %d files", BRONZE, stats.total_records, stats.source_files)
-    return BronzeReport(
-        stats.total_records,
-        stats.source_files,
-        stats.first_ingestion,
-        stats.last_ingestion,
-        sample=preview_rows(bronze).collect(),
-    )
+    overall = ingestion_stats(bronze).where(F.col("scope") == "all")
+    stats = overall.drop("scope", "ingestion_date", "runs").first().asDict()
+    logger.info("%s now holds %s", BRONZE, stats)
+    return BronzeReport(**stats, sample=preview_rows(bronze).collect())
 
 
+@temporary_scratch()
 def append_bronze(source: str, namespace: Namespace, run: Run) -> None:
     """Append the files under `source` that bronze does not hold yet, widening it by any new columns.
 
@@ -95,13 +94,13 @@ def screen_files(files: DataFrame, namespace: Namespace) -> DataFrame:
 
     Returns the quarantine: each bad line unchanged, with its file, its line number and its reason.
     """
-    lines = checked_customer_lines(files)
-    is_good = F.col("reason").isNull()
-    names = F.array_distinct("names")
-    values = F.transform(names, lambda name: F.element_at("fields", F.array_position("names", name).cast("int")))
-    record = F.map_from_arrays(names, F.when(F.size(names) == F.size("names"), F.col("fields")).otherwise(values))
-    namespace.overwrite(ACCEPTED_RECORDS, lines.where(is_good).select("file_id", "line_no", record.alias("record")))
-    return namespace.overwrite(QUARANTINED_LINES, lines.where(~is_good).drop("names", "fields"))
+    accepted, rejected = screened_lines(files)
+    writes = [
+        lambda: namespace.overwrite(ACCEPTED_RECORDS, accepted),
+        lambda: namespace.overwrite(QUARANTINED_LINES, rejected),
+    ]
+    side_by_side(namespace.spark, writes)
+    return namespace.read(QUARANTINED_LINES)
 
 
 def sketch_customers(bronze: DataFrame, namespace: Namespace) -> DataFrame:

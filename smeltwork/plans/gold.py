@@ -30,10 +30,12 @@ def quality_metrics(silver: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def publish_customer_summary(namespace: Namespace, run: Run) -> DataFrame:
+    """Replace the gold summary from the namespace's silver table."""
     return _publish(namespace, GOLD_SUMMARY, customer_summary(namespace.read(SILVER), run.as_of))
 
 
 def publish_quality_metrics(namespace: Namespace, run: Run) -> DataFrame:
+    """Replace the gold completeness breakdown from the namespace's silver table."""
     return _publish(namespace, GOLD_QUALITY, quality_metrics(namespace.read(SILVER), run.as_of))
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltwork.defaults import CHECK_RUN, DIGEST_DATE, LOAD_RUN
-from smeltwork.layers import BRONZE
+from smeltwork.layers import BRONZE, SILVER
 from smeltwork.operators.skew import spread
 from smeltwork.plans import bronze, gold, silver, updates, validation
 from smeltwork.quality.loads import rolling_customers
-from smeltwork.releases.feed import FETCH_ORDER, PAGE
 from smeltwork.releases.categories import stored_rules
+from smeltwork.releases.feed import FETCH_ORDER, PAGE
 from smeltwork.run import Run
 from smeltwork.sources.datasets import dataset_path, load
 from smeltwork.sources.scratch import scratch_namespace
@@ -51,7 +51,7 @@ def silver_transformation(spark: SparkSession, data_dir: str, run: Run = LOAD_RU
     """Build the silver table, logging the report on it."""
     namespace = _with_bronze(spark, data_dir)
     silver.transform_silver(namespace, run)
-    return namespace.read(silver.SILVER)
+    return namespace.read(SILVER)
 
 
 def silver_masked_export(spark: SparkSession, data_dir: str, salt: str = "salt-1") -> DataFrame:
@@ -105,9 +105,12 @@ def _fetch(spark: SparkSession, data_dir: str, fetcher: Fetcher, as_of: date) ->
 
 
 def updates_feed(spark: SparkSession, data_dir: str, as_of: date = DIGEST_DATE) -> DataFrame:
-    """Publish the classified updates of the trailing three months."""
+    """Publish the classified updates of the trailing three months, and their counts per page."""
     fetches, rules = load(spark, data_dir, "page_fetches"), stored_rules(spark, data_dir)
-    return updates.publish_feed(fetches, rules, scratch_namespace(spark, "releases"), as_of).updates
+    namespace = scratch_namespace(spark, "releases")
+    feed = updates.publish_feed(fetches, rules, namespace, as_of)
+    updates.report_feed(fetches, namespace, as_of)
+    return feed
 
 
 def updates_digest(spark: SparkSession, data_dir: str, as_of: date = DIGEST_DATE) -> DataFrame:

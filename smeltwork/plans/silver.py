@@ -30,6 +30,7 @@ from smeltwork.operators.profile import duplicate_count, null_profile
 from smeltwork.operators.ranking import preview_rows
 from smeltwork.run import Run
 from smeltwork.session import side_by_side
+from smeltwork.sources.scratch import temporary_scratch
 from smeltwork.sources.tables import Namespace
 
 logger = logging.getLogger(__name__)
@@ -149,6 +150,7 @@ def export_masked(
     return namespace.overwrite(MASKED_SILVER, mask_pii(silver, policy, salt).withColumnsRenamed(dict(names)))
 
 
+@temporary_scratch()
 def quarantine_dropped_rows(namespace: Namespace) -> DataFrame:
     """Store every bronze row that silver leaves out, with the reason."""
     return namespace.overwrite(DROPPED_ROWS, dropped_rows(namespace.read(BRONZE)))

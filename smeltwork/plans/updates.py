@@ -1,7 +1,6 @@
 """The release-notes jobs: fetch the pages, extract the updates, and publish the digest."""
 
 import logging
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 from smeltwork.functions.dates import trailing_months
 from smeltwork.functions.urls import page_url
 from smeltwork.operators.classify import KeywordRules
+from smeltwork.operators.cleanse import stamp_snapshot
 from smeltwork.operators.metrics import row_counts
 from smeltwork.releases.digest import digest_rows, written_summary
 from smeltwork.releases.feed import PAGE, WINDOW_MONTHS, combined_updates, in_window, updates_feed
 from smeltwork.releases.tracking import track_announcements
 from smeltwork.run import Run
-from smeltwork.operators.cleanse import stamp_snapshot
 from smeltwork.sources.tables import Namespace
 from smeltwork.sources.web import Fetcher, fetch_pages
 
@@ -23,21 +22,13 @@ logger = logging.getLogger(__name__)
 
 PAGE_REPLIES = "page_replies"
 UPDATES = "updates"
+PAGE_COUNTS = "updates_per_page"
 DIGEST = "updates_digest"
 WEEKLY_SUMMARIES = "weekly_summaries"
 COMBINED_UPDATES = "combined_updates"
 TRACKED_UPDATES = "tracked_updates"
 
 
-@dataclass(frozen=True)
-class FeedReport:
-    """The stored updates, their number, and their number per page, pages without any included."""
-
-    updates: DataFrame
-    total: int
-    per_page: DataFrame
-
-
 def fetch_release_pages(
     sites: DataFrame, fetcher: Fetcher, namespace: Namespace, run: Run, months: int = WINDOW_MONTHS
 ) -> DataFrame:
@@ -45,7 +36,7 @@ def fetch_release_pages(
 
     The stored rows carry `fetched_at` and `fetch_id`, so they are the fetches that the other jobs take.
     """
-    pages = sites.select("site_id", "base_url", F.explode(trailing_months(run.as_of.date(), months)).alias("month_start"))
+    pages = sites.withColumn("month_start", F.explode(trailing_months(run.as_of.date(), months)))
     urls = pages.select(*PAGE, page_url(F.col("base_url"), F.col("month_start")).alias("url"))
     replies = stamp_snapshot(fetch_pages(urls, fetcher), "fetched_at", run.as_of)
     return namespace.overwrite(PAGE_REPLIES, replies.withColumn("fetch_id", F.xxhash64(*PAGE, F.lit(run.run_id))))
@@ -53,14 +44,19 @@ def fetch_release_pages(
 
 def publish_feed(
     fetches: DataFrame, rules: KeywordRules, namespace: Namespace, as_of: date, months: int = WINDOW_MONTHS
-) -> FeedReport:
+) -> DataFrame:
     """Replace the table of classified updates for the months up to `as_of`."""
-    updates = namespace.overwrite(UPDATES, updates_feed(fetches, rules, as_of, months))
+    return namespace.overwrite(UPDATES, updates_feed(fetches, rules, as_of, months))
+
+
+def report_feed(fetches: DataFrame, namespace: Namespace, as_of: date, months: int = WINDOW_MONTHS) -> int:
+    """Store how many updates the feed has from each fetched page, 0 included, and return their total."""
     pages = in_window(fetches, as_of, months).select(*PAGE).distinct()
-    per_page = pages.join(row_counts(updates, PAGE, "updates"), list(PAGE), "left").fillna({"updates": 0})
-    total = updates.count()
-    logger.info("found %d updates in the %d months to %s", total, months, as_of)
-    return FeedReport(updates, total, per_page)
+    found = pages.join(row_counts(namespace.read(UPDATES), PAGE, "updates"), list(PAGE), "left")
+    per_page = namespace.overwrite(PAGE_COUNTS, found.fillna({"updates": 0}))
+    total, page_count = per_page.agg(F.coalesce(F.sum("updates"), F.lit(0)), F.count("*")).first()
+    logger.info("found %d updates on %d pages, listed in %s", total, page_count, PAGE_COUNTS)
+    return total
 
 
 def publish_digest(
@@ -68,7 +64,7 @@ def publish_digest(
 ) -> DataFrame:
     """Go from stored pages to the digest. All its sections describe the one stored feed."""
     feed = publish_feed(fetches, rules, namespace, as_of, months)
-    return namespace.overwrite(DIGEST, digest_rows(feed.updates, as_of, months))
+    return namespace.overwrite(DIGEST, digest_rows(feed, as_of, months))
 
 
 def publish_weekly_summary(namespace: Namespace, as_of: date, months: int = WINDOW_MONTHS) -> DataFrame:

@@ -48,11 +48,23 @@ def checked_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def checked_customer_lines(files: DataFrame) -> DataFrame:
-    """`checked_lines`, with the further reason `bad_key` for a line without a readable customer id."""
-    raw_id = F.get("fields", (F.array_position("names", KEY) - 1).cast("int"))
-    bad_key = F.when(whole_number(raw_id).isNull(), "bad_key")
-    return checked_lines(files).withColumn("reason", F.coalesce("reason", bad_key))
+def screened_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good lines, each as a `record` from column name to text, and the bad ones with their `reason`.
+
+    Beside the reasons of `checked_lines` there is `bad_key`, for a line without a readable customer id.
+    """
+
+    def field(name: Column | str) -> Column:
+        return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+
+    bad_key = F.when(whole_number(field(KEY)).isNull(), "bad_key")
+    lines = checked_lines(files).withColumn("reason", F.coalesce("reason", bad_key))
+
+    # A map takes each name once. Where a header repeats one, its first field counts.
+    names = F.array_distinct("names")
+    values = F.when(F.size(names) == F.size("names"), F.col("fields")).otherwise(F.transform(names, field))
+    record, is_good = F.map_from_arrays(names, values).alias("record"), F.col("reason").isNull()
+    return lines.where(is_good).select("file_id", "line_no", record), lines.where(~is_good).drop("names", "fields")
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
@@ -62,9 +74,10 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     set of the types that it fits, so the shuffle carries one row per column and task.
     """
     value = F.col("value")
+    named_values = F.when(F.col("reason").isNull(), F.arrays_zip("names", "fields"))
     values = (
         checked_lines(files)
-        .select(F.inline(F.when(F.col("reason").isNull(), F.arrays_zip("names", "fields"))).alias("column_name", "value"))
+        .select(F.inline(named_values).alias("column_name", "value"))
         .where(value != "")
         .select("column_name", _fitting_types(value).alias("fits"), has_leading_zero(value).alias("zero_led"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltwork.customers.records import KEY, PROFILE, keyed
-from smeltwork.functions.columns import column
+from smeltwork.functions.columns import column, row_digest
 from smeltwork.functions.dates import seconds_between
 from smeltwork.functions.numbers import exact
 from smeltwork.functions.values import whole_number
@@ -42,10 +42,13 @@ def ingestion_stats(bronze: DataFrame) -> DataFrame:
 
 def duplicate_counts(bronze: DataFrame) -> DataFrame:
     """How many rows repeat another's raw id, its id within one load, and the whole row."""
-    key_sets = {"customer": [KEY], "customer_in_run": [KEY, "pipeline_run_id"], "whole_row": bronze.columns}
-    return union_batches(
-        *[duplicate_count(bronze, keys).select(F.lit(name).alias("key_set"), "*") for name, keys in key_sets.items()]
-    )
+    key_sets = {
+        "customer": bronze.select(KEY),
+        "customer_in_run": bronze.select(KEY, "pipeline_run_id"),
+        "whole_row": bronze.select(*row_digest(bronze.columns)),
+    }
+    counts = {name: duplicate_count(keys, keys.columns) for name, keys in key_sets.items()}
+    return union_batches(*[row.select(F.lit(name).alias("key_set"), "*") for name, row in counts.items()])
 
 
 def reconcile_by_run(bronze: DataFrame) -> DataFrame:
@@ -70,7 +73,8 @@ def null_rate_drift(
     nulls = [F.count_if(column(name).isNull()).alias(name) for name in columns]
     daily = bronze.groupBy(_load_date()).agg(F.count("*").alias("records"), *nulls)
     before = Window.partitionBy("column_name").orderBy(F.unix_date("load_date")).rangeBetween(-baseline_days, -1)
-    rates = daily.unpivot(["load_date", "records"], list(map(column, columns)), "column_name", "null_count").withColumns(
+    counts = daily.unpivot(["load_date", "records"], list(map(column, columns)), "column_name", "null_count")
+    rates = counts.withColumns(
         {"base_records": F.sum("records").over(before), "base_nulls": F.sum("null_count").over(before)}
     )
     records, null_count, base_records, base_nulls = (

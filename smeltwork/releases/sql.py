@@ -4,23 +4,28 @@ _SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\
 
 
 def stripped(text: str) -> str:
+    """Without Unicode white space at either end."""
     return f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
 
 
 def without_markup(html: str) -> str:
+    """Without comments and tags."""
     return f"regexp_replace(regexp_replace({html}, '<!--[^>]*-->', '', 'g'), '<[^>]*>', '', 'g')"
 
 
 def clean_title(html: str) -> str:
+    """Without markup, invisible characters and outer white space."""
     invisible = r"[\x{80}-\x{9f}\x{200b}-\x{200f}\x{2028}-\x{202e}]"
     return stripped(f"regexp_replace({without_markup(html)}, '{invisible}', '', 'g')")
 
 
 def snippet(html: str) -> str:
+    """As one line of at most 250 characters."""
     return f"left(regexp_replace({stripped(without_markup(html))}, '{_SPACE}+', ' ', 'g'), 250)"
 
 
 def ellipsized(text: str, width: int) -> str:
+    """Cut to `width`, with dots where something was cut."""
     return f"left({text}, {width}) || if(length({text}) > {width}, '...', '')"
 
 

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
+from smeltwork.sources.storage import StoragePath
 from smeltwork.sources.tables import Namespace
 
 # How long an attempt that never closed, such as a killed one, keeps others out.
@@ -47,14 +48,13 @@ class RunLedger:
         of the same run; after any other run the tables are no longer this run's. `take_over` is the
         caller's word that an attempt which is still open has died.
         """
-        latest = next(self._attempts(), None)
-        if latest and self._is_open(latest) and not take_over:
-            raise NamespaceBusyError(f"run {latest.run_id!r} holds the namespace")
-        number = max((int(claim.name.partition(".")[0]) for claim in self._claims()), default=0) + 1
-        resumed = resume and latest and latest.run_id == run_id
-        attempt = Attempt(number, latest.first if resumed else number, run_id, time.time() + lease.total_seconds())
-        if number != (latest.number if latest else 0) + 1 and not take_over:
-            raise NamespaceBusyError("another run is claiming the namespace")
+        claims = self._claims()
+        latest = _read(claims[-1]) if claims else None
+        if claims and not take_over and (latest is None or self._is_open(latest)):
+            raise NamespaceBusyError(f"the run in {claims[-1].uri} holds the namespace")
+        number = int(claims[-1].name.removesuffix(".json")) + 1 if claims else 1
+        first = latest.first if resume and latest and latest.run_id == run_id else number
+        attempt = Attempt(number, first, run_id, time.time() + lease.total_seconds())
         try:
             self._file(number, "json").create(json.dumps(asdict(attempt)))
         except FileExistsError as error:
@@ -73,22 +73,23 @@ class RunLedger:
     def runs_awaiting(self, task: str) -> list[str]:
         """The ids of the runs begun since `task` last finished, the current one included."""
         waiting = set()
-        for attempt in self._attempts():
+        for attempt in filter(None, map(_read, reversed(self._claims()))):
             if self.is_finished(attempt, task):
                 break
             waiting.add(attempt.run_id)
         return sorted(waiting)
 
-    def _file(self, number: int, suffix: str):
+    def _file(self, number: int, suffix: str) -> StoragePath:
         return self._folder / f"{number:08d}.{suffix}"
 
-    def _claims(self):
+    def _claims(self) -> list[StoragePath]:
         return self._folder.children("*.json")
 
-    def _attempts(self) -> Iterator[Attempt]:
-        """Newest first. A claim is empty for the moment between its creation and its closing."""
-        texts = (claim.read_text() for claim in reversed(self._claims()))
-        return (Attempt(**json.loads(text)) for text in texts if text)
-
     def _is_open(self, attempt: Attempt) -> bool:
         return time.time() < attempt.expires_at and not self._file(attempt.number, "closed").exists()
+
+
+def _read(claim: StoragePath) -> Attempt | None:
+    """The attempt in a claim; None for one that has been created but not yet written."""
+    text = claim.read_text()
+    return Attempt(**json.loads(text)) if text else None

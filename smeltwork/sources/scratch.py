@@ -7,13 +7,27 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltwork.sources.storage import OwnFolder, StoragePath
+from smeltwork.sources.storage import StoragePath
 from smeltwork.sources.tables import Namespace
 
-_made: list[OwnFolder] = []
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders and namespaces made within the block when it ends.
+
+    Those made outside any such block stay, because a DataFrame that was handed out may still read them.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -32,20 +46,18 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> StoragePath:
     """A fresh path in the shared folder."""
     folder = StoragePath.of(spark, _shared_root(spark)).new_folder(f"{label}_{uuid.uuid4().hex}")
-    _made.append(folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
     return folder
 
 
 def scratch_namespace(spark: SparkSession, label: str) -> Namespace:
     """A fresh, empty namespace in the shared folder."""
     folder = scratch_folder(spark, label)
-    return Namespace(spark, folder.name, folder.uri)
-
-
-def release_scratch() -> None:
-    """Remove the scratch folders that this process made. DataFrames that read them stop working."""
-    while _made:
-        _made.pop().remove()
+    namespace = Namespace(spark, folder.name, folder.uri)
+    if cleanup := _cleanup.get():
+        cleanup.callback(spark.sql, f"DROP NAMESPACE {namespace.name} CASCADE")
+    return namespace
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -97,3 +99,12 @@ class OwnFolder(StoragePath):
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+
+    @contextmanager
+    def removed_on_error(self) -> Iterator[OwnFolder]:
+        """Clear away what a failed write leaves in the folder."""
+        try:
+            yield self
+        except Exception:
+            self.remove()
+            raise

@@ -4,7 +4,7 @@ Spark's own overwrite empties a Parquet table before it writes. Here each write
 and only when that is complete is the catalog pointed at it. A table's folder looks like this:
 
     silver_customers/v000001/               all rows, from an overwrite
-    silver_customers/v000001/batch-x/       rows appended since
+    silver_customers/v000001/rows-.../      rows appended since
     silver_customers/v000002-patch/p=7/     new content for some partitions
 
 A table takes one writer at a time and any number of readers.
@@ -12,6 +12,7 @@ A table takes one writer at a time and any number of readers.
 
 import math
 import re
+import time
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -73,19 +74,22 @@ class Namespace:
         self, table: str, rows: DataFrame, *, replace_schema: bool = True, partition_by: str | None = None
     ) -> DataFrame:
         """Replace the table with `rows`, which may be derived from it, and return it read back."""
-        if not replace_schema and self.exists(table):
-            _require_same_columns(table, _column_types(self.read(table).schema), _column_types(rows.schema))
+        if self.exists(table):
+            if self.spark.catalog.getTable(self.qualified(table)).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is a view or a managed table, which a namespace does not replace")
+            if not replace_schema:
+                _require_same_columns(table, _column_types(self.read(table).schema), _column_types(rows.schema))
         self._publish(table, self._write_version(table, rows, partition_by), rows.schema, partition_by)
         self._remove_own_retired(table)
         return self.read(table)
 
     def append(
         self, table: str, rows: DataFrame, *, batch: str | None = None, merge_schema: bool = False
-    ) -> None:
+    ) -> bool:
         """Add all of `rows` or none, matching columns by name and creating the table on first use.
 
-        A named `batch` is added once, however often the call is repeated. With `merge_schema`, new
-        columns widen the table, and rows that lack a column read it as null.
+        A named `batch` is added once: a repeated call does not compute `rows` and returns False. With
+        `merge_schema`, new columns widen the table, and rows that lack a column read it as null.
         """
         batch = _checked(batch or uuid.uuid4().hex)
         if not self.exists(table):
@@ -98,15 +102,17 @@ class Namespace:
         # The receipt stays behind when its rows move into the table. A repeated call that finds it
         # has at most that move left to do.
         receipt = self.folder / table / "_batches" / batch
-        if not receipt.exists():
-            pending = self.folder / table / f"_pending-{uuid.uuid4().hex}"
-            rows.write.parquet((pending / "rows").uri)
-            pending.rename(receipt)
+        is_new = not receipt.exists()
+        if is_new:
+            with (self.folder / table).new_folder(f"_pending-{uuid.uuid4().hex}").removed_on_error() as pending:
+                rows.write.parquet((pending / "rows").uri)
+                pending.rename(receipt)
         if added:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({added.toDDL()})")
         if (receipt / "rows").exists():
-            (receipt / "rows").rename(current / f"batch-{batch}")
+            (receipt / "rows").rename(current / f"rows-{time.time_ns()}-{batch}")
         self.spark.catalog.refreshTable(self.qualified(table))
+        return is_new
 
     def read_partitions(self, table: str, wanted: DataFrame) -> DataFrame | None:
         """The stored rows of the partitions that the one column of `wanted` names; None without a table."""
@@ -162,7 +168,8 @@ class Namespace:
     def retired_folders(self, table: str) -> list[str]:
         """Folders of replaced rows, for a retention job to clear. A run removes only those it wrote."""
         versions = self._complete_versions(table)
-        return [version.uri for version in versions if version not in _live(versions)]
+        live = _live(versions)
+        return [version.uri for version in versions if version not in live]
 
     def _location(self, table: str) -> StoragePath:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
@@ -182,9 +189,9 @@ class Namespace:
         self, table: str, rows: DataFrame, partition_by: str | None, kind: str = ""
     ) -> StoragePath:
         number = max(map(_number, self._versions(table)), default=0) + 1
-        version = (self.folder / table).new_folder(f"v{number:06d}{kind}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(version.uri, partitionBy=partition_by)
+        with (self.folder / table).new_folder(f"v{number:06d}{kind}").removed_on_error() as version:
+            writer.parquet(version.uri, partitionBy=partition_by)
         self._made.setdefault(table, []).append(version)
         return version
 
@@ -194,8 +201,6 @@ class Namespace:
         """Make a complete version the whole table."""
         name = self.qualified(table)
         known = self.exists(table)
-        if known and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is managed by someone else and is not replaced")
         if known and not partition_by and self._keeps_definition(table, schema):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION :uri", {"uri": version.uri})
             return

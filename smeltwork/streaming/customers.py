@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltwork.customers.records import COVERAGE, FLAGS, KEY, LOAD_ORDER, flagged, keyed
+from smeltwork.functions.columns import quoted
 from smeltwork.layers import BRONZE, SILVER
 from smeltwork.operators.cleanse import add_audit_columns
 from smeltwork.operators.dedup import dedup_latest
@@ -15,6 +16,8 @@ from smeltwork.plans.bronze import REQUIRED_COLUMNS
 from smeltwork.plans.silver import ID_BLOCK, id_block, merge_silver
 from smeltwork.run import Run
 from smeltwork.sources.csv_files import read_by_header
+from smeltwork.sources.datasets import literal_rows
+from smeltwork.sources.scratch import temporary_scratch
 from smeltwork.sources.storage import literal_glob
 from smeltwork.sources.tables import Namespace
 from smeltwork.streaming.runner import FILES_PER_BATCH, arriving_files, start_stream
@@ -55,12 +58,18 @@ def start_bronze_ingest(
     through the batch reader, which splits large ones and follows each file's own header.
     """
 
+    def audited(records: DataFrame) -> DataFrame:
+        return add_audit_columns(records, Run(run_id, _now()), "source_file")
+
+    @temporary_scratch()
     def load(files: DataFrame, number: int) -> None:
-        paths = [row.path for row in files.collect()]
-        records = read_by_header(files.sparkSession, paths, columns, keep_others=False)
-        audited = add_audit_columns(records, Run(run_id, _now()), "source_file")
-        namespace.append(BRONZE, audited, batch=f"stream_{number}", merge_schema=True)
+        if paths := [row.path for row in files.collect()]:
+            records = read_by_header(files.sparkSession, paths, columns, keep_others=False)
+            namespace.append(BRONZE, audited(records), batch=f"stream_{number}", merge_schema=True)
 
+    if not namespace.exists(BRONZE):
+        declared = ", ".join(f"{quoted(name)} string" for name in (*columns, "source_file"))
+        namespace.overwrite(BRONZE, audited(literal_rows(namespace.spark, [], declared)))
     reader = arriving_files(namespace.spark, files_per_batch)
     files = reader.load(literal_glob(source), "binaryFile", _FILE_LISTING).select("path")
     return start_stream(files, namespace, BRONZE, load, every)
@@ -86,8 +95,8 @@ def start_segment_coverage(bronze: DataFrame, namespace: Namespace, *, every: st
             rows = rows.unionByName(namespace.read(_CUSTOMER_STATES).where(touched))
         namespace.replace_partitions(_CUSTOMER_STATES, dedup_latest(rows, [KEY], LOAD_ORDER), ID_BLOCK)
 
-        customers = namespace.read(_CUSTOMER_STATES).where(touched)
-        counts = customers.groupBy(ID_BLOCK, "segment").agg(F.count("*").alias("total_customers"), *flag_counts(COVERAGE))
+        customers = namespace.read(_CUSTOMER_STATES).where(touched).groupBy(ID_BLOCK, "segment")
+        counts = customers.agg(F.count("*").alias("total_customers"), *flag_counts(COVERAGE))
         if namespace.exists(_BLOCK_COUNTS):
             counts = counts.unionByName(namespace.read(_BLOCK_COUNTS).where(~touched))
         counts = namespace.overwrite(_BLOCK_COUNTS, counts.hint("rebalance")).drop(ID_BLOCK)

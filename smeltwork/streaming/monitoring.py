@@ -1,11 +1,13 @@
 """Watching loads and their checks as they happen."""
 
-from datetime import timedelta
+import math
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltwork.functions.dates import seconds_between, timestamp_literal
 from smeltwork.functions.numbers import drop_percentage
 from smeltwork.layers import BRONZE, SILVER
 from smeltwork.operators.checks import MAX_DROP_PCT, OK
@@ -73,7 +75,8 @@ def start_drop_rate_alerts(
             F.col("record_count").alias(f"{side}_records"),
         )
 
-    slot = F.floor((time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)") / int(within.total_seconds()))
+    seconds = seconds_between(timestamp_literal(datetime(1970, 1, 1)), time)
+    slot = F.floor(seconds / math.ceil(within.total_seconds())).cast("bigint")
     bronze = checks_of(BRONZE, "bronze", F.array(slot))
     silver = checks_of(SILVER, "silver", F.array(slot, slot - 1))
     gap = F.col("silver_checked_at") - F.col("bronze_checked_at")
@@ -86,6 +89,8 @@ def start_drop_rate_alerts(
     )
 
     def append(batch: DataFrame, number: int) -> None:
-        namespace.append(DROP_ALERTS, batch, batch=f"stream_{number}")
+        if not namespace.append(DROP_ALERTS, batch, batch=f"stream_{number}"):
+            # Its alerts are stored already, but the join saves its state only when it is computed.
+            batch.write.format("noop").mode("append").save()
 
     return start_stream(alerts, namespace, DROP_ALERTS, append, every)

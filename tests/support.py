@@ -71,7 +71,10 @@ def start_session(folder: Path) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "scratch"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        # The suite runs thousands of tiny jobs, which call-site capture and the optimising JIT only slow.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
@@ -90,6 +93,25 @@ def table(spark: SparkSession, name: str, *records: dict) -> DataFrame:
     return literal_rows(spark, [[record.get(column) for column in columns] for record in filled], SCHEMAS[name])
 
 
+def section(anchor: str, title: str, text: str = "Text", date_text: str = "March 5, 2025") -> str:
+    """The HTML of one dated announcement."""
+    return f"<h2 id={anchor}>{title}</h2><p><strong>{date_text}</strong></p><p>{text}</p>"
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write text files, byte for byte, and return their folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan, after running it so that adaptive execution has had its say."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     found = [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
