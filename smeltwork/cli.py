@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import UTC, datetime
 from importlib import import_module
 from pprint import pprint
@@ -39,7 +38,8 @@ def _customer_job(spark: SparkSession, options: argparse.Namespace) -> int:
     job = medallion.run_incremental if options.append else medallion.run_daily
     namespace = _namespace(spark, options)
     outcome = job(options.source, namespace, _run(options), resume=options.resume, take_over=options.take_over)
-    pprint({task: asdict(report) for task, report in outcome.reports.items() if report}, sort_dicts=False)
+    for report in filter(None, outcome.reports.values()):
+        pprint(report, sort_dicts=False)
     return _show_validation(outcome.validation)
 
 

@@ -69,7 +69,7 @@ def append_bronze(source: str, namespace: Namespace, run: Run) -> None:
     that record cannot disagree with the rows, and no file is loaded twice however a run ended.
     """
     for paths in _unloaded(source, namespace):
-        namespace.append(BRONZE, bronze_rows(namespace.spark, paths, run), merge_schema=True)
+        namespace.append(BRONZE, bronze_rows(namespace.spark, paths, run).hint("rebalance"), merge_schema=True)
 
 
 def _unloaded(source: str, namespace: Namespace) -> Iterator[Paths]:

@@ -3,12 +3,13 @@
 Lines end in LF or CRLF. Double quotes may enclose a field, and inside them a backslash escapes a quote.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from smeltwork.functions.columns import column
 from smeltwork.functions.csv import csv_fields, is_blank
 from smeltwork.sources.scratch import materialize
 from smeltwork.sources.storage import literal_glob
@@ -44,21 +45,14 @@ def read_by_header(
     """
     headers = materialize(_headers(spark, paths))
     found, width = _header_names(headers)
-    known = {name.lower(): name for name in [*(found if keep_others else []), *columns]}
-    known.pop("source_file", None)
+    wanted = _by_lower_case([*(found if keep_others else []), *columns])
+    wanted.pop("source_file", None)
 
     lowered = F.transform("names", lambda name: F.lower(name))
-    places = F.transform(F.lit(list(known)), lambda name: (F.array_position(lowered, name) - 1).cast("int"))
+    places = F.transform(F.lit(list(wanted)), lambda name: (F.array_position(lowered, name) - 1).cast("int"))
     layouts = headers.select("source_file", places.alias("_places"))
-
-    positional = ", ".join(f"_{place} string" for place in range(max(width, 1)))
-    records = spark.read.csv(_literal(paths), positional, header=True, recursiveFileLookup=True)
-    fields = [F.get("_fields", F.get("_places", at)).alias(name) for at, name in enumerate(known.values())]
-    return (
-        records.select(F.col(_FILE).alias("source_file"), F.array(*records.columns).alias("_fields"))
-        .join(layouts, "source_file")
-        .select(*fields, "source_file")
-    )
+    fields = [F.get("_fields", F.get("_places", at)).alias(name) for at, name in enumerate(wanted.values())]
+    return _positional(spark, paths, found[:width]).join(layouts, "source_file").select(*fields, "source_file")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +75,21 @@ def _literal(paths: Paths) -> list[str]:
     return [literal_glob(path) for path in ([paths] if isinstance(paths, str) else paths)]
 
 
+def _by_lower_case(names: Iterable[str]) -> dict[str, str]:
+    """Spark's column names ignore case, so names that differ only in it are one column."""
+    return {name.lower(): name for name in names}
+
+
+def _positional(spark: SparkSession, paths: Paths, likely_names: Sequence[str]) -> DataFrame:
+    """Each record's `_fields` in file order. The names only keep Spark from warning about every header."""
+    schema = StructType([StructField(name, StringType()) for name in likely_names or ["none"]])
+    records = spark.read.csv(
+        _literal(paths), schema, header=True, recursiveFileLookup=True, columnNameOfCorruptRecord=""
+    )
+    file = records.metadataColumn("_metadata")["file_path"]
+    return records.select(file.alias("source_file"), F.array(*map(column, schema.names)).alias("_fields"))
+
+
 def _headers(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each file's column `names`. Only a file's first split is read."""
     lines = (
@@ -114,4 +123,5 @@ def _header_names(headers: DataFrame) -> tuple[list[str], int]:
     )
     if len(names) > MAX_COLUMNS:
         raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do the files have headers?")
-    return [row.name for row in names], max((row.rightmost + 1 for row in names), default=0)
+    width = max((row.rightmost + 1 for row in names), default=0)
+    return list(_by_lower_case(row.name for row in names).values()), width

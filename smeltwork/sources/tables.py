@@ -79,8 +79,9 @@ class Namespace:
                 raise ValueError(f"{table} is a view or a managed table, which a namespace does not replace")
             if not replace_schema:
                 _require_same_columns(table, _column_types(self.read(table).schema), _column_types(rows.schema))
-        self._publish(table, self._write_version(table, rows, partition_by), rows.schema, partition_by)
-        self._remove_own_retired(table)
+        version = self._write_version(table, rows, partition_by)
+        self._publish(table, version, rows.schema, partition_by)
+        self._remove_own_retired(table, version)
         return self.read(table)
 
     def append(
@@ -135,8 +136,9 @@ class Namespace:
         if self.partition_column(table) != partition_by:
             raise ValueError(f"{table} is not partitioned by {partition_by}")
         rows, _ = _aligned(table, rows, self.read(table).schema, merge_schema=False)
-        self._point_partitions(self.qualified(table), self._write_version(table, rows, partition_by, _PATCH))
-        self._remove_own_retired(table)
+        version = self._write_version(table, rows, partition_by, _PATCH)
+        self._point_partitions(self.qualified(table), version)
+        self._remove_own_retired(table, version)
 
     def compact(
         self, table: str, target_bytes: int = TARGET_FILE_BYTES, small_bytes: int = SMALL_FILE_BYTES
@@ -168,8 +170,10 @@ class Namespace:
     def retired_folders(self, table: str) -> list[str]:
         """Folders of replaced rows, for a retention job to clear. A run removes only those it wrote."""
         versions = self._complete_versions(table)
-        live = _live(versions)
-        return [version.uri for version in versions if version not in live]
+        # After a stop between a write and its publication, the catalog still reads an older version.
+        in_use = {part for file in self.read(table).inputFiles() for part in file.split("/")[-3:-1]}
+        in_use |= {version.name for version in _live(versions)}
+        return [version.uri for version in versions if version.name not in in_use]
 
     def _location(self, table: str) -> StoragePath:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
@@ -185,19 +189,14 @@ class Namespace:
     def _complete_versions(self, table: str) -> list[StoragePath]:
         return [version for version in self._versions(table) if (version / "_SUCCESS").exists()]
 
-    def _write_version(
-        self, table: str, rows: DataFrame, partition_by: str | None, kind: str = ""
-    ) -> StoragePath:
+    def _write_version(self, table: str, rows: DataFrame, partition_by: str | None, kind: str = "") -> OwnFolder:
         number = max(map(_number, self._versions(table)), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         with (self.folder / table).new_folder(f"v{number:06d}{kind}").removed_on_error() as version:
             writer.parquet(version.uri, partitionBy=partition_by)
-        self._made.setdefault(table, []).append(version)
         return version
 
-    def _publish(
-        self, table: str, version: StoragePath, schema: StructType, partition_by: str | None
-    ) -> None:
+    def _publish(self, table: str, version: StoragePath, schema: StructType, partition_by: str | None) -> None:
         """Make a complete version the whole table."""
         name = self.qualified(table)
         known = self.exists(table)
@@ -245,9 +244,10 @@ class Namespace:
         for patch in patches:
             self._point_partitions(self.qualified(table), patch)
 
-    def _remove_own_retired(self, table: str) -> None:
+    def _remove_own_retired(self, table: str, published: OwnFolder) -> None:
         """Keep a long-running writer from piling up the versions that it wrote and replaced itself."""
-        made = self._made[table]
+        made = self._made.setdefault(table, [])
+        made.append(published)
         settled = made[:-GRACE_WRITES]
         for version in set(settled) - set(_live(settled)):
             version.remove()

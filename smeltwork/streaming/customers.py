@@ -65,7 +65,7 @@ def start_bronze_ingest(
     def load(files: DataFrame, number: int) -> None:
         if paths := [row.path for row in files.collect()]:
             records = read_by_header(files.sparkSession, paths, columns, keep_others=False)
-            namespace.append(BRONZE, audited(records), batch=f"stream_{number}", merge_schema=True)
+            namespace.append(BRONZE, audited(records).hint("rebalance"), batch=f"stream_{number}", merge_schema=True)
 
     if not namespace.exists(BRONZE):
         declared = ", ".join(f"{quoted(name)} string" for name in (*columns, "source_file"))

@@ -14,7 +14,7 @@ def test_the_exit_status_follows_the_verdict(namespace, tmp_path, capsys):
     assert command("validate", namespace) == 1
     source = write_files(tmp_path / "landing", {"a.csv": "customer_id,email\n1,a@example.com\n"})
     assert command("customers", namespace, "--source", source, "--run-time", "2025-04-01T01:00+02:00") == 0
-    assert "'rows_kept': 1" in capsys.readouterr().out
+    assert "rows_kept=1" in capsys.readouterr().out
     assert rows(namespace.read(BRONZE), "ingestion_date", "pipeline_run_id") == [("2025-03-31", "run-20250331T230000")]
     assert command("validate", namespace, "--min-rows", "2") == 1
 

@@ -52,6 +52,11 @@ def test_empty_and_repeated_header_names_lose_no_column(spark, tmp_path):
     assert (records.columns, rows(records)) == (["id", "_c1", "ID_c2"], [("1", "2", "3")])
 
 
+def test_header_names_that_spark_reserves_are_ordinary_columns(spark, tmp_path):
+    records = read_by_header(spark, write_files(tmp_path, {"a.csv": "_corrupt_record,_metadata,id\n1,2,3\n"}))
+    assert rows(records) == [("1", "2", "3", f"file:{tmp_path}/a.csv")]
+
+
 def test_a_large_file_is_read_in_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 2_000})
     numbers = [f"{n:05d}" for n in range(2_000)]

@@ -125,6 +125,13 @@ def test_a_run_removes_only_the_versions_that_it_wrote(spark, namespace, tmp_pat
     assert [Path(uri).name for uri in later_run.retired_folders("t")] == kept[:-1]
 
 
+def test_a_version_that_is_still_read_is_never_retired(spark, namespace, monkeypatch):
+    namespace.overwrite("t", spark.range(1))
+    monkeypatch.setattr(Namespace, "_publish", lambda *_: None)
+    namespace.overwrite("t", spark.range(2))
+    assert namespace.retired_folders("t") == []
+
+
 def test_registered_files_are_never_changed(spark, namespace, tmp_path):
     outside = tmp_path / "outside"
     spark.range(4).write.parquet(str(outside))
