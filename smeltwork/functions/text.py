@@ -9,6 +9,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 SPACE_PATTERN = r"\p{IsWhite_Space}"
+WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
 # Controls, zero-width characters, separators and direction marks that heading anchors leave behind.
 _INVISIBLE = r"[\u0080-\u009f\u200b-\u200f\u2028-\u202e]"
@@ -57,6 +58,6 @@ def contains_word(text: Column, word: Column) -> Column:
     return text.contains(word) & F.rlike(text, F.concat(F.lit(r"(?<!\w)\Q"), literal, F.lit(r"\E(?!\w)")))
 
 
-def words(text: Column, pattern: str = r"[\p{L}\p{N}_]+") -> Column:
+def words(text: Column, pattern: str = WORD_PATTERN) -> Column:
     """The matches of `pattern` in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)

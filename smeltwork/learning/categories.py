@@ -47,6 +47,7 @@ def _with_prediction(rows: DataFrame) -> DataFrame:
     categories = F.lit(names)
     counter = term_counter(training, min_rows=3)
     examples = training.withColumn("label", F.array_position(categories, F.col("editor_category")) - 1)
-    model = NaiveBayes().fit(counter.transform(examples.where(F.col("label") >= 0)))
+    bayes = NaiveBayes(rawPredictionCol="", probabilityCol="")
+    model = bayes.fit(counter.transform(examples.where(F.col("label") >= 0)))
     scored = model.transform(counter.transform(rows))
     return scored.withColumn("predicted_category", categories[F.col("prediction").cast("int")])

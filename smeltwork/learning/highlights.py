@@ -29,7 +29,7 @@ def learn_highlight_scores(notes: DataFrame, train_before: date) -> Learned:
     split = split_of(F.col("editor_pick"), F.col("month_start") < train_before)
     rows = notes.select("note_id", "site_id", split, "editor_pick", "title", "description").distinct()
     rows = rows.select("*", note_terms())
-    counter = term_counter(in_split(rows, TRAIN), min_rows=10, binary=True)
+    counter = term_counter(materialize(in_split(rows, TRAIN).select("terms")), min_rows=10, binary=True)
     scored = with_probability(counter.transform(rows), "editor_pick", "score", prior_strength=10)
     scored = materialize(scored.select("note_id", "site_id", "split", "editor_pick", "score"))
 

@@ -4,11 +4,11 @@ import operator
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltwork.functions.text import words
+from smeltwork.functions.text import WORD_PATTERN
 from smeltwork.sources.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -16,6 +16,9 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # The size of a text model, whatever the size of the archive.
 MAX_VOCABULARY = 50_000
 
+# A term that all notes have, so that the vocabulary is not empty even if their texts are.
+_EVERY_NOTE = "_"
+
 
 @dataclass(frozen=True)
 class Learned:
@@ -36,21 +39,16 @@ def in_split(rows: DataFrame, split: str) -> DataFrame:
 
 
 def note_terms() -> Column:
-    """The words of a note. A word in the title is another term than the same word in the description."""
-    title, description = (words(F.coalesce(name, F.lit(""))) for name in ("title", "description"))
-    return F.concat(F.transform(title, lambda word: F.concat(F.lit("title:"), word)), description).alias("terms")
+    """The words of a note. Those of the title are upper-case, which gives them weights of their own."""
+    text = F.concat_ws(" ", F.lit(_EVERY_NOTE), F.upper("title"), F.lower("description"))
+    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("terms")
 
 
 def term_counter(training: DataFrame, min_rows: int, binary: bool = False) -> CountVectorizerModel:
     """Turns `terms` into `features`, over the commonest terms that at least `min_rows` training rows hold."""
-    holders = training.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    common = holders.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "term").take(MAX_VOCABULARY)
-    return vocabulary_counter([row.term for row in common], binary)
-
-
-def vocabulary_counter(vocabulary: list[str], binary: bool = False) -> CountVectorizerModel:
-    """Turns `terms` into `features`. Spark refuses an empty vocabulary, so that gets a term no row has."""
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "features", binary=binary)
+    min_rows = max(1, min(min_rows, training.count()))
+    counter = CountVectorizer(minDF=min_rows, vocabSize=MAX_VOCABULARY, binary=binary)
+    return counter.setInputCol("terms").setOutputCol("features").fit(training)
 
 
 def with_probability(rows: DataFrame, label: str, name: str, prior_strength: float) -> DataFrame:

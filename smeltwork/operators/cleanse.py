@@ -44,6 +44,15 @@ def drop_invalid_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def filter_derived(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like `where`, for a condition on columns that are costly to compute.
+
+    Spark moves a filter below the projection that it reads, and so computes those columns again for
+    each time the condition names them. A generator that yields one row or none stays where it is.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def completeness_flags(
     rows: DataFrame, flags: Mapping[str, Sequence[str]], blank_is_null: bool = False
 ) -> DataFrame:

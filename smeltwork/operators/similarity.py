@@ -99,19 +99,21 @@ def _recipes(segments: int, edits: int) -> Iterator[tuple[int, bool, tuple]]:
     """
     one_edit = product(range(segments), (-1, 0, 1))
     for script in combinations_with_replacement(one_edit, edits):
-        growth = sum(change for _, change in script)
+        growth = _shift_before(segments, script)
         if growth < 0:
             continue
         # Edits that share a segment damage too few; the first intact segments make up the number.
         damaged = sorted(list(dict.fromkeys([*(segment for segment, _ in script), *range(segments)]))[:edits])
         bounds = zip((0, *(segment + 1 for segment in damaged)), (*damaged, segments), strict=True)
-        runs = tuple(
-            (first, end, sum(change for segment, change in script if segment < first < end))
-            for first, end in bounds
-        )
+        runs = tuple((first, end, _shift_before(first, script) if first < end else 0) for first, end in bounds)
         yield growth, not growth and not any(shift for *_, shift in runs), runs
 
 
+def _shift_before(segment: int, script: tuple[tuple[int, int], ...]) -> int:
+    """How far the `(segment, change in length)` edits of a script move the start of a segment."""
+    return sum(change for edited, change in script if edited < segment)
+
+
 def _signature(run_count: int) -> Column:
     """A hash of the shorter text's length and of its intact runs, as they lie in this row's text."""
     length = F.col("length") - F.col("growth")

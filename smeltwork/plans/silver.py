@@ -79,19 +79,19 @@ def silver_rows(bronze: DataFrame, as_of: datetime) -> DataFrame:
 
 def rebuild_silver(namespace: Namespace, run: Run) -> DataFrame:
     """Replace silver, schema included, from all of bronze."""
-    namespace.overwrite(SILVER, silver_rows(namespace.read(BRONZE), run.as_of))
-    namespace.compact(SILVER)
-    return namespace.read(SILVER)
+    return namespace.overwrite(SILVER, silver_rows(namespace.read(BRONZE), run.as_of))
 
 
 def transform_silver(namespace: Namespace, run: Run) -> SilverReport:
-    """Rebuild silver, and report on the quality of what went in and what came out."""
+    """Rebuild and compact silver, and report on the quality of what went in and what came out."""
     bronze = namespace.read(BRONZE)
     steps = (null_profile(bronze).first, duplicate_count(bronze, [KEY]).first, lambda: rebuild_silver(namespace, run))
-    nulls, duplicates, silver = side_by_side(namespace.spark, steps)
+    nulls, duplicates, _ = side_by_side(namespace.spark, steps)
     null_counts = nulls.asDict()
     logger.info("%s has %d duplicate ids and these nulls: %s", BRONZE, duplicates.duplicates, null_counts)
 
+    namespace.compact(SILVER)
+    silver = namespace.read(SILVER)
     counts = quality_summary(silver, QUALITY_COUNTS).first().asDict()
     kept = counts.pop("total_records")
     logger.info("%s keeps %d of %d rows: %s", SILVER, kept, duplicates.total_records, counts)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,6 +15,7 @@ from smeltwork.operators.checks import SUCCESS, freshness, quality_verdict, reco
 from smeltwork.plans.silver import PROCESSED_AT
 from smeltwork.quality.log import layer_of
 from smeltwork.run import Run
+from smeltwork.session import side_by_side
 from smeltwork.sources.tables import Namespace
 
 logger = logging.getLogger(__name__)
@@ -55,12 +57,13 @@ def validate_layers(
 ) -> ValidationReport:
     """Check and log the four layers. Lost rows and freshness are reported but do not decide the verdict."""
     tables = [namespace.qualified(layer) for layer in LAYERS]
-    checks = check_and_log(namespace, tables, run, min_rows=min_rows, batch=batch)
+    probe = partial(check_and_log, namespace, tables, run, min_rows=min_rows, batch=batch)
+    checks, latest = side_by_side(namespace.spark, [probe, partial(_silver_times, namespace)])
     checks = checks.withColumn("table_name", layer_of(F.col("table_name")))
     sizes = {check.table_name: check.record_count for check in checks.collect() if check.readable}
 
     counts = {layer: F.lit(sizes.get(layer)).cast("bigint") for layer in (BRONZE, SILVER)}
-    times = {name: F.lit(time).cast("timestamp_ntz") for name, time in _silver_times(namespace).items()}
+    times = {name: F.lit(time).cast("timestamp_ntz") for name, time in latest.items()}
     findings = reconcile_counts(checks.withColumns(counts), BRONZE, SILVER).withColumns(times)
     findings = quality_verdict(findings.drop("readable", *counts))
 

@@ -11,6 +11,7 @@ from smeltwork.functions.columns import first_match
 from smeltwork.functions.csv import csv_fields, has_open_quote, is_blank
 from smeltwork.functions.dates import seconds_between
 from smeltwork.functions.values import fits_type, has_leading_zero, whole_number
+from smeltwork.operators.cleanse import filter_derived
 from smeltwork.operators.ordering import with_row_number
 from smeltwork.operators.skew import lookup_join
 
@@ -64,7 +65,8 @@ def screened_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     names = F.array_distinct("names")
     values = F.when(F.size(names) == F.size("names"), F.col("fields")).otherwise(F.transform(names, field))
     record, is_good = F.map_from_arrays(names, values).alias("record"), F.col("reason").isNull()
-    return lines.where(is_good).select("file_id", "line_no", record), lines.where(~is_good).drop("names", "fields")
+    good, bad = filter_derived(lines, is_good), filter_derived(lines, ~is_good)
+    return good.select("file_id", "line_no", record), bad.drop("names", "fields")
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:

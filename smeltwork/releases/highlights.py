@@ -9,6 +9,7 @@ from smeltwork.functions.dates import short_date_text
 from smeltwork.functions.stages import BETA, DEPRECATED, GENERALLY_AVAILABLE, stage_label, stage_priority
 from smeltwork.functions.text import ellipsize
 from smeltwork.operators.classify import KeywordRules
+from smeltwork.operators.cleanse import filter_derived
 from smeltwork.operators.metrics import row_counts
 from smeltwork.operators.ranking import backfill_selection, diverse_top_k, top_k, top_n_per_group
 from smeltwork.releases.feed import ARCHIVE_ORDER
@@ -65,7 +66,7 @@ def stage_highlights(
     group = ["site_id", "stage"]
     stage = stage_label(F.col("title"), SUMMARY_STAGES).alias("stage")
     staged = updates.select("site_id", stage, "month_start", position, "title", *columns)
-    staged = staged.where(F.col("stage").isNotNull()).distinct()
+    staged = filter_derived(staged, F.isnotnull("stage")).distinct()
     newest = top_n_per_group(staged, group, [F.desc("month_start"), position], n, "item_rank")
     return newest.join(row_counts(staged, group, "stage_count"), group).select(
         *group, "stage_count", "item_rank", position, "title", *columns

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from smeltwork.functions.stages import STAGE_WORDS
 from smeltwork.functions.text import contains_word, words
 from smeltwork.operators.classify import KeywordRules
+from smeltwork.operators.cleanse import filter_derived
 from smeltwork.operators.metrics import row_counts
 from smeltwork.sources.datasets import literal_rows
 from smeltwork.sources.scratch import materialize
@@ -33,7 +34,7 @@ def suggest_keywords(notes: DataFrame, rules: KeywordRules, count: int = 10, min
     """
     titles = rules.with_winner(notes.select("note_id", "title").distinct(), "title", "rule_id", "winner")
     own_words = F.array_except(words(F.col("title"), f"[a-z]{{{min_letters},}}"), F.lit(list(STAGE_WORDS)))
-    unmatched = titles.where(F.col("winner").isNull() & F.col("title").isNotNull())
+    unmatched = filter_derived(titles, F.isnull("winner") & F.isnotnull("title"))
     remaining = materialize(row_counts(unmatched.select(F.sort_array(own_words).alias("words")), ["words"]))
 
     left = remaining.agg(F.sum("n")).first()[0]

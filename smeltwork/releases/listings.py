@@ -25,9 +25,10 @@ PAGE_BUDGET = 930
 
 def labelled_notes(notes: DataFrame, rules: KeywordRules) -> DataFrame:
     """Each note once, with its category, the keyword that decided it, its whole-word category and priority."""
-    labelled = rules.with_winner(rules.classify(notes, "title"), "title", "keyword", "keyword")
+    titles = notes.select("note_id", "title").distinct()
+    labelled = rules.with_winner(rules.classify(titles, "title"), "title", "keyword", "keyword")
     labelled = with_priority(rules.classify(labelled, "title", "whole_word_category", whole_word=True))
-    return labelled.select("note_id", "category", "keyword", "whole_word_category", "priority").distinct()
+    return labelled.drop("title")
 
 
 def dated_notes(notes: DataFrame) -> DataFrame:

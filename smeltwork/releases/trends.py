@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smeltwork.functions.dates import MONTH_STEPS, calendar_months_between, date_label, trailing_months
 from smeltwork.functions.stages import BETA, DEPRECATED, GENERALLY_AVAILABLE, PREVIEW, stage_label
 from smeltwork.operators.classify import KeywordRules
+from smeltwork.operators.cleanse import filter_derived
 from smeltwork.operators.metrics import category_counts, category_share, monthly_counts, row_counts
 from smeltwork.releases.feed import ARCHIVE_ORDER, WINDOW_MONTHS
 
@@ -56,20 +57,13 @@ def feature_lifecycles(notes: DataFrame) -> DataFrame:
     A feature's name is its lower-cased title up to the first ` is ` or ` (`.
     """
     text = F.col("text")
-    staged = (
-        notes.withColumn("text", F.trim(F.regexp_replace(F.lower("title"), " {2,}", " ")))
-        .select(
-            "site_id",
-            F.split(text, r" is | \(", 2)[0].alias("feature"),
-            stage_label(text, LIFECYCLE_STAGES).alias("stage"),
-            *ARCHIVE_ORDER,
-        )
-        .where(F.col("stage").isNotNull())
-    )
+    titles = notes.withColumn("text", F.trim(F.regexp_replace(F.lower("title"), "  +", " ")))
+    staged = filter_derived(titles.withColumn("stage", stage_label(text, LIFECYCLE_STAGES)), F.isnotnull("stage"))
+    feature = F.split(text, r" (?:is |\()", 2)[0].alias("feature")
     reached = [
         F.min(F.when(F.col("stage") == stage, F.col("month_start"))).alias(f"{stage}_month")
         for stage in reversed(LIFECYCLE_STAGES)
     ]
     waited = calendar_months_between(F.least("beta_month", "preview_month"), F.col("ga_month"))
-    features = staged.groupBy("site_id", "feature").agg(F.count_distinct("note_id").alias("notes"), *reached)
+    features = staged.groupBy("site_id", feature).agg(F.count_distinct("note_id").alias("notes"), *reached)
     return features.withColumn("months_to_ga", waited)
