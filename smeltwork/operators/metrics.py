@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltwork.functions.columns import column
-from smeltwork.functions.numbers import percentage, whole_percentage
-from smeltwork.operators.cleanse import label_flag
+from smeltwork.functions.numbers import floor_divide, percentage, whole_percentage
+from smeltwork.operators.cleanse import label_flag, union_batches
+from smeltwork.operators.ordering import with_row_number
 from smeltwork.operators.ranking import top_n_per_group
 
 
@@ -95,22 +96,32 @@ def group_items(
     """Nest each category's rows as an array of `fields`, sorted by them, with its size `n` and `rank`.
 
     An array is one value, so it has to fit in one task. Group by something of bounded size, such as
-    one page, or pass `limit` to keep the first items only; `n` still counts them all.
+    one page. Otherwise pass `limit` to keep the first items only (`n` still counts them all), or use
+    `group_items_in_parts`.
     """
     keys = [*by, category]
-    item = F.struct(*map(column, fields))
+    item = F.struct(*map(column, fields)).alias("_item")
     if limit is None:
-        parts = rows.select(*map(column, keys), item.alias("_item"), F.lit(1).alias("n"))
+        items = rows.select(*map(column, keys), item, F.lit(1).alias("n"))
     else:
         leading = top_n_per_group(rows, keys, list(map(column, fields)), limit, "_place")
-        parts = leading.select(*map(column, keys), item.alias("_item")).unionByName(
-            row_counts(rows, keys), allowMissingColumns=True
-        )
-    nested = parts.groupBy(*map(column, keys)).agg(
-        F.sum("n").alias("n"), F.sort_array(F.collect_list("_item")).alias(name)
+        items = union_batches(leading.select(*map(column, keys), item), row_counts(rows, keys))
+
+    # One shuffle serves both the nesting and the ranking.
+    nested = (
+        (items.repartition(*map(column, by)) if by else items)
+        .groupBy(*map(column, keys))
+        .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("_item")).alias(name))
     )
-    first = F.get(column(name), 0)
-    return nested.withColumn("_first", first).withColumn("rank", _rank_by_size(by)).drop("_first")
+    return nested.withColumn("_first", F.get(column(name), 0)).withColumn("rank", _rank_by_size(by)).drop("_first")
+
+
+def group_items_in_parts(rows: DataFrame, by: Sequence[str], fields: Sequence[str], name: str, size: int) -> DataFrame:
+    """Nest all rows of groups of any size, sorted by `fields`, as numbered `part`s of at most `size` items."""
+    numbered = with_row_number(rows.select(*map(column, [*by, *fields])), by, list(map(column, fields)), "_number")
+    part = (floor_divide(F.col("_number") - 1, size) + 1).alias("part")
+    items = F.sort_array(F.collect_list(F.struct(*map(column, fields))))
+    return numbered.groupBy(*map(column, by), part).agg(items.alias(name))
 
 
 def monthly_counts(

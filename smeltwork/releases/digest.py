@@ -97,7 +97,8 @@ def _opening(updates: DataFrame, as_of: date, months: int) -> DataFrame:
 
 def _highlight_list(updates: DataFrame) -> DataFrame:
     picked = diverse_top_k(with_priority(updates), _SITE, "category", [*NOTABILITY, *FEED_ORDER], HIGHLIGHTS)
-    line = F.format_string("%d. [%s](%s), %s", "rank", "title", "url", "category")
+    link_text = F.regexp_replace("title", r"[\[\]]", r"\\$0")
+    line = F.format_string("%d. [%s](%s), %s", "rank", link_text, "url", "category")
     return picked.groupBy(*_SITE).agg(F.concat(F.lit("Highlights:\n"), _joined(line, "rank", "\n")).alias("text"))
 
 

@@ -7,7 +7,7 @@ from smeltwork.functions.columns import first_match
 from smeltwork.functions.dates import DATE_FORMS, date_label, parse_date_text, short_date_text
 from smeltwork.functions.text import ellipsize
 from smeltwork.operators.classify import KeywordRules
-from smeltwork.operators.metrics import category_counts, group_items
+from smeltwork.operators.metrics import category_counts, group_items, group_items_in_parts
 from smeltwork.operators.ordering import with_position
 from smeltwork.operators.ranking import groups_within_budget, top_n_per_group
 from smeltwork.releases.feed import ARCHIVE_ORDER, PAGE
@@ -67,6 +67,12 @@ def page_groups(notes: DataFrame, rules: KeywordRules, limit: int | None = None)
     return groups.select(*PAGE, "category", "n", F.col("rank").alias("group_rank"), "updates")
 
 
+def category_pages(notes: DataFrame, rules: KeywordRules, page_size: int = 50) -> DataFrame:
+    """Each site's whole archive by category, in feed order, cut into pages that fit a task however large it is."""
+    fields = [*ARCHIVE_ORDER, "title"]
+    return group_items_in_parts(rules.classify(notes, "title"), ["site_id", "category"], fields, "updates", page_size)
+
+
 def one_pager_listing(notes: DataFrame, rules: KeywordRules, budget: int = PAGE_BUDGET) -> DataFrame:
     """What fits on each site's one-page summary: its largest categories, with the first notes of each."""
     classified = rules.classify(notes, "title")

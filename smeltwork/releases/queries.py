@@ -57,6 +57,11 @@ def group_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.page_groups(_notes(spark, data_dir), stored_rules(spark, data_dir))
 
 
+def category_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's whole archive by category, nested in pages of fifty notes so that no group is too large."""
+    return listings.category_pages(_notes(spark, data_dir), stored_rules(spark, data_dir))
+
+
 def one_pager_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories and notes that fit on each site's one-page summary."""
     return listings.one_pager_listing(_notes(spark, data_dir), stored_rules(spark, data_dir))

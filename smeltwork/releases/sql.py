@@ -173,6 +173,15 @@ SELECT site_id, month_start, category, count(*) AS n,
 FROM notes GROUP BY 1, 2, 3
 """
 
+CATEGORY_PAGES = f"""
+WITH {NOTES}, paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY site_id, category ORDER BY month_start, note_id) + 49) // 50 AS part
+    FROM notes
+)
+SELECT site_id, category, part, list(struct_pack(month_start, note_id, title) ORDER BY month_start, note_id) AS updates
+FROM paged GROUP BY 1, 2, 3
+"""
+
 ONE_PAGER_LISTING = f"""
 WITH {NOTES}, {CATEGORY_SIZES}, shown AS (
     FROM sizes s WHERE 930 >= (

@@ -56,6 +56,8 @@ def start_bronze_ingest(
 
     The stream carries only the paths, at most `files_per_batch` at a time. The files themselves go
     through the batch reader, which splits large ones and follows each file's own header.
+
+    Its checkpoint knows only what the stream loaded, so do not also load the same folder in batch.
     """
 
     def audited(records: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from smeltwork.operators import graph
 from smeltwork.operators.graph import connected_components, follow_chains
 from smeltwork.sources.datasets import literal_rows
-from tests.support import rows
+from smeltwork.sources.scratch import materialize
+from tests.support import final_plan, rows
 
 
 def test_components_of_a_long_path_a_star_and_random_edges(spark, many_partitions):
@@ -35,3 +38,23 @@ def test_chains_of_every_length_end_or_loop(spark, many_partitions):
         return (start, None, None) if node in links else (start, node, hops)
 
     assert rows(follow_chains(literal_rows(spark, links.items(), "a int, b int"))) == sorted(map(walk, links))
+
+
+@pytest.mark.parametrize("operator", [connected_components, follow_chains])
+def test_the_join_on_a_hub_is_split(spark, many_partitions, settings, monkeypatch, operator):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        }
+    )
+    plans = []
+
+    def watched(step):
+        plans.append(final_plan(step))
+        return materialize(step)
+
+    monkeypatch.setattr(graph, "materialize", watched)
+    star = materialize(spark.range(1, 20_000, numPartitions=8).withColumn("hub", F.lit(0).cast("bigint")))
+    operator(star)
+    assert any("skew=true" in plan for plan in plans)

@@ -4,6 +4,7 @@ All records are made up.
 """
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -52,6 +53,15 @@ def test_each_arriving_file_is_loaded_once(spark, namespace, tmp_path):
     assert ingest({}) == ingest({}) == expected
 
 
+def test_silver_can_follow_the_bronze_table_as_a_stream(spark, namespace, tmp_path):
+    for seq, email in enumerate(["old@x", "new@x"]):
+        source = write_files(tmp_path / "landing", {f"{seq}.csv": f"source_seq,customer_id,email\n{seq},1,{email}"})
+        run_to_end(spark, partial(customers.start_bronze_ingest, source, namespace, "r"))
+        bronze = spark.readStream.table(namespace.qualified(BRONZE))
+        run_to_end(spark, partial(customers.start_silver_upsert, bronze, namespace))
+        assert values(namespace.read(SILVER), "email") == [email]
+
+
 def test_silver_ignores_late_rows_and_takes_the_nulls_of_newer_ones(deliver, namespace):
     start = customers.start_silver_upsert
     first = [{"source_seq": 5, "customer_id": "1", "email": "A@x"}, {"customer_id": "2", "email": "b@x"}]
