@@ -80,7 +80,7 @@ FRESHNESS_BY_TERRITORY = f"""
 WITH {LATEST}
 SELECT territory, count(*) AS customers, max(ingestion_timestamp) AS latest_ingestion,
     max(updated_at) AS latest_update,
-    date_diff('microsecond', latest_ingestion, TIMESTAMP '2025-04-01 04:00:00') / 3.6e9 AS age_hours,
+    date_diff('microsecond', latest_ingestion, TIMESTAMP '2025-04-01 04:00:00') / 1e6 / 3600 AS age_hours,
     age_hours > 48 AS is_stale
 FROM latest GROUP BY territory
 """

@@ -138,6 +138,6 @@ FROM bronze_history GROUP BY 1
 
 FRESHNESS = f"""
 SELECT site_id, count(*) AS records, max(fetched_at) AS latest_fetch,
-    date_diff('microsecond', latest_fetch, {CHECK_TIME}) / 3.6e9 AS age_hours, age_hours > 168 AS is_stale
+    date_diff('microsecond', latest_fetch, {CHECK_TIME}) / 1e6 / 3600 AS age_hours, age_hours > 168 AS is_stale
 FROM page_fetches GROUP BY 1
 """

@@ -20,6 +20,7 @@ _OUTLIER_FLOOR = 0.1
 
 # A weekday's level leans on that of all working or all weekend days, as if by this many more days.
 _POOLED_DAYS = 3
+_SATURDAY = 5
 
 # The logarithm of the largest 64-bit count, which keeps a runaway trend finite.
 _MAX_LOG_SIZE = 43.6
@@ -38,9 +39,10 @@ def forecast_record_counts(log: DataFrame, first_day: date, days: int = 7, min_d
     Beside `predicted_count` stand the last size seen before, and the `actual_count` if the log has it.
     """
     sizes = daily_sizes(log)
-    models = _fit(sizes.where(F.col("day") < first_day), first_day).where(F.col("training_days") >= min_days)
+    history = _without_outliers(sizes.where(F.col("day") < first_day), first_day)
+    models = _least_squares(history).where(F.col("training_days") >= min_days)
     day = F.date_add(F.lit(first_day), F.col("t"))
-    level = F.coalesce(F.col("weekday_levels")[F.weekday(day)], F.col("level"))
+    level = F.coalesce(F.try_element_at("weekday_levels", F.weekday(day)), F.col("level"))
     predicted = F.expm1(F.greatest(F.least(level + F.col("slope") * F.col("t"), F.lit(_MAX_LOG_SIZE)), F.lit(0.0)))
     forecasts = models.withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).withColumn("day", day)
     return forecasts.join(sizes.where(F.col("day") >= first_day), ["table_name", "day"], "left").select(
@@ -63,57 +65,49 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     return forecasts.where(actual > 0).agg(F.count("*").alias("days"), *errors)
 
 
-def _fit(history: DataFrame, origin: date) -> DataFrame:
-    """Per table, the trend's `slope` per day, and its levels at `origin`."""
+def _without_outliers(history: DataFrame, origin: date) -> DataFrame:
+    """Add `t`, the days since `origin`, the `weekday`, and the log size `y`, which is null on outlying days."""
     table = Window.partitionBy("table_name")
     weekday = Window.partitionBy("table_name", "weekday")
     t, y = F.col("t"), F.col("y")
-
-    def usual(value: Column) -> Column:
-        return F.when(F.col("residual") <= F.col("tolerance"), value)
-
     weekly_slope = (y - F.lag(y).over(weekday.orderBy(t))) / (t - F.lag(t).over(weekday.orderBy(t)))
-    spread = F.median("residual").over(table)
-    days = (
+    tolerance = F.greatest(_OUTLIER_RESIDUALS * F.median("residual").over(table), F.lit(_OUTLIER_FLOOR))
+    return (
         history.repartition("table_name")
-        .withColumns(
-            {
-                "t": F.date_diff("day", F.lit(origin)),
-                "weekday": F.weekday("day"),
-                "y": F.log1p(F.greatest("size", F.lit(0))),
-            }
-        )
+        .withColumns({"t": F.date_diff("day", F.lit(origin)), "weekday": F.weekday("day")})
+        .withColumn("y", F.log1p(F.greatest("size", F.lit(0))))
         .withColumn("weekly_slope", weekly_slope)
-        .withColumn("flat", y - t * F.coalesce(F.median("weekly_slope").over(table), F.lit(0)))
-        .withColumn("residual", F.abs(F.col("flat") - F.median("flat").over(weekday)))
-        .withColumn("tolerance", F.greatest(_OUTLIER_RESIDUALS * spread, F.lit(_OUTLIER_FLOOR)))
+        .withColumn("detrended", y - t * F.coalesce(F.median("weekly_slope").over(table), F.lit(0)))
+        .withColumn("residual", F.abs(F.col("detrended") - F.median("detrended").over(weekday)))
+        .withColumn("y", F.when(F.col("residual") <= tolerance, y))
     )
+
+
+def _least_squares(days: DataFrame) -> DataFrame:
+    """Per table, the trend's `slope` per day, and its overall and weekday levels at `t = 0`."""
     weekdays = days.groupBy("table_name", "weekday").agg(
         F.count("*").alias("days"),
         F.max(F.struct("day", "size")).alias("last"),
-        F.count(usual(y)).alias("n"),
-        F.sum(usual(y)).alias("sum_y"),
-        F.sum(usual(t)).alias("sum_t"),
-        F.regr_sxy(usual(y), t).alias("sxy"),
-        F.regr_sxx(usual(y), t).alias("sxx"),
+        F.count("y").alias("n"),
+        F.sum("y").alias("sum_y"),
+        F.sum(F.when(F.isnotnull("y"), F.col("t"))).alias("sum_t"),
+        F.regr_sxy("y", "t").alias("sxy"),
+        F.regr_sxx("y", "t").alias("sxx"),
     )
-
-    slope = F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0))
-
-    def totals(chosen: Column) -> tuple[Column, Column]:
-        """The sum of the detrended values on the chosen weekdays, and their number."""
-        sum_y, sum_t, n = (F.coalesce(F.sum(F.when(chosen, F.col(name))), F.lit(0)) for name in ("sum_y", "sum_t", "n"))
-        return sum_y - slope * sum_t, n
-
-    def level_of(number: int) -> Column:
-        pooled = F.try_divide(*totals((F.col("weekday") >= 5) == F.lit(number >= 5)))
-        own_sum, own_days = totals(F.col("weekday") == number)
-        return (own_sum + _POOLED_DAYS * pooled) / (own_days + _POOLED_DAYS)
-
-    return weekdays.groupBy("table_name").agg(
-        F.sum("days").alias("training_days"),
-        F.max("last")["size"].alias("last_count"),
-        slope.alias("slope"),
-        F.try_divide(*totals(F.lit(True))).alias("level"),
-        F.array(*map(level_of, range(7))).alias("weekday_levels"),
+    table = Window.partitionBy("table_name")
+    like_days = Window.partitionBy("table_name", F.col("weekday") >= _SATURDAY)
+    slope = F.coalesce(F.try_divide(F.sum("sxy").over(table), F.sum("sxx").over(table)), F.lit(0.0))
+    pooled = F.try_divide(F.sum("detrended").over(like_days), F.sum("n").over(like_days))
+    return (
+        weekdays.withColumn("slope", slope)
+        .withColumn("detrended", F.coalesce(F.col("sum_y") - F.col("slope") * F.col("sum_t"), F.lit(0.0)))
+        .withColumn("level", (F.col("detrended") + _POOLED_DAYS * pooled) / (F.col("n") + _POOLED_DAYS))
+        .groupBy("table_name")
+        .agg(
+            F.sum("days").alias("training_days"),
+            F.max("last")["size"].alias("last_count"),
+            F.max("slope").alias("slope"),
+            F.try_divide(F.sum("detrended"), F.sum("n")).alias("level"),
+            F.map_from_entries(F.collect_list(F.struct("weekday", "level"))).alias("weekday_levels"),
+        )
     )

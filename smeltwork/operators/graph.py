@@ -7,7 +7,7 @@ joins run between stored tables, the shape in which adaptive execution splits a
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.sources.scratch import materialize
@@ -37,9 +37,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["id"].alias("component"))
+    def shuffled(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    best = F.when(shuffled("a") < shuffled("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
+    return ends.groupBy("node").agg(F.min_by("best", shuffled("best")).alias("component"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:

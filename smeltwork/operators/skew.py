@@ -47,13 +47,9 @@ def _pieces_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a file scan out to all cores before costly parsing, if its files are too few.
+    """Deal the rows of a file scan out to all cores before costly parsing, if it has fewer splits than that.
 
-    A table of at least one file per core is returned as it is, so large inputs are not shuffled.
+    A table of at least one split per core is returned as it is, so large inputs are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores and _splits(scan) < cores else scan
-
-
-def _splits(scan: DataFrame) -> int:
-    return scan.select().rdd.getNumPartitions()
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

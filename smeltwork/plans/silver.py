@@ -124,7 +124,7 @@ def merge_silver(namespace: Namespace, batch: DataFrame, as_of: datetime) -> Non
     """Upsert a batch of bronze rows, reading and writing only the id blocks that it touches.
 
     A stored row gives way only to a later one. So batches may come in any order and more than once,
-    and the table still equals a rebuild.
+    and the table still equals a rebuild. Silver must be absent, or come from `seed_silver` or a merge.
     """
     stored = namespace.read_partitions(SILVER, keyed(batch).select(id_block()))
     namespace.replace_partitions(SILVER, _merged(batch, stored, as_of), ID_BLOCK)

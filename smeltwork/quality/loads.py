@@ -119,7 +119,10 @@ def customers_between(sketches: DataFrame, first: date, last: date) -> DataFrame
 
 
 def rolling_customers(sketches: DataFrame, days: int = 30) -> DataFrame:
-    """Estimated distinct customers of each load day, of the trailing `days`, and of all days so far."""
+    """Estimated distinct customers of each load day, of the trailing `days`, and of all days so far.
+
+    The windows run over one small row per day, whatever the size of bronze.
+    """
     calendar = Window.orderBy(F.unix_date("load_date"))
     merged = {
         "day_customers": F.col("sketch"),

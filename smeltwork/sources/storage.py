@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_glob(path: str) -> str:
@@ -15,6 +15,11 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def file_count(scan: DataFrame) -> int:
+    """How many files a scan reads. `inputFiles` would bring their names over to Python one by one."""
+    return len(scan._jdf.inputFiles())
+
+
 class StoragePath:
     """A file or folder, handled through Hadoop's `FileSystem` in the manner of `pathlib`."""
 
@@ -53,6 +58,7 @@ class StoragePath:
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
     def total_bytes(self) -> int:
+        """The size of the file, or of everything under the folder."""
         return self._file_system.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
@@ -80,6 +86,7 @@ class StoragePath:
             raise OSError(f"could not create {self.uri}")
 
     def rename(self, target: StoragePath) -> None:
+        """Move to a path that does not exist yet, creating its parent if need be."""
         if target.exists():
             raise FileExistsError(target.uri)
         parent = target._path.getParent()

@@ -3,9 +3,9 @@
 Spark's own overwrite empties a Parquet table before it writes. Here each write goes to a new folder,
 and only when that is complete is the catalog pointed at it. A table's folder looks like this:
 
-    silver_customers/v000001/               all rows, from an overwrite
-    silver_customers/v000001/rows-.../      rows appended since
-    silver_customers/v000002-patch/p=7/     new content for some partitions
+    silver_customers/v000001-<id>/              all rows, from an overwrite
+    silver_customers/v000001-<id>/rows-<id>/    rows appended since
+    silver_customers/v000002-<id>-patch/p=7/    new content for some partitions
 
 A table takes one writer at a time and any number of readers.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltwork.functions.columns import column, quoted
-from smeltwork.sources.storage import OwnFolder, StoragePath
+from smeltwork.sources.storage import OwnFolder, StoragePath, file_count
 
 TARGET_FILE_BYTES = 64 * 1024 * 1024
 
@@ -32,7 +32,7 @@ SMALL_FILE_BYTES = 4 * 1024 * 1024
 GRACE_WRITES = 3
 
 _PATCH = "-patch"
-_VERSION = re.compile(rf"v([0-9]+)(?:{_PATCH})?")
+_VERSION = re.compile(rf"v([0-9]+)-[0-9a-f]+(?:{_PATCH})?")
 
 
 class SchemaChangeError(ValueError):
@@ -120,6 +120,7 @@ class Namespace:
         if not self.exists(table):
             return None
         (partition_by,) = wanted.columns
+        self._require_partitioned(table, partition_by)
         values = [value for (value,) in wanted.distinct().collect()]
         return self.read(table).where(column(partition_by).isin(values))
 
@@ -133,8 +134,7 @@ class Namespace:
         if not self.exists(table):
             self.overwrite(table, rows, partition_by=partition_by)
             return
-        if self.partition_column(table) != partition_by:
-            raise ValueError(f"{table} is not partitioned by {partition_by}")
+        self._require_partitioned(table, partition_by)
         rows, _ = _aligned(table, rows, self.read(table).schema, merge_schema=False)
         version = self._write_version(table, rows, partition_by, _PATCH)
         self._point_partitions(self.qualified(table), version)
@@ -149,21 +149,22 @@ class Namespace:
         its files well the call costs only a listing.
         """
         rows = self.read(table)
-        files = rows.inputFiles()
+        files = file_count(rows)
         partition_by = self.partition_column(table)
         if partition_by:
-            folders = [StoragePath.of(self.spark, uri) for uri in {_parent(file) for file in files}]
+            folders = [StoragePath.of(self.spark, uri) for uri in set(map(_parent, rows.inputFiles()))]
         else:
             folders = [self._location(table)]
         sizes = [folder.total_bytes() for folder in folders]
         wanted = sum(max(1, math.ceil(size / target_bytes)) for size in sizes)
-        if len(files) <= wanted or sum(sizes) / len(files) >= small_bytes:
+        if files <= wanted or sum(sizes) / files >= small_bytes:
             return False
         merged = rows.hint("rebalance", partition_by) if partition_by else rows.repartition(wanted)
         self.overwrite(table, merged, partition_by=partition_by)
         return True
 
     def partition_column(self, table: str) -> str | None:
+        """The column that the table is partitioned by, if any."""
         labels = [row.col_name for row in self.spark.sql(f"DESCRIBE {self.qualified(table)}").collect()]
         return labels[-1] if "# Partition Information" in labels else None
 
@@ -175,6 +176,10 @@ class Namespace:
         in_use |= {version.name for version in _live(versions)}
         return [version.uri for version in versions if version.name not in in_use]
 
+    def _require_partitioned(self, table: str, partition_by: str) -> None:
+        if self.partition_column(table) != partition_by:
+            raise ValueError(f"{table} is not partitioned by {partition_by}")
+
     def _location(self, table: str) -> StoragePath:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
         return StoragePath.of(self.spark, {row.col_name: row.data_type for row in details}["Location"])
@@ -190,9 +195,11 @@ class Namespace:
         return [version for version in self._versions(table) if (version / "_SUCCESS").exists()]
 
     def _write_version(self, table: str, rows: DataFrame, partition_by: str | None, kind: str = "") -> OwnFolder:
+        # The random part keeps the straggling tasks of a failed write out of the next one's folder.
         number = max(map(_number, self._versions(table)), default=0) + 1
+        name = f"v{number:06d}-{uuid.uuid4().hex[:8]}{kind}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        with (self.folder / table).new_folder(f"v{number:06d}{kind}").removed_on_error() as version:
+        with (self.folder / table).new_folder(name).removed_on_error() as version:
             writer.parquet(version.uri, partitionBy=partition_by)
         return version
 

@@ -15,6 +15,7 @@ NEW_UPDATES = "new_updates"
 CATEGORY_COUNTS = "monthly_category_counts"
 
 _SIGHTING_ORDER = ("first_seen", "fetch_id", "section_pos")
+_SITE_SALTS = 64
 
 
 def start_new_updates(
@@ -47,7 +48,11 @@ def start_category_counts(
 
     # A stream cannot count distinct values. It can count first sightings of notes and of sites.
     new_notes = classified.dropDuplicates(["note_id"]).withColumn("is_note", F.lit(True))
-    new_sites = classified.dropDuplicates(["site_id", *group]).withColumn("is_note", F.lit(False))
+
+    # A busy site's notes are thinned out over several tasks before they meet in one.
+    salted = classified.withColumn("salt", F.pmod(F.xxhash64("note_id"), F.lit(_SITE_SALTS)))
+    thinned = salted.dropDuplicates(["site_id", *group, "salt"]).drop("salt")
+    new_sites = thinned.dropDuplicates(["site_id", *group]).withColumn("is_note", F.lit(False))
     counts = (
         new_notes.unionByName(new_sites)
         .groupBy(*group)

@@ -137,7 +137,7 @@ def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The same columns, types and multiset of rows; doubles agree to twelve digits."""
+    """The same columns, types and multiset of rows, to the last bit of every double."""
     expected = run_sql(sql, folder)
     assert result.columns == expected.columns
     for (name, found), wanted in zip(result.dtypes, map(str, expected.types), strict=True):
@@ -153,4 +153,4 @@ def _comparable(value: object) -> object:
         value = list(value.values())
     if isinstance(value, list | tuple):
         return tuple(map(_comparable, value))
-    return float(f"{value:.12g}") if isinstance(value, float) else value
+    return value

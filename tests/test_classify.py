@@ -33,6 +33,12 @@ def test_a_long_list_is_joined_with_the_same_results(spark, report):
     assert rows(report(notes, KeywordRules(listed, max_inline=2))) == rows(report(notes, KeywordRules(listed)))
 
 
+def test_the_longest_inline_list_still_compiles(spark):
+    many = KeywordRules.from_keywords(spark, {f"Area {n}": [f"k{n}."] for n in range(500)})
+    notes = table(spark, "release_notes", {"title": "K499."}, {"title": "k500."}).repartition(2).distinct()
+    assert rows(many.classify(notes, "title"), "note_id", "category") == [(1, "Area 499"), (2, "Other")]
+
+
 def test_without_rules_everything_is_other(spark):
     no_rules, notes = KeywordRules(table(spark, "category_rules")), table(spark, "release_notes", {"title": "x"})
     assert rows(labelled_notes(notes, no_rules), "category", "keyword") == [("Other", None)]

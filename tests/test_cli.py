@@ -22,7 +22,8 @@ def test_the_exit_status_follows_the_verdict(namespace, tmp_path, capsys):
 def test_ingest_and_compact(namespace, tmp_path, capsys):
     source = write_files(tmp_path / "landing", {"a.csv": "customer_id\n1\n"})
     assert command("ingest", namespace, "--source", source) == command("compact", namespace, BRONZE) == 0
-    assert capsys.readouterr().out.split() == ["compacted", "retired", f"{namespace.folder.uri}/{BRONZE}/v000001"]
+    (first_version,) = (namespace.folder / BRONZE).children("v000001-*")
+    assert capsys.readouterr().out.split() == ["compacted", "retired", first_version.uri]
     assert rows(namespace.read(BRONZE), "customer_id") == [("1",)]
 
 

@@ -121,7 +121,7 @@ def test_a_run_removes_only_the_versions_that_it_wrote(spark, namespace, tmp_pat
     for size in range(GRACE_WRITES + 3):
         later_run.overwrite("t", spark.range(size))
     kept = sorted(path.name for path in (tmp_path / "tables" / "t").iterdir())
-    assert kept == ["v000001", "v000004", "v000005", "v000006", "v000007"]
+    assert [name.partition("-")[0] for name in kept] == ["v000001", "v000004", "v000005", "v000006", "v000007"]
     assert [Path(uri).name for uri in later_run.retired_folders("t")] == kept[:-1]
 
 
