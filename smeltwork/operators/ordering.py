@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from smeltwork.functions.columns import column
 from smeltwork.functions.numbers import floor_divide
+from smeltwork.session import shuffle_partitions
 from smeltwork.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -62,6 +63,7 @@ def with_running_total(
     )
     return (
         sliced.join(F.broadcast(carried), "_piece", "left")
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumn(name, F.sum("_amount").over(so_far) + F.coalesce("_carried", F.lit(0)))
         .drop("_piece", "_slice", "_place", "_amount", "_carried")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from smeltwork.functions.numbers import exact, floor_divide
 from smeltwork.layers import BRONZE, SILVER
 from smeltwork.operators.checks import OK, reconcile_counts, verdict
+from smeltwork.operators.cleanse import filter_derived
 from smeltwork.operators.ordering import with_previous, with_running_total
 
 
@@ -80,7 +81,7 @@ def size_anomalies(log: DataFrame, baseline_checks: int = 7, min_checks: int = 3
     size, twice_baseline = exact(F.col("record_count")), F.col("twice_baseline")
     size_change = F.when(4 * size < twice_baseline, "drop").when(4 * size > 3 * twice_baseline, "jump")
     column_change = F.col("column_count") - F.get("earlier.column_count", 0)
-    return (
+    compared = (
         checks.withColumn("sizes", F.sort_array("earlier.record_count"))
         .withColumn("twice_baseline", F.when(known >= min_checks, lower + upper))
         .select(
@@ -91,8 +92,8 @@ def size_anomalies(log: DataFrame, baseline_checks: int = 7, min_checks: int = 3
             size_change.otherwise("none").alias("size_change"),
             F.coalesce(column_change, F.lit(0)).alias("column_change"),
         )
-        .where((F.col("size_change") != "none") | (F.col("column_change") != 0))
     )
+    return filter_derived(compared, (F.col("size_change") != "none") | (F.col("column_change") != 0))
 
 
 def missed_runs(log: DataFrame) -> DataFrame:

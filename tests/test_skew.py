@@ -37,7 +37,8 @@ def test_a_crowd_of_equal_rows_is_cut_too(spark):
     copies = spark.range(4_000, numPartitions=8).select(F.lit("same").alias("group"), F.lit(1).alias("time"))
     numbered = with_row_number(copies, ["group"], ["time"], "number")
     assert values(numbered, "number") == list(range(1, 4_001))
-    assert len(numbered.inputFiles()) >= 4
+    assert largest_partition(numbered.where("number > 0")) <= 1_000
+    assert "hashpartitioning(group" not in final_plan(numbered)
 
 
 def test_running_totals_equal_a_window(events):
