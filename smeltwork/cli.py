@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltwork.operators.classify import KeywordRules
 from smeltwork.plans import medallion, updates
+from smeltwork.plans.bronze import screen_files
 from smeltwork.plans.validation import ValidationReport, validate_layers
 from smeltwork.releases.categories import default_rules
 from smeltwork.run import Run
 from smeltwork.session import build_session
+from smeltwork.sources.csv_files import read_whole_files
 from smeltwork.sources.scratch import temporary_scratch
 from smeltwork.sources.tables import Namespace
 from smeltwork.sources.web import http_fetcher
@@ -47,6 +49,11 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show_validation(validate_layers(_namespace(spark, options), _run(options), min_rows=options.min_rows))
 
 
+def _screen(spark: SparkSession, options: argparse.Namespace) -> None:
+    quarantine = screen_files(read_whole_files(spark, options.source), _namespace(spark, options))
+    quarantine.groupBy("reason").count().show()
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     namespace, run_id = _namespace(spark, options), _run(options).run_id
     run_to_end(spark, lambda: start_bronze_ingest(options.source, namespace, run_id, every=options.every))
@@ -129,6 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     validate = job("validate", _validate, "check and log the four layers")
     validate.add_argument("--min-rows", type=int, default=0, help="fail tables with fewer rows")
 
+    screen = job("screen", _screen, "store the good lines of landed CSV files, and quarantine the bad ones")
+    screen.add_argument("--source", required=True, help="landing folder of CSV files")
+
     ingest = job("ingest", _ingest, "stream arriving CSV files into bronze")
     ingest.add_argument("--source", required=True, help="landing folder of CSV files")
     ingest.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

@@ -35,7 +35,7 @@ FILES_PER_APPEND = 100_000
 
 @dataclass(frozen=True)
 class BronzeReport:
-    """What bronze holds after a load."""
+    """What bronze holds after a load. The five `sample` rows are personal data: shown to the caller, not logged."""
 
     total_records: int
     source_files: int

@@ -59,7 +59,7 @@ ANALYST_NAMES = {"customer_name": "name_masked", "email": "email_hash", "phone":
 
 @dataclass(frozen=True)
 class SilverReport:
-    """What bronze looked like, and what silver kept of it."""
+    """What bronze looked like and what silver kept of it, with five `sample` rows for the caller to show."""
 
     null_counts: dict[str, int]
     duplicates: int

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # One run generates more classes than the default cache holds, so each repeat would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

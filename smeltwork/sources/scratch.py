@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltwork.sources.storage import StoragePath
+from smeltwork.sources.storage import StoragePath, literal_glob
 from smeltwork.sources.tables import Namespace
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -65,4 +65,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(literal_glob(folder.uri))

@@ -2,6 +2,7 @@
 
 from smeltwork.cli import main
 from smeltwork.layers import BRONZE
+from smeltwork.plans.bronze import QUARANTINED_LINES
 from smeltwork.plans.updates import DIGEST, WEEKLY_SUMMARIES
 from tests.support import data_dir, rows, write_files
 
@@ -19,6 +20,12 @@ def test_the_exit_status_follows_the_verdict(namespace, tmp_path, capsys):
     assert command("validate", namespace, "--min-rows", "2") == 1
 
 
+def test_screen_names_the_file_and_line(namespace, tmp_path):
+    source = write_files(tmp_path / "landing", {"a.csv": "customer_id\n1\nx\n"})
+    assert command("screen", namespace, "--source", source) == 0
+    assert rows(namespace.read(QUARANTINED_LINES)) == [(f"file:{source}/a.csv", 3, "bad_key", "x")]
+
+
 def test_ingest_and_compact(namespace, tmp_path, capsys):
     source = write_files(tmp_path / "landing", {"a.csv": "customer_id\n1\n"})
     assert command("ingest", namespace, "--source", source) == command("compact", namespace, BRONZE) == 0
