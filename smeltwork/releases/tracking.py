@@ -15,16 +15,17 @@ _SIGHTING = (*FETCH_ORDER, "title", "description")
 def track_announcements(fetches: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per announcement, from the `known` rows of earlier calls and a batch of `fetches`.
 
-    A fetch that is not newer than what is known of its page is skipped, so a replay changes nothing.
+    A fetch that is not newer than what is known of its page is either replayed or logged late. It can
+    still add an announcement or correct its times, but it counts no revision, so a replay changes nothing.
 
     Sightings are summed up as spans, each with its first and last sighting and the revisions between
     them. Spans are joined first within an hour, then across hours and with the known row. So the
     announcement of a heavily polled page never has all its sightings in one task.
     """
     if known is None:
-        spans = _hourly_spans(fetches)
+        spans = _hourly_spans(fetches.withColumn("is_late", F.lit(False)))
     else:
-        spans = _hourly_spans(_newer_than(known, fetches)).unionByName(_as_spans(known))
+        spans = _hourly_spans(_with_lateness(fetches, known)).unionByName(_as_spans(known))
     last = F.col("last")
     last_of_page = F.max(_fetch(last)).over(Window.partitionBy(*PAGE))
     return _joined_spans(spans, ANNOUNCEMENT).select(
@@ -43,10 +44,10 @@ def _fetch(sighting: Column) -> Column:
     return F.struct(*[sighting[name].alias(name) for name in FETCH_ORDER])
 
 
-def _newer_than(known: DataFrame, fetches: DataFrame) -> DataFrame:
+def _with_lateness(fetches: DataFrame, known: DataFrame) -> DataFrame:
     merged = _as_spans(known).groupBy(*PAGE).agg(F.max(_fetch(F.col("last"))).alias("merged_up_to"))
-    is_newer = F.col("merged_up_to").isNull() | (F.struct(*FETCH_ORDER) > F.col("merged_up_to"))
-    return lookup_join(fetches, merged, PAGE).where(is_newer)
+    is_late = F.coalesce(F.struct(*FETCH_ORDER) <= F.col("merged_up_to"), F.lit(False))
+    return lookup_join(fetches, merged, PAGE).withColumn("is_late", is_late)
 
 
 def _as_spans(known: DataFrame) -> DataFrame:
@@ -54,13 +55,14 @@ def _as_spans(known: DataFrame) -> DataFrame:
         F.col("last_seen").alias("fetched_at"), F.col("last_fetch_id").alias("fetch_id"), "title", "description"
     )
     first = last.withField("fetched_at", F.col("first_seen"))
-    return known.select(*ANNOUNCEMENT, first.alias("first"), last.alias("last"), "revisions")
+    spans = known.select(*ANNOUNCEMENT, first.alias("first"), last.alias("last"), "revisions")
+    return spans.withColumn("is_late", F.lit(False))
 
 
 def _hourly_spans(fetches: DataFrame) -> DataFrame:
     time = F.col("fetched_at")
-    group = [*ANNOUNCEMENT, "hour"]
-    sections = fetched_sections(fetches, *PAGE, *FETCH_ORDER).drop("date_text")
+    group = [*ANNOUNCEMENT, "hour", "is_late"]
+    sections = fetched_sections(fetches, *PAGE, *FETCH_ORDER, "is_late").drop("date_text")
     sections = sections.withColumn("hour", F.unix_date(time.cast("date")) * 24 + F.hour(time))
     sightings = dedup_earliest(sections.repartition(*group), [*group, *FETCH_ORDER], ["section_pos"])
     sighting = F.struct(*_SIGHTING)
@@ -72,13 +74,13 @@ def _joined_spans(spans: DataFrame, group: Sequence[str]) -> DataFrame:
     """Join each group's spans, counting a revision wherever one begins with another text than the last ended."""
     first, previous = F.col("first"), F.col("previous")
     revised = (first["title"] != previous["title"]) | (first["description"] != previous["description"])
-    in_time = Window.partitionBy(*group).orderBy(*[first[name] for name in FETCH_ORDER])
+    in_time = Window.partitionBy(*group).orderBy("is_late", *[first[name] for name in FETCH_ORDER])
     return (
         spans.withColumn("previous", F.lag("last").over(in_time))
         .groupBy(*group)
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            (F.sum("revisions") + F.count_if(revised)).alias("revisions"),
+            (F.sum("revisions") + F.count_if(revised & ~F.col("is_late"))).alias("revisions"),
         )
     )

@@ -75,3 +75,15 @@ def test_refetches_count_revisions_across_hours_and_overlapping_batches(spark, n
     for _ in range(2):
         updates.merge_refetches(fetches, namespace)
         assert tracked() == [("a", times[7], 4, False), ("back", times[7], 0, False), ("gone", times[0], 0, True)]
+
+
+def test_a_fetch_that_is_logged_late_still_adds_and_corrects_announcements(spark, namespace):
+    early, later = datetime(2025, 3, 1), datetime(2025, 3, 8)
+    current = table(spark, "page_fetches", {"fetched_at": later, "html": section("a", "New")})
+    late = table(spark, "page_fetches", {"fetched_at": early, "html": section("a", "Old") + section("b", "Brief")})
+    for batch in (current, late, late):
+        updates.merge_refetches(batch, namespace)
+    assert rows(namespace.read(updates.TRACKED_UPDATES), "anchor", "title", "first_seen", "last_seen", "withdrawn") == [
+        ("a", "New", early, later, False),
+        ("b", "Brief", early, early, True),
+    ]
