@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltwork.sources.storage import StoragePath, literal_glob
+from smeltwork.sources.storage import OwnFolder, StoragePath, literal_glob
 from smeltwork.sources.tables import Namespace
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -43,9 +43,14 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> StoragePath:
+def session_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A fresh path in the shared folder that `temporary_scratch` leaves alone."""
+    return StoragePath.of(spark, _shared_root(spark)).new_folder(f"{label}_{uuid.uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A fresh path in the shared folder."""
-    folder = StoragePath.of(spark, _shared_root(spark)).new_folder(f"{label}_{uuid.uuid4().hex}")
+    folder = session_folder(spark, label)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
     return folder
@@ -60,9 +65,9 @@ def scratch_namespace(spark: SparkSession, label: str) -> Namespace:
     return namespace
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
     """Store `rows` once and read them back, which cuts their lineage and fixes their values."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = folder or scratch_folder(spark, "step")
     rows.write.parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(literal_glob(folder.uri))

@@ -68,7 +68,7 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Write a new file. Raises `FileExistsError` if another writer was first."""
         try:
             stream = self._file_system.create(self._path, False)
@@ -77,7 +77,7 @@ class StoragePath:
                 raise FileExistsError(self.uri) from error
             raise
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
