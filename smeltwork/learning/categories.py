@@ -3,19 +3,15 @@
 import logging
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltwork.learning.training import TEST, TRAIN, Learned, in_split, note_terms, split_of, term_counter
+from smeltwork.learning.training import TEST, TRAIN, Learned, in_split, note_terms, split_of
 from smeltwork.operators.classify import DEFAULT_CATEGORY, KeywordRules
 from smeltwork.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# The model has a weight for every category and term, so it learns the commonest categories only.
-MAX_CATEGORIES = 200
-
 
 def learn_categories(notes: DataFrame, rules: KeywordRules, train_before: date) -> Learned:
     """Predict each note's category from its title and description, beside its keyword `category`.
@@ -25,7 +21,7 @@ def learn_categories(notes: DataFrame, rules: KeywordRules, train_before: date)
     label = F.col("editor_category")
     split = split_of(label, F.col("month_start") < train_before)
     rows = notes.select("note_id", split, label, "title", "description").distinct()
-    rows = rules.classify(rows, "title").select("note_id", "split", label, "category", note_terms())
+    rows = materialize(rules.classify(rows, "title").select("note_id", "split", label, "category", note_terms()))
     predicted = materialize(_with_prediction(rows).select("note_id", "split", label, "category", "predicted_category"))
 
     accuracy = [
@@ -38,16 +34,38 @@ def learn_categories(notes: DataFrame, rules: KeywordRules, train_before: date)
 
 
 def _with_prediction(rows: DataFrame) -> DataFrame:
-    training = materialize(in_split(rows, TRAIN).select("editor_category", "terms"))
-    sizes = training.groupBy("editor_category").count().orderBy(F.desc("count"), "editor_category")
-    names = [row.editor_category for row in sizes.take(MAX_CATEGORIES)]
-    if len(names) < 2:
-        return rows.withColumn("predicted_category", F.lit(names[0] if names else DEFAULT_CATEGORY))
-
-    categories = F.lit(names)
-    counter = term_counter(training, min_rows=3)
-    examples = training.withColumn("label", F.array_position(categories, F.col("editor_category")) - 1)
-    bayes = NaiveBayes(rawPredictionCol="", probabilityCol="")
-    model = bayes.fit(counter.transform(examples.where(F.col("label") >= 0)))
-    scored = model.transform(counter.transform(rows))
-    return scored.withColumn("predicted_category", categories[F.col("prediction").cast("int")])
+    """Multinomial naive Bayes, kept as a table with a row per term, so it holds any number of terms and labels.
+
+    A label's score is its log prior, plus `log(count + 1)` for each term of the note that it has been seen
+    with, less the log of its smoothed total for each term that any label has been seen with. All notes have
+    one term in common, so every label is scored.
+    """
+    training = in_split(rows, TRAIN).select(F.col("editor_category").alias("label"), "terms")
+    counts = training.select("label", F.explode("terms").alias("term")).groupBy("term", "label").count()
+    weights = F.collect_list(F.struct("label", _fixed_log(F.col("count") + 1).alias("weight")))
+    model = materialize(counts.groupBy("term").agg(weights.alias("weights")))
+    labels = training.groupBy("label").agg(
+        _fixed_log(F.count("*")).alias("prior"), _fixed_log(F.sum(F.size("terms")) + model.count()).alias("per_term")
+    )
+
+    known = rows.select("note_id", F.explode("terms").alias("term")).join(model, "term")
+    evidence = (
+        known.select("note_id", F.inline("weights"))
+        .groupBy("note_id", "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    score = F.col("prior") + F.col("weight") - F.col("count") * F.col("per_term")
+    best = (
+        evidence.join(materialize(labels), "label")
+        .join(known.groupBy("note_id").count(), "note_id")
+        .groupBy("note_id")
+        .agg(F.max(F.struct(score, "label"))["label"].alias("best"))
+    )
+    return rows.join(best, "note_id", "left").withColumn(
+        "predicted_category", F.coalesce("best", F.lit(DEFAULT_CATEGORY))
+    )
+
+
+def _fixed_log(value: Column) -> Column:
+    """A logarithm in millionths. Whole numbers add up alike in any order, so equal texts get equal labels."""
+    return (F.log(value) * 1_000_000).cast("bigint")

@@ -6,16 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltwork.learning.training import (
-    TEST,
-    TRAIN,
-    Learned,
-    in_split,
-    note_terms,
-    split_of,
-    term_counter,
-    with_probability,
-)
+from smeltwork.learning.training import TEST, Learned, in_split, note_terms, split_of, term_features, with_probability
 from smeltwork.operators.ordering import with_row_number
 from smeltwork.sources.scratch import materialize
 
@@ -28,9 +19,7 @@ def learn_highlight_scores(notes: DataFrame, train_before: date) -> Learned:
     """Score each note with its chance of being picked, going by its words, and rank it within its site."""
     split = split_of(F.col("editor_pick"), F.col("month_start") < train_before)
     rows = notes.select("note_id", "site_id", split, "editor_pick", "title", "description").distinct()
-    rows = rows.select("*", note_terms())
-    counter = term_counter(materialize(in_split(rows, TRAIN).select("terms")), min_rows=10, binary=True)
-    scored = with_probability(counter.transform(rows), "editor_pick", "score", prior_strength=10)
+    scored = with_probability(term_features(rows.select("*", note_terms())), "editor_pick", "score", prior_strength=10)
     scored = materialize(scored.select("note_id", "site_id", "split", "editor_pick", "score"))
 
     quality = area_under_roc(in_split(scored, TEST), "score", "editor_pick").first().asDict()

@@ -12,19 +12,23 @@ Clustering the notes themselves would group them by their stock sentences. So th
 from dataclasses import dataclass
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.functions.numbers import percentage
 from smeltwork.functions.stages import STAGE_WORDS
 from smeltwork.functions.text import words
 from smeltwork.operators.classify import KeywordRules
+from smeltwork.operators.cleanse import union_batches
 from smeltwork.operators.dedup import dedup_latest
 from smeltwork.operators.metrics import row_counts
+from smeltwork.operators.ordering import with_position
+from smeltwork.operators.ranking import top_n_per_group
 from smeltwork.sources.scratch import materialize
 
 # A word is telling of a phrase when its count exceeds the expected one by this many standard deviations.
 _TELLING_DEVIATIONS = 2.0
+_KEYWORDS_SHOWN = 20
 
 
 @dataclass(frozen=True)
@@ -35,16 +39,14 @@ class Topics:
     notes: DataFrame
 
 
-def discover_topics(
-    notes: DataFrame, rules: KeywordRules, min_share: float = 0.004, min_sites: int = 2
-) -> Topics:
+def discover_topics(notes: DataFrame, rules: KeywordRules, min_notes: int = 5, min_sites: int = 2) -> Topics:
     """Group the unclassified notes into topics, whose number follows from the data.
 
-    A phrase counts when at least `min_share` of those notes, on `min_sites` sites, have it in their
-    title. That share also bounds the number of phrases, however large the archive is.
+    A phrase counts when at least `min_notes` of those notes, on `min_sites` sites, have it in their title.
 
-    Each topic has a `topic_id` by size, a `label`, its `keywords`, its numbers of `notes` and `sites`,
-    its `share_pct` of the unclassified notes and an `example_title`.
+    Each topic has a `topic_id` by size, a `label`, its commonest phrases as `keywords`, its numbers of `notes`
+    and `sites`, its `share_pct` of the unclassified notes and an `example_title`. A last row without a label
+    stands for the notes in no topic, so the shares add up to 100.
     """
     rows = rules.with_winner(notes.select("note_id", "site_id", "title").distinct(), "title", "rule_id", "winner")
     rows = materialize(rows.withColumns({"is_other": F.isnull("winner"), "phrases": _phrases(F.col("title"))}))
@@ -52,14 +54,16 @@ def discover_topics(
 
     uses = rows.select("note_id", "site_id", "title", "is_other", F.explode("phrases").alias("phrase"))
     min_other_share = (1 + others / max(total, 1)) / 2
-    recurring = _recurring(uses, min_share * others, min_sites, min_other_share)
+    recurring = _recurring(uses, min_notes, min_sites, min_other_share)
     candidates = uses.where("is_other").join(recurring, "phrase")
     members = materialize(dedup_latest(candidates, ["note_id"], ["support", "phrase"]))
 
     descriptions = members.join(notes.select("note_id", "description").distinct(), "note_id")
-    labels = materialize(_phrase_labels(_telling_words(descriptions)))
+    labels = materialize(_phrase_labels(materialize(_telling_words(descriptions))))
     members = members.join(labels, "phrase", "left").withColumn("label", F.coalesce("label", "phrase"))
-    return Topics(_described(members, others), members.select("note_id", "label", "phrase"))
+    unassigned = rows.where("is_other").join(members, "note_id", "left_anti").select("note_id", "site_id", "title")
+    topics = _described(materialize(union_batches(members, unassigned)), others)
+    return Topics(topics, members.select("note_id", "label", "phrase"))
 
 
 def _phrases(title: Column) -> Column:
@@ -74,7 +78,7 @@ def _phrases(title: Column) -> Column:
     return F.array_distinct(F.filter(pairs, is_content))
 
 
-def _recurring(uses: DataFrame, min_notes: float, min_sites: int, min_other_share: float) -> DataFrame:
+def _recurring(uses: DataFrame, min_notes: int, min_sites: int, min_other_share: float) -> DataFrame:
     """The phrases that are typical of unclassified notes, each with its number of them as `support`."""
     support = F.col("support")
     per_site = uses.groupBy("phrase", "site_id").agg(F.count("*").alias("n"), F.count_if("is_other").alias("other"))
@@ -89,10 +93,10 @@ def _telling_words(descriptions: DataFrame) -> DataFrame:
     """Each phrase's telling words, with the `excess` of their counts in standard deviations."""
     word = F.explode(F.array_distinct(words(F.col("description"))))
     counts = materialize(row_counts(descriptions.withColumn("word", word), ["phrase", "support", "word"]))
-    of_word = F.sum("n").over(Window.partitionBy("word"))
-    expected = F.col("of_phrase") * (of_word / counts.agg(F.sum("n")).scalar())
+    expected = F.col("of_phrase") * (F.col("of_word") / counts.agg(F.sum("n")).scalar())
     return (
-        counts.join(counts.groupBy("phrase").agg(F.sum("n").alias("of_phrase")), "phrase")
+        counts.join(materialize(counts.groupBy("phrase").agg(F.sum("n").alias("of_phrase"))), "phrase")
+        .join(materialize(counts.groupBy("word").agg(F.sum("n").alias("of_word"))), "word")
         .withColumn("excess", (F.col("n") - expected) / F.sqrt(expected + 1))
         .where(F.col("excess") >= _TELLING_DEVIATIONS)
     )
@@ -100,19 +104,22 @@ def _telling_words(descriptions: DataFrame) -> DataFrame:
 
 def _phrase_labels(telling: DataFrame) -> DataFrame:
     """A word votes for the commonest phrase that it tells of, and a phrase follows its words' votes."""
-    leader = F.max(F.struct("support", "phrase")).over(Window.partitionBy("word"))["phrase"]
-    votes = telling.withColumn("label", leader).groupBy("phrase", "label").agg(F.sum("excess").alias("votes"))
+    leaders = materialize(telling.groupBy("word").agg(F.max(F.struct("support", "phrase"))["phrase"].alias("label")))
+    votes = telling.join(leaders, "word").groupBy("phrase", "label").agg(F.sum("excess").alias("votes"))
     return dedup_latest(votes, ["phrase"], ["votes"]).drop("votes")
 
 
 def _described(members: DataFrame, others: int) -> DataFrame:
-    keywords = F.sort_array(F.collect_set(F.struct("support", "phrase")), asc=False)["phrase"]
-    plainest = F.max(F.struct("support", -F.length("title"), "title"))["title"]
+    phrases = members.select("label", "support", "phrase").dropna().distinct()
+    commonest = top_n_per_group(phrases, ["label"], [F.desc("support"), "phrase"], _KEYWORDS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"]
+    keywords = commonest.groupBy("label").agg(F.array_join(in_order, ", ").alias("keywords"))
     topics = members.groupBy("label").agg(
-        F.array_join(keywords, ", ").alias("keywords"),
         F.count("*").alias("notes"),
         F.count_distinct("site_id").alias("sites"),
-        percentage(F.count("*"), F.lit(others)).alias("share_pct"),
-        plainest.alias("example_title"),
+        percentage(F.count("*"), F.lit(others), scale=None).alias("share_pct"),
+        F.max(F.struct("support", -F.length("title"), "title"))["title"].alias("example_title"),
     )
-    return topics.select(F.row_number().over(Window.orderBy(F.desc("notes"), "label")).alias("topic_id"), "*")
+    order = [F.isnull("label"), F.desc("notes"), "label"]
+    numbered = with_position(keywords.join(topics, "label", "right"), order, "topic_id")
+    return numbered.select("topic_id", *numbered.columns[:-1])

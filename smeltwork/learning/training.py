@@ -4,7 +4,7 @@ import operator
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +13,9 @@ from smeltwork.sources.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# The size of a text model, whatever the size of the archive.
-MAX_VOCABULARY = 50_000
+_TERM_FEATURES = 1 << 18
 
-# A term that all notes have, so that the vocabulary is not empty even if their texts are.
+# A term that all notes have, even if their texts are empty.
 _EVERY_NOTE = "_"
 
 
@@ -44,11 +43,9 @@ def note_terms() -> Column:
     return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0).alias("terms")
 
 
-def term_counter(training: DataFrame, min_rows: int, binary: bool = False) -> CountVectorizerModel:
-    """Turns `terms` into `features`, over the commonest terms that at least `min_rows` training rows hold."""
-    min_rows = max(1, min(min_rows, training.count()))
-    counter = CountVectorizer(minDF=min_rows, vocabSize=MAX_VOCABULARY, binary=binary)
-    return counter.setInputCol("terms").setOutputCol("features").fit(training)
+def term_features(rows: DataFrame) -> DataFrame:
+    """Add `features` that say which `terms` a row has. Terms are hashed, so every one counts without a vocabulary."""
+    return HashingTF(numFeatures=_TERM_FEATURES, binary=True, inputCol="terms", outputCol="features").transform(rows)
 
 
 def with_probability(rows: DataFrame, label: str, name: str, prior_strength: float) -> DataFrame:

@@ -46,6 +46,17 @@ def test_categories_with_hardly_any_training(spark, rules, labels, allowed):
     assert set(values(learn_categories(notes, rules, NOTES_CUTOFF).rows, "predicted_category")) <= allowed
 
 
+def test_every_label_and_every_term_is_learned(spark, rules):
+    def note(label, month, **texts):
+        return {
+            "title": f"area{label}", "editor_category": f"Area {label}", "month_start": date(2024, month, 1), **texts
+        }
+
+    commoner_terms = [note(0, 1, description=" ".join(f"word{n}" for n in range(51_000)))] * 3
+    notes = table(spark, "release_notes", *commoner_terms, *[note(n, month) for n in range(1, 251) for month in (1, 9)])
+    assert learn_categories(notes, rules, NOTES_CUTOFF).quality["model_accuracy"] == 1
+
+
 def test_highlight_scores_rank_held_out_picks_first(spark):
     learned = learn_highlight_scores(load(spark, data_dir("sf0.1"), "release_notes"), NOTES_CUTOFF)
     assert learned.quality["area_under_roc"] >= 0.7
@@ -128,7 +139,9 @@ def test_topics_agree_with_the_editors_categories(spark, rules):
     labelled = found.notes.join(notes.distinct().dropna(subset="editor_category"), "note_id")
     commonest = labelled.groupBy("label", "editor_category").count().groupBy("label").agg(F.max("count").alias("n"))
     assert sum(values(commonest, "n")) >= 0.85 * labelled.count()
-    assert 5 <= found.topics.count() <= 12 and sum(values(found.topics, "share_pct")) > 60
+    named = found.topics.dropna(subset="label")
+    assert 5 <= named.count() <= 12 and sum(values(named, "share_pct")) > 60
+    assert sum(values(found.topics, "share_pct")) == pytest.approx(100)
 
 
 def test_no_notes_give_no_topics(spark, rules):
