@@ -15,7 +15,7 @@ from smeltwork.functions.columns import column
 from smeltwork.functions.text import SPACE_PATTERN, clean_title, strip_space, text_snippet
 
 _QUOTED = r"""(?:"[^">]*+"|'[^'>]*+')"""
-_ID = rf"\A(?=\s)(?:={_QUOTED}|(?!\sid\s*+=)[^>])*+\sid\s*+=({_QUOTED}|\s*+{_QUOTED}|[^\s>]*+)"
+_ID = rf"\A(?=\s)(?:={_QUOTED}|(?!\sid\s*+=)[^>])*+\sid\s*+=\s*+({_QUOTED}|[^\s>]*+)"
 _PARAGRAPH_END = r"</p>|<p>|\z"
 
 
@@ -52,7 +52,7 @@ class SectionLayout:
 
     def fields(self, piece: Column) -> dict[str, Column]:
         """The cleaned parts of a piece that is a section."""
-        anchor = F.btrim(F.regexp_extract(piece, _ID, 1), F.lit(" \"'"))
+        anchor = F.btrim(F.regexp_extract(piece, _ID, 1), F.lit("\"'"))
         text = _until(_PARAGRAPH_END, allow_empty=True)
         if self.require_date:
             date_text = strip_space(F.regexp_extract(piece, self._through_date, 2))

@@ -17,8 +17,9 @@ def test_an_undated_heading_does_not_swallow_the_next_section(spark):
 def test_only_a_real_id_attribute_is_the_anchor(spark):
     body = "T</h2><p><strong>D</strong></p><p>x"
     tags = [' title="a id=b" id=c', "\nid = 'd'", " data-id=e", ' title=" id=f"', "0 id=g", ' id="" class=h']
+    tags += [" id= x", ' id=" y "']
     found = sections_of(spark, "".join(f"<h2{tag}>{body}" for tag in tags))
-    assert rows(found, "section_pos", "anchor") == [(1, "c"), (2, "d"), (6, "")]
+    assert rows(found, "section_pos", "anchor") == [(1, "c"), (2, "d"), (6, ""), (7, "x"), (8, " y ")]
 
 
 def test_headlines_need_neither_id_nor_date_nor_paragraph(spark):
