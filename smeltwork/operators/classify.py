@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from smeltwork.functions.columns import column, first_match
 from smeltwork.functions.text import contains_word
@@ -22,8 +24,8 @@ class KeywordRules:
     """Rules of `(rule_id, category, keyword)`. Of those that hit a text, the lowest id wins.
 
     A rule hits when its keyword is a literal part of the lower-cased text, so `bi` hits `Mobile`.
-    Up to `max_inline` rules become one expression, which needs no shuffle and works on streams.
-    Longer lists stay a table and are joined with the texts; the results are the same.
+    Up to `max_inline` rules become one expression, which needs no shuffle. Longer lists stay a table and
+    are joined with the texts; the results are the same. Classify a stream's rows in its micro-batches.
     """
 
     def __init__(self, rules: DataFrame, max_inline: int = 500):
@@ -58,13 +60,19 @@ class KeywordRules:
         self, rows: DataFrame, text: str, field: str, name: str, *, whole_word: bool = False
     ) -> DataFrame:
         """Add one field of the winning rule as the column `name`; null where no rule hits."""
+        return self.with_rule(rows, text, name, whole_word=whole_word).withColumn(name, column(name)[field])
+
+    def with_rule(self, rows: DataFrame, text: str, name: str, *, whole_word: bool = False) -> DataFrame:
+        """Add the whole winning rule as the struct `name`; null where no rule hits."""
         lowered = rows.withColumn("_text", F.lower(column(text)))
         if self._inline is not None:
-            cases = [(_hit(F.lit(rule.keyword), whole_word), rule[field]) for rule in self._inline]
-            winner = first_match(cases).cast(self.table.schema[field].dataType)
-            return lowered.withColumn(name, winner).drop("_text")
+            place = first_match((_hit(F.lit(rule.keyword), whole_word), at) for at, rule in enumerate(self._inline))
+            listed = F.from_json(
+                F.lit(json.dumps([rule.asDict() for rule in self._inline])), ArrayType(self.table.schema)
+            )
+            return lowered.withColumn(name, F.get(listed, place.cast("int"))).drop("_text")
         hits = self._joined_hits(lowered, whole_word)
-        winners = hits.groupBy("_text").agg(F.min_by(field, "rule_id").alias("_winner"))
+        winners = hits.groupBy("_text").agg(F.min(F.struct(*_RULE_FIELDS)).alias("_winner"))
         labelled = lookup_join(lowered, winners, ["_text"]).withColumn(name, F.col("_winner"))
         return labelled.drop("_text", "_winner")
 

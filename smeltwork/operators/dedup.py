@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from smeltwork.functions.columns import column
+from smeltwork.operators.skew import hashed_side
 
 
 def dedup_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,6 +28,15 @@ def dedup_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return _keep_one(rows, keys, order, F.min, F.min_by)
 
 
+def latest_of_wide(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `dedup_latest`, for wide rows that the last `order` column identifies.
+
+    The winners are chosen on the keys and the order alone, so no row's other columns are sorted.
+    """
+    winners = dedup_latest(rows.select(*map(column, [*keys, *order])), keys, order).select(column(order[-1]))
+    return rows.join(hashed_side(winners), order[-1], "left_semi")
+
+
 def _keep_one(
     rows: DataFrame,
     keys: Sequence[str],

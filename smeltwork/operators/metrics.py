@@ -100,20 +100,14 @@ def group_items(
     `group_items_in_parts`.
     """
     keys = [*by, category]
-    item = F.struct(*map(column, fields)).alias("_item")
-    if limit is None:
-        items = rows.select(*map(column, keys), item, F.lit(1).alias("n"))
-    else:
-        leading = top_n_per_group(rows, keys, list(map(column, fields)), limit, "_place")
-        items = union_batches(leading.select(*map(column, keys), item), row_counts(rows, keys))
-
-    # One shuffle serves both the nesting and the ranking.
-    nested = (
-        (items.repartition(*map(column, by)) if by else items)
+    listed = rows if limit is None else top_n_per_group(rows, keys, list(map(column, fields)), limit, "_place")
+    # Ranks come from the counts alone, so the items of a group's categories never meet in one task.
+    counts = category_counts(rows, by, category, [fields[0], category])
+    return (
+        union_batches(listed.select(*map(column, keys), F.struct(*map(column, fields)).alias("_item")), counts)
         .groupBy(*map(column, keys))
-        .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("_item")).alias(name))
+        .agg(F.max("n").alias("n"), F.sort_array(F.collect_list("_item")).alias(name), F.max("rank").alias("rank"))
     )
-    return nested.withColumn("_first", F.get(column(name), 0)).withColumn("rank", _rank_by_size(by)).drop("_first")
 
 
 def group_items_in_parts(rows: DataFrame, by: Sequence[str], fields: Sequence[str], name: str, size: int) -> DataFrame:

@@ -3,14 +3,15 @@
 Both read the feed several times, so give them the stored updates table.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.functions.dates import DATE_FORMS, date_label, parse_date_text, period_label, trailing_months
 from smeltwork.operators.cleanse import union_batches
-from smeltwork.operators.metrics import category_counts, category_share, monthly_counts, row_counts
+from smeltwork.operators.metrics import category_counts, category_share
 from smeltwork.operators.ranking import diverse_top_k, top_n_per_group
 from smeltwork.releases.feed import FEED_ORDER, WINDOW_MONTHS
 from smeltwork.releases.highlights import HIGHLIGHTS, NOTABILITY, stage_highlights, with_priority
@@ -31,38 +32,63 @@ def digest_rows(updates: DataFrame, as_of: date, months: int = WINDOW_MONTHS) ->
     | `item`      | the first titles of each category      | the category's rank |
     | `highlight` | the titles of the most notable updates | their priority      |
     """
-    window = trailing_months(as_of, months)
-    group, rank, n, title = [*_SITE, "category"], F.col("rank"), F.col("n"), F.col("title")
-
-    larger = Window.partitionBy(*_SITE).orderBy(rank).rowsBetween(Window.unboundedPreceding, -1)
-    listed_before = F.coalesce(F.sum(F.least(n, F.lit(ITEMS_PER_CATEGORY))).over(larger), F.lit(0))
-    categories = category_counts(updates, _SITE, "category", FEED_ORDER)
-    items = top_n_per_group(updates, group, FEED_ORDER, ITEMS_PER_CATEGORY, "place").join(
-        categories.withColumn("listed_before", listed_before), group
+    window, group = trailing_months(as_of, months), [*_SITE, "category"]
+    by_month = F.array(*[F.count_if(F.col("month_start") == window[at]) for at in range(months)])
+    counts = updates.groupBy(*group).agg(F.count("*").alias("n"), by_month.alias("by_month"))
+    items = _leading(updates, group, FEED_ORDER, ITEMS_PER_CATEGORY, "items")
+    largest_first = F.struct((-F.col("n")).alias("order"), "items", "category", "n", "by_month")
+    sites = (
+        counts.join(items, group)
+        .groupBy(*_SITE)
+        .agg(
+            F.sort_array(F.collect_list(largest_first)).alias("categories"),
+            F.sum("n").alias("n"),
+            F.array(*[F.sum(F.col("by_month")[at]) for at in range(months)]).alias("by_month"),
+        )
+        .join(_leading(with_priority(updates), _SITE, [*NOTABILITY, *FEED_ORDER], HIGHLIGHTS, "highlights"), _SITE)
     )
-    highlights = top_n_per_group(with_priority(updates), _SITE, [*NOTABILITY, *FEED_ORDER], HIGHLIGHTS)
-    month = F.col("month_start")
-    by_month = monthly_counts(updates, _SITE, "month_start", window)
-
-    return union_batches(
-        _section(row_counts(updates, _SITE), "total", F.lit(1), period_label(window), n),
-        _section(categories, "category", rank, F.col("category"), n),
-        _section(by_month, "month", F.array_position(window, month), date_label(month, "month"), n),
-        _section(items, "item", F.col("listed_before") + F.col("place"), title, rank),
-        _section(highlights, "highlight", rank, title, F.col("priority")),
+
+    def items_of(category: Column, place: Column) -> Column:
+        return F.transform(category["items"], lambda item: _line(item["title"], place + 1))
+
+    sections = {
+        "total": F.array(_line(period_label(window), F.col("n"))),
+        "category": F.transform("categories", lambda category: _line(category["category"], category["n"])),
+        "month": F.zip_with(window, "by_month", lambda month, n: _line(date_label(month, "month"), n)),
+        "item": F.flatten(F.transform("categories", items_of)),
+        "highlight": F.transform("highlights", lambda update: _line(update["title"], update["priority"])),
+    }
+    listed = F.create_map(*[part for name, lines in sections.items() for part in (F.lit(name), lines)])
+    return (
+        sites.select(*_SITE, F.explode(listed).alias("section", "lines"))
+        .select(*_SITE, "section", F.posexplode("lines").alias("place", "line"))
+        .select(*_SITE, "section", (F.col("place") + 1).alias("rank"), "line.*")
     )
 
 
-def _section(rows: DataFrame, name: str, rank: Column, label: Column, n: Column) -> DataFrame:
-    parts = (F.lit(name), rank.cast("int"), label, n.cast("bigint"))
-    return rows.select(*_SITE, *parts).toDF(*_SITE, "section", "rank", "label", "n")
+def _leading(updates: DataFrame, group: Sequence[str], order: Sequence[str], n: int, name: str) -> DataFrame:
+    """Each group's first `n` updates as an array of their `order` and title."""
+    first = top_n_per_group(updates, group, order, n)
+    return first.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct(*order, "title"))).alias(name))
+
 
+def _line(label: Column, n: Column) -> Column:
+    return F.struct(label.alias("label"), n.cast("bigint").alias("n"))
 
-def written_summary(updates: DataFrame, as_of: date, months: int = WINDOW_MONTHS) -> DataFrame:
+
+def written_summary(
+    updates: DataFrame,
+    as_of: date,
+    months: int = WINDOW_MONTHS,
+    sites: DataFrame | None = None,
+    report_url: str | None = None,
+) -> DataFrame:
     """A Markdown `summary` per site for the week ending on `as_of`, ready to be posted.
 
-    It has an opening line, highlights from as many categories as possible, the category breakdown and
-    the news for each release stage. Every figure and title comes straight from the feed.
+    It has an opening line with the `site_name` from `sites`, highlights from as many categories as possible,
+    the category breakdown, the news for each release stage and a link to the full report. That is at
+    `report_url`, in which `{site_id}` and `{week}` are filled in, or else on the site's newest page. Every
+    figure and title comes straight from the feed.
     """
     paragraphs = union_batches(
         _opening(updates, as_of, months).withColumn("place", F.lit(0)),
@@ -70,11 +96,20 @@ def written_summary(updates: DataFrame, as_of: date, months: int = WINDOW_MONTHS
         _category_sentence(updates).withColumn("place", F.lit(2)),
         _stage_sentences(updates).withColumn("place", 2 + F.col("place")),
     )
-    return paragraphs.groupBy(*_SITE).agg(
-        F.lit(as_of).alias("week_ending"),
-        F.max("updates").alias("updates"),
-        F.max("new_this_week").alias("new_this_week"),
-        _joined(F.col("text"), "place", "\n\n").alias("summary"),
+    summaries = paragraphs.groupBy(*_SITE).agg(
+        *[F.max(name).alias(name) for name in ("updates", "new_this_week", "newest_page")],
+        _joined(F.col("text"), "place", "\n\n").alias("body"),
+    )
+    name, link = F.format_string("Site %d", "site_id"), F.col("newest_page")
+    if sites is not None:
+        summaries, name = summaries.join(
+            sites.select(*_SITE, "site_name"), _SITE, "left"
+        ), F.coalesce("site_name", name)
+    if report_url:
+        link = F.replace(F.lit(report_url.replace("{week}", str(as_of))), F.lit("{site_id}"), F.col("site_id"))
+    summary = F.format_string("**%s**: %s\n\n[Full report](%s)", name, "body", link)
+    return summaries.select(
+        *_SITE, F.lit(as_of).alias("week_ending"), "updates", "new_this_week", summary.alias("summary")
     )
 
 
@@ -83,6 +118,7 @@ def _opening(updates: DataFrame, as_of: date, months: int) -> DataFrame:
     counts = updates.groupBy(*_SITE).agg(
         F.count("*").alias("updates"),
         F.count_if(published_on.between(as_of - timedelta(days=6), as_of)).alias("new_this_week"),
+        F.substring_index(F.max_by("url", "month_start"), "#", 1).alias("newest_page"),
     )
     text = F.format_string(
         "%s brought %d update%s, %d of them in the week to %s.",

@@ -9,7 +9,7 @@ from smeltwork.functions.dates import date_label, trailing_months
 from smeltwork.functions.urls import section_url
 from smeltwork.operators.classify import KeywordRules
 from smeltwork.operators.cleanse import union_batches
-from smeltwork.operators.dedup import dedup_latest
+from smeltwork.operators.dedup import latest_of_wide
 from smeltwork.operators.sections import extract_sections
 from smeltwork.sources.web import HTTP_OK
 
@@ -55,5 +55,5 @@ def combined_updates(archive: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def _latest_sections(fetches: DataFrame) -> DataFrame:
-    latest = dedup_latest(fetches.select(*PAGE, *FETCH_ORDER, "url", "status", "html"), PAGE, FETCH_ORDER)
+    latest = latest_of_wide(fetches.select(*PAGE, *FETCH_ORDER, "url", "status", "html"), PAGE, FETCH_ORDER)
     return fetched_sections(latest, *PAGE, "url").withColumn("url", section_url(F.col("url"), F.col("anchor")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smeltwork.functions.columns import first_match
 from smeltwork.functions.dates import DATE_FORMS, date_label, parse_date_text, short_date_text
 from smeltwork.functions.text import ellipsize
-from smeltwork.operators.classify import KeywordRules
+from smeltwork.operators.classify import DEFAULT_CATEGORY, KeywordRules
 from smeltwork.operators.metrics import category_counts, group_items, group_items_in_parts
 from smeltwork.operators.ordering import with_position
 from smeltwork.operators.ranking import groups_within_budget, top_n_per_group
@@ -26,7 +26,8 @@ PAGE_BUDGET = 930
 def labelled_notes(notes: DataFrame, rules: KeywordRules) -> DataFrame:
     """Each note once, with its category, the keyword that decided it, its whole-word category and priority."""
     titles = notes.select("note_id", "title").distinct()
-    labelled = rules.with_winner(rules.classify(titles, "title"), "title", "keyword", "keyword")
+    category = F.coalesce("rule.category", F.lit(DEFAULT_CATEGORY)).alias("category")
+    labelled = rules.with_rule(titles, "title", "rule").select("note_id", "title", category, "rule.keyword")
     labelled = with_priority(rules.classify(labelled, "title", "whole_word_category", whole_word=True))
     return labelled.drop("title")
 
