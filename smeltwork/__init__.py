@@ -2,6 +2,7 @@
 
 from smeltwork.run import Run
 from smeltwork.session import build_session
-from smeltwork.sources.tables import Namespace
+from smeltwork.sources.managed import ManagedNamespace
+from smeltwork.sources.tables import Namespace, Storage
 
-__all__ = ["Namespace", "Run", "build_session"]
+__all__ = ["ManagedNamespace", "Namespace", "Run", "Storage", "build_session"]

@@ -18,6 +18,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """`name` with as many suffixes `_raw` as set it apart from the `taken` names, whatever their case."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_raw"
+    return name
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True when every condition is, and when there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -1,17 +1,24 @@
-"""Looking inside single CSV lines, for the checks that Spark's reader cannot make.
+"""The lines and fields of CSV text, as both the loader and the landing checks read them.
 
-The reader pads short lines and cuts long ones, so it cannot tell how many fields a line had.
+Spark's reader pads short lines and cuts long ones, so it cannot tell how many fields a line had.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LINE_END = r"\r?\n"
+
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 
 
+def header_line(content: Column) -> Column:
+    """The first line of a file, without a byte order mark."""
+    return F.regexp_extract(content, rf"\A\x{{feff}}?+([^\n]*?)(?:{LINE_END}|\z)", 1)
+
+
 def is_blank(line: Column) -> Column:
-    """Whether Spark's reader skips the line: it holds nothing but spaces and control characters."""
+    """Whether the line is skipped: it holds nothing but spaces and control characters."""
     return (F.ascii(line) <= 32) & line.rlike(r"\A[\x00-\x20]*+\z")
 
 

@@ -4,9 +4,13 @@ Spark's casts are lenient: they read `2024` as a date and `1e3` as a decimal. Th
 the written form first, and give null or false for anything else instead of raising.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from smeltwork.functions.columns import first_match
+
 ASCII_WHITE_SPACE = " \t\n\x0b\f\r"
 
 _INTEGER = r"[+-]?[0-9]+"
@@ -14,6 +18,17 @@ _DECIMAL = rf"{_INTEGER}(\.[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
+# Each type, narrowest first, with the wider types that all of its values fit too.
+_WIDER_TYPES = {
+    "int": ("bigint", "double"),
+    "bigint": ("double",),
+    "double": (),
+    "boolean": (),
+    "date": ("timestamp",),
+    "timestamp": (),
+}
+_TYPE_BIT = {name: 1 << place for place, name in enumerate(_WIDER_TYPES)}
+
 
 def _written_as(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
@@ -50,6 +65,29 @@ def fits_type(text: Column, type_name: str) -> Column:
     raise ValueError(f"unknown type {type_name!r}")
 
 
+def typed_value(text: Column, type_name: str) -> Column:
+    """Read a value of the named type, ignoring outer white space; null if it does not fit or is out of range."""
+    if type_name == "string":
+        return text
+    bare = F.btrim(text, F.lit(ASCII_WHITE_SPACE))
+    value = bare.try_cast({"timestamp": "timestamp_ntz", "decimal": "decimal(38, 18)"}.get(type_name, type_name))
+    return F.when(fits_type(bare, type_name) & (F.abs(value) < math.inf if type_name == "double" else True), value)
+
+
+def fitting_types(text: Column) -> Column:
+    """The types that `text` fits, as a set of bits that `bit_and` can intersect."""
+    fitting = (
+        (fits_type(text, name), sum(_TYPE_BIT[other] for other in (name, *wider)))
+        for name, wider in _WIDER_TYPES.items()
+    )
+    return first_match(fitting, 0)
+
+
+def narrowest_type(fitting: Column) -> Column:
+    """The name of the narrowest of the `fitting_types`, or `string`."""
+    return first_match(((fitting.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BIT.items()), "string")
+
+
 def has_leading_zero(text: Column) -> Column:
     """Whether `text` is digits that would lose a leading zero as a number."""
     return _written_as(text, "0[0-9]+")

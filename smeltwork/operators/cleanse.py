@@ -1,28 +1,55 @@
 """Row-wise steps that shape raw records: audit, type, filter, flag, stamp and project."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltwork.functions.columns import all_of, column, non_empty
+from smeltwork.functions.columns import all_of, column, non_empty, unused_name
 from smeltwork.functions.dates import timestamp_literal
-from smeltwork.functions.values import whole_number
+from smeltwork.functions.values import typed_value, whole_number
 from smeltwork.run import Run
 
+_RESCUED = "array<struct<column_name: string, raw_value: string>>"
+
 
 def add_audit_columns(rows: DataFrame, run: Run, file_column: str = "_metadata.file_path") -> DataFrame:
-    """Record when, from which file and by which run each row was loaded."""
+    """Record when, from which file and by which run each row was loaded.
+
+    A source column with the name of an audit column is kept under that name with a suffix.
+    """
     audit = {
         "ingestion_timestamp": timestamp_literal(run.as_of),
         "source_file": F.col(file_column),
         "ingestion_date": F.lit(run.as_of.date().isoformat()),
         "pipeline_run_id": F.lit(run.run_id),
     }
-    source = [column(name) for name in rows.columns if name.lower() not in audit]
-    return rows.select(*source, *[value.alias(name) for name, value in audit.items()])
+    source = [name for name in rows.columns if not name == file_column == "source_file"]
+    return rows.select(*_out_of_the_way(source, audit), *[value.alias(name) for name, value in audit.items()])
+
+
+def _out_of_the_way(names: Sequence[str], added: Collection[str]) -> list[Column]:
+    return [column(name).alias(unused_name(name, names) if name.lower() in added else name) for name in names]
+
+
+def with_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Read text columns as the named types. An absent column is added, and is null.
+
+    A value that does not fit becomes null, and the new column `rescued` keeps its column's name and its text.
+    """
+    types = {unused_name(name, rows.columns) if name.lower() == "rescued" else name: types[name] for name in types}
+    present = {name.lower() for name in rows.columns}
+    absent = [F.lit(None).cast("string").alias(name) for name in types if name.lower() not in present]
+    texts = F.array(*[F.struct(F.lit(name).alias("column_name"), column(name).alias("raw_value")) for name in types])
+    misfits = F.array(*[F.when(F.isnull(column(name)), F.col("rescued")[at]) for at, name in enumerate(types)])
+    return (
+        rows.select(*_out_of_the_way(rows.columns, ["rescued"]), *absent)
+        .withColumn("rescued", texts.cast(_RESCUED))
+        .withColumns({name: typed_value(column(name), type_name) for name, type_name in types.items()})
+        .withColumn("rescued", F.filter(misfits.cast(_RESCUED), lambda misfit: misfit["raw_value"].isNotNull()))
+    )
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.functions.columns import column
-from smeltwork.functions.values import ASCII_WHITE_SPACE, fits_type
+from smeltwork.functions.values import ASCII_WHITE_SPACE, fits_type, fitting_types, has_leading_zero, narrowest_type
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -54,6 +54,18 @@ def validate_schema(rows: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     return _row_per_column(rows, [finding(name) for name in dict.fromkeys([*expected, *rows.columns])])
 
 
+def infer_types(rows: DataFrame) -> dict[str, str]:
+    """The narrowest type of each text column whose values all fit one. Digits with a leading zero fit none."""
+
+    def inferred(name: str) -> Column:
+        text = column(name)
+        fitting = F.when(has_leading_zero(text), 0).when(text.isNotNull(), fitting_types(text))
+        return narrowest_type(F.bit_and(fitting))
+
+    types = zip(rows.columns, rows.agg(*map(inferred, rows.columns)).first(), strict=True)
+    return {name: type_name for name, type_name in types if type_name != "string"}
+
+
 def approx_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, its exact `non_null_count` and a `distinct_estimate`, in one scan of fixed memory."""
 

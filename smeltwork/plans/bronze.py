@@ -1,23 +1,27 @@
 """The bronze layer: landed customer files as they came, with audit columns."""
 
 import logging
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
+from typing import Literal
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from smeltwork.customers.records import KEY, PROFILE
 from smeltwork.layers import BRONZE
-from smeltwork.operators.cleanse import add_audit_columns
+from smeltwork.operators.cleanse import add_audit_columns, stamp_snapshot, with_types
+from smeltwork.operators.dedup import dedup_latest
+from smeltwork.operators.profile import infer_types
 from smeltwork.operators.ranking import preview_rows
 from smeltwork.quality.landing import screened_lines
 from smeltwork.quality.loads import daily_customer_sketches, ingestion_stats
 from smeltwork.run import Run
 from smeltwork.session import side_by_side
-from smeltwork.sources.csv_files import Paths, list_files, read_by_header
+from smeltwork.sources.csv_files import CsvFiles, Paths, list_files
 from smeltwork.sources.scratch import temporary_scratch
 from smeltwork.sources.tables import Namespace
 
@@ -25,12 +29,28 @@ logger = logging.getLogger(__name__)
 
 ACCEPTED_RECORDS = "landing_accepted"
 QUARANTINED_LINES = "landing_quarantine"
+LOADED_FILES = "bronze_loaded_files"
+HEADERLESS_FILES = "bronze_headerless_files"
 CUSTOMER_SKETCHES = "daily_customer_sketches"
 
 # What silver needs. Bronze has these columns even if no file does, beside all that the files have.
 REQUIRED_COLUMNS = ("source_seq", KEY, *PROFILE)
 
+# The columns of the customer files that are not text.
+CUSTOMER_TYPES = {
+    "source_seq": "bigint",
+    KEY: "int",
+    "signup_date": "date",
+    "credit_limit": "double",
+    "updated_at": "timestamp",
+    "opt_in": "boolean",
+    "loyalty_points": "int",
+}
+
 FILES_PER_APPEND = 100_000
+_TEXT_BYTES_PER_STORED_BYTE = 3
+
+Types = Mapping[str, str] | Literal["infer"] | None
 
 
 @dataclass(frozen=True)
@@ -41,51 +61,82 @@ class BronzeReport:
     source_files: int
     first_ingestion: datetime | None
     last_ingestion: datetime | None
+    headerless_files: int
     sample: list[Row]
 
 
-def bronze_rows(spark: SparkSession, source: Paths, run: Run) -> DataFrame:
-    """The records of landed files as unchanged text, so leading zeros survive, with the audit columns."""
-    return add_audit_columns(read_by_header(spark, source, REQUIRED_COLUMNS), run, "source_file")
-
-
 @temporary_scratch()
-def load_bronze(source: str, namespace: Namespace, run: Run) -> BronzeReport:
-    """Replace bronze, schema included, with the CSV files under `source`, and report on the result."""
-    namespace.overwrite(BRONZE, bronze_rows(namespace.spark, source, run))
+def load_bronze(source: str, namespace: Namespace, run: Run, types: Types = None) -> BronzeReport:
+    """Replace bronze, schema included, with the CSV files under `source`, and report on the result.
+
+    Fields are unchanged text, so leading zeros survive, unless `types` names the types of some columns or
+    is `"infer"`. Then the column `rescued` keeps the text of every value that does not fit.
+    """
+    files = CsvFiles(namespace.spark, source, REQUIRED_COLUMNS)
+    records = files.records()
+    if types is not None:
+        records = with_types(records, infer_types(records) if types == "infer" else types)
+    set_aside_headerless(files, namespace, run)
+    namespace.overwrite(BRONZE, bronze_rows(records, files, namespace, run))
+    if namespace.exists(LOADED_FILES):
+        namespace.overwrite(LOADED_FILES, namespace.read(LOADED_FILES).limit(0))
     namespace.compact(BRONZE)
     bronze = namespace.read(BRONZE)
-    overall = ingestion_stats(bronze).where(F.col("scope") == "all")
-    stats = overall.drop("scope", "ingestion_date", "runs").first().asDict()
-    logger.info("%s now holds %s", BRONZE, stats)
-    return BronzeReport(**stats, sample=preview_rows(bronze).collect())
+    overall = ingestion_stats(bronze).where(F.col("scope") == "all").drop("scope", "ingestion_date", "runs")
+    stats, sample = side_by_side(namespace.spark, [overall.first, preview_rows(bronze).collect])
+    logger.info("%s now holds %s", BRONZE, stats.asDict())
+    return BronzeReport(**stats.asDict(), headerless_files=files.headerless_files, sample=sample)
 
 
 @temporary_scratch()
 def append_bronze(source: str, namespace: Namespace, run: Run) -> None:
-    """Append the files under `source` that bronze does not hold yet, widening it by any new columns.
+    """Append the files under `source` that were not loaded yet, widening bronze by any new columns.
 
-    Bronze's own `source_file` column is the record of what was loaded. An append is all or nothing, so
-    that record cannot disagree with the rows, and no file is loaded twice however a run ended.
+    The names of the loaded files are kept in a small table. It is filled from the rows that reached bronze,
+    and catches up before it is used, so no file is loaded twice however a run ended.
     """
+    _note_loaded_files(namespace)
     for paths in _unloaded(source, namespace):
-        namespace.append(BRONZE, bronze_rows(namespace.spark, paths, run).hint("rebalance"), merge_schema=True)
+        files = CsvFiles(namespace.spark, paths, REQUIRED_COLUMNS)
+        set_aside_headerless(files, namespace, run)
+        namespace.append(BRONZE, bronze_rows(files.records(), files, namespace, run), merge_schema=True)
+    _note_loaded_files(namespace)
+
+
+def bronze_rows(records: DataFrame, files: CsvFiles, namespace: Namespace, run: Run) -> DataFrame:
+    """The `records` of `files` with the audit columns, in as many partitions as give files of the target size.
+
+    Only a load of fewer such files than there are cores is shuffled, so that all cores can parse it.
+    """
+    rows = add_audit_columns(records, run, "source_file")
+    count = max(1, math.ceil(files.total_bytes / _TEXT_BYTES_PER_STORED_BYTE / namespace.storage.file_bytes))
+    return rows.coalesce(count) if count >= namespace.spark.sparkContext.defaultParallelism else rows.repartition(count)
+
+
+def set_aside_headerless(files: CsvFiles, namespace: Namespace, run: Run) -> None:
+    """List the files that cannot be loaded for want of a header, each with the time it was last met."""
+    if files.headerless_files:
+        logger.warning("%d files have no header; they are listed in %s", files.headerless_files, HEADERLESS_FILES)
+        met = stamp_snapshot(files.headerless(), "met_at", run.as_of).hint("rebalance")
+        namespace.append(HEADERLESS_FILES, met)
+        namespace.rewrite(HEADERLESS_FILES, dedup_latest(namespace.read(HEADERLESS_FILES), ["source_file"], ["met_at"]))
+
+
+def _note_loaded_files(namespace: Namespace) -> None:
+    if namespace.exists(BRONZE) and (news := namespace.news(BRONZE, LOADED_FILES)):
+        namespace.append(LOADED_FILES, news.rows.select("source_file").distinct(), batch=news.batch)
 
 
 def _unloaded(source: str, namespace: Namespace) -> Iterator[Paths]:
     """The folder itself if all of it is new, else its new files in lists of bounded length."""
-    if not namespace.exists(BRONZE):
+    if not namespace.exists(LOADED_FILES):
         yield source
         return
-    files = list_files(namespace.spark, source)
-    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
-
-    # The range reaches Parquet's statistics, which skip the loads that came from other folders.
-    loaded = namespace.read(BRONZE).where(F.col("source_file").between(first, last)).select("source_file")
-    if not loaded.isEmpty():
-        new_files = files.join(loaded.distinct(), "source_file", "left_anti").select("path")
+    files, loaded = list_files(namespace.spark, source), namespace.read(LOADED_FILES)
+    if files.join(loaded, "source_file", "left_semi").agg(F.count("*")).first()[0]:
+        new_files = files.join(loaded, "source_file", "left_anti").select("path")
         yield from batched((row.path for row in new_files.hint("rebalance").toLocalIterator()), FILES_PER_APPEND)
-    elif first is not None:
+    else:
         yield source
 
 

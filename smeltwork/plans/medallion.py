@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltwork.layers import BRONZE, GOLD_SUMMARY
-from smeltwork.plans.bronze import append_bronze, load_bronze
+from smeltwork.layers import BRONZE, GOLD_SUMMARY, SILVER
+from smeltwork.plans.bronze import Types, append_bronze, load_bronze
 from smeltwork.plans.gold import publish_gold
-from smeltwork.plans.silver import accepts_merges, merge_silver, seed_silver, transform_silver
+from smeltwork.plans.silver import merge_silver, seed_silver, transform_silver
 from smeltwork.plans.validation import ValidationReport, validate_layers
 from smeltwork.run import Run
 from smeltwork.sources.ledger import RunLedger
@@ -33,15 +33,15 @@ class RunOutcome:
 
 
 def run_daily(
-    source: str, namespace: Namespace, run: Run, *, resume: bool = False, take_over: bool = False
+    source: str, namespace: Namespace, run: Run, *, types: Types = None, resume: bool = False, take_over: bool = False
 ) -> RunOutcome:
-    """Rebuild every layer from all files under `source`.
+    """Rebuild every layer from all files under `source`, with the `types` that `load_bronze` takes.
 
     With `resume`, the tasks that an earlier attempt of this run finished are skipped. `take_over`
     starts even though a killed attempt still seems to hold the namespace.
     """
     tasks = {
-        "bronze": lambda: load_bronze(source, namespace, run),
+        "bronze": lambda: load_bronze(source, namespace, run, types),
         "silver": lambda: transform_silver(namespace, run),
         "gold": lambda: publish_gold(namespace, run),
     }
@@ -93,9 +93,9 @@ def _run_tasks(
 
 def _merge_new_loads(namespace: Namespace, run: Run) -> None:
     """Merge this run's bronze rows, and those of earlier runs that stopped before they reached silver."""
-    bronze = namespace.read(BRONZE)
-    if accepts_merges(namespace):
-        waiting = RunLedger(namespace).runs_awaiting("silver")
-        merge_silver(namespace, bronze.where(F.col("pipeline_run_id").isin(waiting)), run.as_of)
+    if not (news := namespace.news(BRONZE, SILVER)):
+        return
+    if namespace.precedence(SILVER) and not news.all_rows:
+        merge_silver(namespace, news.rows, run.as_of, news.batch)
     else:
-        seed_silver(namespace, bronze, run.as_of)
+        seed_silver(namespace, namespace.read(BRONZE), run.as_of, news.batch)

@@ -1,29 +1,17 @@
 """The silver layer: one cleaned, typed and flagged row per customer, rebuilt or merged."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from smeltwork.customers.history import change_history
-from smeltwork.customers.records import (
-    FLAGS,
-    KEY,
-    LOAD_ORDER,
-    PROFILE,
-    QUALITY_COUNTS,
-    cleaned,
-    flagged,
-    keyed,
-    latest_rows,
-)
+from smeltwork.customers.records import FLAGS, KEY, LOAD_ORDER, PROFILE, QUALITY_COUNTS, cleaned, flagged, latest_rows
 from smeltwork.customers.survivors import dropped_rows
 from smeltwork.layers import BRONZE, SILVER
 from smeltwork.operators.cleanse import conform_columns, stamp_snapshot
-from smeltwork.operators.dedup import dedup_latest
 from smeltwork.operators.masking import Mask, mask_pii
 from smeltwork.operators.metrics import quality_summary
 from smeltwork.operators.profile import duplicate_count, null_profile
@@ -31,7 +19,7 @@ from smeltwork.operators.ranking import preview_rows
 from smeltwork.run import Run
 from smeltwork.session import side_by_side
 from smeltwork.sources.scratch import temporary_scratch
-from smeltwork.sources.tables import Namespace
+from smeltwork.sources.tables import Namespace, Precedence
 
 logger = logging.getLogger(__name__)
 
@@ -42,10 +30,8 @@ CUSTOMER_HISTORY = "customer_history"
 PROCESSED_AT = "silver_processed_timestamp"
 SILVER_COLUMNS = (KEY, *PROFILE, *FLAGS, "ingestion_timestamp", PROCESSED_AT)
 
-# Merged tables are partitioned by blocks of 2^20 ids. A 32-bit key gives at most 4,096 blocks, and no
-# block more than about a million customers, so the layout needs no tuning and cannot be skewed.
-ID_BLOCK = "id_block"
-_ID_BLOCK_BITS = 20
+# A replayed row ties with the stored one, which was processed earlier and so stays.
+_LATEST_WINS = Precedence([KEY], greatest=LOAD_ORDER, least=[PROCESSED_AT, *PROFILE])
 
 ANALYST_POLICY = {
     KEY: Mask.KEEP,
@@ -71,15 +57,16 @@ class SilverReport:
     sample: list[Row]
 
 
-def silver_rows(bronze: DataFrame, as_of: datetime) -> DataFrame:
+def silver_rows(bronze: DataFrame, as_of: datetime, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """Each customer's latest row, cleaned and flagged. Cleaning follows the one shuffle, on winners only."""
     customers = flagged(cleaned(latest_rows(bronze)))
-    return conform_columns(stamp_snapshot(customers, PROCESSED_AT, as_of), SILVER_COLUMNS)
+    return conform_columns(stamp_snapshot(customers, PROCESSED_AT, as_of), columns)
 
 
 def rebuild_silver(namespace: Namespace, run: Run) -> DataFrame:
     """Replace silver, schema included, from all of bronze."""
-    return namespace.overwrite(SILVER, silver_rows(namespace.read(BRONZE), run.as_of))
+    with namespace.sized_files():
+        return namespace.overwrite(SILVER, silver_rows(namespace.read(BRONZE), run.as_of))
 
 
 def transform_silver(namespace: Namespace, run: Run) -> SilverReport:
@@ -92,7 +79,9 @@ def transform_silver(namespace: Namespace, run: Run) -> SilverReport:
 
     namespace.compact(SILVER)
     silver = namespace.read(SILVER)
-    counts = quality_summary(silver, QUALITY_COUNTS).first().asDict()
+    reports = (quality_summary(silver, QUALITY_COUNTS).first, preview_rows(silver).collect)
+    summary, sample = side_by_side(namespace.spark, reports)
+    counts = summary.asDict()
     kept = counts.pop("total_records")
     logger.info("%s keeps %d of %d rows: %s", SILVER, kept, duplicates.total_records, counts)
     return SilverReport(
@@ -100,43 +89,29 @@ def transform_silver(namespace: Namespace, run: Run) -> SilverReport:
         duplicates.duplicates,
         rows_kept=kept,
         rows_removed=duplicates.total_records - kept,
-        sample=preview_rows(silver).collect(),
+        sample=sample,
         **counts,
     )
 
 
-def id_block() -> Column:
-    """The partition of a merged table that a typed customer id falls in."""
-    return F.shiftright(KEY, _ID_BLOCK_BITS).alias(ID_BLOCK)
+def seed_silver(namespace: Namespace, bronze: DataFrame, as_of: datetime, name: str | None = None) -> None:
+    """Replace silver with a table that takes merges, and for that also has `source_seq`."""
+    with namespace.sized_files():
+        namespace.overwrite(SILVER, _mergeable(bronze, as_of), precedence=_LATEST_WINS, batch=name)
 
 
-def accepts_merges(namespace: Namespace) -> bool:
-    """Whether silver exists in the layout that `merge_silver` keeps."""
-    return namespace.exists(SILVER) and namespace.partition_column(SILVER) == ID_BLOCK
-
-
-def seed_silver(namespace: Namespace, bronze: DataFrame, as_of: datetime) -> None:
-    """Replace silver with a table that takes merges: it also has `source_seq`, and is partitioned."""
-    namespace.overwrite(SILVER, _merged(bronze, None, as_of).hint("rebalance", ID_BLOCK), partition_by=ID_BLOCK)
-
-
-def merge_silver(namespace: Namespace, batch: DataFrame, as_of: datetime) -> None:
-    """Upsert a batch of bronze rows, reading and writing only the id blocks that it touches.
+def merge_silver(namespace: Namespace, batch: DataFrame, as_of: datetime, name: str | None = None) -> None:
+    """Upsert a batch of bronze rows by writing its winners, without reading or rewriting the stored ones.
 
     A stored row gives way only to a later one. So batches may come in any order and more than once,
     and the table still equals a rebuild. Silver must be absent, or come from `seed_silver` or a merge.
     """
-    stored = namespace.read_partitions(SILVER, keyed(batch).select(id_block()))
-    namespace.replace_partitions(SILVER, _merged(batch, stored, as_of), ID_BLOCK)
+    with namespace.sized_files():
+        namespace.merge(SILVER, _mergeable(batch, as_of), _LATEST_WINS, batch=name)
 
 
-def _merged(batch: DataFrame, stored: DataFrame | None, as_of: datetime) -> DataFrame:
-    fields = (KEY, *LOAD_ORDER, *PROFILE, PROCESSED_AT)
-    rivals = stamp_snapshot(keyed(batch), PROCESSED_AT, as_of).select(*fields, F.lit(False).alias("stored"))
-    if stored is not None:
-        rivals = rivals.unionByName(stored.select(*fields, F.lit(True).alias("stored")))
-    winners = dedup_latest(rivals, [KEY], [*LOAD_ORDER, "stored"])
-    return flagged(cleaned(winners)).select(*SILVER_COLUMNS, "source_seq", id_block())
+def _mergeable(bronze: DataFrame, as_of: datetime) -> DataFrame:
+    return silver_rows(bronze, as_of, (*SILVER_COLUMNS, "source_seq"))
 
 
 def export_masked(

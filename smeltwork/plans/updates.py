@@ -1,7 +1,8 @@
 """The release-notes jobs: fetch the pages, extract the updates, and publish the digest."""
 
+import hashlib
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 from smeltwork.functions.dates import trailing_months
 from smeltwork.functions.urls import page_url
 from smeltwork.operators.classify import KeywordRules
-from smeltwork.operators.cleanse import stamp_snapshot
+from smeltwork.operators.cleanse import stamp_snapshot, union_batches
 from smeltwork.operators.metrics import row_counts
 from smeltwork.releases.digest import digest_rows, written_summary
-from smeltwork.releases.feed import PAGE, WINDOW_MONTHS, combined_updates, in_window, updates_feed
-from smeltwork.releases.tracking import track_announcements
+from smeltwork.releases.feed import ANNOUNCEMENT, PAGE, WINDOW_MONTHS, combined_updates, in_window, updates_feed
+from smeltwork.releases.tracking import TEXTS, sightings, track_announcements
+from smeltwork.releases.weekly import first_showings, pages_seen, updates_seen, weekly_reports
 from smeltwork.run import Run
-from smeltwork.sources.tables import Namespace
-from smeltwork.sources.web import Fetcher, fetch_pages
+from smeltwork.sources.scratch import materialize, temporary_scratch
+from smeltwork.sources.tables import Namespace, Precedence
+from smeltwork.sources.web import MAX_HOPS, Fetcher, fetch_pages
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +30,9 @@ DIGEST = "updates_digest"
 WEEKLY_SUMMARIES = "weekly_summaries"
 COMBINED_UPDATES = "combined_updates"
 TRACKED_UPDATES = "tracked_updates"
+SIGHTINGS = "announcement_sightings"
+WEEKLY_REPORTS = "weekly_reports"
+SURFACED_UPDATES = "surfaced_updates"
 
 
 def fetch_release_pages(
@@ -34,12 +40,17 @@ def fetch_release_pages(
 ) -> DataFrame:
     """Request each site's page for each of the trailing months, and store the replies unparsed.
 
-    The stored rows carry `fetched_at` and `fetch_id`, so they are the fetches that the other jobs take.
+    The replies of all runs add up to a fetch log such as the other jobs take, with a row for each hop of a
+    redirect. Returns those of this run. A run that has stored its replies requests nothing again.
     """
     pages = sites.withColumn("month_start", F.explode(trailing_months(run.as_of.date(), months)))
     urls = pages.select(*PAGE, page_url(F.col("base_url"), F.col("month_start")).alias("url"))
-    replies = stamp_snapshot(fetch_pages(urls, fetcher), "fetched_at", run.as_of)
-    return namespace.overwrite(PAGE_REPLIES, replies.withColumn("fetch_id", F.xxhash64(*PAGE, F.lit(run.run_id))))
+    replies = stamp_snapshot(fetch_pages(urls, fetcher), "fetched_at", run.as_of, run_id=run.run_id)
+    # The hops of a request share its time, so their ids put them in order.
+    request = F.shiftrightunsigned(F.xxhash64(*PAGE, "run_id"), MAX_HOPS.bit_length())
+    batch = hashlib.sha256(run.run_id.encode()).hexdigest()
+    namespace.append(PAGE_REPLIES, replies.withColumn("fetch_id", request * MAX_HOPS + F.col("hop")), batch=batch)
+    return namespace.read(PAGE_REPLIES).where(F.col("run_id") == run.run_id)
 
 
 def publish_feed(
@@ -67,11 +78,50 @@ def publish_digest(
     return namespace.overwrite(DIGEST, digest_rows(feed, as_of, months))
 
 
-def publish_weekly_summary(namespace: Namespace, as_of: date, months: int = WINDOW_MONTHS) -> DataFrame:
-    """Write this week's prose summaries from the stored feed. Those of other weeks stay."""
-    summaries = written_summary(namespace.read(UPDATES), as_of, months)
-    namespace.replace_partitions(WEEKLY_SUMMARIES, summaries, "week_ending")
-    return namespace.read(WEEKLY_SUMMARIES).where(F.col("week_ending") == as_of).select(*summaries.columns)
+def publish_weekly_summary(
+    namespace: Namespace,
+    as_of: date,
+    months: int = WINDOW_MONTHS,
+    sites: DataFrame | None = None,
+    report_url: str | None = None,
+) -> DataFrame:
+    """Write this week's `written_summary` of the stored feed. Those of other weeks stay."""
+    summaries = written_summary(namespace.read(UPDATES), as_of, months, sites, report_url)
+    this_week = F.col("week_ending") == as_of
+    if namespace.exists(WEEKLY_SUMMARIES) and not namespace.read(WEEKLY_SUMMARIES).where(this_week).isEmpty():
+        namespace.overwrite(WEEKLY_SUMMARIES, namespace.read(WEEKLY_SUMMARIES).where(~this_week).unionByName(summaries))
+    else:
+        namespace.append(WEEKLY_SUMMARIES, summaries)
+    return namespace.read(WEEKLY_SUMMARIES).where(this_week)
+
+
+@temporary_scratch()
+def run_weekly(
+    fetches: DataFrame,
+    rules: KeywordRules,
+    namespace: Namespace,
+    first: date,
+    last: date | None = None,
+    months: int = WINDOW_MONTHS,
+) -> DataFrame:
+    """Run the digest on `first` and every seventh day up to `last`, and return those runs' reports.
+
+    A run sees the fetches up to its own date. Each announcement is stored with the first run that showed it.
+    Runs whose reports are stored are not made again, so nothing that comes later changes them.
+    """
+    in_range = F.col("run_date").between(first, last or first)
+    due = {first + timedelta(days) for days in range(0, ((last or first) - first).days + 1, 7)}
+    if namespace.exists(WEEKLY_REPORTS):
+        due -= {
+            day for (day,) in namespace.read(WEEKLY_REPORTS).where(in_range).select("run_date").distinct().collect()
+        }
+    if due:
+        pages = materialize(pages_seen(fetches, sorted(due), months))
+        updates = materialize(updates_seen(fetches, pages, rules))
+        earliest = Precedence(ANNOUNCEMENT, least=["surfaced_on", "section_pos"])
+        namespace.merge(SURFACED_UPDATES, first_showings(updates), earliest)
+        namespace.append(WEEKLY_REPORTS, weekly_reports(pages, updates, namespace.read(SURFACED_UPDATES)))
+    return namespace.read(WEEKLY_REPORTS).where(in_range)
 
 
 def publish_combined_updates(archive: DataFrame, fetches: DataFrame, namespace: Namespace) -> DataFrame:
@@ -79,10 +129,26 @@ def publish_combined_updates(archive: DataFrame, fetches: DataFrame, namespace:
     return namespace.overwrite(COMBINED_UPDATES, combined_updates(archive, fetches))
 
 
+@temporary_scratch()
 def merge_refetches(fetches: DataFrame, namespace: Namespace) -> None:
-    """Merge a batch of fetches into the tracked announcements, rewriting only the months that it concerns."""
-    known = namespace.read_partitions(TRACKED_UPDATES, fetches.select("month_start"))
-    namespace.replace_partitions(TRACKED_UPDATES, track_announcements(fetches, known), "month_start")
+    """Merge a batch of fetches into the tracked announcements. Batches may come in any order, and repeatedly.
+
+    Every sighting is kept as its fetch and a hash of its text. The pages of the batch are counted anew from
+    those, and only their announcements are written.
+    """
+    new = materialize(sightings(fetches))
+    months = [month for (month,) in new.select("month_start").distinct().collect()]
+
+    def of_these_pages(table: str) -> DataFrame:
+        return namespace.read(table).where(F.col("month_start").isin(months)).join(new, list(PAGE), "left_semi")
+
+    namespace.append(SIGHTINGS, new.drop(*TEXTS))
+    texts = new
+    if namespace.exists(TRACKED_UPDATES):
+        last_sighting = {"last_seen": "fetched_at", "last_fetch_id": "fetch_id"}
+        texts = union_batches(new, of_these_pages(TRACKED_UPDATES).withColumnsRenamed(last_sighting))
+    tracked = track_announcements(of_these_pages(SIGHTINGS), texts)
+    namespace.merge(TRACKED_UPDATES, tracked, Precedence(ANNOUNCEMENT, greatest=["page_sightings"]))
 
 
 def merge_fetch_history(fetches: DataFrame, namespace: Namespace) -> DataFrame:

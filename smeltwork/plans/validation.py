@@ -16,12 +16,19 @@ from smeltwork.plans.silver import PROCESSED_AT
 from smeltwork.quality.log import layer_of
 from smeltwork.run import Run
 from smeltwork.session import side_by_side
+from smeltwork.sources.csv_files import list_files
+from smeltwork.sources.datasets import literal_rows
+from smeltwork.sources.storage import file_count
 from smeltwork.sources.tables import Namespace
 
 logger = logging.getLogger(__name__)
 
 LOG_COLUMNS = ("table_name", "status", "record_count", "column_count", "check_timestamp", "error")
 
+_STORAGE_SCHEMA = (
+    "table_name string, table_format string, is_managed boolean, record_count bigint, data_files bigint, "
+    "data_bytes bigint, stale_files bigint"
+)
 _SILVER_TIMES = {"ingestion_timestamp": "latest_bronze_ingestion", PROCESSED_AT: "latest_silver_processing"}
 
 
@@ -74,6 +81,21 @@ def validate_layers(
     return ValidationReport(outcome.verdict, outcome.drop_warning, findings)
 
 
+def storage_report(namespace: Namespace, tables: Sequence[str]) -> DataFrame:
+    """How each table is stored: its format, its rows, its data files and the files left from replaced contents."""
+
+    def describe(table: str) -> tuple:
+        rows, details = namespace.read(table), namespace.details(table)
+        size = namespace.data_files(table).agg(F.zeroifnull(F.sum("length"))).first()[0]
+        current = file_count(rows)
+        folders = [details["Location"], *namespace.retired_folders(table)]
+        stale = sum(file_count(list_files(namespace.spark, folder)) for folder in folders) - current
+        return table, details["Provider"].lower(), details["Type"] == "MANAGED", rows.count(), current, size, stale
+
+    described = side_by_side(namespace.spark, [partial(describe, table) for table in tables])
+    return literal_rows(namespace.spark, described, _STORAGE_SCHEMA)
+
+
 def _silver_times(namespace: Namespace) -> dict[str, str | None]:
     """Silver's latest times as text; unknown if it cannot be read, which its own check reports."""
     names = list(_SILVER_TIMES.values())

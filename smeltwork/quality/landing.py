@@ -7,25 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.customers.records import KEY
-from smeltwork.functions.columns import first_match
-from smeltwork.functions.csv import csv_fields, has_open_quote, is_blank
+from smeltwork.functions.csv import LINE_END, csv_fields, has_open_quote, header_line, is_blank
 from smeltwork.functions.dates import seconds_between
-from smeltwork.functions.values import fits_type, has_leading_zero, whole_number
+from smeltwork.functions.values import fitting_types, has_leading_zero, narrowest_type, whole_number
 from smeltwork.operators.cleanse import filter_derived
 from smeltwork.operators.ordering import with_row_number
 from smeltwork.operators.skew import lookup_join
 
-# Each type, narrowest first, with the wider types that all of its values fit too.
-_TYPES = {
-    "int": ("bigint", "double"),
-    "bigint": ("double",),
-    "double": (),
-    "boolean": (),
-    "date": ("timestamp",),
-    "timestamp": (),
-}
-_TYPE_BIT = {name: 1 << place for place, name in enumerate(_TYPES)}
-
 
 def checked_lines(files: DataFrame) -> DataFrame:
     """Every non-blank line after a header, with its `line_no`, its `fields` and its header's `names`.
@@ -42,7 +30,7 @@ def checked_lines(files: DataFrame) -> DataFrame:
     )
     return (
         _with_header(files)
-        .select("file_id", "header", "names", F.posexplode(F.split("content", r"\r?\n")).alias("at", "line"))
+        .select("file_id", "header", "names", F.posexplode(F.split("content", LINE_END)).alias("at", "line"))
         .where((F.col("at") > 0) & ~is_blank(line))
         .withColumn("fields", csv_fields(line))
         .select("file_id", (F.col("at") + 1).alias("line_no"), reason.alias("reason"), "line", "names", "fields")
@@ -54,21 +42,22 @@ def screened_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Beside the reasons of `checked_lines` there is `bad_key`, for a line without a readable customer id.
     """
-
-    def field(name: Column | str) -> Column:
-        return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
-
-    bad_key = F.when(whole_number(field(KEY)).isNull(), "bad_key")
+    bad_key = F.when(whole_number(_field(KEY)).isNull(), "bad_key")
     lines = checked_lines(files).withColumn("reason", F.coalesce("reason", bad_key))
 
     # A map takes each name once. Where a header repeats one, its first field counts.
     names = F.array_distinct("names")
-    values = F.when(F.size(names) == F.size("names"), F.col("fields")).otherwise(F.transform(names, field))
+    values = F.when(F.size(names) == F.size("names"), F.col("fields")).otherwise(F.transform(names, _field))
     record, is_good = F.map_from_arrays(names, values).alias("record"), F.col("reason").isNull()
     good, bad = filter_derived(lines, is_good), filter_derived(lines, ~is_good)
     return good.select("file_id", "line_no", record), bad.drop("names", "fields")
 
 
+def opted_out(files: DataFrame) -> DataFrame:
+    """The `customer_id` of every record whose `opt_in` is `false`, in any case."""
+    return checked_lines(files).where(F.lower(_field("opt_in")) == "false").select(_field(KEY).alias(KEY))
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all non-empty values of each column, on well-formed lines.
 
@@ -81,16 +70,14 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         checked_lines(files)
         .select(F.inline(named_values).alias("column_name", "value"))
         .where(value != "")
-        .select("column_name", _fitting_types(value).alias("fits"), has_leading_zero(value).alias("zero_led"))
+        .select("column_name", fitting_types(value).alias("fits"), has_leading_zero(value).alias("zero_led"))
     )
     headers = _with_header(files).select(F.explode(F.array_distinct("names")).alias("column_name"))
-    common = F.bit_and("fits")
-    narrowest = first_match(((common.bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BIT.items()), "string")
     return (
         values.unionByName(headers, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
-            narrowest.alias("inferred_type"),
+            narrowest_type(F.bit_and("fits")).alias("inferred_type"),
             F.count_if(F.col("fits").isNull()).alias("file_count"),
             F.count("fits").alias("value_count"),
             F.count_if("zero_led").alias("leading_zero_count"),
@@ -118,16 +105,11 @@ def redelivered_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _field(name: Column | str) -> Column:
+    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+
+
 def _with_header(files: DataFrame) -> DataFrame:
-    header = F.regexp_extract("content", r"\A([^\n]*?)(?:\r?\n|\z)", 1)
-    with_header = files.where(F.col("content") != "").withColumn("header", header)
+    with_header = files.where(F.col("content") != "").withColumn("header", header_line(F.col("content")))
     names = F.when(is_blank(F.col("header")), F.array()).otherwise(csv_fields(F.col("header")))
     return with_header.withColumn("names", names)
-
-
-def _fitting_types(value: Column) -> Column:
-    fitting = (
-        (fits_type(value, name), sum(_TYPE_BIT[other] for other in (name, *wider)))
-        for name, wider in _TYPES.items()
-    )
-    return first_match(fitting, 0)

@@ -40,6 +40,13 @@ def ingestion_stats(bronze: DataFrame) -> DataFrame:
     return union_batches(days, per_file.agg(F.lit("all").alias("scope"), *stats))
 
 
+def bad_loads(bronze: DataFrame, max_null_share: float = 0.5) -> DataFrame:
+    """The `pipeline_run_id` of each load in which name, email or phone is null in more than that share of rows."""
+    most_nulls = F.greatest(*[F.count_if(F.isnull(name)) for name in PROFILE])
+    judged = bronze.groupBy("pipeline_run_id").agg((most_nulls > max_null_share * F.count("*")).alias("is_bad"))
+    return judged.where("is_bad").drop("is_bad")
+
+
 def duplicate_counts(bronze: DataFrame) -> DataFrame:
     """How many rows repeat another's raw id, its id within one load, and the whole row."""
     key_sets = {

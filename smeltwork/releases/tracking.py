@@ -2,85 +2,74 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltwork.operators.dedup import dedup_earliest
-from smeltwork.operators.skew import lookup_join
+from smeltwork.operators.dedup import dedup_earliest, dedup_latest
 from smeltwork.releases.feed import ANNOUNCEMENT, FETCH_ORDER, PAGE, fetched_sections
+from smeltwork.sources.scratch import materialize
 
-_SIGHTING = (*FETCH_ORDER, "title", "description")
+TEXTS = ("title", "description")
 
 
-def track_announcements(fetches: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One row per announcement, from the `known` rows of earlier calls and a batch of `fetches`.
+def sightings(fetches: DataFrame) -> DataFrame:
+    """One row for each announcement on each fetch: the texts of its first section there, and their `text_hash`."""
+    sections = fetched_sections(fetches, *PAGE, *FETCH_ORDER).drop("date_text")
+    first = dedup_earliest(sections, [*ANNOUNCEMENT, *FETCH_ORDER], ["section_pos"])
+    return first.select(*ANNOUNCEMENT, *FETCH_ORDER, *TEXTS, F.xxhash64(*TEXTS).alias("text_hash"))
 
-    A fetch that is not newer than what is known of its page is either replayed or logged late. It can
-    still add an announcement or correct its times, but it counts no revision, so a replay changes nothing.
+
+def track_announcements(history: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per announcement in a `history` of all sightings of some pages, in any order and with any repeats.
+
+    The history needs no texts; `texts` holds sightings with them, among those each announcement's last one.
+    `page_sightings` counts the history of the row's page, so of two rows the one with more is the newer.
 
     Sightings are summed up as spans, each with its first and last sighting and the revisions between
-    them. Spans are joined first within an hour, then across hours and with the known row. So the
-    announcement of a heavily polled page never has all its sightings in one task.
+    them. Spans are joined first within an hour, then across hours. So the announcement of a heavily
+    polled page never has all its sightings in one task.
     """
-    if known is None:
-        spans = _hourly_spans(fetches.withColumn("is_late", F.lit(False)))
-    else:
-        spans = _hourly_spans(_with_lateness(fetches, known)).unionByName(_as_spans(known))
-    last = F.col("last")
-    last_of_page = F.max(_fetch(last)).over(Window.partitionBy(*PAGE))
-    return _joined_spans(spans, ANNOUNCEMENT).select(
-        *ANNOUNCEMENT,
-        last["title"].alias("title"),
-        last["description"].alias("description"),
-        F.col("first.fetched_at").alias("first_seen"),
-        last["fetched_at"].alias("last_seen"),
-        "revisions",
-        (_fetch(last) < last_of_page).alias("withdrawn"),
-        last["fetch_id"].alias("last_fetch_id"),
+    time, hourly = F.col("fetched_at"), [*ANNOUNCEMENT, "hour"]
+    sighting = F.struct(F.struct(*FETCH_ORDER).alias("fetch"), "text_hash")
+    points = (
+        history.withColumn("hour", F.unix_date(time.cast("date")) * 24 + F.hour(time))
+        .repartition(*hourly)
+        .distinct()
+        .withColumns({"first": sighting, "last": sighting, "revisions": F.lit(0), "sightings": F.lit(1)})
     )
-
-
-def _fetch(sighting: Column) -> Column:
-    return F.struct(*[sighting[name].alias(name) for name in FETCH_ORDER])
-
-
-def _with_lateness(fetches: DataFrame, known: DataFrame) -> DataFrame:
-    merged = _as_spans(known).groupBy(*PAGE).agg(F.max(_fetch(F.col("last"))).alias("merged_up_to"))
-    is_late = F.coalesce(F.struct(*FETCH_ORDER) <= F.col("merged_up_to"), F.lit(False))
-    return lookup_join(fetches, merged, PAGE).withColumn("is_late", is_late)
-
-
-def _as_spans(known: DataFrame) -> DataFrame:
-    last = F.struct(
-        F.col("last_seen").alias("fetched_at"), F.col("last_fetch_id").alias("fetch_id"), "title", "description"
+    spans = materialize(_joined_spans(_joined_spans(points, hourly), ANNOUNCEMENT))
+    pages = spans.groupBy(*PAGE).agg(
+        F.max("last.fetch").alias("last_of_page"), F.sum("sightings").alias("page_sightings")
+    )
+    return (
+        spans.join(materialize(pages), list(PAGE))
+        .join(
+            dedup_latest(texts.select(*ANNOUNCEMENT, *FETCH_ORDER, *TEXTS), ANNOUNCEMENT, FETCH_ORDER),
+            list(ANNOUNCEMENT),
+        )
+        .select(
+            *ANNOUNCEMENT,
+            *TEXTS,
+            F.col("first.fetch.fetched_at").alias("first_seen"),
+            time.alias("last_seen"),
+            "revisions",
+            (F.col("last.fetch") < F.col("last_of_page")).alias("withdrawn"),
+            F.col("fetch_id").alias("last_fetch_id"),
+            "page_sightings",
+        )
     )
-    first = last.withField("fetched_at", F.col("first_seen"))
-    spans = known.select(*ANNOUNCEMENT, first.alias("first"), last.alias("last"), "revisions")
-    return spans.withColumn("is_late", F.lit(False))
-
-
-def _hourly_spans(fetches: DataFrame) -> DataFrame:
-    time = F.col("fetched_at")
-    group = [*ANNOUNCEMENT, "hour", "is_late"]
-    sections = fetched_sections(fetches, *PAGE, *FETCH_ORDER, "is_late").drop("date_text")
-    sections = sections.withColumn("hour", F.unix_date(time.cast("date")) * 24 + F.hour(time))
-    sightings = dedup_earliest(sections.repartition(*group), [*group, *FETCH_ORDER], ["section_pos"])
-    sighting = F.struct(*_SIGHTING)
-    spans = sightings.select(*group, sighting.alias("first"), sighting.alias("last"), F.lit(0).alias("revisions"))
-    return _joined_spans(spans, group).drop("hour")
 
 
 def _joined_spans(spans: DataFrame, group: Sequence[str]) -> DataFrame:
     """Join each group's spans, counting a revision wherever one begins with another text than the last ended."""
-    first, previous = F.col("first"), F.col("previous")
-    revised = (first["title"] != previous["title"]) | (first["description"] != previous["description"])
-    in_time = Window.partitionBy(*group).orderBy("is_late", *[first[name] for name in FETCH_ORDER])
+    ended_with = F.lag("last.text_hash").over(Window.partitionBy(*group).orderBy("first"))
     return (
-        spans.withColumn("previous", F.lag("last").over(in_time))
+        spans.withColumn("revised", F.col("first.text_hash") != ended_with)
         .groupBy(*group)
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            (F.sum("revisions") + F.count_if(revised & ~F.col("is_late"))).alias("revisions"),
+            (F.sum("revisions") + F.count_if("revised")).alias("revisions"),
+            F.sum("sightings").alias("sightings"),
         )
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -40,13 +40,21 @@ def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves unset, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of the block."""
+    before = {key: value for key in settings if (value := spark.conf.get(key, None)) != settings[key]}
+    for key in before:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Apply those of `settings` that the session leaves unset, for the length of the block."""
+    return changed_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})

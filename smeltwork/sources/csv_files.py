@@ -1,24 +1,31 @@
 """Reading folders of CSV files whose first line is a header.
 
-Lines end in LF or CRLF. Double quotes may enclose a field, and inside them a backslash escapes a quote.
+Lines end in LF or CRLF; a CR by itself is text. Double quotes may enclose a field, and inside them a
+backslash escapes a quote.
 """
 
-from collections.abc import Iterable, Sequence
+import logging
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from smeltwork.functions.columns import column
-from smeltwork.functions.csv import csv_fields, is_blank
+from smeltwork.functions.columns import non_empty, unused_name
+from smeltwork.functions.csv import LINE_END, csv_fields, header_line, is_blank
+from smeltwork.session import default_settings
 from smeltwork.sources.scratch import materialize
 from smeltwork.sources.storage import literal_glob
 
-Paths = str | Sequence[str]
+logger = logging.getLogger(__name__)
 
-# More distinct header names than this mean that the files' first lines are records, not headers.
-MAX_COLUMNS = 2_000
+Paths = str | Sequence[str]
 
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
+_HEADERS_PER_BROADCAST = 100_000
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 _FILE = "_metadata.file_path"
 
 
@@ -27,38 +34,121 @@ def csv_scan(spark: SparkSession, paths: Paths, schema: StructType | str | None
 
     Inference reads digits as numbers and so loses leading zeros; `read_by_header` keeps text as it is.
     """
-    return spark.read.csv(_literal(paths), schema, header=True, inferSchema=schema is None)
+    with default_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        return spark.read.csv(_literal(paths), schema, header=True, inferSchema=schema is None)
 
 
-def read_by_header(
-    spark: SparkSession, paths: Paths, columns: Sequence[str] = (), keep_others: bool = True
-) -> DataFrame:
-    """Read every record as unchanged text, giving each field the name that its own file's header has.
+class CsvFiles:
+    """CSV files whose headers may differ. Spark's reader would apply one file's header to all.
 
-    Spark's reader applies one file's header to all, which misplaces the fields of files with other
-    columns. Here records are read by position, in splits as usual, and joined with a table of one row
-    per file that says where each column stands in it.
+    No record is shuffled or sorted. A file of up to `whole_file_bytes` is read as one value, which has its
+    header with it. Larger and compressed files are read by lines, in splits, and their headers are broadcast
+    for a bounded number of files at a time.
 
-    The declared `columns` are always present, and with `keep_others` so is every name in any header.
-    Empty and missing fields are null, surplus fields are dropped, and a repeated header is a record.
-    `source_file` is added last.
+    A file is *headerless* if its first line is blank, or if it names none of the declared `columns` and has a
+    field that is a number or an email address. Such a file gives no records.
     """
-    headers = materialize(_headers(spark, paths))
-    found, width = _header_names(headers)
-    wanted = _by_lower_case([*(found if keep_others else []), *columns])
-    wanted.pop("source_file", None)
 
-    lowered = F.transform("names", lambda name: F.lower(name))
-    places = F.transform(F.lit(list(wanted)), lambda name: (F.array_position(lowered, name) - 1).cast("int"))
-    layouts = headers.select("source_file", places.alias("_places"))
-    fields = [F.get("_fields", F.get("_places", at)).alias(name) for at, name in enumerate(wanted.values())]
-    return _positional(spark, paths, found[:width]).join(layouts, "source_file").select(*fields, "source_file")
+    def __init__(
+        self, spark: SparkSession, paths: Paths, columns: Sequence[str] = (), whole_file_bytes: int = WHOLE_FILE_BYTES
+    ):
+        self._columns = list(columns)
+        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        is_small = F.col("_metadata.file_size") <= min(whole_file_bytes, split_bytes)
+        is_whole = is_small & ~F.col(_FILE).rlike(_COMPRESSED)
+        files, content = _unopened(spark, paths), F.col("content").cast("string")
+        whole = files.where(is_whole).select(F.col(_FILE).alias("source_file"), content.alias("content"), "length")
+        self._whole = self._with_names(whole.withColumn("header", header_line(F.col("content"))))
+
+        # Files that are read in splits have no names yet.
+        sizes = self._whole.select("names", "length").union(files.where(~is_whole).select(F.lit(None), "length"))
+        kinds = sizes.groupBy("names").agg(F.count("*").alias("files"), F.sum("length").alias("bytes")).collect()
+        self.total_bytes = sum(kind.bytes for kind in kinds)
+        self._headers = self._whole.select("source_file", "header", "names")
+        self._split_groups = []
+        if groups := math.ceil(sum(kind.files for kind in kinds if kind.names is None) / _HEADERS_PER_BROADCAST):
+            split = spark.read.text(_literal(paths), lineSep="\n", recursiveFileLookup=True).where(~is_whole)
+            for lines in (split.where(F.crc32(_FILE) % groups == group) for group in range(groups)):
+                headers = materialize(self._with_names(_first_lines(lines)))
+                self._split_groups.append((lines, headers.where(F.size("names") > 0)))
+                self._headers = self._headers.unionByName(headers.drop("copies"))
+                kinds += headers.groupBy("names").agg(F.count("*").alias("files")).collect()
+        self.headerless_files = sum(kind.files for kind in kinds if kind.names == [])
+        placed = sorted({pair for kind in kinds for pair in enumerate(kind.names or ())})
+        self._names = [name for _, name in placed]
+
+    def headerless(self) -> DataFrame:
+        """The `source_file` and `first_line` of each headerless file."""
+        return self._headers.where(F.size("names") == 0).select("source_file", F.col("header").alias("first_line"))
+
+    def records(self, keep_others: bool = True) -> DataFrame:
+        """Every record as unchanged text, each field under the name that its own file's header gives it.
+
+        The declared columns are always present, and with `keep_others` so is every name in any header. Empty
+        and missing fields are null, surplus fields are dropped, and a repeated header is a record.
+        `source_file` is added last; a source column of that name gets a suffix.
+        """
+        wanted = _by_lower_case([*(self._names if keep_others else []), *self._columns])
+        if ignored := sorted(_by_lower_case(self._names).keys() - wanted.keys()):
+            logger.warning("these columns are not declared and are not loaded: %s", ignored)
+        lowered, names = F.transform("names", lambda name: F.lower(name)), F.lit(list(wanted)).cast("array<string>")
+        places = F.transform(names, lambda name: (F.array_position(lowered, name) - 1).cast("int")).alias("places")
+
+        lines = (
+            self._whole.select("source_file", places, F.when(F.size("names") > 0, F.col("content")).alias("content"))
+            .select("source_file", "places", F.posexplode(F.split("content", LINE_END)).alias("at", "line"))
+            .where(F.col("at") > 0)
+            .drop("at")
+        )
+        if "source_file" in wanted:
+            wanted["source_file"] = unused_name(wanted["source_file"], wanted)
+        fields = [
+            non_empty(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(wanted.values())
+        ]
+        return (
+            reduce(DataFrame.unionByName, self._split_lines(places), lines)
+            .where(~is_blank(F.col("line")))
+            .select("source_file", "places", csv_fields(F.col("line")).alias("fields"))
+            .select(*fields, "source_file")
+        )
+
+    def _split_lines(self, places: Column) -> Iterator[DataFrame]:
+        """The lines after the header in the files that are read in splits."""
+        for scan, headers in self._split_groups:
+            lines = scan.select(
+                F.col(_FILE).alias("source_file"), _line().alias("line"), _in_first_split().alias("is_early")
+            )
+            yield (
+                lines.join(F.broadcast(headers.select("source_file", places, "header")), "source_file")
+                .where(~F.col("is_early") | (F.col("line") != F.col("header")))
+                .select("source_file", "places", "line")
+            )
+            # Lines carry no number, so the header went together with its repeats, which are records.
+            repeats = F.explode(F.array_repeat("header", F.col("copies").cast("int") - 1))
+            yield headers.select("source_file", places, repeats.alias("line"))
+
+    def _with_names(self, headers: DataFrame) -> DataFrame:
+        """Add the `names` in each `header`: none for a headerless file."""
+        names = F.col("names")
+        is_record = F.lit(bool(self._columns)) & F.exists(
+            names, lambda name: name.rlike(r"@|\A\s*[+-]?[0-9][0-9.]*\s*\z")
+        )
+        is_known = F.exists(names, lambda name: F.lower(name).isin(list(_by_lower_case(self._columns))))
+        is_headerless = is_blank(F.col("header")) | (is_record & ~is_known)
+        split = headers.withColumn("names", csv_fields(F.col("header")))
+        return split.withColumn("names", F.when(is_headerless, F.array()).otherwise(_made_unique(names)))
+
+
+def read_by_header(
+    spark: SparkSession, paths: Paths, columns: Sequence[str] = (), keep_others: bool = True
+) -> DataFrame:
+    """The `records` of `CsvFiles`."""
+    return CsvFiles(spark, paths, columns).records(keep_others)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a folder, unopened: each one's `path`, and its `source_file` as records carry it."""
-    files = spark.read.load(_literal(folder), "binaryFile", recursiveFileLookup=True)
-    return files.select("path", F.col(_FILE).alias("source_file"))
+    return _unopened(spark, folder).select("path", F.col(_FILE).alias("source_file"))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,30 +165,36 @@ def _literal(paths: Paths) -> list[str]:
     return [literal_glob(path) for path in ([paths] if isinstance(paths, str) else paths)]
 
 
+def _unopened(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.load(_literal(paths), "binaryFile", recursiveFileLookup=True)
+
+
 def _by_lower_case(names: Iterable[str]) -> dict[str, str]:
     """Spark's column names ignore case, so names that differ only in it are one column."""
     return {name.lower(): name for name in names}
 
 
-def _positional(spark: SparkSession, paths: Paths, likely_names: Sequence[str]) -> DataFrame:
-    """Each record's `_fields` in file order. The names only keep Spark from warning about every header."""
-    schema = StructType([StructField(name, StringType()) for name in likely_names or ["none"]])
-    records = spark.read.csv(
-        _literal(paths), schema, header=True, recursiveFileLookup=True, columnNameOfCorruptRecord=""
-    )
-    file = records.metadataColumn("_metadata")["file_path"]
-    return records.select(file.alias("source_file"), F.array(*map(column, schema.names)).alias("_fields"))
+def _line() -> Column:
+    value = F.col("value")
+    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+
+
+def _in_first_split() -> Column:
+    return F.col("_metadata.file_block_start") == 0
 
 
-def _headers(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Each file's column `names`. Only a file's first split is read."""
-    lines = (
-        spark.read.text(_literal(paths), recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
-        .select(F.col(_FILE).alias("source_file"), "value", F.monotonically_increasing_id().alias("place"))
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's `header`, and as `copies` how often that line is in the file's first split."""
+    early = lines.where(_in_first_split()).select(F.col(_FILE).alias("source_file"), _line().alias("line"))
+    numbered = early.withColumn("place", F.monotonically_increasing_id())
+    # Aggregates of numbers are hashed, whereas one that held on to a line would make Spark sort all of them.
+    firsts = numbered.groupBy(F.xxhash64("source_file")).agg(
+        F.min_by(F.xxhash64("source_file", "line"), "place").alias("digest")
     )
-    first = lines.groupBy("source_file").agg(csv_fields(F.min_by("value", "place")).alias("names"))
-    return first.withColumn("names", _made_unique(F.col("names")))
+    headers = early.join(
+        F.broadcast(firsts.select("digest")), F.xxhash64("source_file", "line") == F.col("digest"), "left_semi"
+    )
+    return headers.groupBy("source_file", F.col("line").alias("header")).agg(F.count("*").alias("copies"))
 
 
 def _made_unique(names: Column) -> Column:
@@ -110,18 +206,3 @@ def _made_unique(names: Column) -> Column:
         return F.when(is_first, name).otherwise(F.concat(name, F.lit("_c"), at.cast("string")))
 
     return F.transform(names, unique)
-
-
-def _header_names(headers: DataFrame) -> tuple[list[str], int]:
-    """The distinct names, from left to right, and the length of the longest header."""
-    names = (
-        headers.select(F.posexplode("names").alias("at", "name"))
-        .groupBy("name")
-        .agg(F.min("at").alias("leftmost"), F.max("at").alias("rightmost"))
-        .orderBy("leftmost", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do the files have headers?")
-    width = max((row.rightmost + 1 for row in names), default=0)
-    return list(_by_lower_case(row.name for row in names).values()), width

@@ -6,10 +6,12 @@ next number by creating its file, which only one of two rivals can do. Nothing i
 
 import json
 import time
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import timedelta
+from itertools import count
 
 from smeltwork.sources.storage import StoragePath
 from smeltwork.sources.tables import Namespace
@@ -48,11 +50,11 @@ class RunLedger:
         of the same run; after any other run the tables are no longer this run's. `take_over` is the
         caller's word that an attempt which is still open has died.
         """
-        claims = self._claims()
-        latest = _read(claims[-1]) if claims else None
-        if claims and not take_over and (latest is None or self._is_open(latest)):
-            raise NamespaceBusyError(f"the run in {claims[-1].uri} holds the namespace")
-        number = int(claims[-1].name.removesuffix(".json")) + 1 if claims else 1
+        number = self._next_number()
+        claim = self._file(number - 1, "json")
+        latest = _read(claim) if number > 1 else None
+        if number > 1 and not take_over and (latest is None or self._is_open(latest)):
+            raise NamespaceBusyError(f"the run in {claim.uri} holds the namespace")
         first = latest.first if resume and latest and latest.run_id == run_id else number
         attempt = Attempt(number, first, run_id, time.time() + lease.total_seconds())
         try:
@@ -70,20 +72,17 @@ class RunLedger:
     def finish(self, attempt: Attempt, task: str) -> None:
         self._file(attempt.first, f"{task}.done").create()
 
-    def runs_awaiting(self, task: str) -> list[str]:
-        """The ids of the runs begun since `task` last finished, the current one included."""
-        waiting = set()
-        for attempt in filter(None, map(_read, reversed(self._claims()))):
-            if self.is_finished(attempt, task):
-                break
-            waiting.add(attempt.run_id)
-        return sorted(waiting)
-
     def _file(self, number: int, suffix: str) -> StoragePath:
         return self._folder / f"{number:08d}.{suffix}"
 
-    def _claims(self) -> list[StoragePath]:
-        return self._folder.children("*.json")
+    def _next_number(self) -> int:
+        """Claims are numbered without gaps, so a binary search finds the end without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not self._file(number, "json").exists()
+
+        beyond = next(filter(is_free, (2**power for power in count())))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free)
 
     def _is_open(self, attempt: Attempt) -> bool:
         return time.time() < attempt.expires_at and not self._file(attempt.number, "closed").exists()

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltwork.sources.storage import OwnFolder, StoragePath, literal_glob
-from smeltwork.sources.tables import Namespace
+from smeltwork.sources.tables import Namespace, Storage
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -56,10 +56,12 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def scratch_namespace(spark: SparkSession, label: str) -> Namespace:
+def scratch_namespace(
+    spark: SparkSession, label: str, kind: type[Namespace] = Namespace, storage: Storage | None = None
+) -> Namespace:
     """A fresh, empty namespace in the shared folder."""
     folder = scratch_folder(spark, label)
-    namespace = Namespace(spark, folder.name, folder.uri)
+    namespace = kind(spark, folder.name, folder.uri, storage)
     if cleanup := _cleanup.get():
         cleanup.callback(spark.sql, f"DROP NAMESPACE {namespace.name} CASCADE")
     return namespace

@@ -57,9 +57,10 @@ class StoragePath:
         entries = self._file_system.globStatus(self._path_class(f"{literal_glob(self.uri)}/{pattern}")) or []
         return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
 
-    def total_bytes(self) -> int:
-        """The size of the file, or of everything under the folder."""
-        return self._file_system.getContentSummary(self._path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of bytes and of files under the folder."""
+        summary = self._file_system.getContentSummary(self._path)
+        return summary.getLength(), summary.getFileCount()
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

@@ -1,44 +1,102 @@
-"""Named Parquet tables that a stopped write cannot damage.
+"""Named tables that a stopped write cannot damage.
 
-Spark's own overwrite empties a Parquet table before it writes. Here each write goes to a new folder,
-and only when that is complete is the catalog pointed at it. A table's folder looks like this:
+Spark's own overwrite empties a table before it writes. Here each write goes to a new folder, and becomes
+visible in one step. A table's name is a view of its current version, so an overwrite ends with one
+`ALTER VIEW` whatever it changes, and an append or a merge with one rename:
 
-    silver_customers/v000001-<id>/              all rows, from an overwrite
-    silver_customers/v000001-<id>/rows-<id>/    rows appended since
-    silver_customers/v000002-<id>-patch/p=7/    new content for some partitions
+    silver_customers/v000001_<id>/base/             the rows of an overwrite
+    silver_customers/v000001_<id>/appended/<id>/    each batch since
+    silver_customers/v000001_<id>/_layout-<n>       what a new session needs to register the version
 
 A table takes one writer at a time and any number of readers.
 """
 
+from __future__ import annotations
+
+import json
 import math
 import re
 import time
 import uuid
 from collections.abc import Sequence
-from urllib.parse import unquote
+from contextlib import AbstractContextManager
+from dataclasses import asdict, dataclass, replace
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltwork.functions.columns import column, quoted
-from smeltwork.sources.storage import OwnFolder, StoragePath, file_count
-
-TARGET_FILE_BYTES = 64 * 1024 * 1024
-
-# Below this size, opening a file costs a scan more than reading it.
-SMALL_FILE_BYTES = 4 * 1024 * 1024
+from smeltwork.functions.columns import quoted
+from smeltwork.session import changed_settings
+from smeltwork.sources.storage import OwnFolder, StoragePath, file_count, literal_glob
 
-# Replaced files outlive this many further writes, so that queries already reading them can finish.
-GRACE_WRITES = 3
+# A file of less than this share of the target size costs a scan more to open than to read.
+_SMALL_SHARE = 1 / 16
+# Compaction rewrites the whole table, which is not worth it for fewer small files than this share of all.
+_TOLERATED_SMALL_FILES = 0.02
 
-_PATCH = "-patch"
-_VERSION = re.compile(rf"v([0-9]+)-[0-9a-f]+(?:{_PATCH})?")
+_VERSION = r"v[0-9]{6,}_[0-9a-f]{8}"
 
 
 class SchemaChangeError(ValueError):
     """A write would change a table's columns, and the caller did not allow that."""
 
 
+@dataclass(frozen=True)
+class Storage:
+    """How tables are written: in which `format`, in files of what size, and with how many replaced copies kept.
+
+    Replaced copies let queries finish that are still reading them.
+    """
+
+    format: str = "parquet"
+    file_bytes: int = 64 * 1024 * 1024
+    keep_replaced: int = 3
+
+
+@dataclass(frozen=True)
+class Precedence:
+    """Which of the rows with one `key` stands: that with the `greatest` of some columns, then the `least` of others."""
+
+    key: Sequence[str]
+    greatest: Sequence[str] = ()
+    least: Sequence[str] = ()
+
+    def winners_sql(self, table: str) -> str:
+        order = [f"{quoted(name)} DESC" for name in self.greatest] + list(map(quoted, self.least))
+        place = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.key))} ORDER BY {', '.join(order)})"
+        return f"SELECT * EXCEPT (_place) FROM (SELECT *, {place} AS _place FROM {table}) WHERE _place = 1"
+
+
+@dataclass(frozen=True)
+class News:
+    """The `rows` that a table has gained, a `batch` name for them, and whether they are `all_rows` that it has."""
+
+    batch: str
+    rows: DataFrame
+    all_rows: bool
+
+
+@dataclass(frozen=True)
+class _Layout:
+    columns: str
+    format: str
+    partition_by: str | None = None
+    precedence: Precedence | None = None
+
+    def save(self, version: StoragePath) -> None:
+        (version / f"_layout-{time.time_ns()}").create(json.dumps(asdict(self)))
+
+    @classmethod
+    def of(cls, version: StoragePath) -> _Layout | None:
+        """None for a version whose write did not finish, or whose files lie elsewhere."""
+        for text in filter(None, (file.read_text() for file in reversed(version.children("_layout-*")))):
+            layout = cls(**json.loads(text))
+            return replace(layout, precedence=layout.precedence and Precedence(**layout.precedence))
+        return None
+
+
 class Namespace:
     """The tables of one deployment: the catalog namespace `name`, stored under `location`.
 
@@ -46,10 +104,11 @@ class Namespace:
     without a lasting metastore finds the tables of earlier sessions.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str, storage: Storage | None = None):
         self.spark = spark
         self.name = ".".join(_checked(part) for part in name.split("."))
         self.folder = StoragePath.of(spark, location)
+        self.storage = storage or Storage()
         self._made: dict[str, list[OwnFolder]] = {}
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} LOCATION :uri", {"uri": self.folder.uri})
         for child in self.folder.children():
@@ -66,199 +125,256 @@ class Namespace:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.table(self.qualified(table))
 
-    def register(self, table: str, path: str) -> None:
+    def stream(self, table: str) -> DataFrame:
+        """The rows that the table holds and those appended to it later, until it is replaced."""
+        return self.spark.readStream.table(self._stored_name(table))
+
+    def register(self, table: str, path: str, schema: StructType | None = None, **options: str) -> None:
         """Give a name to Parquet files that lie elsewhere. They are neither copied nor ever changed."""
-        self.spark.catalog.createTable(self.qualified(table), StoragePath.of(self.spark, path).uri, "parquet")
+        stored = self._version_name(table, self._next_version(table))
+        self.spark.catalog.createTable(stored, StoragePath.of(self.spark, path).uri, "parquet", schema, **options)
+        self.spark.sql(f"CREATE VIEW {self.qualified(table)} AS SELECT * FROM {stored}")
+
+    def sized_files(self) -> AbstractContextManager:
+        """Within the block, a query that ends in a shuffle writes files near the target size."""
+        # Rows take about twice as much room in a shuffle as in a columnar file.
+        settings = {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(2 * self.storage.file_bytes),
+            "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        }
+        return changed_settings(self.spark, settings)
 
     def overwrite(
-        self, table: str, rows: DataFrame, *, replace_schema: bool = True, partition_by: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        replace_schema: bool = True,
+        partition_by: str | None = None,
+        precedence: Precedence | None = None,
+        batch: str | None = None,
     ) -> DataFrame:
-        """Replace the table with `rows`, which may be derived from it, and return it read back."""
-        if self.exists(table):
-            if self.spark.catalog.getTable(self.qualified(table)).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is a view or a managed table, which a namespace does not replace")
-            if not replace_schema:
-                _require_same_columns(table, _column_types(self.read(table).schema), _column_types(rows.schema))
-        version = self._write_version(table, rows, partition_by)
-        self._publish(table, version, rows.schema, partition_by)
-        self._remove_own_retired(table, version)
+        """Replace the table with `rows`, which may be derived from it, and return it read back.
+
+        With a `precedence`, `rows` must hold each key once, and the table takes merges. A named `batch`
+        counts as added from then on.
+        """
+        if not replace_schema and self.exists(table):
+            _require_same_columns(table, _column_types(self.read(table).schema), _column_types(rows.schema))
+        self._replace(table, rows, partition_by, precedence)
+        if batch:
+            self._receipt(table, batch).mkdir()
         return self.read(table)
 
-    def append(
-        self, table: str, rows: DataFrame, *, batch: str | None = None, merge_schema: bool = False
-    ) -> bool:
+    def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """Replace the table's rows, keeping its columns, its partitions and whether it takes merges."""
+        layout = {"partition_by": self.partition_column(table), "precedence": self.precedence(table)}
+        return self.overwrite(table, rows, replace_schema=False, **layout)
+
+    def append(self, table: str, rows: DataFrame, *, batch: str | None = None, merge_schema: bool = False) -> bool:
         """Add all of `rows` or none, matching columns by name and creating the table on first use.
 
         A named `batch` is added once: a repeated call does not compute `rows` and returns False. With
         `merge_schema`, new columns widen the table, and rows that lack a column read it as null.
         """
-        batch = _checked(batch or uuid.uuid4().hex)
         if not self.exists(table):
-            self.overwrite(table, rows.limit(0))
-        rows, added = _aligned(table, rows, self.read(table).schema, merge_schema)
-        current = self._location(table)
-        if not self._owns(table, current) or _partitions(current):
+            self._publish(table, self._next_version(table), _Layout(_ddl(rows.schema), self.storage.format))
+        version = self._current(table)
+        stored, layout = self._version_name(table, version), _Layout.of(version)
+        if not layout or layout.partition_by:
             raise ValueError(f"{table} is partitioned or stored elsewhere, so it takes no appends")
+        schema = self.spark.read.table(stored).schema
+        rows, added = aligned(table, rows, schema, merge_schema)
 
         # The receipt stays behind when its rows move into the table. A repeated call that finds it
         # has at most that move left to do.
-        receipt = self.folder / table / "_batches" / batch
+        receipt = self._receipt(table, batch or uuid.uuid4().hex)
         is_new = not receipt.exists()
         if is_new:
             with (self.folder / table).new_folder(f"_pending-{uuid.uuid4().hex}").removed_on_error() as pending:
-                rows.write.parquet((pending / "rows").uri)
+                rows.write.save((pending / "rows").uri, layout.format)
                 pending.rename(receipt)
         if added:
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({added.toDDL()})")
+            replace(layout, columns=_ddl(StructType([*schema, *added]))).save(version)
+            self.spark.sql(f"ALTER TABLE {stored} ADD COLUMNS ({added.toDDL()})")
+        if merge_schema or layout.precedence:
+            self._show(table, stored, layout.precedence)
         if (receipt / "rows").exists():
-            (receipt / "rows").rename(current / f"rows-{time.time_ns()}-{batch}")
-        self.spark.catalog.refreshTable(self.qualified(table))
+            (receipt / "rows").rename(version / "appended" / f"{time.time_ns()}")
+        self.spark.catalog.refreshTable(stored)
         return is_new
 
-    def read_partitions(self, table: str, wanted: DataFrame) -> DataFrame | None:
-        """The stored rows of the partitions that the one column of `wanted` names; None without a table."""
-        if not self.exists(table):
-            return None
-        (partition_by,) = wanted.columns
-        self._require_partitioned(table, partition_by)
-        values = [value for (value,) in wanted.distinct().collect()]
-        return self.read(table).where(column(partition_by).isin(values))
-
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that `rows` fall in, and leave the others as they are.
+    def merge(self, table: str, rows: DataFrame, precedence: Precedence, *, batch: str | None = None) -> None:
+        """Upsert `rows`, which hold each key once, at the cost of writing just them.
 
-        The column must never be null. Partitions switch one by one, each from its old rows to its
-        new ones, so after a stop the table is readable and the same call finishes the job.
+        They are appended, and the table's view shows each key's winner. When the appended files outweigh
+        the rest, the winners are written out as a new version, which a reader again need not shuffle.
         """
-        rows = rows.hint("rebalance", partition_by)
         if not self.exists(table):
-            self.overwrite(table, rows, partition_by=partition_by)
+            self.overwrite(table, rows, precedence=precedence, batch=batch)
             return
-        self._require_partitioned(table, partition_by)
-        rows, _ = _aligned(table, rows, self.read(table).schema, merge_schema=False)
-        version = self._write_version(table, rows, partition_by, _PATCH)
-        self._point_partitions(self.qualified(table), version)
-        self._remove_own_retired(table, version)
-
-    def compact(
-        self, table: str, target_bytes: int = TARGET_FILE_BYTES, small_bytes: int = SMALL_FILE_BYTES
-    ) -> bool:
-        """Rewrite small files as fewer, near `target_bytes` each, and say whether that was needed.
-
-        A table whose files average `small_bytes` or more is left alone, so after a write that sized
-        its files well the call costs only a listing.
+        if not self.precedence(table):
+            raise ValueError(f"{table} was not written to take merges")
+        self.append(table, rows, batch=batch)
+        version = self._current(table)
+        (base_bytes, _), (added_bytes, added_files) = (version / "base").usage(), (version / "appended").usage()
+        burden = added_bytes + added_files * _SMALL_SHARE * self.storage.file_bytes / 2
+        if burden > max(base_bytes, self.storage.file_bytes):
+            with self.sized_files():
+                self.rewrite(table, self.read(table))
+
+    def news(self, table: str, consumer: str) -> News | None:
+        """What `table` has gained since the table `consumer` last took such news as a batch; None if nothing.
+
+        No earlier file is opened. After an overwrite or a compaction, all rows are news.
         """
+        version = self._current(table)
+        parts = [version / "base", *(version / "appended").children()]
+
+        def is_unseen(part: StoragePath) -> bool:
+            receipt = self._receipt(consumer, f"{version.name}_{part.name}")
+            return not receipt.exists() or (receipt / "rows").exists()
+
+        if not (unseen := list(takewhile(is_unseen, reversed(parts)))):
+            return None
+        batch = f"{version.name}_{parts[-1].name}"
+        if len(unseen) == len(parts):
+            return News(batch, self.read(table), all_rows=True)
+        layout = _Layout.of(version)
+        rows = self.spark.read.load([literal_glob(part.uri) for part in unseen], layout.format, layout.columns)
+        return News(batch, rows, all_rows=False)
+
+    def compact(self, table: str, target_bytes: int | None = None, small_bytes: int | None = None) -> bool:
+        """Rewrite the table as files near the target size if it has small ones to merge, and say whether it had.
+
+        Each file is judged by its own size against `small_bytes`. After a write that sized its files well, this
+        costs only a listing.
+        """
+        target_bytes = target_bytes or self.storage.file_bytes
+        small_bytes = small_bytes or _SMALL_SHARE * self.storage.file_bytes
         rows = self.read(table)
-        files = file_count(rows)
+        if file_count(rows) <= 1:
+            return False
         partition_by = self.partition_column(table)
-        if partition_by:
-            folders = [StoragePath.of(self.spark, uri) for uri in set(map(_parent, rows.inputFiles()))]
-        else:
-            folders = [self._location(table)]
-        sizes = [folder.total_bytes() for folder in folders]
-        wanted = sum(max(1, math.ceil(size / target_bytes)) for size in sizes)
-        if files <= wanted or sum(sizes) / files >= small_bytes:
+        partition = F.regexp_extract("path", r"(.*)/", 1) if partition_by else F.lit("")
+        of_small_file = F.when(F.col("length") < small_bytes, partition)
+        surplus = F.count(of_small_file) - F.count_distinct(of_small_file)
+        mergeable, files, size = self.data_files(table).agg(surplus, F.count("*"), F.sum("length")).first()
+        wanted = math.ceil(size / target_bytes)
+        if files <= wanted or mergeable <= _TOLERATED_SMALL_FILES * files:
             return False
         merged = rows.hint("rebalance", partition_by) if partition_by else rows.repartition(wanted)
-        self.overwrite(table, merged, partition_by=partition_by)
+        with self.sized_files():
+            self.rewrite(table, merged)
         return True
 
+    def details(self, table: str) -> dict[str, str]:
+        """What the catalog says of the table's files, such as their `Provider`, `Type` and `Location`."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self._stored_name(table)}").collect()
+        return {row.col_name: row.data_type for row in described}
+
+    def data_files(self, table: str) -> DataFrame:
+        """The `path` and `length` of each file in the table's current folder."""
+        folder = literal_glob(self.details(table)["Location"])
+        return self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path", "length")
+
     def partition_column(self, table: str) -> str | None:
         """The column that the table is partitioned by, if any."""
-        labels = [row.col_name for row in self.spark.sql(f"DESCRIBE {self.qualified(table)}").collect()]
+        labels = [row.col_name for row in self.spark.sql(f"DESCRIBE {self._stored_name(table)}").collect()]
         return labels[-1] if "# Partition Information" in labels else None
 
-    def retired_folders(self, table: str) -> list[str]:
-        """Folders of replaced rows, for a retention job to clear. A run removes only those it wrote."""
-        versions = self._complete_versions(table)
-        # After a stop between a write and its publication, the catalog still reads an older version.
-        in_use = {part for file in self.read(table).inputFiles() for part in file.split("/")[-3:-1]}
-        in_use |= {version.name for version in _live(versions)}
-        return [version.uri for version in versions if version.name not in in_use]
+    def precedence(self, table: str) -> Precedence | None:
+        """The rule by which the table takes merges; None if it is absent or takes none."""
+        layout = self.exists(table) and _Layout.of(self._current(table))
+        return layout.precedence if layout else None
 
-    def _require_partitioned(self, table: str, partition_by: str) -> None:
-        if self.partition_column(table) != partition_by:
-            raise ValueError(f"{table} is not partitioned by {partition_by}")
+    def remove_replaced(self, table: str, keep: int = 0) -> None:
+        """Remove all but the `keep` latest of the replaced copies that were written through this object."""
+        made = self._made.get(table, [])
+        while len(made) > keep + 1:
+            made.pop(0).remove()
 
-    def _location(self, table: str) -> StoragePath:
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
-        return StoragePath.of(self.spark, {row.col_name: row.data_type for row in details}["Location"])
+    def retired_folders(self, table: str) -> list[str]:
+        """Folders of replaced rows, for a retention job to clear. A run removes only those it wrote."""
+        return [version.uri for version in self._versions(table) if version.name < self._current(table).name]
 
-    def _owns(self, table: str, location: StoragePath) -> bool:
-        return location.uri == (self.folder / table / location.name).uri
+    def _receipt(self, table: str, batch: str) -> StoragePath:
+        return self.folder / table / "_batches" / _checked(batch)
 
     def _versions(self, table: str) -> list[StoragePath]:
-        children = (self.folder / _checked(table)).children()
-        return sorted((child for child in children if _VERSION.fullmatch(child.name)), key=_number)
+        return [child for child in (self.folder / _checked(table)).children("v*") if re.fullmatch(_VERSION, child.name)]
 
-    def _complete_versions(self, table: str) -> list[StoragePath]:
-        return [version for version in self._versions(table) if (version / "_SUCCESS").exists()]
-
-    def _write_version(self, table: str, rows: DataFrame, partition_by: str | None, kind: str = "") -> OwnFolder:
+    def _next_version(self, table: str) -> OwnFolder:
         # The random part keeps the straggling tasks of a failed write out of the next one's folder.
-        number = max(map(_number, self._versions(table)), default=0) + 1
-        name = f"v{number:06d}-{uuid.uuid4().hex[:8]}{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        with (self.folder / table).new_folder(name).removed_on_error() as version:
-            writer.parquet(version.uri, partitionBy=partition_by)
-        return version
-
-    def _publish(self, table: str, version: StoragePath, schema: StructType, partition_by: str | None) -> None:
-        """Make a complete version the whole table."""
-        name = self.qualified(table)
-        known = self.exists(table)
-        if known and not partition_by and self._keeps_definition(table, schema):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :uri", {"uri": version.uri})
-            return
-
-        # A new definition is built under another name. If the job stops between the drop and the
-        # rename, the next session registers the table again from its folder.
-        draft = f"{name}_{uuid.uuid4().hex}"
-        layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else "OPTIONS (recursiveFileLookup true)"
-        self.spark.sql(
-            f"CREATE TABLE {draft} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION :uri",
-            {"uri": version.uri},
-        )
-        if partition_by:
-            self._point_partitions(draft, version)
-        if known:
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-
-    def _keeps_definition(self, table: str, schema: StructType) -> bool:
-        return (
-            _column_types(self.read(table).schema) == _column_types(schema)
-            and self._owns(table, self._location(table))
-            and not self.partition_column(table)
+        number = max((int(version.name[1:].partition("_")[0]) for version in self._versions(table)), default=0)
+        return (self.folder / table).new_folder(f"v{number + 1:06d}_{uuid.uuid4().hex[:8]}")
+
+    def _current(self, table: str) -> StoragePath:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
+        view_text = "".join(row.data_type for row in described if row.col_name == "View Text")
+        if not (version := re.search(rf"\.{table}__({_VERSION})\b", view_text)):
+            raise ValueError(
+                f"{table} is a managed table or was made by other means, so this namespace leaves it alone"
+            )
+        return self.folder / table / version[1]
+
+    def _version_name(self, table: str, version: StoragePath) -> str:
+        return f"{self.qualified(table)}__{version.name}"
+
+    def _stored_name(self, table: str) -> str:
+        return self._version_name(table, self._current(table))
+
+    def _replace(self, table: str, rows: DataFrame, partition_by: str | None, precedence: Precedence | None) -> None:
+        replaced = self._stored_name(table) if self.exists(table) else None
+        with self._next_version(table).removed_on_error() as version:
+            rows.write.save((version / "base").uri, self.storage.format, partitionBy=partition_by)
+        self._publish(
+            table, version, _Layout(_ddl(rows.schema), self.storage.format, partition_by, precedence), replaced
         )
 
-    def _point_partitions(self, name: str, version: StoragePath) -> None:
-        for folder in _partitions(version):
-            key, value = map(unquote, folder.name.split("=", 1))
-            partition, values = f"PARTITION ({quoted(key)} = :value)", {"value": value, "uri": folder.uri}
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION :uri", values)
-            self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION :uri", values)
+    def _publish(self, table: str, version: OwnFolder, layout: _Layout, replaced: str | None = None) -> None:
+        layout.save(version)
+        self._register_version(table, version, layout)
+        self._made.setdefault(table, []).append(version)
+        if replaced:
+            self.spark.sql(f"DROP TABLE {replaced}")
+        self.remove_replaced(table, self.storage.keep_replaced)
+
+    def _register_version(self, table: str, version: StoragePath, layout: _Layout) -> None:
+        stored = self._version_name(table, version)
+        create = f"CREATE TABLE IF NOT EXISTS {stored} ({layout.columns}) USING {_checked(layout.format)}"
+        if layout.partition_by:
+            self.spark.sql(
+                f"{create} PARTITIONED BY ({quoted(layout.partition_by)}) LOCATION :uri",
+                {"uri": (version / "base").uri},
+            )
+            self.spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
+        else:
+            self.spark.sql(f"{create} OPTIONS (recursiveFileLookup true) LOCATION :uri", {"uri": version.uri})
+        self._show(table, stored, layout.precedence if (version / "appended").exists() else None)
+
+    def _show(self, table: str, stored: str, precedence: Precedence | None) -> None:
+        query = precedence.winners_sql(stored) if precedence else f"SELECT * FROM {stored}"
+        self.spark.sql(f"{'ALTER' if self.exists(table) else 'CREATE'} VIEW {self.qualified(table)} AS {query}")
 
     def _attach(self, table: str) -> None:
-        """Register a stored table from its folder."""
-        filled = [version for version in _live(self._complete_versions(table)) if _holds_rows(version)]
-        if not filled:
-            return
-        base, *patches = filled
-        partitioned = bool(_partitions(base))
-        schema = self.spark.read.parquet(base.uri, mergeSchema=True, recursiveFileLookup=not partitioned).schema
-        self._publish(table, base, schema, schema.names[-1] if partitioned else None)
-        for patch in patches:
-            self._point_partitions(self.qualified(table), patch)
-
-    def _remove_own_retired(self, table: str, published: OwnFolder) -> None:
-        """Keep a long-running writer from piling up the versions that it wrote and replaced itself."""
-        made = self._made.setdefault(table, [])
-        made.append(published)
-        settled = made[:-GRACE_WRITES]
-        for version in set(settled) - set(_live(settled)):
-            version.remove()
-            made.remove(version)
+        """Register the latest complete version in a table's folder."""
+        for version in reversed(self._versions(table)):
+            if layout := _Layout.of(version):
+                self._register_version(table, version, layout)
+                return
+
+
+def aligned(table: str, rows: DataFrame, stored: StructType, merge_schema: bool) -> tuple[DataFrame, StructType]:
+    """`rows` under the table's spelling of each column name, and the columns that are new to it."""
+    spelling = {name.lower(): name for name in stored.names}
+    rows = rows.toDF(*[spelling.get(name.lower(), name) for name in rows.columns])
+    kept, offered = sorted(_column_types(stored)), sorted(_column_types(rows.schema))
+    if merge_schema:
+        kept = [entry for entry in kept if entry[0] in rows.columns]
+        offered = [entry for entry in offered if entry[0] in stored.names]
+    _require_same_columns(table, kept, offered)
+    return rows, StructType([field for field in rows.schema.toNullable() if field.name not in stored.names])
 
 
 def _checked(name: str) -> str:
@@ -267,33 +383,8 @@ def _checked(name: str) -> str:
     return name
 
 
-def _parent(file_uri: str) -> str:
-    return unquote(file_uri.rpartition("/")[0])
-
-
-def _number(version: StoragePath) -> int:
-    return int(_VERSION.fullmatch(version.name)[1])
-
-
-def _partitions(version: StoragePath) -> list[StoragePath]:
-    return version.children("*=*")
-
-
-def _holds_rows(version: StoragePath) -> bool:
-    return bool(version.children("[^_.]*"))
-
-
-def _live(versions: Sequence[StoragePath]) -> list[StoragePath]:
-    """The last full version and the later patches that still hold a current partition, oldest first."""
-    live, replaced = [], set()
-    for version in reversed(versions):
-        if not version.name.endswith(_PATCH):
-            return [version, *live]
-        held = {partition.name for partition in _partitions(version)}
-        if held - replaced:
-            live.insert(0, version)
-        replaced |= held
-    return live
+def _ddl(schema: StructType) -> str:
+    return schema.toNullable().toDDL()
 
 
 def _column_types(schema: StructType) -> list[tuple[str, str]]:
@@ -303,17 +394,3 @@ def _column_types(schema: StructType) -> list[tuple[str, str]]:
 def _require_same_columns(table: str, stored: list, offered: list) -> None:
     if stored != offered:
         raise SchemaChangeError(f"{table} has the columns {stored}, not {offered}")
-
-
-def _aligned(
-    table: str, rows: DataFrame, stored: StructType, merge_schema: bool
-) -> tuple[DataFrame, StructType]:
-    """`rows` under the table's spelling of each column name, and the columns that are new to it."""
-    spelling = {name.lower(): name for name in stored.names}
-    rows = rows.toDF(*[spelling.get(name.lower(), name) for name in rows.columns])
-    kept, offered = sorted(_column_types(stored)), sorted(_column_types(rows.schema))
-    if merge_schema:
-        kept = [entry for entry in kept if entry[0] in rows.columns]
-        offered = [entry for entry in offered if entry[0] in stored.names]
-    _require_same_columns(table, kept, offered)
-    return rows, StructType([field for field in rows.schema.toNullable() if field.name not in stored.names])

@@ -1,12 +1,15 @@
 """Fetching web pages from the executors.
 
-A fetcher turns a table of requests into the same rows with `status`, `error` and `html` added. It
-works on whole tables, so one can call the network and another can join with recorded replies.
+A fetcher turns a table of requests into replies, which also have `status`, `error`, `html`, `redirect_url`
+and `hop`. It works on whole tables, so one can call the network and another can join with recorded replies.
 """
 
 import sys
+import threading
 import urllib.error
+import urllib.parse
 import urllib.request
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,9 +17,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltwork.operators.dedup import dedup_latest
+from smeltwork.operators.dedup import latest_of_wide
 
 # The functions below run on executors, which then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,8 +31,18 @@ Get = Callable[[str, str, int], tuple[int, str | None]]
 HTTP_OK = 200
 USER_AGENT = "Mozilla/5.0 (compatible; smeltwork)"
 TIMEOUT_SECONDS = 20
-
-_REPLY_SCHEMA = "status int, error string, html string"
+MAX_HOPS = 16
+
+_REPLY = pa.schema(
+    {
+        "url": pa.string(),
+        "status": pa.int32(),
+        "error": pa.string(),
+        "html": pa.string(),
+        "redirect_url": pa.string(),
+        "hop": pa.int32(),
+    }
+)
 _PAGES_PER_BATCH = 64
 
 
@@ -37,67 +51,92 @@ def fetch_pages(
 ) -> DataFrame:
     """Request each row's `url` once. Failures are rows too, and only a status of 200 keeps its `html`.
 
+    Each redirect that the fetcher follows adds a row with the next `hop` and the address it led to as `url`.
     Spark runs the requests again for every action on the result, so store it before using it.
     """
     requests = urls.withColumns({"user_agent": F.lit(user_agent), "timeout_seconds": F.lit(timeout_seconds)})
     page = F.when(F.col("status") == HTTP_OK, F.col("html"))
-    return fetcher(requests).select(*urls.columns, "status", "error", page.alias("html"))
+    return fetcher(requests).select(*urls.columns, "status", "error", page.alias("html"), "redirect_url", "hop")
+
+
+class _NoRedirects(urllib.request.HTTPRedirectHandler):
+    def redirect_request(self, *_: object) -> None:
+        return None
 
 
 def http_get(url: str, user_agent: str, timeout_seconds: int) -> tuple[int, str | None]:
-    """One GET, following redirects: its status and, if it succeeded, its body as text."""
+    """One GET: its status, and its body as text if it succeeded or its target if it redirects."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError("not an HTTP address")
     request = urllib.request.Request(url, headers={"User-Agent": user_agent})
     try:
-        with urllib.request.urlopen(request, timeout=timeout_seconds) as reply:
+        with urllib.request.build_opener(_NoRedirects).open(request, timeout=timeout_seconds) as reply:
             return reply.status, reply.read().decode(reply.headers.get_content_charset("utf-8"), "replace")
     except urllib.error.HTTPError as refusal:
         with refusal:
-            return refusal.code, None
+            return refusal.code, refusal.headers.get("Location")
 
 
-def http_fetcher(get: Get = http_get, tasks: int | None = None, threads: int = 4) -> Fetcher:
-    """A fetcher that calls `get`, with at most `tasks * threads` requests open at once.
+def http_fetcher(get: Get = http_get, tasks: int | None = None, threads: int = 4, per_host: int = 2) -> Fetcher:
+    """A fetcher that calls `get` and follows redirects, for at most `MAX_HOPS` requests per row.
 
-    Whatever `get` raises becomes that row's `error`. It is not retried and stops no other request.
+    At most `tasks * threads` rows are fetched at once, and `per_host` of any one host. Whatever `get` raises
+    becomes that row's `error`. It is not retried and stops no other request.
     """
 
-    def reply_to(url: str, user_agent: str, timeout_seconds: int) -> tuple:
-        try:
-            status, html = get(url, user_agent, timeout_seconds)
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}", None
-        return status, None, html
+    def follow(request: dict, lane: threading.Lock) -> list[dict]:
+        replies, url = [], request["url"]
+        with lane:
+            for hop in range(MAX_HOPS):
+                replies.append(reply := {"url": url, "hop": hop})
+                try:
+                    reply["status"], text = get(url, request["user_agent"], request["timeout_seconds"])
+                    if not (text and 300 <= reply["status"] < 400):
+                        reply["html"] = text
+                        break
+                    reply["redirect_url"] = url = urllib.parse.urljoin(url, text)
+                except Exception as error:
+                    reply["error"] = f"{type(error).__name__}: {error}"
+                    break
+                if any(url == earlier["url"] for earlier in replies):
+                    break
+        return replies
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                    part = batch.slice(start, _PAGES_PER_BATCH)
-                    arguments = [part[name].to_pylist() for name in ("url", "user_agent", "timeout_seconds")]
-                    status, error, html = zip(*pool.map(reply_to, *arguments), strict=True)
-                    yield (
-                        part.append_column("status", pa.array(status, pa.int32()))
-                        .append_column("error", pa.array(error, pa.string()))
-                        .append_column("html", pa.array(html, pa.string()))
+                    part, locks = batch.slice(start, _PAGES_PER_BATCH), defaultdict(threading.Lock)
+                    requests = part.select(["url", "user_agent", "timeout_seconds"]).to_pylist()
+                    chains = list(pool.map(follow, requests, [locks[lane] for lane in part["_lane"].to_pylist()]))
+                    asked = part.drop_columns(["url", "_lane"]).take(
+                        [row for row, chain in enumerate(chains) for _ in chain]
                     )
+                    replies = pa.RecordBatch.from_pylist([reply for chain in chains for reply in chain], _REPLY)
+                    yield pa.record_batch(asked.columns + replies.columns, asked.schema.names + _REPLY.names)
 
     def fetcher(requests: DataFrame) -> DataFrame:
-        schema = StructType([*requests.schema, *StructType.fromDDL(_REPLY_SCHEMA)])
+        schema = StructType([*requests.drop("url").schema, *from_arrow_schema(_REPLY)])
         partitions = tasks or requests.sparkSession.sparkContext.defaultParallelism
-        return requests.repartition(partitions, "url").mapInArrow(fetch, schema)
+        # A host has so many lanes. All requests of a lane go to one task, which makes one of them at a time.
+        lane = F.xxhash64(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.pmod(F.xxhash64("url"), F.lit(per_host)))
+        dealt = requests.withColumn("_lane", lane).repartition(partitions, "_lane")
+        return dealt.sortWithinPartitions(F.crc32("url")).mapInArrow(fetch, schema)
 
     return fetcher
 
 
 def replay_fetcher(recorded: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Fetcher:
-    """A fetcher that answers each request with the latest recorded reply for its `keys`, failed or not."""
+    """A fetcher that answers each request with the latest recorded reply for its `keys`, failed or not.
+
+    The last `order` column must identify a recorded reply.
+    """
 
     def fetcher(requests: DataFrame) -> DataFrame:
-        replies = dedup_latest(recorded.select(*keys, *order, "status", "error", "html"), keys, order)
+        replies = latest_of_wide(recorded.select(*keys, *order, "status", "error", "html", "redirect_url"), keys, order)
         replies = replies.drop(*order).withColumn("_recorded", F.lit(True))
         error = F.when(F.col("_recorded"), F.col("error")).otherwise("no reply")
-        return requests.join(replies, list(keys), "left").withColumn("error", error).drop("_recorded")
+        answered = requests.hint("shuffle_hash").join(replies, list(keys), "left")
+        return answered.withColumns({"error": error, "hop": F.lit(0)}).drop("_recorded")
 
     return fetcher

@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltwork.customers.records import COVERAGE, FLAGS, KEY, LOAD_ORDER, flagged, keyed
+from smeltwork.customers.records import COVERAGE, KEY, keyed, latest_flags
 from smeltwork.functions.columns import quoted
 from smeltwork.layers import BRONZE, SILVER
 from smeltwork.operators.cleanse import add_audit_columns
-from smeltwork.operators.dedup import dedup_latest
-from smeltwork.operators.metrics import flag_counts
-from smeltwork.plans.bronze import REQUIRED_COLUMNS
-from smeltwork.plans.silver import ID_BLOCK, id_block, merge_silver
+from smeltwork.plans.bronze import REQUIRED_COLUMNS, bronze_rows, set_aside_headerless
+from smeltwork.plans.silver import merge_silver
 from smeltwork.run import Run
-from smeltwork.sources.csv_files import read_by_header
+from smeltwork.sources.csv_files import CsvFiles
 from smeltwork.sources.datasets import literal_rows
-from smeltwork.sources.scratch import temporary_scratch
+from smeltwork.sources.scratch import materialize, temporary_scratch
 from smeltwork.sources.storage import literal_glob
-from smeltwork.sources.tables import Namespace
+from smeltwork.sources.tables import Namespace, Precedence
 from smeltwork.streaming.runner import FILES_PER_BATCH, arriving_files, start_stream
+from smeltwork.streaming.totals import add_to_totals
 
 SEGMENT_COVERAGE = "gold_segment_coverage"
 _CUSTOMER_STATES = "segment_coverage_customers"
-_BLOCK_COUNTS = "segment_coverage_blocks"
+_SEGMENT_TOTALS = "segment_coverage_totals"
 
 # The declared schema of arriving customer files. Every column is text.
 SOURCE_COLUMNS = (
@@ -55,23 +54,24 @@ def start_bronze_ingest(
     """Append each CSV file that arrives under `source` to bronze, exactly once, with audit columns.
 
     The stream carries only the paths, at most `files_per_batch` at a time. The files themselves go
-    through the batch reader, which splits large ones and follows each file's own header.
+    through the batch reader, which splits large ones and follows each file's own header. The
+    names of columns that are not among the declared `columns` are logged.
 
     Its checkpoint knows only what the stream loaded, so do not also load the same folder in batch.
     """
 
-    def audited(records: DataFrame) -> DataFrame:
-        return add_audit_columns(records, Run(run_id, _now()), "source_file")
-
     @temporary_scratch()
-    def load(files: DataFrame, number: int) -> None:
-        if paths := [row.path for row in files.collect()]:
-            records = read_by_header(files.sparkSession, paths, columns, keep_others=False)
-            namespace.append(BRONZE, audited(records).hint("rebalance"), batch=f"stream_{number}", merge_schema=True)
+    def load(listing: DataFrame, number: int) -> None:
+        if paths := [row.path for row in listing.collect()]:
+            files, run = CsvFiles(listing.sparkSession, paths, columns), Run(run_id, _now())
+            set_aside_headerless(files, namespace, run)
+            rows = bronze_rows(files.records(keep_others=False), files, namespace, run)
+            namespace.append(BRONZE, rows, batch=f"stream_{number}", merge_schema=True)
 
     if not namespace.exists(BRONZE):
         declared = ", ".join(f"{quoted(name)} string" for name in (*columns, "source_file"))
-        namespace.overwrite(BRONZE, audited(literal_rows(namespace.spark, [], declared)))
+        no_records = literal_rows(namespace.spark, [], declared)
+        namespace.overwrite(BRONZE, add_audit_columns(no_records, Run(run_id, _now()), "source_file"))
     reader = arriving_files(namespace.spark, files_per_batch)
     files = reader.load(literal_glob(source), "binaryFile", _FILE_LISTING).select("path")
     return start_stream(files, namespace, BRONZE, load, every)
@@ -85,25 +85,27 @@ def start_silver_upsert(bronze: DataFrame, namespace: Namespace, *, every: str |
 def start_segment_coverage(bronze: DataFrame, namespace: Namespace, *, every: str | None = None) -> StreamingQuery:
     """Keep the coverage counts per segment, each customer counting by their latest row so far.
 
-    A micro-batch updates the customers of the id blocks that it touches, recounts those blocks, and
-    sums the counts of all blocks. Counts are recomputed and never incremented, so a newer row takes
-    back what the older one added, and a micro-batch that is offered again does no harm.
+    A micro-batch looks up its own customers among the stored ones. Where it has a newer row, that is
+    counted and the older one is taken back, and only the newer rows are written.
     """
+    counted = {"total_customers": F.lit(True)} | {measure.count: F.col(measure.flag) for measure in COVERAGE}
+
+    def counts(state: str, sign: int, changed: DataFrame) -> DataFrame:
+        amounts = [(flag.cast("bigint") * sign).alias(name) for name, flag in counted.items()]
+        return changed.where(F.isnotnull(state)).select(f"{state}.*").select("segment", *amounts)
 
-    def publish(batch: DataFrame, _: int) -> None:
-        rows = flagged(keyed(batch)).select(KEY, *LOAD_ORDER, "segment", *FLAGS, id_block())
-        touched = F.col(ID_BLOCK).isin([block for (block,) in rows.select(ID_BLOCK).distinct().collect()])
-        if namespace.exists(_CUSTOMER_STATES):
-            rows = rows.unionByName(namespace.read(_CUSTOMER_STATES).where(touched))
-        namespace.replace_partitions(_CUSTOMER_STATES, dedup_latest(rows, [KEY], LOAD_ORDER), ID_BLOCK)
-
-        customers = namespace.read(_CUSTOMER_STATES).where(touched).groupBy(ID_BLOCK, "segment")
-        counts = customers.agg(F.count("*").alias("total_customers"), *flag_counts(COVERAGE))
-        if namespace.exists(_BLOCK_COUNTS):
-            counts = counts.unionByName(namespace.read(_BLOCK_COUNTS).where(~touched))
-        counts = namespace.overwrite(_BLOCK_COUNTS, counts.hint("rebalance")).drop(ID_BLOCK)
-        totals = [F.sum(name).alias(name) for name in counts.columns if name != "segment"]
-        namespace.overwrite(SEGMENT_COVERAGE, counts.groupBy("segment").agg(*totals), replace_schema=False)
+    @temporary_scratch()
+    def publish(batch: DataFrame, number: int) -> None:
+        offered = latest_flags(batch, ["segment"])
+        known = namespace.read(_CUSTOMER_STATES) if namespace.exists(_CUSTOMER_STATES) else offered.limit(0)
+        state = F.struct(*offered.columns)
+        before = known.join(keyed(batch), KEY, "left_semi").select(KEY, state.alias("old"))
+        rivals = offered.select(KEY, state.alias("new")).join(before, KEY, "left")
+        changed = materialize(rivals.where("old IS NULL OR new > old"))
+        changes = counts("new", 1, changed).union(counts("old", -1, changed))
+        totals = add_to_totals(namespace, _SEGMENT_TOTALS, changes, ["segment"], number)
+        namespace.merge(_CUSTOMER_STATES, changed.select("new.*"), Precedence([KEY], greatest=offered.columns[1:]))
+        namespace.overwrite(SEGMENT_COVERAGE, totals.where("total_customers > 0"), replace_schema=False)
 
     return start_stream(bronze, namespace, SEGMENT_COVERAGE, publish, every)
 

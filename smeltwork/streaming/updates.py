@@ -6,16 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from smeltwork.functions.numbers import percentage
 from smeltwork.operators.classify import KeywordRules
+from smeltwork.operators.cleanse import union_batches
 from smeltwork.operators.dedup import dedup_earliest
+from smeltwork.operators.metrics import row_counts
 from smeltwork.releases.feed import ANNOUNCEMENT, FETCH_ORDER, PAGE, fetched_sections
-from smeltwork.sources.tables import Namespace
+from smeltwork.sources.scratch import materialize, temporary_scratch
+from smeltwork.sources.tables import Namespace, Precedence
 from smeltwork.streaming.runner import start_stream
+from smeltwork.streaming.totals import add_to_totals
 
 NEW_UPDATES = "new_updates"
 CATEGORY_COUNTS = "monthly_category_counts"
 
 _SIGHTING_ORDER = ("first_seen", "fetch_id", "section_pos")
-_SITE_SALTS = 64
+_COUNTED_SITES = "monthly_category_sites"
+_CATEGORY_TOTALS = "monthly_category_totals"
 
 
 def start_new_updates(
@@ -23,18 +28,14 @@ def start_new_updates(
 ) -> StreamingQuery:
     """Keep each announcement once, classified, as it was first seen.
 
-    The stored table is the memory of what has been seen. It is partitioned by month, and a micro-batch
-    rewrites only the months of its pages. An earlier fetch that arrives late corrects the row.
+    A micro-batch writes the first sightings on its own pages, and reads nothing that is stored. The table
+    shows the earliest, so a fetch that arrives late corrects the row.
     """
 
     def upsert(batch: DataFrame, _: int) -> None:
         sections = fetched_sections(batch, *PAGE, *FETCH_ORDER).withColumnRenamed("fetched_at", "first_seen")
-        sightings = sections.select(*ANNOUNCEMENT, *_SIGHTING_ORDER, "title")
-        known = namespace.read_partitions(NEW_UPDATES, batch.select("month_start"))
-        if known is not None:
-            sightings = sightings.unionByName(known.drop("category"))
-        first = dedup_earliest(sightings, ANNOUNCEMENT, _SIGHTING_ORDER)
-        namespace.replace_partitions(NEW_UPDATES, rules.classify(first, "title"), "month_start")
+        first = dedup_earliest(sections.select(*ANNOUNCEMENT, *_SIGHTING_ORDER, "title"), ANNOUNCEMENT, _SIGHTING_ORDER)
+        namespace.merge(NEW_UPDATES, rules.classify(first, "title"), Precedence(ANNOUNCEMENT, least=_SIGHTING_ORDER))
 
     return start_stream(fetches, namespace, NEW_UPDATES, upsert, every)
 
@@ -42,26 +43,27 @@ def start_new_updates(
 def start_category_counts(
     notes: DataFrame, rules: KeywordRules, namespace: Namespace, *, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each month's notes, sites and share per category. A note counts once, however often it comes."""
-    group, is_note = ["month_start", "category"], F.col("is_note")
-    classified = rules.classify(notes, "title").select("note_id", "site_id", *group)
+    """Keep each month's notes, sites and share per category. A note counts once, however often it comes.
 
-    # A stream cannot count distinct values. It can count first sightings of notes and of sites.
-    new_notes = classified.dropDuplicates(["note_id"]).withColumn("is_note", F.lit(True))
-
-    # A busy site's notes are thinned out over several tasks before they meet in one.
-    salted = classified.withColumn("salt", F.pmod(F.xxhash64("note_id"), F.lit(_SITE_SALTS)))
-    thinned = salted.dropDuplicates(["site_id", *group, "salt"]).drop("salt")
-    new_sites = thinned.dropDuplicates(["site_id", *group]).withColumn("is_note", F.lit(False))
-    counts = (
-        new_notes.unionByName(new_sites)
-        .groupBy(*group)
-        .agg(F.count_if(is_note).alias("n"), F.count_if(~is_note).alias("sites"))
-    )
+    The stream only drops repeated notes. They are classified in the micro-batch, where any number of rules works.
+    """
+    group = ["month_start", "category"]
+    cell = [*group, "site_id"]
 
-    def publish(current: DataFrame, _: int) -> None:
+    @temporary_scratch()
+    def publish(new_notes: DataFrame, number: int) -> None:
+        counts = materialize(row_counts(rules.classify(materialize(new_notes), "title"), cell))
+        new_sites = counts.select(*cell)
+        if namespace.exists(_COUNTED_SITES):
+            known = namespace.read(_COUNTED_SITES).join(new_sites, cell, "left_semi")
+            new_sites = new_sites.join(known, cell, "left_anti")
+        changes = union_batches(counts, new_sites.withColumn("sites", F.lit(1))).drop("site_id")
+        totals = add_to_totals(namespace, _CATEGORY_TOTALS, changes, group, number)
+        namespace.append(_COUNTED_SITES, new_sites, batch=f"stream_{number}")
         month_total = F.sum("n").over(Window.partitionBy("month_start"))
-        shares = current.withColumn("share_pct", percentage(F.col("n"), month_total, scale=None))
-        namespace.overwrite(CATEGORY_COUNTS, shares)
+        namespace.overwrite(
+            CATEGORY_COUNTS, totals.withColumn("share_pct", percentage(F.col("n"), month_total, scale=None))
+        )
 
-    return start_stream(counts, namespace, CATEGORY_COUNTS, publish, every, "complete")
+    distinct = notes.select("note_id", "site_id", "month_start", "title").dropDuplicates(["note_id"])
+    return start_stream(distinct, namespace, CATEGORY_COUNTS, publish, every)

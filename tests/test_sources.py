@@ -1,6 +1,8 @@
 """CSV folders, fetching, the run ledger and scratch space. All files and replies are made up."""
 
+import gzip
 import io
+import time
 import urllib.error
 import urllib.request
 from datetime import datetime, timedelta
@@ -12,12 +14,13 @@ import pytest
 
 from smeltwork import Run
 from smeltwork.operators.cleanse import add_audit_columns
-from smeltwork.sources.csv_files import csv_scan, read_by_header, read_whole_files
+from smeltwork.quality.landing import checked_lines
+from smeltwork.sources.csv_files import CsvFiles, csv_scan, read_by_header, read_whole_files
 from smeltwork.sources.datasets import literal_rows
 from smeltwork.sources.ledger import NamespaceBusyError, RunLedger
 from smeltwork.sources.scratch import materialize, scratch_folder, scratch_namespace, temporary_scratch
 from smeltwork.sources.web import USER_AGENT, fetch_pages, http_fetcher, http_get
-from tests.support import rows, values, write_files
+from tests.support import final_plan, rows, values, write_files
 
 
 def test_csv_scan_infers_or_takes_a_schema(spark, tmp_path):
@@ -65,6 +68,26 @@ def test_a_large_file_is_read_in_splits(spark, tmp_path, settings):
     assert values(records, "id") == numbers
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000], ids=["in splits", "whole"])
+def test_a_lone_cr_is_text_as_in_the_landing_checks_and_no_record_is_shuffled(
+    spark, tmp_path, settings, whole_file_bytes
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    header = "id,name,source_file"
+    folder = write_files(tmp_path, {"a.csv": f'{header}\r\n1,"Ann\rLee",a\r\n2,Bo\rCy,b\n\n{header}\n'})
+    records = CsvFiles(spark, folder, whole_file_bytes=whole_file_bytes).records()
+    expected = [("1", "Ann\rLee", "a"), ("2", "Bo\rCy", "b"), ("id", "name", "source_file")]
+    assert rows(records, "id", "name", "source_file_raw") == expected
+    assert list(map(tuple, values(checked_lines(read_whole_files(spark, folder)), "fields"))) == expected
+    assert not any(step in final_plan(records) for step in ("ShuffleQueryStage", "Sort"))
+
+
+def test_compressed_files_are_read_beside_plain_ones(spark, tmp_path):
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"name,id\nBo,2\n"))
+    records = read_by_header(spark, write_files(tmp_path, {"a.csv": "id\n1\n"}))
+    assert rows(records, "id", "name") == [("1", None), ("2", "Bo")]
+
+
 def test_whole_files_feed_the_landing_checks(spark, tmp_path):
     files = read_whole_files(spark, write_files(tmp_path, {"a.csv": "id\r\n1\r\n"}))
     assert files.dtypes == [("file_id", "string"), ("landed_at", "timestamp_ntz"), ("content", "string")]
@@ -80,14 +103,25 @@ def test_each_page_is_requested_once_and_failures_are_rows(spark, tmp_path):
 
     urls = literal_rows(spark, [("good",), ("gone",), ("slow",)], "url string")
     assert rows(fetch_pages(urls, http_fetcher(get, tasks=2))) == [
-        ("gone", 404, None, None),
-        ("good", 200, None, f"{USER_AGENT} 20"),
-        ("slow", None, "TimeoutError: no answer", None),
+        ("gone", 404, None, None, None, 0),
+        ("good", 200, None, f"{USER_AGENT} 20", None, 0),
+        ("slow", None, "TimeoutError: no answer", None, None, 0),
     ]
 
 
+def test_a_host_gets_no_more_requests_at_once_than_allowed(spark, tmp_path):
+    def get(url, user_agent, timeout_seconds):
+        (tmp_path / "busy").mkdir()
+        time.sleep(0.02)
+        (tmp_path / "busy").rmdir()
+        return 200, ""
+
+    urls = spark.range(30).selectExpr("concat('https://docs.example/', id) AS url")
+    assert values(fetch_pages(urls, http_fetcher(get, tasks=4, per_host=1)), "status") == [200] * 30
+
+
 def test_http_get_sends_its_headers_and_decodes_the_body(monkeypatch):
-    def urlopen(request, timeout):
+    def urlopen(opener, request, timeout):
         assert (request.get_header("User-agent"), timeout) == ("agent", 20)
         headers = Message()
         headers["Content-Type"] = "text/html; charset=latin-1"
@@ -95,7 +129,7 @@ def test_http_get_sends_its_headers_and_decodes_the_body(monkeypatch):
             raise urllib.error.HTTPError(request.full_url, 404, "Not found", headers, io.BytesIO())
         return addinfourl(io.BytesIO("Café".encode("latin-1")), headers, request.full_url, 200)
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    monkeypatch.setattr(urllib.request.OpenerDirector, "open", urlopen)
     assert http_get("https://docs.example/page", "agent", 20) == (200, "Café")
     assert http_get("https://docs.example/gone", "agent", 20) == (404, None)
     with pytest.raises(ValueError, match="HTTP"):
@@ -117,9 +151,9 @@ def test_a_killed_run_gives_way_when_taken_over_or_expired(namespace):
         ledger.finish(killed, "bronze")
         with ledger.attempt("killed", resume=True, take_over=True, lease=timedelta(0)) as resumed:
             assert ledger.is_finished(resumed, "bronze") and not ledger.is_finished(resumed, "silver")
-            with ledger.attempt("next"):
-                assert ledger.runs_awaiting("silver") == ["killed", "next"]
-                assert ledger.runs_awaiting("bronze") == ["next"]
+            for number in range(3, 11):
+                with ledger.attempt("next") as following:
+                    assert following.number == number and not ledger.is_finished(following, "bronze")
 
 
 def test_a_run_is_not_resumed_once_another_has_started(namespace):

@@ -9,6 +9,7 @@ from functools import partial
 import pytest
 
 from smeltwork.layers import BRONZE, SILVER
+from smeltwork.operators.classify import KeywordRules
 from smeltwork.streaming import customers, monitoring, updates
 from smeltwork.streaming.runner import parquet_stream, run_to_end
 from tests.support import SCHEMAS, rows, section, table, values, write_files
@@ -57,7 +58,7 @@ def test_silver_can_follow_the_bronze_table_as_a_stream(spark, namespace, tmp_pa
     for seq, email in enumerate(["old@x", "new@x"]):
         source = write_files(tmp_path / "landing", {f"{seq}.csv": f"source_seq,customer_id,email\n{seq},1,{email}"})
         run_to_end(spark, partial(customers.start_bronze_ingest, source, namespace, "r"))
-        bronze = spark.readStream.table(namespace.qualified(BRONZE))
+        bronze = namespace.stream(BRONZE)
         run_to_end(spark, partial(customers.start_silver_upsert, bronze, namespace))
         assert values(namespace.read(SILVER), "email") == [email]
 
@@ -119,7 +120,10 @@ def test_an_earlier_fetch_corrects_an_announcement_and_a_later_one_does_not(deli
     ]
 
 
-def test_a_note_counts_once_however_often_it_comes(deliver, namespace, rules):
+@pytest.mark.parametrize("rule_count", [1, 501])
+def test_a_note_counts_once_however_often_it_comes(spark, deliver, namespace, rule_count):
+    rules = KeywordRules.from_keywords(spark, {"AI & Agents": ["agent", *(f"k{n}" for n in range(1, rule_count))]})
+
     def start(notes, into):
         return updates.start_category_counts(notes, rules, into)
 

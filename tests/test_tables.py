@@ -1,16 +1,19 @@
 """Named tables: what a write leaves behind when it succeeds, fails or is repeated."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from smeltwork import Namespace
+from smeltwork import ManagedNamespace, Namespace, Storage
 from smeltwork.sources.datasets import literal_rows
 from smeltwork.sources.storage import StoragePath
-from smeltwork.sources.tables import GRACE_WRITES, SchemaChangeError
-from tests.support import rows, values
+from smeltwork.sources.tables import Precedence, SchemaChangeError
+from tests.support import final_plan, rows, values
+
+NEWEST = Precedence(["key"], greatest=["time"])
 
 
 def failing(spark):
@@ -21,7 +24,9 @@ def failing(spark):
 def reopened(namespace):
     """The namespace as a new session with an empty catalog would find it."""
     for known in namespace.spark.catalog.listTables(namespace.name):
-        namespace.spark.sql(f"DROP TABLE {namespace.qualified(known.name)}")
+        namespace.spark.sql(
+            f"DROP {'VIEW' if known.tableType == 'VIEW' else 'TABLE'} {namespace.qualified(known.name)}"
+        )
     return Namespace(namespace.spark, namespace.name, namespace.folder.uri)
 
 
@@ -71,12 +76,12 @@ def test_a_named_batch_is_appended_once_even_after_compaction(spark, namespace):
     assert values(namespace.read("t"), "id") == [0, 1, 2]
 
 
-@pytest.mark.parametrize("stop_before", ["a", "rows"])
+@pytest.mark.parametrize("stop_before", ["/_batches/", "/appended/"])
 def test_an_append_that_stopped_between_its_steps_is_finished_once(spark, namespace, monkeypatch, stop_before):
     rename = StoragePath.rename
 
     def stopping(path, target):
-        if target.name.startswith(stop_before):
+        if stop_before in target.uri:
             raise InterruptedError
         rename(path, target)
 
@@ -88,16 +93,81 @@ def test_an_append_that_stopped_between_its_steps_is_finished_once(spark, namesp
     assert values(namespace.read("t"), "id") == [0, 1, 2]
 
 
-def test_only_the_given_partitions_are_read_and_replaced(spark, namespace):
-    namespace.replace_partitions("t", days(spark, d1=1, d2=2), "day")
-    namespace.replace_partitions("t", days(spark, d2=20, d3=30), "day")
-    namespace.replace_partitions("t", days(spark), "day")
-    assert values(namespace.read_partitions("t", days(spark, d2=0).select("day")), "n") == [20]
-    assert rows(reopened(namespace).read("t")) == rows(days(spark, d1=1, d2=20, d3=30))
+def test_partitions_outlast_the_session_and_take_no_appends(spark, namespace):
+    namespace.overwrite("t", days(spark, d1=1, d2=2), partition_by="day")
+    assert rows(reopened(namespace).read("t")) == rows(days(spark, d1=1, d2=2))
     with pytest.raises(ValueError, match="no appends"):
         namespace.append("t", days(spark, d4=4))
 
 
+def keyed(spark, time, *keys):
+    return literal_rows(spark, [(key, time) for key in keys], "key int, time int")
+
+
+CHANGES = {
+    "compaction": lambda tables: tables.compact("t"),
+    "schema change": lambda tables: tables.overwrite("t", tables.read("t").selectExpr("string(key) AS name")),
+    "partitioning": lambda tables: tables.overwrite("t", keyed(tables.spark, 2, 1, 5), partition_by="time"),
+    "merge": lambda tables: tables.merge("t", keyed(tables.spark, 2, 1, 3_000_000), NEWEST),
+}
+
+
+@pytest.mark.parametrize("change", CHANGES)
+def test_a_stop_at_any_catalog_statement_leaves_all_old_rows_or_all_new(spark, namespace, monkeypatch, change):
+    run_sql, seen = spark.sql, []
+    for stop_at in count():
+        namespace.overwrite("t", keyed(spark, 1, 1, 3_000_000), precedence=NEWEST)
+        statements = count()
+
+        def stopping(text, *arguments, statements=statements, stop_at=stop_at):
+            if not text.startswith("DESCRIBE") and next(statements) == stop_at:
+                raise InterruptedError
+            return run_sql(text, *arguments)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "sql", stopping)
+            try:
+                CHANGES[change](namespace)
+                break
+            except InterruptedError:
+                seen.append(rows(spark.table(namespace.qualified("t"))))
+    assert seen and all(found in ([(1, 1), (3_000_000, 1)], rows(namespace.read("t"))) for found in seen)
+
+
+def test_merged_batches_are_folded_once_they_outweigh_the_table(spark, namespace):
+    namespace.merge("t", keyed(spark, 1, 1, 2, None), NEWEST)
+    namespace.merge("t", keyed(spark, 3, 2, None).union(keyed(spark, 0, 1)), NEWEST)
+    assert rows(reopened(namespace).read("t")) == [(None, 3), (1, 1), (2, 3)]
+    eager = Namespace(spark, namespace.name, namespace.folder.uri, Storage(file_bytes=1))
+    eager.merge("t", keyed(spark, 4, 4, 5, 6), NEWEST)
+    assert eager.read("t").count() == 6 and "Exchange" not in final_plan(eager.read("t"))
+    assert eager.precedence("t") and eager.retired_folders("t")
+
+
+def test_tiny_files_beside_a_large_one_are_merged(spark, namespace):
+    namespace.overwrite("t", spark.range(5_000_000, numPartitions=1).select(F.xxhash64("id").alias("id")))
+    namespace.append("t", spark.range(8, numPartitions=8))
+    assert namespace.compact("t") and len(namespace.read("t").inputFiles()) == 1
+    assert namespace.read("t").count() == 5_000_008
+
+
+def test_only_as_many_replaced_copies_stay_as_asked_for(spark, namespace):
+    thrifty = Namespace(spark, namespace.name, namespace.folder.uri, Storage("orc", keep_replaced=0))
+    for size in range(3):
+        thrifty.overwrite("t", spark.range(size))
+    assert thrifty.retired_folders("t") == [] and reopened(thrifty).details("t")["Provider"] == "orc"
+
+
+def test_managed_storage_replaces_and_widens_the_catalogs_own_tables(spark, namespace):
+    spark.range(3).write.saveAsTable(namespace.qualified("t"))
+    managed = ManagedNamespace(spark, namespace.name, namespace.folder.uri, Storage("orc"))
+    managed.overwrite("t", managed.read("t").where("id > 1"))
+    for _ in range(2):
+        managed.append("t", spark.range(1).selectExpr("'x' AS new", "id"), batch="once", merge_schema=True)
+    managed.compact("t")
+    assert rows(managed.read("t")) == [(0, "x"), (2, None)] and managed.details("t")["Type"] == "MANAGED"
+
+
 def test_compaction_meets_the_target_and_keeps_every_row(spark, namespace):
     scattered = spark.range(40_000, numPartitions=20).select(F.xxhash64(F.col("id") % 39_000).alias("n"))
     namespace.overwrite("t", scattered)
@@ -118,10 +188,10 @@ def test_compaction_keeps_partitions(spark, namespace):
 def test_a_run_removes_only_the_versions_that_it_wrote(spark, namespace, tmp_path):
     namespace.overwrite("t", spark.range(1))
     later_run = reopened(namespace)
-    for size in range(GRACE_WRITES + 3):
+    for size in range(Storage.keep_replaced + 3):
         later_run.overwrite("t", spark.range(size))
     kept = sorted(path.name for path in (tmp_path / "tables" / "t").iterdir())
-    assert [name.partition("-")[0] for name in kept] == ["v000001", "v000004", "v000005", "v000006", "v000007"]
+    assert [name.partition("_")[0] for name in kept] == ["v000001", "v000004", "v000005", "v000006", "v000007"]
     assert [Path(uri).name for uri in later_run.retired_folders("t")] == kept[:-1]
 
 
@@ -162,6 +232,6 @@ def test_a_location_may_hold_spaces(spark, tmp_path):
     namespace = Namespace(spark, "spaced", str(tmp_path / "a b"))
     for _ in range(2):
         namespace.append("t", spark.range(2))
-        namespace.replace_partitions("p", days(spark, d1=1), "day")
+        namespace.overwrite("p", days(spark, d1=1, d2=2), partition_by="day")
     assert namespace.compact("t") and not namespace.compact("p")
-    assert (namespace.read("t").count(), namespace.read("p").count()) == (4, 1)
+    assert (namespace.read("t").count(), namespace.read("p").count()) == (4, 2)

@@ -1,11 +1,19 @@
 """The release-notes jobs. The sites and pages are made up."""
 
+import re
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from smeltwork import Run
 from smeltwork.plans import updates
+from smeltwork.releases.digest import digest_rows
+from smeltwork.releases.feed import updates_feed
+from smeltwork.releases.fetches import resolve_redirects
+from smeltwork.releases.listings import page_groups
+from smeltwork.sources.datasets import load
 from smeltwork.sources.web import http_fetcher
-from tests.support import rows, section, table, values
+from tests.support import data_dir, final_plan, rows, section, table, values
 
 MARCH_END = date(2025, 3, 31)
 
@@ -45,8 +53,11 @@ def test_the_weekly_summary_reads_as_prose_and_keeps_earlier_weeks(spark, namesp
     page = section("a", "Prices are deprecated", date_text="Mar 25, 2025") + betas
     updates.publish_feed(table(spark, "page_fetches", {"html": page, "url": "u"}), rules, namespace, MARCH_END)
     updates.publish_weekly_summary(namespace, date(2025, 3, 24))
-    assert values(updates.publish_weekly_summary(namespace, MARCH_END), "summary") == [
-        "January 2025 - March 2025 brought 5 updates, 1 of them in the week to March 31, 2025.\n\n"
+    (unnamed,) = values(updates.publish_weekly_summary(namespace, MARCH_END), "summary")
+    assert unnamed.startswith("**Site 1**") and unnamed.endswith("[Full report](u)")
+    options = {"sites": table(spark, "release_sites", {"site_name": "Docs"}), "report_url": "/{site_id}/{week}"}
+    assert values(updates.publish_weekly_summary(namespace, MARCH_END, **options), "summary") == [
+        "**Docs**: January 2025 - March 2025 brought 5 updates, 1 of them in the week to March 31, 2025.\n\n"
         "Highlights:\n"
         "1. [Agent 0 (Beta)](u#b0), AI & Agents\n"
         "2. [Prices are deprecated](u#a), Other\n"
@@ -55,7 +66,8 @@ def test_the_weekly_summary_reads_as_prose_and_keeps_earlier_weeks(spark, namesp
         "5. [Agent 3 (Beta)](u#b3), AI & Agents\n\n"
         "By category: AI & Agents 4 (80%), Other 1 (20%).\n\n"
         "In beta (4): Agent 0 (Beta); Agent 1 (Beta); Agent 2 (Beta); and 1 more.\n\n"
-        "Being deprecated (1): Prices are deprecated."
+        "Being deprecated (1): Prices are deprecated.\n\n"
+        "[Full report](/1/2025-03-31)"
     ]
     assert values(namespace.read(updates.WEEKLY_SUMMARIES), "new_this_week") == [0, 1]
 
@@ -83,7 +95,45 @@ def test_a_fetch_that_is_logged_late_still_adds_and_corrects_announcements(spark
     late = table(spark, "page_fetches", {"fetched_at": early, "html": section("a", "Old") + section("b", "Brief")})
     for batch in (current, late, late):
         updates.merge_refetches(batch, namespace)
-    assert rows(namespace.read(updates.TRACKED_UPDATES), "anchor", "title", "first_seen", "last_seen", "withdrawn") == [
-        ("a", "New", early, later, False),
-        ("b", "Brief", early, early, True),
+    tracked = namespace.read(updates.TRACKED_UPDATES)
+    assert rows(tracked, "anchor", "title", "first_seen", "last_seen", "revisions", "withdrawn") == [
+        ("a", "New", early, later, 1, False),
+        ("b", "Brief", early, early, 0, True),
     ]
+
+
+@pytest.mark.parametrize("order", [(1, 3, 2), (3, 2, 1)])
+def test_revisions_do_not_depend_on_the_order_of_batches(spark, namespace, order):
+    fetches = table(spark, "page_fetches", *[{"html": section("a", title)} for title in "xyx"])
+    for fetch_id in order:
+        updates.merge_refetches(fetches.where(f"fetch_id = {fetch_id}"), namespace)
+    assert rows(namespace.read(updates.TRACKED_UPDATES), "title", "revisions", "last_fetch_id") == [("x", 2, 3)]
+
+
+def test_the_stored_replies_of_two_runs_feed_the_fetch_analyses(spark, namespace):
+    sites = table(spark, "release_sites", {"base_url": "https://docs.example"})
+    for day, title in ((3, "First"), (10, "Second"), (10, "A repeated run fetches nothing")):
+
+        def get(url, user_agent, timeout_seconds, title=title):
+            return (200, section("a", title)) if url.endswith("moved") else (301, "../moved")
+
+        updates.fetch_release_pages(sites, http_fetcher(get, 1), namespace, Run(f"r{day}", datetime(2025, 3, day)), 1)
+    replies = namespace.read(updates.PAGE_REPLIES)
+    assert rows(resolve_redirects(replies), "final_url", "hops", "final_status") == [
+        ("https://docs.example/moved", 1, 200)
+    ]
+    assert rows(updates.merge_fetch_history(replies, namespace), "title", "revisions") == [("Second", 1)]
+
+
+def test_the_feed_sorts_no_page_and_the_digest_scans_it_three_times(spark, namespace, rules, many_partitions):
+    fetches = load(spark, data_dir("sf0.001"), "page_fetches")
+    plan = final_plan(updates_feed(fetches, rules, MARCH_END))
+    assert "ShuffledHashJoin" in plan and not re.search(r"SortMergeJoin|Aggregate.*html", plan)
+    digest = digest_rows(updates.publish_feed(fetches, rules, namespace, MARCH_END), MARCH_END)
+    assert final_plan(digest).count("FileScan") <= 3
+
+
+def test_the_categories_of_a_page_are_nested_in_different_tasks(spark, rules):
+    plan = final_plan(page_groups(load(spark, data_dir("sf0.001"), "release_notes"), rules))
+    (below_page_exchange,) = re.findall(r"hashpartitioning\(site_id#\w+, month_start#\w+, \d+\).*\n(.*)", plan)
+    assert "count(1)" in below_page_exchange and "title" not in below_page_exchange
