@@ -4,22 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 from importlib import import_module
 from pprint import pprint
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltwork.operators.classify import KeywordRules
-from smeltwork.plans import medallion, updates
-from smeltwork.plans.bronze import screen_files
+from smeltwork.plans import medallion, repairs, updates
+from smeltwork.plans.bronze import CUSTOMER_TYPES, screen_files
 from smeltwork.plans.validation import ValidationReport, validate_layers
 from smeltwork.releases.categories import default_rules
 from smeltwork.run import Run
 from smeltwork.session import build_session
 from smeltwork.sources.csv_files import read_whole_files
+from smeltwork.sources.managed import ManagedNamespace
 from smeltwork.sources.scratch import temporary_scratch
-from smeltwork.sources.tables import Namespace
+from smeltwork.sources.tables import Namespace, Storage
 from smeltwork.sources.web import http_fetcher
 from smeltwork.streaming.customers import start_bronze_ingest
 from smeltwork.streaming.runner import run_to_end
@@ -28,7 +30,7 @@ _QUERY_PACKAGES = ("plans", "customers", "quality", "releases", "learning", "exa
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 when a validation's verdict is `Failed`."""
+    """Run one command. The exit status is 1 when a validation's verdict is `Failed` or an erasure is not complete."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltwork").setLevel(logging.INFO)
@@ -37,7 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _customer_job(spark: SparkSession, options: argparse.Namespace) -> int:
-    job = medallion.run_incremental if options.append else medallion.run_daily
+    types = {"text": None, "declared": CUSTOMER_TYPES, "infer": "infer"}[options.types]
+    job = medallion.run_incremental if options.append else partial(medallion.run_daily, types=types)
     namespace = _namespace(spark, options)
     outcome = job(options.source, namespace, _run(options), resume=options.resume, take_over=options.take_over)
     for report in filter(None, outcome.reports.values()):
@@ -66,17 +69,39 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
         print("retired", folder)
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    repairs.withdraw_loads(_namespace(spark, options), options.loads, _run(options))
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
+    left = repairs.erase_customers(_namespace(spark, options), spark.read.parquet(options.requests), _run(options))
+    for folder in left:
+        print("still to clear", folder)
+    return 1 if left else 0
+
+
+def _weekly(spark: SparkSession, options: argparse.Namespace) -> None:
+    fetches, last = spark.read.parquet(options.fetches), _run(options).as_of.date()
+    reports = updates.run_weekly(
+        fetches, _rules(spark, options), _namespace(spark, options), options.since or last, last
+    )
+    reports.orderBy("run_date", "site_id").show(truncate=False)
+
+
+def _rules(spark: SparkSession, options: argparse.Namespace) -> KeywordRules:
+    return KeywordRules(spark.read.parquet(options.rules)) if options.rules else default_rules(spark)
+
+
 def _digest(spark: SparkSession, options: argparse.Namespace) -> None:
     namespace, run = _namespace(spark, options), _run(options)
     if options.fetches:
-        fetches = spark.read.parquet(options.fetches)
+        sites, fetches = None, spark.read.parquet(options.fetches)
     else:
         sites = spark.read.parquet(options.sites)
         fetches = updates.fetch_release_pages(sites, http_fetcher(), namespace, run, options.months)
-    rules = KeywordRules(spark.read.parquet(options.rules)) if options.rules else default_rules(spark)
-    digest = updates.publish_digest(fetches, rules, namespace, run.as_of.date(), options.months)
+    digest = updates.publish_digest(fetches, _rules(spark, options), namespace, run.as_of.date(), options.months)
     updates.report_feed(fetches, namespace, run.as_of.date(), options.months)
-    updates.publish_weekly_summary(namespace, run.as_of.date(), options.months)
+    updates.publish_weekly_summary(namespace, run.as_of.date(), options.months, sites, options.report_url)
     digest.orderBy("site_id", "section", "rank").show(truncate=False)
 
 
@@ -104,7 +129,8 @@ def _show_validation(report: ValidationReport) -> int:
 
 
 def _namespace(spark: SparkSession, options: argparse.Namespace) -> Namespace:
-    return Namespace(spark, options.namespace, options.location)
+    storage = Storage(options.format, options.file_mib << 20, options.keep_replaced)
+    return (ManagedNamespace if options.managed else Namespace)(spark, options.namespace, options.location, storage)
 
 
 def _run(options: argparse.Namespace) -> Run:
@@ -125,11 +151,17 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--location", required=True, help="folder that holds the namespace's tables")
         sub.add_argument("--run-id", help="by default derived from the run time")
         sub.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time, UTC unless stated; default now")
+        sub.add_argument("--format", default=Storage.format, help="format of the tables that are written")
+        sub.add_argument("--managed", action="store_true", help="write managed tables of the catalog")
+        sub.add_argument("--file-mib", type=int, default=Storage.file_bytes >> 20, help="target size of data files")
+        sub.add_argument("--keep-replaced", type=int, default=Storage.keep_replaced, help="of this run's own copies")
         return sub
 
     daily = job("customers", _customer_job, "load CSV files through bronze, silver and gold, and validate")
     daily.add_argument("--source", required=True, help="landing folder of CSV files")
-    daily.add_argument("--append", action="store_true", help="add only new files instead of reloading all")
+    mode = daily.add_mutually_exclusive_group()
+    mode.add_argument("--append", action="store_true", help="add only new files instead of reloading all")
+    mode.add_argument("--types", choices=["text", "declared", "infer"], default="text", help="of bronze's columns")
     daily.add_argument("--resume", action="store_true", help="skip the tasks that this run id has finished")
     daily.add_argument("--take-over", action="store_true", help="start although a killed run holds the namespace")
 
@@ -146,11 +178,23 @@ def _parser() -> argparse.ArgumentParser:
     compact = job("compact", _compact, "merge a table's small files, and list its retired folders")
     compact.add_argument("table")
 
+    withdraw = job("withdraw", _withdraw, "take loads out of bronze, and repair silver and gold")
+    withdraw.add_argument("loads", nargs="+", help="run ids of the loads")
+
+    erase = job("erase", _erase, "erase customers from all layers, and list the old folders that may still hold them")
+    erase.add_argument("--requests", required=True, help="Parquet table of customer_id")
+
+    weekly = job("weekly", _weekly, "store the weekly report on each site, and the announcements new in it")
+    weekly.add_argument("--fetches", required=True, help="Parquet table of fetched pages")
+    weekly.add_argument("--since", type=date.fromisoformat, help="catch up on every week from this date")
+    weekly.add_argument("--rules", help="Parquet table of rule_id, category and keyword")
+
     digest = job("digest", _digest, "publish the release-notes feed, digest and weekly summaries")
     pages = digest.add_mutually_exclusive_group(required=True)
     pages.add_argument("--sites", help="Parquet table of site_id and base_url, to fetch over HTTP")
     pages.add_argument("--fetches", help="Parquet table of pages that were fetched before")
     digest.add_argument("--rules", help="Parquet table of rule_id, category and keyword")
+    digest.add_argument("--report-url", help="link in the summaries; {site_id} and {week} are filled in")
     digest.add_argument("--months", type=int, default=updates.WINDOW_MONTHS)
 
     query = commands.add_parser("query", help="run a ready-made query on a folder of Parquet tables")

@@ -9,5 +9,6 @@ from smeltwork.run import Run
 
 LOAD_RUN = Run("run-1", datetime(2025, 4, 1, 3))
 CHECK_RUN = Run("run-1", datetime(2025, 4, 1, 4))
+FIRST_WEEKLY_RUN = date(2024, 12, 2)
 DIGEST_DATE = date(2025, 3, 31)
 ARCHIVE_END = date(2024, 11, 30)

@@ -5,14 +5,16 @@ Each works in a fresh scratch namespace and returns what it wrote there, read ba
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltwork.defaults import CHECK_RUN, DIGEST_DATE, LOAD_RUN
-from smeltwork.layers import BRONZE, SILVER
+from smeltwork.customers.records import KEY, PROFILE, latest_rows
+from smeltwork.defaults import CHECK_RUN, DIGEST_DATE, FIRST_WEEKLY_RUN, LOAD_RUN
+from smeltwork.layers import BRONZE, GOLD_SUMMARY, SILVER
 from smeltwork.operators.skew import spread
-from smeltwork.plans import bronze, gold, silver, updates, validation
-from smeltwork.quality.loads import rolling_customers
+from smeltwork.plans import bronze, gold, repairs, silver, updates, validation
+from smeltwork.quality.landing import opted_out
+from smeltwork.quality.loads import bad_loads, rolling_customers
 from smeltwork.releases.categories import stored_rules
 from smeltwork.releases.feed import FETCH_ORDER, PAGE
 from smeltwork.run import Run
@@ -87,6 +89,41 @@ def data_quality_check(spark: SparkSession, data_dir: str, run: Run = LOAD_RUN,
     return validation.validate_layers(namespace, check).checks
 
 
+def medallion_withdraw_loads(spark: SparkSession, data_dir: str, run: Run = LOAD_RUN) -> DataFrame:
+    """Withdraw the loads that lost most of a contact column, and say what became of each customer."""
+    namespace, history = _with_silver(spark, data_dir, run), load(spark, data_dir, "bronze_history")
+    gold.publish_gold(namespace, run)
+    withdrawn = [run_id for (run_id,) in bad_loads(history).collect()]
+    repairs.withdraw_loads(namespace, withdrawn, run)
+
+    earlier = latest_rows(history, ["pipeline_run_id"]).select(
+        KEY, F.col("pipeline_run_id").isin(withdrawn).alias("lost")
+    )
+    repair = F.when(~F.col("lost"), "kept").when(F.isnull("is_complete"), "removed").otherwise("restored")
+    return earlier.join(namespace.read(SILVER), KEY, "left").select(
+        KEY, repair.alias("repair"), *PROFILE, "is_complete", "ingestion_timestamp", *_from_summary(
+            namespace, "total_customers", "complete_profiles"
+        )
+    )
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, run: Run = LOAD_RUN) -> DataFrame:
+    """Erase the customers whose landed records withdraw consent, and return what bronze still holds."""
+    namespace = scratch_namespace(spark, "customers")
+    namespace.overwrite(BRONZE, load(spark, data_dir, "bronze_history"))
+    silver.rebuild_silver(namespace, run)
+    gold.publish_gold(namespace, run)
+    repairs.erase_customers(namespace, opted_out(spread(load(spark, data_dir, "customer_files"))), run)
+    silver_records = namespace.read(SILVER).agg(F.count("*")).scalar().alias("silver_records")
+    return namespace.read(BRONZE).select(
+        "source_seq", KEY, *PROFILE, silver_records, *_from_summary(namespace, "complete_profiles")
+    )
+
+
+def _from_summary(namespace: Namespace, *names: str) -> list[Column]:
+    return [namespace.read(GOLD_SUMMARY).select(name).scalar().alias(name) for name in names]
+
+
 def fetch_release_pages(spark: SparkSession, data_dir: str, as_of: date = DIGEST_DATE) -> DataFrame:
     """Request the trailing months' pages, answering from the recorded fetches, and store the replies."""
     recorded = load(spark, data_dir, "page_fetches")
@@ -123,7 +160,15 @@ def weekly_written_summary(spark: SparkSession, data_dir: str, as_of: date = DIG
     """Publish each site's weekly summary in prose."""
     namespace = scratch_namespace(spark, "releases")
     updates.publish_feed(load(spark, data_dir, "page_fetches"), stored_rules(spark, data_dir), namespace, as_of)
-    return updates.publish_weekly_summary(namespace, as_of)
+    return updates.publish_weekly_summary(namespace, as_of, sites=load(spark, data_dir, "release_sites"))
+
+
+def updates_weekly_runs(
+    spark: SparkSession, data_dir: str, first: date = FIRST_WEEKLY_RUN, last: date = DIGEST_DATE
+) -> DataFrame:
+    """Run the digest every Monday, and return each run's report on each site, with what it was the first to show."""
+    fetches, rules = load(spark, data_dir, "page_fetches"), stored_rules(spark, data_dir)
+    return updates.run_weekly(fetches, rules, scratch_namespace(spark, "releases"), first, last)
 
 
 def union_update_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,4 +181,4 @@ def updates_merge_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all fetches, month by month, into a table of when announcements appeared, changed and vanished."""
     fetches = load(spark, data_dir, "page_fetches")
     tracked = updates.merge_fetch_history(fetches, scratch_namespace(spark, "releases"))
-    return tracked.select(*PAGE, *tracked.drop(*PAGE, "last_fetch_id").columns)
+    return tracked.drop("last_fetch_id", "page_sightings")

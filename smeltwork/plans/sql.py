@@ -90,6 +90,36 @@ SELECT unnest(['bronze_customers', 'silver_customers', 'gold_customer_summary',
 FROM facts
 """
 
+MEDALLION_WITHDRAW_LOADS = f"""
+WITH {LATEST}, bad AS (
+    SELECT pipeline_run_id FROM bronze_history GROUP BY 1
+    HAVING 2 * least(count(customer_name), count(email), count(phone)) < count(*)
+), repaired AS (
+    FROM keyed WHERE pipeline_run_id NOT IN (FROM bad)
+    QUALIFY row_number() OVER (PARTITION BY customer_id {NEWEST_FIRST}) = 1
+)
+SELECT customer_id,
+    CASE WHEN l.source_seq = r.source_seq THEN 'kept' WHEN r.source_seq IS NULL THEN 'removed' ELSE 'restored' END
+        AS repair,
+    r.customer_name, r.email, r.phone, r.is_complete, r.ingestion_timestamp,
+    (SELECT count(*) FROM repaired) AS total_customers,
+    (SELECT count(*) FROM repaired WHERE is_complete) AS complete_profiles
+FROM latest l LEFT JOIN repaired r USING (customer_id)
+"""
+
+CUSTOMER_ERASURE = f"""
+WITH {CSV_LINES}, {LATEST}, requested AS (
+    SELECT {whole_number("fields[list_position(names, 'customer_id')]")} AS key FROM lines
+    WHERE lower(fields[list_position(names, 'opt_in')]) = 'false' AND key IS NOT NULL
+), emails AS (
+    SELECT email FROM keyed WHERE email <> '' GROUP BY 1 HAVING bool_and(customer_id IN (FROM requested))
+), remaining AS (FROM latest WHERE customer_id NOT IN (FROM requested))
+SELECT source_seq, customer_id, customer_name, email, phone, (SELECT count(*) FROM remaining) AS silver_records,
+    (SELECT count(*) FROM remaining WHERE is_complete) AS complete_profiles
+FROM (SELECT *, {whole_number("customer_id")} AS own_key FROM bronze_history)
+WHERE if(own_key IS NULL, coalesce(lower(trim(email, ' ')), '') NOT IN (FROM emails), own_key NOT IN (FROM requested))
+"""
+
 FETCH_RELEASE_PAGES = f"""
 WITH wanted AS (SELECT site_id, base_url, unnest({WINDOW}) AS month_start FROM release_sites),
 replies AS (FROM page_fetches QUALIFY {_IS_NEWEST_FETCH})
@@ -136,6 +166,31 @@ WITH feed AS (SELECT *, {PRIORITY} AS priority FROM ({UPDATES_FEED})), categorie
 SELECT * REPLACE (rank::INTEGER AS rank) FROM report
 """
 
+UPDATES_WEEKLY_RUNS = f"""
+WITH {SECTIONS}, runs AS (SELECT DATE '2024-12-02' + 7 * range::INTEGER AS run_date FROM range(18)), seen AS (
+    SELECT run_date, site_id, fetch_id, status FROM runs JOIN page_fetches
+    ON fetched_at::DATE <= run_date AND date_diff('month', month_start, run_date) BETWEEN 0 AND 2
+    QUALIFY row_number() OVER (PARTITION BY run_date, site_id, month_start {NEWEST_FETCH_FIRST}) = 1
+), shown AS (
+    SELECT *, run_date = min(run_date) OVER (PARTITION BY site_id, month_start, anchor) AS is_new,
+        count(*) OVER (PARTITION BY run_date, site_id, category) AS category_size
+    FROM seen JOIN (SELECT *, {CATEGORY} AS category, {PRIORITY} AS priority FROM sections) USING (site_id, fetch_id)
+), found AS (
+    SELECT run_date, site_id, count(*) AS total, count(DISTINCT (month_start, anchor)) FILTER (is_new) AS fresh,
+        first(category ORDER BY category_size DESC, month_start, section_pos) AS top_category,
+        first(title ORDER BY priority, category, month_start, section_pos) AS top_title,
+        first(title ORDER BY priority, category, month_start, section_pos) FILTER (is_new) AS top_new_title
+    FROM shown GROUP BY 1, 2
+), outcomes AS (
+    SELECT run_date, site_id, count(*)::INTEGER AS pages,
+        (count(*) FILTER (status IS DISTINCT FROM 200))::INTEGER AS failed_pages
+    FROM seen GROUP BY 1, 2
+)
+SELECT run_date, site_id, pages, failed_pages, coalesce(total, 0) AS total_updates, coalesce(fresh, 0) AS new_updates,
+    top_category, top_title, top_new_title
+FROM outcomes LEFT JOIN found USING (run_date, site_id)
+"""
+
 UNION_UPDATE_BATCHES = f"""
 WITH {SECTIONS}
 SELECT 'archive' AS batch, site_id, month_start, note_id, NULL::INTEGER AS section_pos,

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from smeltwork import Namespace, Run
+from smeltwork import ManagedNamespace, Namespace, Run, Storage
 from smeltwork.layers import BRONZE, GOLD_QUALITY, GOLD_SUMMARY, LAYERS, SILVER, VALIDATION_LOG
-from smeltwork.plans import bronze, gold, medallion, silver
-from smeltwork.plans.validation import check_and_log, validate_layers
+from smeltwork.plans import bronze, gold, medallion, repairs, silver
+from smeltwork.plans.validation import check_and_log, storage_report, validate_layers
 from smeltwork.quality.log import daily_verdicts
 from smeltwork.sources.tables import SchemaChangeError
 from tests.support import rows, table, values, write_files
@@ -113,16 +113,30 @@ def test_a_load_that_never_reached_silver_is_merged_by_the_next_run(namespace, l
     assert values(namespace.read(SILVER), "customer_id") == [1, 2, 3, 4, 7]
 
 
-def test_a_merge_rewrites_only_its_blocks_and_a_replay_changes_nothing(spark, namespace):
-    def files():
-        return dict(rows(namespace.read(SILVER), "customer_id", "_metadata.file_path"))
+def test_an_appending_run_opens_no_earlier_bronze_file(namespace, landing):
+    medallion.run_incremental(landing, namespace, FIRST)
+    for file in namespace.read(BRONZE).inputFiles():
+        Path(file.removeprefix("file://")).write_text("deliberately not Parquet")
+    land_second_day(landing)
+    medallion.run_incremental(landing, namespace, SECOND)
+    assert values(namespace.read(SILVER), "customer_id") == [1, 2, 3, 4, 7]
+
+
+def test_a_merge_leaves_the_stored_files_alone_and_a_replay_changes_nothing(spark, namespace, monkeypatch):
+    statements, run_sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text, *others: statements.append(text) or run_sql(text, *others))
+
+    def statements_to_merge(batch):
+        statements.clear()
+        silver.merge_silver(namespace, batch, SECOND.as_of)
+        return len(statements)
 
-    in_two_blocks = table(spark, "bronze_history", {"customer_id": "1"}, {"customer_id": "-5"})
-    silver.merge_silver(namespace, in_two_blocks, FIRST.as_of)
-    before = files()
+    far_apart = table(spark, "bronze_history", {"customer_id": "1"}, {"customer_id": "-2000000000"})
+    silver.merge_silver(namespace, far_apart, FIRST.as_of)
+    before = set(namespace.read(SILVER).inputFiles())
     newer = table(spark, "bronze_history", {"source_seq": 9, "customer_id": "01", "email": " A@x "})
-    silver.merge_silver(namespace, newer, SECOND.as_of)
-    assert files()[-5] == before[-5] and files()[1] != before[1]
+    assert statements_to_merge(newer) == statements_to_merge(far_apart)
+    assert before < set(namespace.read(SILVER).inputFiles())
 
     merged = rows(namespace.read(SILVER))
     older = table(spark, "bronze_history", {"source_seq": 8, "customer_id": "1", "email": "z@x"})
@@ -131,6 +145,72 @@ def test_a_merge_rewrites_only_its_blocks_and_a_replay_changes_nothing(spark, na
     assert values(namespace.read(SILVER), "email") == [None, "a@x"]
 
 
+@pytest.mark.parametrize("kind", [Namespace, ManagedNamespace])
+def test_the_daily_job_writes_each_layer_once_in_the_chosen_format(spark, namespace, landing, monkeypatch, kind):
+    monkeypatch.setattr(Namespace, "rewrite", stop)
+    land_second_day(landing)
+    in_orc = kind(spark, namespace.name, namespace.folder.uri, Storage("orc", keep_replaced=0))
+    for run in (FIRST, SECOND):
+        assert medallion.run_daily(landing, in_orc, run).validation.passed
+    stored = rows(storage_report(in_orc, LAYERS), "table_format", "is_managed", "data_files", "stale_files")
+    assert stored == [("orc", kind is ManagedNamespace, 1, 0)] * 4
+
+
+def test_typed_bronze_keeps_the_text_of_what_does_not_fit(namespace, tmp_path):
+    content = "customer_id,phone,credit_limit,opt_in,rescued,Ingestion_Date\n 7 ,0101,1e999,TRUE,a,b\nx7,202,2.5,,,\n"
+    source = write_files(tmp_path / "typed", {"a.csv": content})
+    bronze.load_bronze(source, namespace, FIRST, bronze.CUSTOMER_TYPES)
+    shown = ("customer_id", "phone", "credit_limit", "opt_in", "rescued", "rescued_raw", "Ingestion_Date_raw")
+    assert rows(namespace.read(BRONZE), *shown) == [
+        (None, "202", 2.5, None, [("customer_id", "x7")], None, None),
+        (7, "0101", None, True, [("credit_limit", "1e999")], "a", "b"),
+    ]
+    bronze.load_bronze(source, namespace, FIRST, "infer")
+    types = dict(namespace.read(BRONZE).dtypes)
+    assert [types[name] for name in shown[:4]] == ["string", "string", "double", "boolean"]
+
+
+def test_headerless_files_are_listed_and_stop_no_load(namespace, landing):
+    wide_records = {f"{n}.csv": ",".join(str(1000 * n + field) for field in range(900)) for n in range(3)}
+    write_files(Path(landing), wide_records | {"blank.csv": "\n1,2"})
+    for _ in range(2):
+        report = bronze.load_bronze(landing, namespace, FIRST)
+    assert (report.total_records, report.headerless_files) == (10, 4)
+    assert namespace.read(bronze.HEADERLESS_FILES).count() == 4 and len(namespace.read(BRONZE).columns) == 10
+
+
+def test_a_withdrawal_is_finished_by_a_rerun_and_its_files_stay_out(namespace, landing, monkeypatch):
+    medallion.run_incremental(landing, namespace, FIRST)
+    before = layers(namespace)
+    land_second_day(landing)
+    medallion.run_incremental(landing, namespace, SECOND)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(repairs, "seed_silver", stop)
+        repairs.withdraw_loads(namespace, [SECOND.run_id], FIRST)
+    repairs.withdraw_loads(namespace, [SECOND.run_id], FIRST)
+    assert {layer for layer, found in layers(namespace).items() if found == before[layer]} == set(LAYERS) - {BRONZE}
+    medallion.run_incremental(landing, namespace, THIRD)
+    assert values(namespace.read(BRONZE), "pipeline_run_id") == [FIRST.run_id] * 10
+
+
+def test_an_erasure_leaves_no_copy_of_its_own_and_names_those_of_earlier_runs(spark, namespace, landing, settings):
+    def folders_with(value):
+        files = Path(namespace.folder.uri.removeprefix("file:")).rglob("*.parquet")
+        return {f"file:{file.parents[1]}" for file in files if value in file.read_bytes().lower()}
+
+    settings({"spark.sql.parquet.compression.codec": "none"})
+    write_files(Path(landing), {"keyless.csv": "customer_id,email\n, D@example.com\n"})
+    medallion.run_daily(landing, namespace, FIRST)
+    silver.publish_history(namespace)
+    requests = table(spark, "bronze_history", {"customer_id": "7"}, {"customer_id": "07"}, {"customer_id": "99"}, {})
+    assert repairs.erase_customers(namespace, requests, SECOND) == []
+    assert folders_with(b"d@example.com") == set() and values(namespace.read(GOLD_SUMMARY), "total_customers") == [3]
+
+    later_run = Namespace(spark, namespace.name, namespace.folder.uri)
+    left = repairs.erase_customers(later_run, table(spark, "bronze_history", {"customer_id": "1"}), THIRD)
+    assert set() < folders_with(b"a@example.com") <= set(left)
+
+
 def test_gold_refuses_to_change_its_schema(spark, namespace):
     namespace.overwrite(SILVER, silver.silver_rows(table(spark, "bronze_history"), FIRST.as_of))
     namespace.overwrite(GOLD_SUMMARY, spark.range(1))
