@@ -104,9 +104,10 @@ def near_duplicate_vectors(
     )
     component = F.coalesce("component", "vec_id")
     return rows.join(materialize(of_distinct), "digest", "left").select(
-        "vec_id", F.zeroifnull("links").alias("n_links"), component.alias("component_id"), (
-            component == F.col("vec_id")
-        ).alias("kept")
+        "vec_id",
+        F.zeroifnull("links").alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
     )
 
 

@@ -53,9 +53,8 @@ def scan_licenses(
             _notices(text_or_empty(), is_license_file).alias("notices"),
         )
     )
-    notices = read.select("file", "path", F.explode("notices").alias("text")).withColumn(
-        "notice", F.unhex(F.md5("text"))
-    )
+    notices = read.select("file", "path", F.explode("notices").alias("text"))
+    notices = notices.withColumn("notice", F.unhex(F.md5("text")))
     matches = materialize(_closest_templates(notices.select("notice", "text").distinct(), templates, min_cosine))
     finding = F.struct((F.col("license") != PROPRIETARY).alias("named"), "overlap", "cosine", "license", "path")
     own = notices.join(matches, "notice").groupBy("file").agg(F.max(finding).alias("own"))
@@ -105,15 +104,11 @@ def _closest_templates(notices: DataFrame, templates: Sequence[tuple[str, str]],
         [(n, *pair) for n, pair in enumerate(templates)],
         "template int, license string, text string",
     )
-    of_notices, of_templates = materialize(_term_counts(notices, "notice")), _term_counts(
-        wordings, "template", "license"
-    )
+    of_notices = materialize(_term_counts(notices, "notice"))
+    of_templates = _term_counts(wordings, "template", "license")
     texts = of_notices.select("notice").distinct().count() + len(templates)
-    rarities = materialize(
-        of_notices.select("term").union(of_templates.select("term")).groupBy("term").agg(
-            F.log((texts + 1) / F.count("*")).alias("rarity")
-        )
-    )
+    terms = of_notices.select("term").union(of_templates.select("term"))
+    rarities = materialize(terms.groupBy("term").agg(F.log((texts + 1) / F.count("*")).alias("rarity")))
 
     def weighted(counts: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         weights = materialize(

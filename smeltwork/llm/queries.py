@@ -36,11 +36,8 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("position").alias("last_position"),
         )
     )
-    return plan.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.zeroifnull(
-            "taken"
-        ).alias("taken"), "source", "first_position", "last_position"
-    )
+    sizes = plan.select("doc_id", "size", "source_size", "target")
+    return sizes.join(taken, "doc_id", "left").fillna({"taken": 0})
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
