@@ -96,14 +96,12 @@ def medallion_withdraw_loads(spark: SparkSession, data_dir: str, run: Run = LOAD
     withdrawn = [run_id for (run_id,) in bad_loads(history).collect()]
     repairs.withdraw_loads(namespace, withdrawn, run)
 
-    earlier = latest_rows(history, ["pipeline_run_id"]).select(
-        KEY, F.col("pipeline_run_id").isin(withdrawn).alias("lost")
-    )
-    repair = F.when(~F.col("lost"), "kept").when(F.isnull("is_complete"), "removed").otherwise("restored")
+    earlier = latest_rows(history, ["pipeline_run_id"]).select(KEY, "pipeline_run_id")
+    is_kept = ~F.col("pipeline_run_id").isin(withdrawn)
+    repair = F.when(is_kept, "kept").when(F.isnull("is_complete"), "removed").otherwise("restored")
+    totals = _from_summary(namespace, "total_customers", "complete_profiles")
     return earlier.join(namespace.read(SILVER), KEY, "left").select(
-        KEY, repair.alias("repair"), *PROFILE, "is_complete", "ingestion_timestamp", *_from_summary(
-            namespace, "total_customers", "complete_profiles"
-        )
+        KEY, repair.alias("repair"), *PROFILE, "is_complete", "ingestion_timestamp", *totals
     )
 
 
