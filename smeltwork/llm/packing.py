@@ -19,6 +19,7 @@ from smeltwork.llm.steps import store, stored, text_or_empty
 from smeltwork.llm.tokens import BATCH_BYTES, Vocabulary
 from smeltwork.llm.workers import map_texts
 from smeltwork.operators.ordering import with_position
+from smeltwork.operators.skew import hashed_side
 from smeltwork.sources.datasets import literal_rows
 
 
@@ -56,20 +57,25 @@ def _cut(
     )
 
 
-@stored
 def pack(pieces: DataFrame, capacity: int = 2048, **options) -> DataFrame:
     """Give each of the `token_pieces` a `sequence_id` and its `offset` there, using as few sequences as it can.
 
     Sequences count from 0 and hold at most `capacity` ids, without gaps. Needs `doc_id`, `piece` and `length`,
     and carries all other columns along, except any of those two names. `options` go to `plan_bins`.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    lot = F.xxhash64("doc_id", "piece")
-    rows = store(pieces.select("length", lot.alias("lot"), F.struct(*map(column, pieces.columns)).alias("piece")))
+    piece = F.struct(*map(column, pieces.drop("sequence_id", "offset").columns)).alias("piece")
+    row, lot = F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "piece").alias("lot")
+    rows = store(pieces.select(row, "length", lot, piece))
+    places = _places(rows.drop("piece"), capacity, options)
+    return rows.join(hashed_side(places), "row").select("piece.*", "sequence_id", "offset")
+
+
+@stored
+def _places(rows: DataFrame, capacity: int, options: dict) -> DataFrame:
     slots = slots_of(plan_bins(dict(rows.groupBy("length").count().collect()), capacity, **options))
     firsts = accumulate((slot.count for slot in slots), initial=1)
-    places = literal_rows(
-        pieces.sparkSession,
+    plan = literal_rows(
+        rows.sparkSession,
         [(*slot, first) for slot, first in zip(slots, firsts, strict=False)],
         "length long, count long, first_bin long, per_bin long, first_offset long, first_number long",
     )
@@ -77,10 +83,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, **options) -> DataFrame:
     turn = F.col("number") - F.col("first_number")
     return (
         with_position(rows, ["length", "lot"], "number")
-        .join(F.broadcast(places), "length")
+        .join(F.broadcast(plan), "length")
         .where((turn >= 0) & (turn < F.col("count")))
         .select(
-            "piece.*",
+            "row",
             (F.col("first_bin") + F.call_function("div", turn, F.col("per_bin"))).alias("sequence_id"),
             (F.col("first_offset") + turn % F.col("per_bin") * F.col("length")).alias("offset"),
         )

@@ -8,6 +8,7 @@ from smeltwork.llm.chat import rotate_perspectives
 from smeltwork.llm.embeddings import near_duplicate_vectors
 from smeltwork.llm.jaccard import jaccard_components
 from smeltwork.llm.mixing import plan_curriculum, repeating_schedules, training_order
+from smeltwork.llm.packing import pack
 from smeltwork.llm.quality import with_quality
 from smeltwork.llm.repeats import remove_repeats
 from smeltwork.llm.steps import text_or_empty
@@ -65,7 +66,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return recipe.packing_manifest(load(spark, data_dir, "documents"))
+    return pack(recipe.checked_pieces(load(spark, data_dir, "documents")).drop("ids"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.llm.byte_net import ByteNet
-from smeltwork.llm.packing import pack, token_pieces
+from smeltwork.llm.packing import token_pieces
 from smeltwork.llm.quality import fit_quality_model
 from smeltwork.llm.tokens import Vocabulary
 
@@ -25,7 +25,6 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> ByteNet:
     return fit_quality_model(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs`, with a checksum `ids_crc32` in place of their ids."""
-    pieces = token_pieces(docs, Vocabulary.load(docs.sparkSession))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of `docs` for sequences of 2,048 tokens, with a checksum of their ids as `ids_crc32`."""
+    return token_pieces(docs, Vocabulary.load(docs.sparkSession)).withColumn("ids_crc32", F.crc32("ids"))
