@@ -11,6 +11,7 @@ from smeltwork.functions.columns import column
 from smeltwork.llm import recipe
 from smeltwork.llm.jaccard import drop_near_duplicates
 from smeltwork.llm.mixing import mix, repeating_schedules
+from smeltwork.llm.packing import pack
 from smeltwork.llm.quality import with_quality
 from smeltwork.llm.repeats import remove_repeats
 from smeltwork.llm.steps import store
@@ -57,8 +58,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated ones too, in sequences of 2,048 tokens. A null text is empty."""
-    return recipe.packing_manifest(docs)
+    """Place the pieces of every row, repeated ones too, in sequences of 2,048 tokens. A null text is empty.
+
+    Each piece comes with its token ids; `packing.sequences` joins them into one row per sequence.
+    """
+    return pack(recipe.checked_pieces(docs))
 
 
 STAGES = [
