@@ -12,7 +12,7 @@ of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter, deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -42,10 +42,24 @@ class Slots(NamedTuple):
     offset: int
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int, groups: int = 200, small_share: float = 0.2) -> list[Run]:
-    """Pack `histogram[length]` pieces of each length. Those of at most `small_share` of a bin count as small."""
+def plan_bins(
+    histogram: Mapping[int, int],
+    capacity: int,
+    groups: int = 200,
+    small_shares: Sequence[float] = (1 / 3, 1 / 4, 1 / 5),
+) -> list[Run]:
+    """Pack `histogram[length]` pieces of each length.
+
+    Pieces of at most some share of a bin count as small. A lower share leaves more to the programme but
+    loses more to rounding, so each of `small_shares` is tried and the plan with the fewest bins is kept.
+    """
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError("every length must lie between 1 and the capacity")
+    plans = (_plan(histogram, capacity, groups, share) for share in small_shares)
+    return min(plans, key=lambda runs: sum(run.bins for run in runs))
+
+
+def _plan(histogram: Mapping[int, int], capacity: int, groups: int, small_share: float) -> list[Run]:
     large = {length: count for length, count in histogram.items() if small_share * capacity < length < capacity}
     waiting = _linear_groups(large, groups)
     runs = [

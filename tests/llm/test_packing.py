@@ -89,7 +89,7 @@ def test_a_plan_places_every_piece_once(histogram, groups):
 def test_configurations_beat_best_fit_alone():
     histogram = {510: 600, 270: 600, 260: 600, 230: 1200}
     assert bins_used(plan_bins(histogram, 1000)) == 900
-    assert bins_used(plan_bins(histogram, 1000, small_share=1)) == 1100
+    assert bins_used(plan_bins(histogram, 1000, small_shares=[1])) == 1100
 
 
 def test_the_generated_corpus_is_packed_tightly(spark):
