@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
     into the neighbour, or itself, with the least hash. The graph shrinks by a constant factor in
-    expectation, and finished components drop out. Which node names a component is arbitrary.
+    expectation, and finished components drop out. In every other pass a node may not choose itself, which
+    makes one node of all the leaves of a star. Which node names a component is arbitrary.
     """
     edges = materialize(edges.toDF("a", "b"))
     merges = []
@@ -40,9 +41,10 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def shuffled(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    best = F.when(shuffled("a") < shuffled("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
-    return ends.groupBy("node").agg(F.min_by("best", shuffled("best")).alias("component"))
+    ends = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    stays = (shuffled("a") < shuffled("b")) & F.lit(seed % 2 == 0)
+    offers = ends.withColumn("best", F.when(stays, F.col("a")).otherwise(F.col("b")))
+    return offers.groupBy(F.col("a").alias("node")).agg(F.min_by("best", shuffled("best")).alias("component"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
