@@ -123,7 +123,7 @@ def set_aside_headerless(files: CsvFiles, namespace: Namespace, run: Run) -> Non
 
 
 def _note_loaded_files(namespace: Namespace) -> None:
-    if namespace.exists(BRONZE) and (news := namespace.news(BRONZE, LOADED_FILES)):
+    if news := namespace.news(BRONZE, LOADED_FILES):
         namespace.append(LOADED_FILES, news.rows.select("source_file").distinct(), batch=news.batch)
 
 

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # One run generates more classes than the default cache holds, so each repeat would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

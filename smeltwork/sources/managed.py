@@ -1,5 +1,7 @@
 """Tables whose files the catalog manages, for catalogs and formats that do that well themselves."""
 
+from typing import NoReturn
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
@@ -30,6 +32,9 @@ class ManagedNamespace(Namespace):
             self._receipt(table, batch).mkdir()
         return True
 
+    def news(self, table: str, consumer: str) -> NoReturn:
+        raise ValueError("managed tables do not keep their batches apart, so they cannot be loaded incrementally")
+
     def precedence(self, table: str) -> None:
         return None
 

@@ -228,6 +228,8 @@ class Namespace:
 
         No earlier file is opened. After an overwrite or a compaction, all rows are news.
         """
+        if not self.exists(table):
+            return None
         version = self._current(table)
         parts = [version / "base", *(version / "appended").children()]
 

@@ -71,8 +71,7 @@ def start_session(folder: Path) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(folder / "scratch"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        # The suite runs thousands of tiny jobs, which call-site capture and the optimising JIT only slow.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The suite runs thousands of tiny jobs, which the optimising JIT only slows.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
     }
