@@ -73,6 +73,10 @@ class ByteNet:
         )
         return cls(*(array.astype(np.float32) for array in weights))
 
+    @property
+    def is_trained(self) -> bool:
+        return bool(self.head.any() or self.bias.any())
+
     @property
     def weights(self) -> list[np.ndarray]:
         return [getattr(self, field.name) for field in fields(self)]
