@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages of `smeltwork.llm`.
 
 Each stage takes `(spark, docs, sf_dir)`, where the folder holds `documents.parquet` and `labels.parquet`.
-All but the last return the columns of `docs`.
+All but the last return the columns of `docs`. As a script, this writes one row per sequence:
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///sequences
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +15,11 @@ from smeltwork.functions.columns import column
 from smeltwork.llm import recipe
 from smeltwork.llm.jaccard import drop_near_duplicates
 from smeltwork.llm.mixing import mix, repeating_schedules
-from smeltwork.llm.packing import pack
+from smeltwork.llm.packing import pack, sequences
 from smeltwork.llm.quality import with_quality
 from smeltwork.llm.repeats import remove_repeats
 from smeltwork.llm.steps import store
+from smeltwork.session import build_session
 from smeltwork.sources.datasets import load
 from smeltwork.sources.scratch import scratch_folder, temporary_scratch
 
@@ -33,9 +38,11 @@ def _unboxed(boxed: DataFrame, names: list[str]) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the quality model rejects. A null text is judged as the empty one.
 
-    Without any usable label the model is undecided, and nothing reaches the bar.
+    The model is fitted to the folder's labelled documents. If there are none, it rejects nothing.
     """
-    model = recipe.quality_model(docs, load(spark, sf_dir, "labels"))
+    model = recipe.quality_model(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels"))
+    if not model.is_trained:
+        return docs
     scored = with_quality(_boxed(docs, "text"), model)
     return _unboxed(scored.where(F.col("score") >= recipe.MIN_QUALITY), docs.columns)
 
@@ -85,3 +92,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    with temporary_scratch():
+        sequences(run(build_session(), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
