@@ -113,8 +113,7 @@ def near_duplicate_vectors(
 
 def _search(distinct: DataFrame, threshold: float, recall: float, tables_at_once: int, seed: int) -> DataFrame:
     """For each vector and tile: the number of its `links` that the tile found, and a vector that it `reaches`."""
-    count, values = distinct.agg(F.count("*"), F.zeroifnull(F.sum(F.size("embedding")))).first()
-    hashing = HashTables.sized_for(count, threshold, recall, seed)
+    hashing = HashTables.sized_for(distinct.count(), threshold, recall, seed)
     entries = materialize(map_batches(distinct, partial(_hashed, hashing), "vec_id long, table long, bucket long"))
     shared = (
         entries.groupBy("bucket")
@@ -126,15 +125,16 @@ def _search(distinct: DataFrame, threshold: float, recall: float, tables_at_once
     indexed = store(distinct.join(entries.join(materialize(shared), "bucket").groupBy("vec_id").agg(places), "vec_id"))
 
     own, other = F.col("part"), F.col("other_part")
-    tasks = max(shuffle_partitions(distinct.sparkSession), math.ceil(values * tables_at_once / _TASK_VALUES))
     tiles = (
         indexed.select("vec_id", "copies", "embedding", F.inline("places"))
         .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("tile", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
         .select("vec_id", "copies", "embedding", "table", "tile", F.signum(own - other).alias("side"))
-        .withColumn("task", F.pmod("tile", F.lit(tasks)))
     )
+    per_table = (tiles.agg(F.sum(F.size("embedding"))).first()[0] or 0) / hashing.tables
+    tasks = max(shuffle_partitions(distinct.sparkSession), math.ceil(per_table * tables_at_once / _TASK_VALUES))
+    tiles = tiles.withColumn("task", F.pmod("tile", F.lit(tasks)))
     compare = partial(_compare_tiles, hashing, threshold)
     waves = (
         tiles.where(F.col("table").between(first, first + tables_at_once - 1))
