@@ -1,28 +1,29 @@
 """Near-duplicate texts: an exact Jaccard join of word shingles by the pigeonhole principle.
 
-`segments` describes the signatures. This module indexes them, lets every set spend its probes where the
-index lists are shortest, compares the texts that those lists name, and joins the links into components.
+`segments` describes the signatures, and `probes` turns their index into candidate pairs. This module builds
+that index, compares the texts of the candidates, and joins the links into components.
 """
 
 import math
 from fractions import Fraction
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltwork.llm.arrays import from_cells
+from smeltwork.llm.probes import allocate, candidates, contenders, hub_pairs, priced_entries
 from smeltwork.llm.segments import DELETION, FLAG_BITS, SUMMARY, VISITOR, Segmentation
-from smeltwork.llm.shingles import shingle_set
+from smeltwork.llm.shingles import shingle_hashes, shingle_set
 from smeltwork.llm.sieve import PACKED, Sieve, task_count
-from smeltwork.llm.steps import join_ids, later_copies, one_row_per_id, smallest_reachable, stored, text_or_empty
+from smeltwork.llm.steps import join_ids, later_copies, one_row_per_id, smallest_reachable, store, stored, text_or_empty
 from smeltwork.llm.workers import map_texts
 from smeltwork.sources.scratch import materialize
 
-# When probes meet no more sets than this on average, all of those are compared at once.
-_FEW_CANDIDATES = 1.5
-# A long index list is salted into parts of about this many sets.
-_LIST_PART = 256
+# When the probes meet no more sets than this on average, all of those are looked at in one pass.
+_FEW_CANDIDATES = 256
 
 
 def jaccard_components(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -36,10 +37,16 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.75, shingle_words:
     A null or wordless text has no shingles and links with nothing. Rows without an id are left out, and of
     rows that share an id the greatest text counts. Other columns are ignored.
     """
-    if not 0.5 <= threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie between 0.5 and 1, and a shingle needs a word")
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
-    return _components(texts, Segmentation(Fraction(threshold).limit_denominator(1_000_000), shingle_words))
+    return _components(_texts(docs), Segmentation.of(threshold, shingle_words))
+
+
+def jaccard_links(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+    """The links behind `jaccard_components`, as `doc_id`, a smaller `other_id` and their `similarity`.
+
+    Documents with equal sets are linked to the first of them only, which stands for them in all other links.
+    Between different sets every link is listed, so the result can be quadratic in a group of near copies.
+    """
+    return _links(_texts(docs), Segmentation.of(threshold, shingle_words))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -49,12 +56,26 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
     return join_ids(one_row_per_id(docs), duplicates, "left_anti")
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+
+
+@stored
+def _links(texts: DataFrame, segmentation: Segmentation) -> DataFrame:
+    sets, copies = _sets_and_copies(texts, segmentation)
+    index, searches = _index(texts, sets, copies, segmentation)
+    texts = _texts_of(searches, texts)
+    entries = priced_entries(index, _open_searches(searches, copies.limit(0), texts, segmentation))
+    links = _verified(candidates(allocate(entries), entries, segmentation.threshold), texts, segmentation)
+    ordered = links.select(F.greatest("doc_id", "other_id"), F.least("doc_id", "other_id"), "similarity")
+    return ordered.union(copies.withColumn("similarity", F.lit(1.0))).toDF(*links.columns)
+
+
 @stored
 def _components(texts: DataFrame, segmentation: Segmentation) -> DataFrame:
-    sets = materialize(map_texts(texts, segmentation.summarize, SUMMARY))
-    copies = later_copies(sets.where("n_shingles > 0"))
-    index, budgets = _index(join_ids(texts, copies.select("doc_id"), "left_anti"), sets, segmentation)
-    labels = _connect(index, budgets, texts, segmentation)
+    sets, copies = _sets_and_copies(texts, segmentation)
+    index, searches = _index(texts, sets, copies, segmentation)
+    labels = _connect(index, searches, _texts_of(searches, texts), segmentation)
     return (
         sets.join(copies, "doc_id", "left")
         .withColumn("node", F.coalesce("original", "doc_id"))
@@ -63,8 +84,15 @@ def _components(texts: DataFrame, segmentation: Segmentation) -> DataFrame:
     )
 
 
-def _index(texts: DataFrame, sets: DataFrame, segmentation: Segmentation) -> tuple[DataFrame, DataFrame]:
-    """The signatures that sets share, and how many probes each set may skip in each band that it searches."""
+def _sets_and_copies(texts: DataFrame, segmentation: Segmentation) -> tuple[DataFrame, DataFrame]:
+    sets = materialize(map_texts(texts, segmentation.summarize, SUMMARY))
+    return sets, later_copies(sets.where("n_shingles > 0"))
+
+
+def _index(
+    texts: DataFrame, sets: DataFrame, copies: DataFrame, segmentation: Segmentation
+) -> tuple[DataFrame, DataFrame]:
+    """The signatures that sets share, and the searches of the sets that share enough to have a link."""
     searches = sets.select("*", F.posexplode(F.arrays_zip("spare", "blind")).alias("below", "probes"))
     band, spare, blind = F.col("band") - F.col("below"), F.col("probes.spare"), F.col("probes.blind")
     signatures, top_band, blind_bands = searches.agg(
@@ -77,161 +105,105 @@ def _index(texts: DataFrame, sets: DataFrame, segmentation: Segmentation) -> tup
         payload_bits=FLAG_BITS,
         passive_mask=DELETION,
     )
-    budgets = searches.select(
+    originals, tag = join_ids(texts, copies.select("doc_id"), "left_anti"), F.col("tag")
+    index = store(
+        sieve.shared(map_texts(originals, partial(segmentation.sign, sieve, blind_bands), PACKED)).select(
+            "key",
+            "doc_id",
+            F.shiftright(tag, FLAG_BITS).alias("segment"),
+            (tag.bitwiseAND(DELETION) > 0).alias("deletion"),
+            (tag.bitwiseAND(VISITOR) > 0).alias("visitor"),
+        )
+    )
+    searches = searches.select(
         "doc_id",
         (F.col("below") == 1).alias("visitor"),
         F.col("n_shingles").alias("size"),
+        "parities",
         F.when(band.isin(blind_bands), spare).otherwise(spare - blind).alias("spare"),
     )
-    return _shared_signatures(texts, sieve, partial(segmentation.sign, sieve, blind_bands)), budgets
+    return index, store(contenders(index, searches, segmentation.threshold))
 
 
-@stored
-def _shared_signatures(texts: DataFrame, sieve: Sieve, sign: partial) -> DataFrame:
-    tag = F.col("tag")
-    return sieve.shared(map_texts(texts, sign, PACKED)).select(
-        "key",
-        "doc_id",
-        F.shiftright(tag, FLAG_BITS).alias("segment"),
-        (tag.bitwiseAND(DELETION) > 0).alias("deletion"),
-        (tag.bitwiseAND(VISITOR) > 0).alias("visitor"),
-    )
+def _texts_of(searches: DataFrame, texts: DataFrame) -> DataFrame:
+    return materialize(join_ids(texts, searches.select("doc_id"), "left_semi"))
 
 
-def _connect(index: DataFrame, budgets: DataFrame, texts: DataFrame, segmentation: Segmentation) -> DataFrame:
+def _connect(index: DataFrame, searches: DataFrame, texts: DataFrame, segmentation: Segmentation) -> DataFrame:
     """The `component` of every linked `node`.
 
-    While the lists that must be probed are long, each set is first compared with one hub only. That
-    connects a group of near copies, after which its members cost each other nothing. The last pass
-    compares every candidate that is left, whatever the hubs achieved.
+    Each set is first compared with one hub only. That connects a group of near copies, after which its
+    members cost each other nothing. Further hubs are tried while the lists to probe are long and shrink.
+    The last pass compares every candidate that is left, whatever the hubs achieved.
     """
-    links = index.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    labels, earlier_work = links, math.inf
+    subsets = join_ids(index.where(~F.col("deletion")), searches.select("doc_id"), "left_semi")
+    first_pairs = hub_pairs(subsets, subsets.where(~F.col("visitor")), F.lit(1))
+    labels, earlier_work = smallest_reachable(_verified(first_pairs, texts, segmentation).drop("similarity")), math.inf
     while True:
-        entries = _priced_entries(index, budgets, labels)
-        probes = materialize(_allocate(entries))
+        entries = priced_entries(index, _open_searches(searches, labels, texts, segmentation))
+        probes = materialize(allocate(entries))
         probe_count, work = probes.agg(F.count("*"), F.sum("price")).first()
         if not probe_count:
             return labels
-        last = work <= _FEW_CANDIDATES * probe_count or work > earlier_work / 2
-        pairs = _candidates(probes, entries, segmentation.threshold) if last else _hub_pairs(probes, entries)
-        links = links.union(_verified(pairs, texts, segmentation))
-        labels, earlier_work = smallest_reachable(links), work
+        if last := work <= _FEW_CANDIDATES * probe_count or work > earlier_work / 2:
+            pairs = candidates(probes, entries, segmentation.threshold)
+        else:
+            pairs = hub_pairs(probes, entries.where("indexed AND NOT deletion"), F.log1p("listed"))
+        links, earlier_work = _verified(pairs, texts, segmentation).drop("similarity"), work
+        if not links.isEmpty():
+            labels = smallest_reachable(labels.union(links))
         if last:
             return labels
 
 
-def _indexed(deletion: bool) -> Column:
-    return F.count_if(~F.col("visitor") & (F.col("deletion") == deletion))
-
-
 @stored
-def _priced_entries(index: DataFrame, budgets: DataFrame, labels: DataFrame) -> DataFrame:
-    """The entries of all keys that span several components, with the lengths of their lists.
+def _open_searches(searches: DataFrame, labels: DataFrame, texts: DataFrame, segmentation: Segmentation) -> DataFrame:
+    """The searches that may still end in another component, with their `component` and `reach`.
 
-    `subsets` and `deletions` count the indexed entries of other components than the entry's own, `listed`
-    counts all of them, and `major` says whether the entry's component is the largest on its key.
+    Two sets of different components can only have shingles in common that occur in several components.
+    The number of those bounds the size of a set's partners: its `reach`. That rules out the short texts
+    around one stock passage, which agree in too many segments for any choice of probes to keep them apart.
     """
-    members = budgets.join(labels.toDF("doc_id", "component"), "doc_id", "left")
-    members = members.withColumn("component", F.coalesce("component", "doc_id"))
-    entries = materialize(index.join(members, ["doc_id", "visitor"]))
-    shares = materialize(
-        entries.groupBy("key", "component").agg(_indexed(False).alias("subsets"), _indexed(True).alias("deletions"))
-    )
-    lists = shares.groupBy("key").agg(
-        F.count("*").alias("components"),
-        F.sum("subsets").alias("all_subsets"),
-        F.sum("deletions").alias("all_deletions"),
-        F.max_by("component", F.col("subsets") + F.col("deletions")).alias("largest"),
-    )
-    prices = shares.join(materialize(lists.where("components > 1")), "key").select(
-        "key",
-        "component",
-        (F.col("all_subsets") - F.col("subsets")).alias("subsets"),
-        (F.col("all_deletions") - F.col("deletions")).alias("deletions"),
-        (F.col("all_subsets") + F.col("all_deletions")).alias("listed"),
-        (F.col("component") == F.col("largest")).alias("major"),
-    )
-    return entries.join(prices, ["key", "component"])
-
-
-def _allocate(entries: DataFrame) -> DataFrame:
-    """The lookups `(key, deletion)` that are left when each set skips as many of its dearest probes as it may.
-
-    A first probe looks a subset up among subsets. A second one looks it up among deletions, and its own
-    deletions among subsets. It ranks as at least as dear as the first, so it is never taken alone.
-    """
-    deletion, search = F.col("deletion"), ["doc_id", "visitor"]
-
-    def lookup(second: Column, among_deletions: bool, price: str) -> Column:
-        return F.struct(second.alias("second"), F.lit(among_deletions).alias("deletion"), F.col(price).alias("price"))
 
-    of_entry = F.array(
-        F.when(F.col("subsets") > 0, lookup(deletion, False, "subsets")),
-        F.when(~deletion & (F.col("subsets") + F.col("deletions") > 0), lookup(F.lit(True), True, "deletions")),
-    )
-    cost = F.sum("price").over(Window.partitionBy(*search, "segment").orderBy("second"))
-    dearest_first = Window.partitionBy(*search).orderBy(F.desc("cost"), "segment", F.desc("second"))
-    return (
-        entries.select(*search, "key", "segment", "size", "spare", "component", "listed", "major", F.inline(of_entry))
-        .where(F.isnotnull("price"))
-        .repartition("doc_id")
-        .withColumn("cost", cost)
-        .withColumn("place", F.dense_rank().over(dearest_first))
-        .where("place > spare AND price > 0")
-        .select("key", "deletion", "doc_id", "size", "component", "listed", "major", "price")
-    )
+    def labelled(rows: DataFrame) -> DataFrame:
+        joined = rows.join(labels.toDF("doc_id", "component"), "doc_id", "left")
+        return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
+    shingles = searches.agg(F.sum("size")).first()[0] or 0
+    sieve = Sieve(task_count(texts.sparkSession, shingles), hash_bits=64, tag_bits=0, payload_bits=0)
+    packed = map_texts(labelled(texts), partial(_pack_shingles, sieve, segmentation.shingle_words), PACKED)
+    held = materialize(sieve.shared(packed).select("key", F.col("doc_id").alias("component")).distinct())
+    spanning = materialize(held.groupBy("key").count().where("count > 1"))
+    common = held.join(spanning, "key", "left_semi").groupBy("component").agg(F.count("*").alias("common"))
 
-def _hub_pairs(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pair each set with the hub that its probes meet most. A list's hub is the member that shares most with others."""
-    indexed = entries.where(~F.col("visitor") & ~F.col("deletion"))
-    ties = indexed.groupBy("doc_id").agg(F.sum(F.log1p("subsets")).alias("ties"))
-    hubs = indexed.join(ties, "doc_id").groupBy("key").agg(F.max_by("doc_id", "ties").alias("hub"))
-    met = probes.join(materialize(hubs), "key").where("doc_id != hub")
-    return met.groupBy("doc_id").agg(F.mode("hub").alias("other_id"))
+    part, whole = segmentation.threshold.as_integer_ratio()
+    size, overlap = F.col("size"), F.least("common", "size")
+    reach = F.call_function("div", overlap * (whole + part), F.lit(part)) - size
+    return labelled(searches).join(common, "component").where(overlap * whole >= size * part).withColumn("reach", reach)
 
 
-def _candidates(probes: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each set with every smaller one of a fitting size and another component on the lists that it probes.
-
-    The largest component of a list is a join key of its own, which its members do not ask for.
-    """
-    parts = F.ceil(F.col("listed") / _LIST_PART)
-    indexed = entries.where(~F.col("visitor")).select(
-        "key",
-        "deletion",
-        "major",
-        F.pmod(F.xxhash64("doc_id"), parts).alias("part"),
-        F.struct("size", "doc_id").alias("other"),
-        F.col("component").alias("other_component"),
-    )
-    asking = probes.withColumn("major", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("major")))))
-    return (
-        asking.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .join(indexed, ["key", "deletion", "major", "part"])
-        .where((F.col("component") != F.col("other_component")) & (F.col("other") < F.struct("size", "doc_id")))
-        .where(F.col("other.size") * threshold.denominator >= F.col("size") * threshold.numerator)
-        .select("doc_id", F.col("other.doc_id").alias("other_id"))
-    )
+def _pack_shingles(sieve: Sieve, shingle_words: int, texts: pa.RecordBatch) -> pa.RecordBatch:
+    hashes, counts = shingle_hashes(*from_cells(texts["text"]), shingle_words)
+    return sieve.pack(np.repeat(texts["component"].to_numpy(), counts), hashes, np.zeros_like(hashes))
 
 
 @stored
 def _verified(pairs: DataFrame, texts: DataFrame, segmentation: Segmentation) -> DataFrame:
-    pairs = materialize(pairs.distinct())
-    involved = materialize(pairs.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct())
-    texts = materialize(join_ids(texts, involved, "left_semi"))
-    side_by_side = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
-    return map_texts(side_by_side, partial(_similar, segmentation), "doc_id long, other_id long")
+    side_by_side = (
+        materialize(pairs.distinct()).join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
+    )
+    return map_texts(side_by_side, partial(_similar, segmentation), "doc_id long, other_id long, similarity double")
 
 
 def _similar(segmentation: Segmentation, pairs: pa.RecordBatch) -> pa.RecordBatch:
     shingles = lru_cache(maxsize=4)(partial(shingle_set, size=segmentation.shingle_words))
 
-    def linked(text: bytes, other_text: bytes) -> bool:
+    def similarity(text: bytes, other_text: bytes) -> float | None:
         one, other = shingles(text), shingles(other_text)
         common = len(one & other)
-        return common >= segmentation.threshold * (len(one) + len(other) - common)
+        exact = Fraction(common, len(one) + len(other) - common)
+        return float(exact) if exact >= segmentation.threshold else None
 
     texts = (pairs[name].cast(pa.large_binary()).to_pylist() for name in ("text", "other_text"))
-    return pairs.select(["doc_id", "other_id"]).filter(list(map(linked, *texts)))
+    found = pa.array(map(similarity, *texts), pa.float64())
+    return pairs.select(["doc_id", "other_id"]).append_column("similarity", found).drop_null()

@@ -27,8 +27,12 @@ from smeltwork.llm.sieve import Sieve
 DELETION, VISITOR, FLAG_BITS = 1, 2, 2
 
 # `spare` is the number of probes that a set may skip, and `blind` the number that look for an empty subset.
-# Each has one value for the set's own band and one for the band below.
-SUMMARY = "doc_id long, n_shingles long, digest binary, band int, spare array<long>, blind array<long>"
+# Each has one value for the set's own band and one for the band below. Each shingle flips one bit of the
+# `parities`, so two sets differ in at least as many shingles as those do in bits (Sandes et al., 2020).
+SUMMARY = (
+    "doc_id long, n_shingles long, digest binary, band int, spare array<long>, blind array<long>, parities array<long>"
+)
+PARITY_WORDS = 16
 
 # Segments per difference that a band must allow for. Anything above a half leaves a choice of probes.
 _SEGMENTS_PER_DIFFERENCE = 0.6
@@ -52,6 +56,13 @@ class Segmentation:
     threshold: Fraction
     shingle_words: int
 
+    @classmethod
+    def of(cls, threshold: float, shingle_words: int) -> "Segmentation":
+        """The threshold is taken as the simple fraction that it stands for, so that no comparison is rounded."""
+        if not 0.5 <= threshold <= 1 or shingle_words < 1:
+            raise ValueError("the threshold must lie between 0.5 and 1, and a shingle needs a word")
+        return cls(Fraction(threshold).limit_denominator(1_000_000), shingle_words)
+
     def segment_count(self, band: np.ndarray | int) -> np.ndarray:
         """Into how many segments a band cuts the universe."""
         differences = float(1 / self.threshold - 1) * 2.0**band
@@ -68,6 +79,9 @@ class Segmentation:
             spare[cut.members, below] = 2 * cut.segment_counts - differences - 1
             blind_so_far = offsets_of(np.maximum(2 - cut.subset_sizes, 0))
             blind[cut.members, below] = np.diff(blind_so_far[offsets_of(cut.segment_counts)])
+        bits = 64 * PARITY_WORDS
+        flipped = np.repeat(np.arange(len(sizes)) * bits, sizes) + (shingles.view(np.int64) & (bits - 1))
+        parities = np.packbits(np.bincount(flipped, minlength=len(sizes) * bits) & 1).view(np.int64)
         sets = np.split(shingles, np.cumsum(sizes)[:-1])
         return pa.record_batch(
             {
@@ -77,6 +91,7 @@ class Segmentation:
                 "band": _band_of(sizes).astype(np.int32),
                 "spare": spare.tolist(),
                 "blind": blind.tolist(),
+                "parities": parities.reshape(-1, PARITY_WORDS).tolist(),
             }
         )
 

@@ -11,13 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from smeltwork.llm import jaccard, queries
+from smeltwork.llm import jaccard, queries, sql
 from smeltwork.llm.arrays import from_cells
-from smeltwork.llm.jaccard import drop_near_duplicates, jaccard_components
+from smeltwork.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from smeltwork.llm.segments import Segmentation
 from smeltwork.llm.shingles import shingle_hashes
 from tests.llm.corpus import documents, edited, generated, prose, smallest_connected, words
-from tests.support import data_dir, rows
+from tests.support import assert_matches_sql, data_dir, rows
 
 
 def shingles(text, size=5):
@@ -25,15 +25,26 @@ def shingles(text, size=5):
     return {tuple(found[start : start + size]) for start in range(max(len(found) - size + 1, bool(found)))}
 
 
-def brute_force(texts, percent=75, size=5):
-    sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
+def similar_pairs(sets, percent):
     holders = defaultdict(list)
-    for doc_id, own in sets.items():
-        for shingle in own:
+    for doc_id in sorted(sets, reverse=True):
+        for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     common = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    links = [(a, b) for (a, b), n in common.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
-    return sorted((doc_id, len(sets[doc_id]), first) for doc_id, first in smallest_connected(sets, links).items())
+    unions = {(a, b): len(sets[a]) + len(sets[b]) - n for (a, b), n in common.items()}
+    return {pair: n / unions[pair] for pair, n in common.items() if 100 * n >= percent * unions[pair]}
+
+
+def brute_force(texts, percent=75, size=5):
+    sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
+    firsts = smallest_connected(sets, similar_pairs(sets, percent))
+    return sorted((doc_id, len(sets[doc_id]), first) for doc_id, first in firsts.items())
+
+
+def brute_force_links(texts, percent, size):
+    pairs = similar_pairs({doc_id: shingles(text, size) for doc_id, text in texts.items()}, percent)
+    copies = {later for (later, _), similarity in pairs.items() if similarity == 1}
+    return sorted((a, b, n) for (a, b), n in pairs.items() if b not in copies and (n == 1 or a not in copies))
 
 
 @settings(deadline=None)
@@ -46,7 +57,9 @@ def test_hashes_stand_for_shingles(texts, size):
 
 def test_the_generated_corpus_matches_brute_force(spark):
     texts = {row["doc_id"]: row["text"] for row in generated("documents")}
-    assert rows(queries.near_duplicate_texts(spark, data_dir("sf0.01"))) == brute_force(texts)
+    found = queries.near_duplicate_texts(spark, data_dir("sf0.01"))
+    assert rows(found) == brute_force(texts)
+    assert_matches_sql(found, sql.NEAR_DUPLICATE_TEXTS, data_dir("sf0.01"))
 
 
 @pytest.mark.parametrize(("percent", "size"), [(75, 5), (75, 1), (50, 2)])
@@ -65,6 +78,8 @@ def test_pairs_around_the_threshold_and_the_band_limits(spark, percent, size):
     by_id = {(number - 100) * 2**40: text for number, text in enumerate(texts)}
     found = jaccard_components(documents(spark, by_id.items()), percent / 100, size)
     assert rows(found) == brute_force(by_id, percent, size)
+    links = jaccard_links(documents(spark, by_id.items()), percent / 100, size)
+    assert rows(links) == brute_force_links(by_id, percent, size)
 
 
 def test_a_set_that_lies_in_too_few_segments_still_finds_its_links(spark):
