@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.llm.arrays import GOLDEN, changes, eight_bytes, from_cells, ranges, run_offsets, scramble, to_cells
-from smeltwork.llm.sieve import PACKED, Sieve, task_count
+from smeltwork.llm.sieve import Entries, Sieve
 from smeltwork.llm.steps import store, stored
-from smeltwork.llm.workers import map_texts
+from smeltwork.llm.workers import map_texts, task_count
 
 # The tag of a run of windows with one anchor holds its start, and below that its length less one.
 _RUN_BITS = 6
@@ -34,14 +34,14 @@ def candidate_passages(texts: DataFrame, window: int, total_bytes: int, longest_
     tag_bits = longest_text.bit_length() + _RUN_BITS
     anchors = 2 * total_bytes // min(window - gram + 2, 1 << _RUN_BITS)
     sieve = Sieve(task_count(texts.sparkSession, anchors), hash_bits=32, tag_bits=tag_bits, payload_bits=tag_bits)
-    shared = store(sieve.shared(map_texts(texts, partial(_anchor_runs, sieve, window, gram), PACKED, 1 << 18)))
+    shared = store(sieve.shared(texts, partial(_anchor_runs, window, gram)))
     runs = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct("tag", "key")).alias("runs"))
     schema = "doc_id long, start long, text binary, likeness long"
     return map_texts(texts.join(runs, "doc_id"), partial(_cut_passages, window), schema)
 
 
-def _anchor_runs(sieve: Sieve, window: int, gram: int, texts: pa.RecordBatch) -> pa.RecordBatch:
-    """Pack one entry for each run of windows with one anchor. Every text has at least one window."""
+def _anchor_runs(window: int, gram: int, texts: pa.RecordBatch) -> Entries:
+    """One entry for each run of windows with one anchor. Every text has at least one window."""
     data, offsets = from_cells(texts["text"])
     anchors = _sliding_minimum(_gram_hashes(data, gram), window - gram + 1)[: len(data) - window + 1]
     stops = offsets[1:] - window + 1
@@ -57,7 +57,7 @@ def _anchor_runs(sieve: Sieve, window: int, gram: int, texts: pa.RecordBatch) ->
     runs = ranges(first_runs, counts)
     starts = bounds[runs]
     tags = (starts - np.repeat(offsets[:-1], counts)) << _RUN_BITS | (bounds[runs + 1] - starts - 1)
-    return sieve.pack(np.repeat(texts["doc_id"].to_numpy(), counts), scramble(anchors[starts]), tags)
+    return np.repeat(texts["doc_id"].to_numpy(), counts), scramble(anchors[starts]), tags
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:

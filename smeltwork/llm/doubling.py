@@ -4,7 +4,7 @@ The first pass ranks every position by the few bytes that start there. Each late
 `(rank[p], rank[p + offset])`, which ranks the positions by twice as many bytes. A position whose rank is
 unique drops out. The passes end when none is left, or when the ranks stand for the whole window.
 
-Positions live in *blocks*, one row for a quarter of a million. A pass is a sample sort: each block sends
+Positions live in *blocks*, one row for very many of them. A pass is a sample sort: each block sends
 its distinct pairs to the tasks that own their ranges, those sort what they get and answer with the new
 ranks, and the block hands the answers out to its positions. A block sends a pair once however often it
 holds it, so a passage that is in a third of all documents makes no task larger.
@@ -21,15 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.llm.arrays import changes, from_cells, narrow, offsets_of, ranges, run_offsets, to_cells, widen
-from smeltwork.llm.sieve import task_count
 from smeltwork.llm.steps import store
-from smeltwork.llm.workers import map_batches, map_groups, map_texts
+from smeltwork.llm.workers import map_batches, map_groups, map_texts, task_count, task_entries
 from smeltwork.sources.scratch import scratch_folder
 
 _PASSAGES = "doc_ids array<long>, starts array<long>, lengths array<long>, symbols binary"
 _SPANS = "doc_id long, start long, end long"
 
-_BLOCK_POSITIONS = 1 << 18
 # The most bytes that two sorts of 64-bit numbers put in order.
 _FIRST_DEPTH = 13
 _SAMPLES_PER_RANGE = 32
@@ -74,7 +72,7 @@ def repeated_windows(passages: DataFrame, window: int) -> DataFrame:
     positions = passages.agg(F.sum(F.length("text"))).first()[0] or 0
     range_size = max(math.ceil(positions / task_count(spark, positions)), _SAMPLES_PER_RANGE)
     alike = passages.repartitionByRange("likeness", "doc_id", "start").sortWithinPartitions("likeness")
-    blocks = map_texts(alike, _block_of, _PASSAGES, _BLOCK_POSITIONS)
+    blocks = map_texts(alike, _block_of, _PASSAGES, task_entries(spark) // 4)
     blocks = blocks.select(F.monotonically_increasing_id().alias("block"), "*")
 
     step, earlier = _Pass(known=1, depth=min(_FIRST_DEPTH, window), width=1), None

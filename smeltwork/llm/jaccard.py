@@ -17,9 +17,9 @@ from smeltwork.llm.arrays import from_cells
 from smeltwork.llm.probes import allocate, candidates, contenders, hub_pairs, priced_entries
 from smeltwork.llm.segments import DELETION, FLAG_BITS, SUMMARY, VISITOR, Segmentation
 from smeltwork.llm.shingles import shingle_hashes, shingle_set
-from smeltwork.llm.sieve import PACKED, Sieve, task_count
+from smeltwork.llm.sieve import Entries, Sieve
 from smeltwork.llm.steps import join_ids, later_copies, one_row_per_id, smallest_reachable, store, stored, text_or_empty
-from smeltwork.llm.workers import map_texts
+from smeltwork.llm.workers import map_texts, task_count
 from smeltwork.sources.scratch import materialize
 
 # When the probes meet no more sets than this on average, all of those are looked at in one pass.
@@ -107,7 +107,7 @@ def _index(
     )
     originals, tag = join_ids(texts, copies.select("doc_id"), "left_anti"), F.col("tag")
     index = store(
-        sieve.shared(map_texts(originals, partial(segmentation.sign, sieve, blind_bands), PACKED)).select(
+        sieve.shared(originals, partial(segmentation.signatures, blind_bands)).select(
             "key",
             "doc_id",
             F.shiftright(tag, FLAG_BITS).alias("segment"),
@@ -171,8 +171,8 @@ def _open_searches(searches: DataFrame, labels: DataFrame, texts: DataFrame, seg
 
     shingles = searches.agg(F.sum("size")).first()[0] or 0
     sieve = Sieve(task_count(texts.sparkSession, shingles), hash_bits=64, tag_bits=0, payload_bits=0)
-    packed = map_texts(labelled(texts), partial(_pack_shingles, sieve, segmentation.shingle_words), PACKED)
-    held = materialize(sieve.shared(packed).select("key", F.col("doc_id").alias("component")).distinct())
+    shared = sieve.shared(labelled(texts), partial(_shingles_by_component, segmentation.shingle_words))
+    held = materialize(shared.select("key", F.col("doc_id").alias("component")).distinct())
     spanning = materialize(held.groupBy("key").count().where("count > 1"))
     common = held.join(spanning, "key", "left_semi").groupBy("component").agg(F.count("*").alias("common"))
 
@@ -182,9 +182,9 @@ def _open_searches(searches: DataFrame, labels: DataFrame, texts: DataFrame, seg
     return labelled(searches).join(common, "component").where(overlap * whole >= size * part).withColumn("reach", reach)
 
 
-def _pack_shingles(sieve: Sieve, shingle_words: int, texts: pa.RecordBatch) -> pa.RecordBatch:
+def _shingles_by_component(shingle_words: int, texts: pa.RecordBatch) -> Entries:
     hashes, counts = shingle_hashes(*from_cells(texts["text"]), shingle_words)
-    return sieve.pack(np.repeat(texts["component"].to_numpy(), counts), hashes, np.zeros_like(hashes))
+    return np.repeat(texts["component"].to_numpy(), counts), hashes, np.zeros_like(hashes)
 
 
 @stored

@@ -21,7 +21,7 @@ import pyarrow as pa
 
 from smeltwork.llm.arrays import GOLDEN, from_cells, offsets_of, ranges, scaled, scramble
 from smeltwork.llm.shingles import shingle_hashes
-from smeltwork.llm.sieve import Sieve
+from smeltwork.llm.sieve import Entries
 
 # The tag of a signature holds these two flags, and above them the number of its segment.
 DELETION, VISITOR, FLAG_BITS = 1, 2, 2
@@ -95,8 +95,8 @@ class Segmentation:
             }
         )
 
-    def sign(self, sieve: Sieve, blind_bands: list[int], texts: pa.RecordBatch) -> pa.RecordBatch:
-        """Pack the hash of each segment's subset, and of that subset without each one of its shingles.
+    def signatures(self, blind_bands: list[int], texts: pa.RecordBatch) -> Entries:
+        """The hash of each segment's subset, and of that subset without each one of its shingles.
 
         A fixed share of all sets is empty in any given segment, so empty subsets are left out, except in
         the `blind_bands`, where some set has too few other probes.
@@ -118,7 +118,7 @@ class Segmentation:
             wanted = np.repeat(cut.subset_sizes + np.isin(bands, blind_bands), variants) > deletion
             owners = np.repeat(np.repeat(ids[cut.members], cut.segment_counts), variants)
             entries.append((owners[wanted], scramble(hashes[wanted]), tags[wanted]))
-        return sieve.pack(*map(np.concatenate, zip(*entries, strict=True)))
+        return tuple(map(np.concatenate, zip(*entries, strict=True)))
 
     def _cuts(self, shingles: np.ndarray, sizes: np.ndarray) -> Iterator[_Cut]:
         """The sets in their own bands, and then the visitors in the bands below."""

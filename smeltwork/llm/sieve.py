@@ -7,26 +7,34 @@ by chance, but never holds back one that is shared.
 """
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from smeltwork.llm.arrays import changes, from_cells, narrow, run_offsets, scaled, scramble, to_cells, widen
-from smeltwork.llm.workers import map_groups
-from smeltwork.session import shuffle_partitions
+from smeltwork.llm.workers import map_texts, task_entries
 
-PACKED = "task long, bucket long, crowded boolean, doc_ids binary, entries binary"
+type Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+_PACKED = "task long, bucket long, crowded boolean, doc_ids binary, entries binary"
 
-_TASK_ENTRIES = 1 << 20
 # A key that one batch holds more often than this is known to be common without asking any other.
 _CROWD = 12
+# A key with more entries than this is let through even if all are passive, so that no task keeps them.
+_MOST_HELD = 4096
+# What a task knows of an entry: nothing, that it is of a crowd, or that it stands for a key already let through.
+_UNDECIDED, _CROWDED, _REPORTED = range(3)
 
 
-def task_count(spark: SparkSession, entries: int) -> int:
-    """Over how many tasks to spread so many entries, for each to sort its own in some tens of megabytes."""
-    return max(shuffle_partitions(spark), math.ceil(entries / _TASK_ENTRIES))
+class _Held(NamedTuple):
+    entries: np.ndarray
+    doc_ids: np.ndarray
+    buckets: np.ndarray
+    states: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -47,8 +55,22 @@ class Sieve:
     def _width(self) -> int:
         return min(8, math.ceil((self.hash_bits + self.tag_bits) / 8))
 
-    def pack(self, doc_ids: np.ndarray, hashes: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
-        """Deal a batch of entries into `PACKED` rows.
+    def shared(self, texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries]) -> DataFrame:
+        """The `key`, `doc_id` and `tag` of every entry whose key another document has too, and of a few more.
+
+        `entries_of` gives the ids, hashes and tags for a batch of `texts`. Where an entry is sent depends on its
+        batch, so the texts are put in order first: a task that is run again must form the same batches.
+        """
+        size, in_order = task_entries(texts.sparkSession), texts.sortWithinPartitions("doc_id")
+        packed = map_texts(in_order, lambda batch: self._pack(*entries_of(batch)), _PACKED, size // 2)
+
+        def sift(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._sift(_portions(cells, 2 * size * (8 + self._width)))
+
+        return packed.groupBy("task").applyInArrow(sift, "key long, doc_id long, tag long")
+
+    def _pack(self, doc_ids: np.ndarray, hashes: np.ndarray, tags: np.ndarray) -> pa.RecordBatch:
+        """Deal a batch of entries into one row per bucket.
 
         Of a crowd with one hash, a single entry goes to the task of its bucket. The others go to a task
         that depends on the batch, so that a key in a third of all documents burdens no task.
@@ -73,33 +95,52 @@ class Sieve:
             }
         )
 
-    def shared(self, packed: DataFrame) -> DataFrame:
-        """The `key`, `doc_id` and `tag` of every entry whose key another document has too, and of a few more."""
-        return map_groups(packed, "task", self._sift, "key long, doc_id long, tag long")
-
-    def _sift(self, cells: pa.Table) -> pa.Table:
+    def _unpack(self, cells: pa.Table) -> _Held:
         doc_ids, offsets = from_cells(cells["doc_ids"], np.int64)
+        buckets, crowded = (np.repeat(cells[name].to_numpy(), np.diff(offsets)) for name in ("bucket", "crowded"))
         entries = widen(from_cells(cells["entries"])[0].reshape(-1, self._width))
-        crowded = np.repeat(cells["crowded"].to_numpy(), np.diff(offsets))
-        order = np.argsort(entries)
-        begins = changes(entries[order] >> np.uint64(self.payload_bits))
-        in_company = ~(begins & np.append(begins[1:], True)) | crowded[order]
+        return _Held(entries, doc_ids, buckets, crowded * np.uint8(_CROWDED))
+
+    def _sift(self, portions: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+        """Let entries through as soon as their key is seen to be shared, and keep just one of them in mind.
+
+        A task's memory then depends on its distinct keys, however frequent any of them is.
+        """
+        held = None
+        for arrived in map(self._unpack, portions):
+            held = _Held(*map(np.concatenate, zip(held, arrived, strict=True))) if held else arrived
+            shared, one_per_key = self._shared_places(held)
+            new = shared[held.states[shared] != _REPORTED]
+            keys = scramble(held.entries[new] >> np.uint64(self.payload_bits)).view(np.int64) ^ held.buckets[new]
+            tags = held.entries[new].view(np.int64) & ((1 << self.tag_bits) - 1)
+            yield pa.record_batch({"key": keys, "doc_id": held.doc_ids[new], "tag": tags})
+
+            stays = np.ones(len(held.states), bool)
+            stays[shared], stays[one_per_key], held.states[one_per_key] = False, True, _REPORTED
+            held = _Held(*(column[stays] for column in held))
+
+    def _shared_places(self, held: _Held) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(held.entries)
+        begins = changes(held.entries[order] >> np.uint64(self.payload_bits))
+        in_company = ~(begins & np.append(begins[1:], True)) | (held.states[order] != _UNDECIDED)
         order, groups = order[in_company], run_offsets(begins[in_company])
 
-        starts, ids = groups[:-1], doc_ids[order]
+        starts, sizes, ids = groups[:-1], np.diff(groups), held.doc_ids[order]
         wanted = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
-        wanted &= np.logical_or.reduceat(entries[order] & np.uint64(self.passive_mask) == 0, starts)
-        wanted |= np.logical_or.reduceat(crowded[order], starts)
-        kept = np.sort(order[np.repeat(wanted, np.diff(groups))])
-
-        bucket = cells["bucket"].to_numpy()[np.searchsorted(offsets, kept, "right") - 1]
-        return pa.table(
-            {
-                "key": scramble(entries[kept] >> np.uint64(self.payload_bits)).view(np.int64) ^ bucket,
-                "doc_id": doc_ids[kept],
-                "tag": entries[kept].view(np.int64) & ((1 << self.tag_bits) - 1),
-            }
-        )
+        wanted &= np.logical_or.reduceat(held.entries[order] & np.uint64(self.passive_mask) == 0, starts)
+        wanted |= np.logical_or.reduceat(held.states[order] != _UNDECIDED, starts) | (sizes > _MOST_HELD)
+        return np.sort(order[np.repeat(wanted, sizes)]), order[starts[wanted]]
+
+
+def _portions(batches: Iterable[pa.RecordBatch], portion_bytes: int) -> Iterator[pa.Table]:
+    portion, size = [], 0
+    for batch in batches:
+        portion.append(batch)
+        if (size := size + batch.nbytes) >= portion_bytes:
+            yield pa.Table.from_batches(portion)
+            portion, size = [], 0
+    if portion:
+        yield pa.Table.from_batches(portion)
 
 
 def _crowds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 """Running array code in Spark's Python workers."""
 
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -13,11 +14,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltwork.llm.arrays import changes, offsets_of, run_offsets
+from smeltwork.session import shuffle_partitions
 from smeltwork.sources.scratch import session_folder
 
 _LIBRARY = __name__.partition(".")[0]
 # Array code makes many temporaries of eight bytes per input byte. Slices of this size keep them in cache.
-SLICE_BYTES = 1 << 19
+_SLICE_BYTES = 1 << 19
+
+TASK_ENTRIES = "spark.smeltwork.taskEntries"
+
+
+def task_entries(spark: SparkSession) -> int:
+    """How many index entries a task sorts at once, in some 100 bytes of memory each.
+
+    Senders make batches in proportion, and each has a row for every task. For those rows to stay well
+    filled, raise the setting `TASK_ENTRIES` with the square root of a corpus that is beyond some 30 GB.
+    """
+    return int(spark.conf.get(TASK_ENTRIES, None) or 1 << 20)
+
+
+def task_count(spark: SparkSession, entries: int) -> int:
+    """Over how many tasks to spread so many index entries."""
+    return max(shuffle_partitions(spark), math.ceil(entries / task_entries(spark)))
 
 
 @cache
@@ -61,7 +79,7 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = SLICE_BYTES
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = _SLICE_BYTES
 ) -> DataFrame:
     """Apply `work` to batches whose whole `text`s add up to about `limit` bytes."""
     return map_batches(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from smeltwork.llm import queries
 from smeltwork.llm.doubling import _dense_ranks, repeated_windows
 from smeltwork.llm.repeats import remove_repeats
+from smeltwork.llm.workers import TASK_ENTRIES
 from tests.llm.corpus import documents, edited, generated, prose
 from tests.support import data_dir, rows
 
@@ -50,7 +51,8 @@ def test_the_generated_corpus_matches_brute_force(spark):
 
 
 @pytest.mark.parametrize("window", [6, 50, 120])
-def test_overlaps_periods_and_edges_match_brute_force(spark, window):
+def test_overlaps_periods_and_edges_match_brute_force(spark, settings, window):
+    settings({TASK_ENTRIES: 20_000})
     chance = random.Random(window)
     passage, long_text = prose(chance, 60), prose(chance, 45_000)
     digits = "".join(chance.choices("0123456789", k=2 * window))
