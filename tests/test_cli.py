@@ -29,7 +29,7 @@ def test_screen_names_the_file_and_line(namespace, tmp_path):
 def test_ingest_and_compact(namespace, tmp_path, capsys):
     source = write_files(tmp_path / "landing", {"a.csv": "customer_id\n1\n"})
     assert command("ingest", namespace, "--source", source) == command("compact", namespace, BRONZE) == 0
-    (first_version,) = (namespace.folder / BRONZE).children("v000001-*")
+    (first_version,) = (namespace.folder / BRONZE).children("v000001_*")
     assert capsys.readouterr().out.split() == ["compacted", "retired", first_version.uri]
     assert rows(namespace.read(BRONZE), "customer_id") == [("1",)]
 
