@@ -37,8 +37,8 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("position").alias("last_position"),
         )
     )
-    sizes = plan.select("doc_id", "size", "source_size", "target")
-    return sizes.join(taken, "doc_id", "left").fillna({"taken": 0})
+    shown = ("doc_id", "size", "source_size", "target", "taken", "source", "first_position", "last_position")
+    return plan.join(taken, "doc_id", "left").fillna({"taken": 0}).select(*shown)
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
