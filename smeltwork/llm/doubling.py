@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from smeltwork.llm.arrays import changes, from_cells, narrow, offsets_of, ranges, run_offsets, to_cells, widen
 from smeltwork.llm.steps import store
 from smeltwork.llm.workers import map_batches, map_groups, map_texts, task_count, task_entries
-from smeltwork.sources.scratch import scratch_folder
+from smeltwork.sources.scratch import scratch_folder, temporary_scratch
 
 _PASSAGES = "doc_ids array<long>, starts array<long>, lengths array<long>, symbols binary"
 _SPANS = "doc_id long, start long, end long"
@@ -72,22 +72,21 @@ def repeated_windows(passages: DataFrame, window: int) -> DataFrame:
     positions = passages.agg(F.sum(F.length("text"))).first()[0] or 0
     range_size = max(math.ceil(positions / task_count(spark, positions)), _SAMPLES_PER_RANGE)
     alike = passages.repartitionByRange("likeness", "doc_id", "start").sortWithinPartitions("likeness")
-    blocks = map_texts(alike, _block_of, _PASSAGES, task_entries(spark) // 4)
-    blocks = blocks.select(F.monotonically_increasing_id().alias("block"), "*")
-
-    step, earlier = _Pass(known=1, depth=min(_FIRST_DEPTH, window), width=1), None
-    while True:
-        folder = scratch_folder(spark, "ranks")
-        blocks = store(blocks, folder)
-        if earlier:
-            earlier.remove()
-        if blocks.isEmpty():
-            return passages.select("doc_id", "start", F.col("start").alias("end")).limit(0)
+    blocks, folder = map_texts(alike, _block_of, _PASSAGES, task_entries(spark) // 4), scratch_folder(spark, "blocks")
+    blocks = store(blocks.select(F.monotonically_increasing_id().alias("block"), "*"), folder)
+
+    step = _Pass(known=1, depth=min(_FIRST_DEPTH, window), width=1)
+    while not blocks.isEmpty():
         splitters = _splitters(blocks, step, range_size)
         if step.depth == window:
             return _later_occurrences(blocks, step, splitters)
-        blocks, width = _reranked(blocks, step, splitters, range_size)
-        step, earlier = _Pass(known=step.depth, depth=min(2 * step.depth, window), width=width), folder
+        earlier, folder = folder, scratch_folder(spark, "ranks")
+        with temporary_scratch():
+            reranked, width = _reranked(blocks, step, splitters, range_size)
+            blocks = store(reranked, folder)
+        earlier.remove()
+        step = _Pass(known=step.depth, depth=min(2 * step.depth, window), width=width)
+    return passages.select("doc_id", "start", F.col("start").alias("end")).limit(0)
 
 
 def _block_of(passages: pa.RecordBatch) -> pa.RecordBatch:
@@ -169,7 +168,8 @@ def _exchange(blocks: DataFrame, requests: DataFrame, answer: partial, receive:
     def deliver(block: pa.Table, replies: pa.Table) -> pa.Table:
         return receive(block, from_cells(replies.sort_by("range")["answers"])[0])
 
-    replies = map_groups(requests, "range", answer, "block long, range long, answers binary")
+    # Storing the replies frees the requests, which are larger, before the new ranks take up room.
+    replies = store(map_groups(requests, "range", answer, "block long, range long, answers binary"))
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(deliver, schema)
 
 
