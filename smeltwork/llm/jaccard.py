@@ -148,7 +148,7 @@ def _connect(index: DataFrame, searches: DataFrame, texts: DataFrame, segmentati
         if last := work <= _FEW_CANDIDATES * probe_count or work > earlier_work / 2:
             pairs = candidates(probes, entries, segmentation.threshold)
         else:
-            pairs = hub_pairs(probes, entries.where("indexed AND NOT deletion"), F.log1p("listed"))
+            pairs = hub_pairs(probes, entries.where("indexed AND NOT deletion"), F.log1p("subsets"))
         links, earlier_work = _verified(pairs, texts, segmentation).drop("similarity"), work
         if not links.isEmpty():
             labels = smallest_reachable(labels.union(links))

@@ -47,28 +47,37 @@ def priced_entries(index: DataFrame, searches: DataFrame) -> DataFrame:
 
     The `searches` also have their set's `component`, and as `reach` the greatest size of a partner. A set is
     `indexed` in its own band if it can have a larger partner. `subsets` and `deletions` count the indexed
-    entries of other components than the entry's own, `listed` counts all of them, `least_size` is the size of
-    the smallest, and `major` says whether the entry's component is the largest on its key.
+    entries of other components than the entry's own, and `least_size` is the size of the smallest set. Of the
+    indexed entries, `in_largest` are of the key's largest component and `in_others` of the rest; `major` says
+    whether this entry's component is that largest one.
     """
     indexed, deletion = F.col("indexed"), F.col("deletion")
     searches = searches.withColumn("indexed", ~F.col("visitor") & (F.col("reach") >= F.col("size")))
     entries = materialize(join_ids(index, searches.select("doc_id"), "left_semi").join(searches, _SEARCH))
-    counts = F.count_if(indexed & ~deletion).alias("subsets"), F.count_if(indexed & deletion).alias("deletions")
-    shares = entries.groupBy("key", "component").agg(*counts, F.min(F.when(indexed, F.col("size"))).alias("smallest"))
+    shares = entries.groupBy("key", "component").agg(
+        F.count_if(indexed & ~deletion).alias("subsets"),
+        F.count_if(indexed & deletion).alias("deletions"),
+        F.min(F.when(indexed, F.col("size"))).alias("smallest"),
+        F.bool_and(deletion).alias("only_deletions"),
+    )
+    share = F.col("subsets") + F.col("deletions")
     lists = shares.groupBy("key").agg(
-        F.count("*").alias("components"),
+        ((F.count("*") > 1) & ~F.bool_and("only_deletions")).alias("can_match"),
         F.min("smallest").alias("least_size"),
         F.sum("subsets").alias("all_subsets"),
         F.sum("deletions").alias("all_deletions"),
-        F.max_by("component", F.col("subsets") + F.col("deletions")).alias("largest"),
+        F.max_by("component", share).alias("largest"),
+        F.max(share).alias("in_largest"),
+        (F.sum(share) - F.max(share)).alias("in_others"),
     )
-    prices = shares.join(materialize(lists.where("components > 1")), "key").select(
+    prices = shares.join(materialize(lists.where("can_match")), "key").select(
         "key",
         "component",
         "least_size",
+        "in_largest",
+        "in_others",
         (F.col("all_subsets") - F.col("subsets")).alias("subsets"),
         (F.col("all_deletions") - F.col("deletions")).alias("deletions"),
-        (F.col("all_subsets") + F.col("all_deletions")).alias("listed"),
         (F.col("component") == F.col("largest")).alias("major"),
     )
     return entries.join(prices, ["key", "component"])
@@ -89,7 +98,7 @@ def allocate(entries: DataFrame) -> DataFrame:
         F.when(F.col("subsets") > 0, lookup(deletion, False, "subsets")),
         F.when(~deletion & (F.col("subsets") + F.col("deletions") > 0), lookup(F.lit(True), True, "deletions")),
     )
-    carried = ("key", "size", "parities", "reach", "component", "listed", "major")
+    carried = ("key", "size", "parities", "reach", "component", "major", "in_largest", "in_others")
     cost = F.sum("price").over(Window.partitionBy(*_SEARCH, "segment").orderBy("second"))
     dearest_first = Window.partitionBy(*_SEARCH).orderBy(F.desc("cost"), "segment", F.desc("second"))
     return (
@@ -110,7 +119,8 @@ def candidates(probes: DataFrame, entries: DataFrame, threshold: Fraction) -> Da
     The largest component of a list is a join key of its own, which its members do not ask for. Pairs whose sizes
     or parities show that they are not similar are left out.
     """
-    parts, size = F.ceil(F.col("listed") / _LIST_PART), F.col("size")
+    listed, size = F.when(F.col("major"), F.col("in_largest")).otherwise(F.col("in_others")), F.col("size")
+    parts = F.ceil(listed / _LIST_PART)
     indexed = entries.where("indexed").select(
         "key",
         "deletion",
@@ -126,7 +136,8 @@ def candidates(probes: DataFrame, entries: DataFrame, threshold: Fraction) -> Da
     differences = sum(map(F.bit_count, words)).cast("long")
     asking = probes.withColumn("major", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("major")))))
     return (
-        asking.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        asking.where(listed > 0)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .join(indexed, ["key", "deletion", "major", "part"])
         .where((F.col("component") != F.col("other_component")) & (F.col("other") < F.struct("size", "doc_id")))
         .where((F.col("other.size") <= F.col("reach")) & (size <= F.col("other_reach")))
