@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.llm.arrays import offsets_of
-from smeltwork.llm.workers import ship_library
+from smeltwork.llm.workers import prepare_workers
 
 _WORDS, _BLOCK_BYTES = 8, 32
 # Each word takes five bits of the hash. The 24 that are left pick the block.
@@ -41,7 +41,7 @@ class BloomFilter:
         numbers, *words = keys.groupBy(block).agg(*[F.bit_or(bit(word)) for word in range(_WORDS)]).toArrow().columns
         blocks = np.zeros((count, _WORDS), np.int32)
         blocks[numbers.to_numpy()] = np.column_stack([word.to_numpy() for word in words])
-        ship_library(keys.sparkSession)
+        prepare_workers(keys.sparkSession)
         return cls(keys.sparkSession.sparkContext.broadcast(blocks))
 
     def possible(self, keys: Column) -> Column:

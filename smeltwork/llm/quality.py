@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltwork.llm.arrays import from_cells
 from smeltwork.llm.byte_net import CHUNK, ByteNet, chunked, train
 from smeltwork.llm.steps import text_or_empty
-from smeltwork.llm.workers import byte_lengths, ship_library, slices
+from smeltwork.llm.workers import byte_lengths, prepare_workers, slices
 
 _SLICE_BYTES = 200_000
 
@@ -48,7 +48,7 @@ def with_quality(docs: DataFrame, model: ByteNet, name: str = "score") -> DataFr
 
     Nothing but the text goes into it, and null counts as the empty text. Every row is kept, without a shuffle.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:

@@ -21,6 +21,7 @@ _LIBRARY = __name__.partition(".")[0]
 # Array code makes many temporaries of eight bytes per input byte. Slices of this size keep them in cache.
 _SLICE_BYTES = 1 << 19
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 TASK_ENTRIES = "spark.smeltwork.taskEntries"
 
 
@@ -39,8 +40,13 @@ def task_count(spark: SparkSession, entries: int) -> int:
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library, whether or not it is installed on them.
+
+    Unless the session says otherwise, they are also sent small batches: both sides keep the room of the largest.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
     archive = BytesIO()
     with zipfile.ZipFile(archive, "w") as zipped:
         for name, source in _sources(files(_LIBRARY), _LIBRARY):
@@ -74,7 +80,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Replace each batch of rows by the batches that `work` makes of it."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: (made for batch in batches for made in work(batch)), schema)
 
 
@@ -89,5 +95,5 @@ def map_texts(
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply `work` to all rows of each `key` at once. The caller sees to it that they are few enough."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(lambda group: work(group), schema)
