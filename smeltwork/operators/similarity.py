@@ -19,6 +19,9 @@ from smeltwork.session import shuffle_partitions
 from smeltwork.sources.datasets import literal_rows
 from smeltwork.sources.scratch import materialize
 
+# A frequent signature is cut into parts of this share of a crowded block.
+_PART_SHARE = 0.1
+
 
 def similar_pairs(
     rows: DataFrame, key: str, block: str, text: str, max_distance: int = 2, crowded_texts: int = 5_000
@@ -29,7 +32,8 @@ def similar_pairs(
 
     Equal texts are matched once, as one. A block with more than `crowded_texts` distinct texts is cut
     into finer segments: that costs more signatures, but each keeps more of the text, so a common
-    first name no longer brings strangers together. The setting changes the cost, never the result.
+    first name no longer brings strangers together. A signature that many texts share even so, as very
+    short ones do, is split over several tasks. The setting changes the cost, never the result.
     """
     items = rows.select(column(key), column(block), column(text)).toDF("id", "block", "text").dropna()
     tasks = shuffle_partitions(rows.sparkSession)
@@ -80,17 +84,35 @@ def _close_texts(texts: DataFrame, max_distance: int, crowded_texts: int) -> Dat
             .select("block", "text", "growth", _signature(max_distance + 1).alias("signature"))
         )
 
-    index = signed(recipes.where("unshifted")).drop("growth")
+    unshifted = recipes.where("unshifted")
+    index = signed(unshifted).drop("growth")
     probes = signed(recipes).withColumnRenamed("text", "other")
+    if crowded.isEmpty():
+        candidates = index.join(probes, ["signature", "block"])
+    else:
+        counts = signed(unshifted.where(F.col("segments") == fine)).groupBy("signature").count()
+        parts = F.ceil(F.col("count") / max(1, _PART_SHARE * crowded_texts)).alias("parts")
+        candidates = _join_in_parts(index, probes, materialize(counts.select("signature", parts).where("parts > 1")))
     return (
-        index.join(probes, ["signature", "block"])
-        .where((F.col("growth") > 0) | (F.col("text") < F.col("other")))
+        candidates.where((F.col("growth") > 0) | (F.col("text") < F.col("other")))
         .select("block", "text", "other", F.levenshtein("text", "other", max_distance).alias("distance"))
         .where(F.col("distance") > 0)
         .distinct()
     )
 
 
+def _join_in_parts(index: DataFrame, probes: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Join on signatures. The texts of a `frequent` one are dealt into its `parts`, and its probes visit them all."""
+    parts, on = F.coalesce("parts", F.lit(1)), ["signature", "block", "part"]
+
+    def dealt(side: DataFrame, part: Column) -> DataFrame:
+        placed = side.join(frequent, "signature", "left").withColumn("part", part).drop("parts")
+        return placed.repartition(shuffle_partitions(side.sparkSession), *on)
+
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return dealt(index, F.pmod(F.xxhash64("text"), parts)).join(dealt(probes, every_part), on)
+
+
 def _recipes(segments: int, edits: int) -> Iterator[tuple[int, bool, tuple]]:
     """The ways in which `edits` edits can turn a text into one that is at least as long.
 

@@ -4,7 +4,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from smeltwork.operators import similarity
 from smeltwork.operators.similarity import similar_pairs
 from smeltwork.sources.datasets import literal_rows
 from tests.support import rows
@@ -41,3 +43,18 @@ def test_no_pair_is_missed_or_doubled(spark, max_distance, crowded_texts):
     table = literal_rows(spark, people + unknown, "id int, area string, name string")
     found = similar_pairs(table, "id", "area", "name", max_distance, crowded_texts)
     assert rows(found) == [pair for pair in pairs if pair[3] <= max_distance]
+
+
+def test_very_short_texts_are_compared_in_all_tasks(spark, many_partitions, monkeypatch):
+    join_in_parts, joined = similarity._join_in_parts, []
+
+    def recorded(*sides):
+        joined.append(join_in_parts(*sides))
+        return joined[-1]
+
+    monkeypatch.setattr(similarity, "_join_in_parts", recorded)
+    initials = [(key, "x", chr(ord("一") + key)) for key in range(400)]
+    table = literal_rows(spark, initials, "id int, area string, name string")
+    assert similar_pairs(table, "id", "area", "name", max_distance=1, crowded_texts=50).count() == 400 * 399 // 2
+    loads = [count for _, count in joined[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 3
