@@ -46,14 +46,18 @@ def _pieces_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     return {value: count for value, count in pieces.items() if count > 1}
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of `rows` is within the session's limit for broadcasts."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def hashed_side(rows: DataFrame) -> DataFrame:
     """Mark the narrow side of a join, of one row per key, so that the other side's wide rows are never sorted.
 
-    It is broadcast if Spark's estimate of its size is within the session's limit, and else hashed by partition.
+    It is broadcast if it fits, and else hashed by partition.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows.hint("broadcast" if size <= limit else "shuffle_hash")
+    return rows.hint("broadcast" if fits_broadcast(rows) else "shuffle_hash")
 
 
 def spread(scan: DataFrame) -> DataFrame:
