@@ -56,5 +56,6 @@ class BloomFilter:
             offsets = offsets_of(lists.value_lengths().to_numpy())
             return pa.ListArray.from_arrays(offsets, (words >> bits & 1).all(axis=1))
 
-        hits = held(F.transform(keys, lambda key: F.xxhash64(key)))
+        # Declared so, a filter on the result is not pushed down into the expressions that make the keys.
+        hits = held.asNondeterministic()(F.transform(keys, lambda key: F.xxhash64(key)))
         return F.array_compact(F.zip_with(hits, keys, lambda hit, key: F.when(hit, key)))

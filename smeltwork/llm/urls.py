@@ -10,7 +10,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltwork.functions.columns import unused_name
 from smeltwork.llm.bloom import BloomFilter
+from smeltwork.operators.skew import fits_broadcast
 from smeltwork.sources.scratch import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -67,7 +69,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame, filter_by
     bloom = BloomFilter.of(entries.select("key"), max_bytes=filter_bytes)
 
     url = F.col("url")
-    parsed = pages.select(url, url_host(url).alias("host"), url_path(url).alias("path"))
+    parsed = pages.drop("rule", "listed", "verdict").withColumns({"host": url_host(url), "path": url_path(url)})
     keys = F.array_append(_rule_keys(labels or 1, path_lengths), F.concat(F.lit(_LISTED), canonical_url(url)))
     possible = parsed.select(url, keys.alias("keys")).select(url, F.explode(bloom.possible(F.col("keys"))).alias("key"))
     matches = (
@@ -77,14 +79,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked: DataFrame, filter_by
         .select("url", "match.rule", "listed", "match.verdict")
     )
     listed = F.coalesce("listed", F.lit(False))
-    return (
-        pages.drop("rule", "listed", "verdict")
-        .withColumns({"host": url_host(url), "path": url_path(url)})
-        .join(materialize(matches), "url", "left")
-        .withColumns({"listed": listed, "verdict": F.coalesce("verdict", F.when(listed, "block").otherwise("allow"))})
+    return _with_matches(parsed, materialize(matches), bloom, keys).withColumns(
+        {"listed": listed, "verdict": F.coalesce("verdict", F.when(listed, "block").otherwise("allow"))}
     )
 
 
+def _with_matches(pages: DataFrame, matches: DataFrame, bloom: BloomFilter, keys: Column) -> DataFrame:
+    """A left join on `url`. If it needs a shuffle, the pages that the filter has cleared go round it."""
+    if fits_broadcast(matches):
+        return pages.join(matches, "url", "left")
+    hits = unused_name("hits", pages.columns)
+    probed = pages.withColumn(hits, keys).withColumn(hits, F.size(bloom.possible(F.col(hits))))
+    suspects = probed.where(F.col(hits) > 0).join(matches, "url", "left")
+    return suspects.unionByName(probed.where(F.col(hits) == 0), allowMissingColumns=True).drop(hits)
+
+
 def _entries(rules: DataFrame, blocked: DataFrame) -> DataFrame:
     """Both lists by `key`. Only rules have a `match`, and the greatest one wins."""
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))

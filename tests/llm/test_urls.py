@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,8 +56,10 @@ def test_the_filter_holds_every_key_and_few_others(spark):
     assert hits.where("id < 20000").count() == 20_000 and hits.where("id >= 20000").count() < 100
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
 @pytest.mark.parametrize("filter_bytes", [32, 1 << 20])
-def test_verdicts_are_exact_however_full_the_filter_is(spark, filter_bytes):
+def test_verdicts_are_exact_however_full_the_filter_is(spark, settings, filter_bytes, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     listed = ["http://shop.example.org/offer", "http://a.example.net/en/X?q=/1", None, "junk"]
     blocked = urls(spark, listed + [f"http://other.example/{number}" for number in range(2000)])
     pages = urls(spark, [url for url, *_ in VERDICTS * 2]).withColumns({"verdict": F.lit(1), "key": F.lit("mine")})
@@ -64,6 +68,21 @@ def test_verdicts_are_exact_however_full_the_filter_is(spark, filter_bytes):
     assert sorted(map(tuple, found), key=str) == sorted([(*row, "mine") for row in VERDICTS * 2], key=str)
 
 
+def shuffled_rows(plan) -> int:
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_cleared_pages_are_not_shuffled_however_many_pages_match(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    addresses = [f"http://site.example/{number}" for number in range(2000)]
+    pages = urls(spark, addresses + [None] * 1000).withColumns({"odd.name": F.lit(1), "Hits": F.lit(7)})
+    judged = judge_urls(pages, literal_rows(spark, RULES, RULE), urls(spark, addresses[:50]))
+    assert Counter((page.verdict, page.Hits) for page in judged.collect()) == {("block", 7): 50, ("allow", 7): 2950}
+    assert 100 <= shuffled_rows(judged._jdf.queryExecution().executedPlan()) < 200
+
+
 def test_empty_tables(spark):
     no_rules, nothing = literal_rows(spark, [], RULE), urls(spark, [])
     assert rows(judge_urls(urls(spark, ["http://a.net/"]), no_rules, nothing), "verdict") == [("allow",)]
