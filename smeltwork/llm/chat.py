@@ -41,26 +41,30 @@ def rotate_perspectives(
     - `input_ids` and their `loss_mask`. The two markers take the first two ids beyond the vocabulary, which
       no text can produce, so a turn that quotes a marker cannot pass for another speaker's.
 
-    A conversation is one part, number 0, unless it is longer than about `part_chars`. Then it is cut between
-    turns, and each part is rendered for those who speak in it. No turn is cut, and no task holds more than
-    a part at once.
+    A conversation is one part, number 0, unless it is longer than about `part_chars`. Then it comes in several,
+    divided between turns so that no task holds it all at once, and every participant gets every part, also
+    those in which they are silent. A part is a piece of a sample, not a sample: put end to end in the order of
+    `part`, which may skip numbers, a perspective's texts, ids and masks are those of the whole dialogue,
+    whatever `part_chars` is. Spans count from the start of their own part.
 
     The `system_speaker` keeps that role and has no perspective. Nor has a null speaker, whose turns are a
-    nameless user's; so a part with only such turns gives no row. A null text is empty, and a null `conv_id`
-    is one conversation. Turns go by `turn`, null first, then by speaker and text; repeated rows are repeated
-    turns. Other columns are ignored.
+    nameless user's; so a conversation with only such turns gives no row. A null text is empty, and a null
+    `conv_id` is one conversation. Turns go by `turn`, null first, then by speaker and text; repeated rows are
+    repeated turns. Other columns are ignored.
     """
     speaker = F.col("speaker").cast("string")
     turns = turns.select(
         F.struct("conv_id").alias("key"), "turn", speaker.alias("speaker"), text_or_empty().alias("text")
     )
     dialogue = F.sort_array(F.collect_list(F.struct("turn", "speaker", "text")))
-    participants = F.array_remove(F.array_compact(F.array_distinct("dialogue.speaker")), system_speaker)
+    numbered = _with_parts(turns, part_chars)
+    participants = turns.where(speaker != system_speaker).select("key", speaker.alias("perspective")).distinct()
+    # Only names and part numbers meet by conversation, so the texts of a long one stay spread over tasks.
+    wanted = materialize(numbered.select("key", "part").distinct().join(participants, "key"))
     views = (
-        _with_parts(turns, part_chars)
-        .groupBy("key", "part")
+        numbered.groupBy("key", "part")
         .agg(dialogue.alias("dialogue"))
-        .withColumn("perspective", F.explode(participants))
+        .join(wanted, ["key", "part"])
         .withColumn("segments", F.flatten(F.transform("dialogue", lambda turn: _segments(turn, system_speaker))))
         .select("key.conv_id", "part", "perspective", F.array_join("segments.text", "").alias("text"), "segments")
     )

@@ -35,6 +35,20 @@ def trained_on(sample):
     return [sample.text[start:end] for start, end in sample.loss_spans]
 
 
+def joined(samples):
+    """The text, spans, ids and mask of each conversation and perspective, with its parts put end to end."""
+    whole = {}
+    for sample in samples:
+        text, spans, ids, mask = whole.get((sample.conv_id, sample.perspective), ("", [], [], []))
+        whole[sample.conv_id, sample.perspective] = (
+            text + sample.text,
+            spans + [(len(text) + start, len(text) + end) for start, end in sample.loss_spans],
+            ids + sample.input_ids,
+            mask + sample.loss_mask,
+        )
+    return whole
+
+
 def test_each_participant_becomes_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be brief."), (1, 1, "Ann Lee", "Hi 😀"), (1, 2, "Bo", "Hello"), (1, 3, "Cy", "Hey")]
     ann, bo, cy = rotated(spark, turns)
@@ -73,6 +87,22 @@ def test_a_long_conversation_is_cut_between_turns(spark, many_partitions):
         assert own == [text for _, _, who, text in turns if who == speaker]
 
 
+@pytest.mark.parametrize("options", [{}, {"part_chars": 50}])
+def test_the_parts_join_up_to_the_whole_dialogue(spark, many_partitions, options):
+    long = "word 😀 " * 10_000
+    dialogues = {
+        1: [("user", long), ("assistant", "An answer.")],
+        2: [("system", long), ("Ann", "Hi"), ("Bo", "Hello"), ("Ann", None), ("Cy", "Bye")],
+        3: [("system", long), (None, "Nobody has a name.")],
+        4: [("Ann", "Hi")],
+        None: [("Bo", long), (None, long)],
+    }
+    turns = [(conv_id, n, *turn) for conv_id, dialogue in dialogues.items() for n, turn in enumerate(dialogue)]
+    parts, whole = rotated(spark, turns, **options), rotated(spark, turns, part_chars=10**9)
+    assert len(parts) > len(whole) == 7
+    assert joined(parts) == joined(whole)
+
+
 def test_nulls_ties_and_repeats(spark):
     turns = [
         (None, 1, "B", "b"), (None, 1, "B", "b"), (None, 1, None, "?"), (None, None, "B", None), (2, 0, "system", "")
