@@ -1,5 +1,8 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
+import re
+from importlib.resources import files
+
 # What a file that names no licence says. Any named licence in the same file outranks it.
 PROPRIETARY = "LicenseRef-Proprietary"
 
@@ -8,6 +11,11 @@ _GNU_NOTICE = (
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
     "later version."
 )
+_GNU_DISCLAIMER = (
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You "
+    "should have received a copy of the {name} along with this program."
+)
 _BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
@@ -83,10 +91,47 @@ _NOTICES = {
     PROPRIETARY: "All rights reserved.",
 }
 
+# The GNU file headers at full length.
+_HEADERS = {
+    spdx: f"{_NOTICES[spdx]} {_GNU_DISCLAIMER.format(name=names[0].partition(',')[0])}"
+    for spdx, names in _NAMES.items()
+    if "GPL" in spdx
+}
+
+# Whole published texts.
+_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name)
+    if file.name.endswith(".txt")
+}
+
+# These licences share most of their text with one of the above, and would be taken for it. Unless they have a file
+# in `license_texts`, that text stands in for theirs, under their own title.
+_RETITLED = {
+    "AGPL-3.0": re.sub(
+        r"(?i)GNU\s+(Affero\s+)?General",
+        lambda name: "GNU General" if name[1] else "GNU Affero General",
+        _TEXTS["GPL-3.0"].replace("13. Use with", "13. Remote Network Interaction; Use with"),
+    ),
+    **{
+        spdx: _TEXTS["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", title)
+        for spdx, title in {
+            "CC-BY-4.0": "Attribution",
+            "CC-BY-NC-4.0": "Attribution-NonCommercial",
+            "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+            "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+        }.items()
+    },
+}
+
 _SENTENCES = ("{}", "Licensed under {}", "Released under the {}", "This work is licensed under the {}")
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *_NOTICES.items(),
+    *_HEADERS.items(),
+    *(_RETITLED | _TEXTS).items(),
+    # This licence only adds permissions to the other, so the two often share a file.
+    ("LGPL-3.0", _TEXTS["LGPL-3.0"] + _TEXTS["GPL-3.0"]),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, sentence.format(name)) for spdx, names in _NAMES.items() for name in names for sentence in _SENTENCES),
 )

@@ -29,9 +29,10 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each row `(doc_id, repo, path, text)`, by `templates` of `(licence, wording)`.
 
-    A notice takes the licence of the closest template, if that reaches `min_cosine`. Of a file's notices, the
-    one that has most in common with its template counts. A file with none inherits from the recognised
-    licence file (`LICENSE`, `COPYING` and the like) in the nearest folder above it in the same `repo`.
+    A notice takes the licence of the closest template, if that reaches `min_cosine`. A licence file (`LICENSE`,
+    `COPYING` and the like) that matches as a whole has that licence, whichever others its lines mention.
+    Otherwise, of a file's notices, the one that has most in common with its template counts. A file with none
+    inherits from the recognised licence file in the nearest folder above it in the same `repo`.
     Ties go to the greater licence name, and then to the greater path.
 
     Returns `doc_id`, `repo`, `path`, `license`, its `cosine`, the `origin` (`own` or `inherited`) and the path
@@ -53,10 +54,11 @@ def scan_licenses(
             _notices(text_or_empty(), is_license_file).alias("notices"),
         )
     )
-    notices = read.select("file", "path", F.explode("notices").alias("text"))
+    notices = read.select("file", "path", F.inline("notices"))
     notices = notices.withColumn("notice", F.unhex(F.md5("text")))
     matches = materialize(_closest_templates(notices.select("notice", "text").distinct(), templates, min_cosine))
-    finding = F.struct((F.col("license") != PROPRIETARY).alias("named"), "overlap", "cosine", "license", "path")
+    named = (F.col("license") != PROPRIETARY).alias("named")
+    finding = F.struct(named, "whole", "overlap", "cosine", "license", "path")
     own = notices.join(matches, "notice").groupBy("file").agg(F.max(finding).alias("own"))
     judged = materialize(read.drop("notices").join(own, "file", "left"))
 
@@ -73,12 +75,17 @@ def scan_licenses(
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
+    """The `text` of each notice, and whether it is a `whole` licence file."""
     passages = F.concat(
         F.split(text, "\n"),
         F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
         F.array(F.when(is_license_file, text)),
     )
-    return F.when(text.rlike(_CUE), F.array_distinct(F.filter(passages, lambda passage: passage.rlike(_CUE))))
+    notices = F.transform(
+        F.array_distinct(F.filter(passages, lambda passage: passage.rlike(_CUE))),
+        lambda notice: F.struct(notice.alias("text"), (is_license_file & (notice == text)).alias("whole")),
+    )
+    return F.when(text.rlike(_CUE), notices)
 
 
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:

@@ -1,9 +1,11 @@
-"""The files here are made up for the tests."""
+"""The files here are made up for the tests, but for the licence texts that come with the system and with Spark."""
 
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,22 @@ from tests.support import rows
 
 FILES = "doc_id long, repo string, path string, text string"
 LONGEST = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+OF_SYSTEM, OF_SPARK = Path("/usr/share/common-licenses"), Path(pyspark.__file__).with_name("licenses")
+PUBLISHED = {
+    OF_SYSTEM / "Apache-2.0": "Apache-2.0",
+    OF_SYSTEM / "BSD": "BSD-3-Clause",
+    OF_SYSTEM / "CC0-1.0": "CC0-1.0",
+    OF_SYSTEM / "GPL-2": "GPL-2.0",
+    OF_SYSTEM / "GPL-3": "GPL-3.0",
+    OF_SYSTEM / "LGPL-2.1": "LGPL-2.1",
+    OF_SYSTEM / "LGPL-3": "LGPL-3.0",
+    OF_SYSTEM / "MPL-2.0": "MPL-2.0",
+    OF_SPARK / "LICENSE-CC0.txt": "CC0-1.0",
+    OF_SPARK / "LICENSE-bootstrap.txt": "MIT",
+    OF_SPARK / "LICENSE-d3.min.js.txt": "ISC",
+    OF_SPARK / "LICENSE-jquery.txt": "MIT",
+    OF_SPARK / "LICENSE-py4j.txt": "BSD-3-Clause",
+}
 
 
 def header(text, mark):
@@ -86,5 +104,15 @@ def test_files_inherit_from_the_nearest_licence_file_above(spark):
     assert Counter(found) == Counter((file[0], *result) for file, result in cases)
 
 
+def test_verbatim_licence_files_are_recognised_and_inherited(spark):
+    cases = [(file.read_text(encoding="utf-8"), name) for file, name in PUBLISHED.items() if file.exists()]
+    if not cases:
+        pytest.skip("no licence texts are installed")
+    records = [(n, str(n), *file) for n, (text, _) in enumerate(cases) for file in [("LICENSE", text), ("a/b.c", "")]]
+    found = scan_licenses(documents(spark, records, FILES))
+    assert rows(found, "doc_id", "license") == [(n, cases[n][1]) for n, *_ in records]
+    assert found.where("cosine < 0.8").isEmpty()
+
+
 def test_no_files(spark):
     assert rows(scan_licenses(documents(spark, [], FILES))) == []
