@@ -2,9 +2,11 @@
 
 The *notices* of a file are its comment blocks and its single lines, wherever they stand, that use a word of
 licensing; a licence file is also a notice as a whole. Notices and templates are sparse TF-IDF vectors of
-words and word pairs, and a join on the term gives their cosines.
+words and word pairs, and a join on the term gives their cosines. The weights come from the templates alone and
+copyright holders and years are left out, so a notice scores the same in every corpus.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,17 @@ from smeltwork.llm.steps import stored, text_or_empty
 from smeltwork.sources.datasets import literal_rows
 from smeltwork.sources.scratch import materialize
 
-_CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|\bcc[ -]by|gpl"
+_TERMS_CUE = r"licen[cs]|rights reserved|public domain|permission|redistribut|\bcc[ -]by|gpl"
+_CUE = rf"(?i)copyright|{_TERMS_CUE}"
+_TERMS_START = r"\b(?:all rights reserved|(?:licen[cs]ed|released|distributed) under|spdx-)"
+# A copyright sign, its years and its holders. These end with the line or the sentence (an initial ends none),
+# or before a clause that speaks of terms.
+_CREDIT = (
+    r"(?i)(?:(?:copyright:?|\(c\))(?=\h*+(?:\(c\)|©|\d{4}))|©|(?-i:Copyright(?=\h++\p{Lu})))"
+    r"(?:\(c\)|[©\d\h,–-])*+"
+    rf"(?:(?:(?!{_TERMS_CUE}|{_TERMS_START}|\h-\h)(?:[^\n,;|(.]|\.(?!\s)|(?<=\b\p{{L}})\.)){{0,200}}+"
+    rf"(?:[,;|(]|\h-\h|(?=\.\s|\n|\z|{_TERMS_START})))*+"
+)
 _COMMENT_BLOCK = r"(?md)/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z)|(?:^[ \t]*+(?:#|//|--|;|%).*+\n?+)++"
 _CODE_SUFFIX = "(py|js|ts|go|rs|rb|java|php|c|h|cpp)"
 _LICENSE_FILE = rf"(?i)^((un)?licen[cs]e|copying)([-_.](?!{_CODE_SUFFIX}\z)[^.]*(\.\d+)?)?(\.(txt|md|rst))?\z"
@@ -55,7 +67,7 @@ def scan_licenses(
         )
     )
     notices = read.select("file", "path", F.inline("notices"))
-    notices = notices.withColumn("notice", F.unhex(F.md5("text")))
+    notices = _without_credits(notices).withColumn("notice", F.unhex(F.md5("text")))
     matches = materialize(_closest_templates(notices.select("notice", "text").distinct(), templates, min_cosine))
     named = (F.col("license") != PROPRIETARY).alias("named")
     finding = F.struct(named, "whole", "overlap", "cosine", "license", "path")
@@ -88,6 +100,10 @@ def _notices(text: Column, is_license_file: Column) -> Column:
     return F.when(text.rlike(_CUE), notices)
 
 
+def _without_credits(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", F.regexp_replace("text", _CREDIT, " "))
+
+
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """The logarithmic `frequency` of each word and each pair of neighbouring words in each text."""
     words, one_spelling = F.col("words"), F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
@@ -103,24 +119,23 @@ def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
 def _closest_templates(notices: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
     """The `license` of each `notice` that is close to a template, with their `cosine` and `overlap`.
 
-    A term's rarity is taken over all distinct notices and the templates. Scores are rounded, so that the
-    order in which a sum was taken decides no tie.
+    A term's rarity is taken over the templates, and a term that none has weighs as much as one that a single
+    template has. Scores are rounded, so that the order in which a sum was taken decides no tie.
     """
     wordings = literal_rows(
         notices.sparkSession,
         [(n, *pair) for n, pair in enumerate(templates)],
         "template int, license string, text string",
     )
-    of_notices = materialize(_term_counts(notices, "notice"))
-    of_templates = _term_counts(wordings, "template", "license")
-    texts = of_notices.select("notice").distinct().count() + len(templates)
-    terms = of_notices.select("term").union(of_templates.select("term"))
-    rarities = materialize(terms.groupBy("term").agg(F.log((texts + 1) / F.count("*")).alias("rarity")))
+    of_notices = _term_counts(notices, "notice")
+    of_templates = materialize(_term_counts(_without_credits(wordings), "template", "license"))
+    rarest = math.log(len(templates) + 1)
+    rarities = of_templates.groupBy("term").agg((rarest - F.log(F.count("*"))).alias("rarity"))
 
     def weighted(counts: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         weights = materialize(
-            counts.join(rarities, "term")
-            .withColumn(f"{key}_weight", F.col("frequency") * F.col("rarity"))
+            counts.join(F.broadcast(rarities), "term", "left")
+            .withColumn(f"{key}_weight", F.col("frequency") * F.coalesce("rarity", F.lit(rarest)))
             .drop("frequency", "rarity")
         )
         return weights, weights.groupBy(key).agg(F.sqrt(F.sum(F.col(f"{key}_weight") ** 2)).alias(f"{key}_norm"))

@@ -67,9 +67,9 @@ def test_cosines_match_dense_vectors(spark):
     notices = ["a license to copy", "license to sell, no less", "license"]
     texts = [text.replace(",", "").split() for text in (*notices, *dict(templates).values())]
     counts = [Counter(words + list(zip(words, words[1:], strict=False))) for words in texts]
-    spread = Counter(term for own in counts for term in own)
+    spread = {term: max(1, sum(term in template for template in counts[3:])) for own in counts for term in own}
     vectors = [
-        [(1 + math.log(own[term])) * math.log(6 / n) if own[term] else 0 for term, n in spread.items()]
+        [(1 + math.log(own[term])) * math.log(3 / n) if own[term] else 0 for term, n in spread.items()]
         for own in counts
     ]
 
@@ -114,5 +114,33 @@ def test_verbatim_licence_files_are_recognised_and_inherited(spark):
     assert found.where("cosine < 0.8").isEmpty()
 
 
+def test_a_file_keeps_its_licence_among_copies_with_other_holders(spark):
+    chance = random.Random(0)
+    names = ["MIT", "BSD-3-Clause"] * 100 + ["MIT"] * 9_900
+    texts = [
+        f"Copyright (c) {1990 + n % 35} {prose(chance, 3)}\nAll rights reserved.\n\n{LONGEST[name]}"
+        for n, name in enumerate(names)
+    ]
+    files = documents(spark, [(n, str(n), "LICENSE", text) for n, text in enumerate(texts)], FILES)
+    alone = dict(rows(scan_licenses(files.where("doc_id < 2")), "license", "cosine"))
+    assert rows(scan_licenses(files), "doc_id", "license", "cosine") == [
+        (n, name, alone[name]) for n, name in enumerate(names)
+    ]
+
+
+def test_terms_on_the_line_of_a_copyright_holder_count(spark):
+    expected = {
+        "Copyright (c) 2019-2021 Ann B. Lee <ann@example.org>. Released under the MIT License.": "MIT",
+        "/* © 2020 Ann Lee, Bo Chen and contributors | MIT License */": "MIT",
+        "Copyright 2020 Ann Lee, licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "Copyright (C) 2020 Harbour Lantern Works, Inc. All rights reserved.": PROPRIETARY,
+        "Copyright 2020 Ann Lee All Rights Reserved": PROPRIETARY,
+        "Copyright 2020 MIT": None,
+        "Copyright 2020 " + "Ann Lee, " * 50_000: None,
+    }
+    files = documents(spark, [(n, "r", f"f{n}", text) for n, text in enumerate(expected)], FILES)
+    assert rows(scan_licenses(files), "doc_id", "license") == list(enumerate(expected.values()))
+
+
 def test_no_files(spark):
     assert rows(scan_licenses(documents(spark, [], FILES))) == []
