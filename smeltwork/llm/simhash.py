@@ -1,18 +1,20 @@
 """SimHash fingerprints (Charikar, 2002), and an exact search for close ones (Manku, Jain and Sarma, 2007).
 
+The blocks of bits that key each table are chosen by a covering code (Pagh, 2016), which needs few tables.
 Only Spark's own expressions are used.
 """
 
-import math
-import operator
+from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations, count
+from statistics import mean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.functions.columns import column
-from smeltwork.llm.steps import WORD, text_or_empty
+from smeltwork.llm.steps import WORD, store, text_or_empty
+from smeltwork.llm.workers import task_count
+from smeltwork.operators.skew import hashed_side
 from smeltwork.sources.scratch import materialize
 
 BITS = 64
@@ -20,7 +22,9 @@ _HALF = BITS // 2
 _MAX_WEIGHT = 12
 # A crowded bucket is cut into parts of about this many fingerprints.
 _PART = 512
-_MAX_TABLES = 200
+# So many tables are shuffled at a time, which bounds the disk space that a fingerprint needs.
+_TABLES_AT_ONCE = 32
+_MAX_TABLES = 8 * _TABLES_AT_ONCE
 
 
 def simhash(docs: DataFrame, by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -71,7 +75,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 def near_pairs(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Every pair `fingerprint < other` of values in that column that differ in `radius` bits at most."""
-    found = _search(_distinct(prints), radius)
+    found = reduce(DataFrame.unionByName, _searches(_distinct(prints), radius))
     return found.select("fingerprint", F.explode("near.fingerprint").alias("other")).where("fingerprint < other")
 
 
@@ -82,13 +86,14 @@ def with_neighbours(prints: DataFrame, radius: int = 3) -> DataFrame:
     They replace any columns of those names. A null fingerprint is near nothing, and gets null for both.
     """
     distinct = _distinct(prints)
-    others = _search(distinct, radius).select(
+    summary = (
         "fingerprint",
         F.aggregate("near.copies", F.lit(0).cast("long"), lambda total, copies: total + copies).alias("copies"),
         F.array_min("near.first_id").alias("first_id"),
     )
+    others = [store(found.select(*summary)) for found in _searches(distinct, radius)]
     around = (
-        distinct.unionByName(others)
+        reduce(DataFrame.unionByName, others, distinct)
         .groupBy("fingerprint")
         .agg((F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id"))
     )
@@ -103,48 +108,93 @@ def _distinct(prints: DataFrame) -> DataFrame:
 def table_masks(radius: int, fingerprints: int) -> list[int]:
     """The bits that each table is keyed by. Fingerprints within `radius` agree on those of at least one.
 
-    The bits are dealt into blocks, of which at most `radius` differ. Each table moves another choice of all
-    but that many blocks to the front. Blocks are added until keys are long enough to keep buckets small.
+    The bits are dealt into groups whose limits add up to more than `radius`, so that in some group fewer bits
+    differ than its limit. Fewer groups make more tables with longer keys. There are as few as can be searched
+    at once, and fewer still if unrelated fingerprints would crowd the buckets.
     """
     if not 0 <= radius < _HALF:
         raise ValueError(f"the radius must lie between 0 and {_HALF - 1}")
-    for blocks in count(radius + 1):
-        key_bits = BITS * (blocks - radius) // blocks
-        if key_bits >= fingerprints.bit_length() + 6 or math.comb(blocks + 1, radius) > _MAX_TABLES:
+    masks, affordable = [], _TABLES_AT_ONCE
+    for groups in range(radius + 1, 0, -1):
+        limits = [len(range(first, radius + 1, groups)) for first in range(groups)]
+        if sum(2**limit - 1 for limit in limits) > affordable:
             break
-    dealt = [sum(1 << bit for bit in range(first, BITS, blocks)) for first in range(blocks)]
-    masks = (reduce(operator.or_, chosen) for chosen in combinations(dealt, blocks - radius))
+        masks = [mask for first, limit in enumerate(limits) for mask in _covering(range(first, BITS, groups), limit)]
+        by_chance = fingerprints * mean(0.5 ** mask.bit_count() for mask in masks)
+        affordable = _MAX_TABLES if by_chance > _PART / 2 else _TABLES_AT_ONCE
     return [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
 
 
-def _search(distinct: DataFrame, radius: int) -> DataFrame:
-    """Rows of a `fingerprint` and an array of others `near` it, in which each of those is exactly once.
+def _covering(bits: range, limit: int) -> list[int]:
+    """Masks of about half of `bits` each, of which one avoids any choice of fewer than `limit` bits.
 
-    A pair is reported by the first table that brings it together.
+    Blocks and masks are numbered by the nonzero binary vectors of length `limit`, and a mask has the blocks
+    that are not orthogonal to it. Some vector is orthogonal to any that are fewer than `limit`, so a bit may
+    go into any block. It goes where it lengthens the shortest keys.
     """
-    masks = F.array(*[F.lit(mask).cast("long") for mask in table_masks(radius, distinct.count())])
-    own, bucket = F.col("fingerprint"), ["table", "key"]
-    entries = distinct.select("*", F.posexplode(masks).alias("table", "key")).withColumn(
-        "key", own.bitwiseAND(F.col("key"))
-    )
-    shared = (
-        entries.groupBy(*bucket)
-        .count()
-        .where("count > 1")
-        .select(*bucket, F.ceil(F.col("count") / _PART).alias("parts"))
-    )
-    members = materialize(entries.join(materialize(shared), bucket))
-    parts = members.groupBy(*bucket, F.pmod(F.xxhash64(own), F.col("parts")).alias("part")).agg(
-        F.collect_list(F.struct(own, "copies", "first_id")).alias("members")
-    )
+    vectors = range(1, 2**limit)
+    blocks = [[vector for vector in vectors if (vector & block).bit_count() % 2] for block in vectors]
+    masks = dict.fromkeys(vectors, 0)
+    for bit in bits:
+        collisions = {vector: 0.5 ** mask.bit_count() for vector, mask in masks.items()}
+        gains = [sum(map(collisions.get, block)) for block in blocks]
+        for vector in blocks[gains.index(max(gains))]:
+            masks[vector] |= 1 << bit
+    return list(masks.values())
+
+
+def _searches(distinct: DataFrame, radius: int) -> Iterator[DataFrame]:
+    """For a few tables at a time, rows of a `fingerprint` and an array of others `near` it.
+
+    Each of those is in exactly one array: a pair is reported by the first table that brings it together.
+    """
+    fingerprints = distinct.count()
+    masks = table_masks(radius, fingerprints)
+    for first in range(0, len(masks), _TABLES_AT_ONCE):
+        batch = masks[first : first + _TABLES_AT_ONCE]
+        tiles = _tiles(distinct, batch, task_count(distinct.sparkSession, fingerprints * len(batch)))
+        yield _near_members(tiles.withColumn("table", F.col("table") + first), masks, radius)
+
 
-    def new_and_near(member: Column) -> Column:
-        differing = own.bitwiseXOR(member["fingerprint"])
-        met_earlier = F.exists(F.slice(masks, 1, F.col("table")), lambda mask: differing.bitwiseAND(mask) == 0)
-        return F.bit_count(differing).between(1, radius) & ~met_earlier
+def _longs(values: list[int]) -> Column:
+    return F.array(*[F.lit(value).cast("long") for value in values])
 
+
+def _tiles(distinct: DataFrame, masks: list[int], tasks: int) -> DataFrame:
+    """The `members` of each bucket, or if it is crowded those of each pair of its parts `low <= high`."""
+    own, bucket, part = F.col("fingerprint"), ["table", "key"], F.col("part")
+    entries = (
+        distinct.repartition(tasks, own)
+        .select("*", F.posexplode(_longs(masks)).alias("table", "key"))
+        .withColumn("key", own.bitwiseAND(F.col("key")))
+    )
+    sizes = entries.repartition(tasks, *bucket).groupBy(*bucket).agg(F.ceil(F.count("*") / _PART).alias("parts"))
+    crowded = store(sizes.where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    # Spark takes the entries to be as few as the fingerprints. As the left of an outer join they are never broadcast.
     return (
-        members.select(own, *bucket, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        .join(parts, [*bucket, "part"])
-        .select(own, F.filter("members", new_and_near).alias("near"))
+        entries.join(hashed_side(crowded), bucket, "left")
+        .withColumn("part", F.pmod(F.xxhash64(own), parts))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumns({"low": F.least(part, "partner"), "high": F.greatest(part, "partner")})
+        .repartition(tasks, *bucket, "low", "high")
+        .groupBy(*bucket, "low", "high")
+        .agg(F.collect_list(F.struct(own, "copies", "first_id", part)).alias("members"))
     )
+
+
+def _near_members(tiles: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Compare the members of each tile in place. Only those that gain a neighbour there become rows."""
+    earlier_masks = F.slice(_longs(masks), 1, F.col("table"))
+
+    def with_near(own: Column) -> Column:
+        def new_and_near(other: Column) -> Column:
+            differing = own["fingerprint"].bitwiseXOR(other["fingerprint"])
+            meet_here = (F.col("low") == F.col("high")) | (own["part"] != other["part"])
+            met_earlier = F.exists(earlier_masks, lambda mask: differing.bitwiseAND(mask) == 0)
+            return (F.bit_count(differing) <= radius) & (differing != 0) & meet_here & ~met_earlier
+
+        return F.struct(own["fingerprint"].alias("fingerprint"), F.filter("members", new_and_near).alias("near"))
+
+    compared = F.when(F.size("members") > 1, F.transform("members", with_near))
+    return tiles.select(F.inline(F.filter(compared, lambda member: F.size(member["near"]) > 0)))

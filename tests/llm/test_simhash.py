@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from smeltwork.llm.simhash import near_pairs, simhash, table_masks, with_neighbours
@@ -68,5 +69,52 @@ def test_the_search_matches_brute_force_in_a_crowd(spark, radius):
     assert rows(near_pairs(table, radius)) == sorted(pairs)
 
 
+@pytest.mark.parametrize("radius", [1, 4, 7, 12, 31])
+@pytest.mark.parametrize("fingerprints", [10**5, 10**9])
+def test_some_table_survives_at_any_radius(radius, fingerprints):
+    masks, chance = table_masks(radius, fingerprints), random.Random(radius)
+    for _ in range(5000):
+        differing = sum(1 << bit for bit in chance.sample(range(64), radius))
+        assert any(mask & differing == 0 for mask in masks)
+
+
+@pytest.mark.parametrize("fingerprints", [10**5, 10**7, 10**9])
+def test_a_fingerprint_meets_few_unrelated_ones_in_any_corpus(fingerprints):
+    assert sum(fingerprints / 2 ** apart(mask, 0) for mask in table_masks(7, fingerprints)) < 10_000
+
+
+def test_the_many_tables_of_a_large_corpus_report_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr("smeltwork.llm.simhash.table_masks", lambda radius, _: table_masks(radius, 10**9))
+    chance = random.Random(0)
+    centres = [chance.getrandbits(64) for _ in range(100)]
+    moved = [centre ^ sum(1 << bit for bit in chance.sample(range(64), n)) for centre in centres for n in (0, 7, 8)]
+    prints = list(map(signed, moved))
+    near = [[n for n, other in enumerate(prints) if apart(own, other) <= 7] for own in prints]
+    found = with_neighbours(documents(spark, enumerate(prints), PRINTS), 7)
+    assert rows(found, "doc_id", "n_near", "first_near_id") == [(n, len(ids) - 1, ids[0]) for n, ids in enumerate(near)]
+
+
+def broadcasts(plan):
+    children = plan.children()
+    below = [found for n in range(children.size()) for found in broadcasts(children.apply(n))]
+    return below + [plan.toString()] * (plan.nodeName() == "BroadcastExchange")
+
+
+def test_table_entries_are_neither_broadcast_nor_stored(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": False})
+    write, sent, stored = DataFrameWriter.parquet, [], []
+
+    def watched(writer, path):
+        write(writer, path)
+        sent.extend(broadcasts(writer._df._jdf.queryExecution().executedPlan()))
+        stored.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    unrelated = spark.range(40_000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("fingerprint"))
+    assert with_neighbours(unrelated, 7).where("n_near = 0").count() == 40_000
+    assert not any("Generate" in plan for plan in sent)
+    assert max(stored) == 40_000
+
+
 def test_no_documents(spark):
     assert rows(with_neighbours(simhash(documents(spark, [])))) == []
