@@ -64,13 +64,32 @@ class _NoRedirects(urllib.request.HTTPRedirectHandler):
         return None
 
 
+class _Client:
+    """One opener for all requests of a task. Making one reads every trusted certificate, which is slow."""
+
+    def __init__(self) -> None:
+        self._lock, self._opener = threading.Lock(), None
+
+    def __reduce__(self) -> tuple:
+        # Neither a lock nor a TLS context can be sent to the executors.
+        return type(self), ()
+
+    def opener(self) -> urllib.request.OpenerDirector:
+        with self._lock:
+            self._opener = self._opener or urllib.request.build_opener(_NoRedirects)
+            return self._opener
+
+
+_CLIENT = _Client()
+
+
 def http_get(url: str, user_agent: str, timeout_seconds: int) -> tuple[int, str | None]:
     """One GET: its status, and its body as text if it succeeded or its target if it redirects."""
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError("not an HTTP address")
     request = urllib.request.Request(url, headers={"User-Agent": user_agent})
     try:
-        with urllib.request.build_opener(_NoRedirects).open(request, timeout=timeout_seconds) as reply:
+        with _CLIENT.opener().open(request, timeout=timeout_seconds) as reply:
             return reply.status, reply.read().decode(reply.headers.get_content_charset("utf-8"), "replace")
     except urllib.error.HTTPError as refusal:
         with refusal:

@@ -2,15 +2,18 @@
 
 import gzip
 import io
+import ssl
 import time
 import urllib.error
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from email.message import Message
 from types import SimpleNamespace
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import cloudpickle
 
 from smeltwork import Run
 from smeltwork.operators.cleanse import add_audit_columns
@@ -136,6 +139,20 @@ def test_http_get_sends_its_headers_and_decodes_the_body(monkeypatch):
         http_get("file:///page.html", "agent", 20)
 
 
+def test_a_task_reads_the_trusted_certificates_once(monkeypatch):
+    def urlopen(opener, request, timeout):
+        return addinfourl(io.BytesIO(request.full_url.encode()), Message(), request.full_url, 200)
+
+    contexts, urls = [], [f"https://docs{number}.example/" for number in range(20)]
+    monkeypatch.setattr(urllib.request.OpenerDirector, "open", urlopen)
+    assert http_get(urls[0], "agent", 20) == (200, urls[0])
+    monkeypatch.setattr(ssl.SSLContext, "load_default_certs", lambda context, *_: contexts.append(context))
+    in_task = cloudpickle.loads(cloudpickle.dumps(http_get))
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(lambda url: in_task(url, "agent", 20), urls)) == [(200, url) for url in urls]
+    assert [(context.verify_mode, context.check_hostname) for context in contexts] == [(ssl.CERT_REQUIRED, True)]
+
+
 def test_one_run_at_a_time_holds_a_namespace(namespace):
     with RunLedger(namespace).attempt("first"):
         for rival in ("first", "second"):
