@@ -13,7 +13,7 @@ holds it, so a passage that is in a third of all documents makes no task larger.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ _SPANS = "doc_id long, start long, end long"
 # The most bytes that two sorts of 64-bit numbers put in order.
 _FIRST_DEPTH = 13
 _SAMPLES_PER_RANGE = 32
+# Blocks take their new ranks in so many turns: the shuffle that joins them with their replies is a copy of both.
+_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -82,8 +84,8 @@ def repeated_windows(passages: DataFrame, window: int) -> DataFrame:
             return _later_occurrences(blocks, step, splitters)
         earlier, folder = folder, scratch_folder(spark, "ranks")
         with temporary_scratch():
-            reranked, width = _reranked(blocks, step, splitters, range_size)
-            blocks = store(reranked, folder)
+            shares, width = _reranked(blocks, step, splitters, range_size)
+            blocks = reduce(DataFrame.union, [store(share, folder / str(turn)) for turn, share in enumerate(shares)])
         earlier.remove()
         step = _Pass(known=step.depth, depth=min(2 * step.depth, window), width=width)
     return passages.select("doc_id", "start", F.col("start").alias("end")).limit(0)
@@ -162,19 +164,23 @@ def _requests(blocks: DataFrame, step: _Pass, splitters: np.ndarray, with_owners
     return map_batches(blocks, send, "block long, range long, keys binary" + ", owners binary" * with_owners)
 
 
-def _exchange(blocks: DataFrame, requests: DataFrame, answer: partial, receive: partial, schema: str) -> DataFrame:
-    """Let each range `answer` its requests, and each block `receive` the answers to its keys in order."""
+def _replies(requests: DataFrame, answer: partial) -> DataFrame:
+    """Let each range `answer` its requests."""
+    # Storing the replies frees the requests, which are larger, before the new ranks take up room.
+    return store(map_groups(requests, "range", answer, "block long, range long, answers binary"))
+
+
+def _delivered(blocks: DataFrame, replies: DataFrame, receive: partial, schema: str) -> DataFrame:
+    """Let each block `receive` the answers to its keys in order."""
 
     def deliver(block: pa.Table, replies: pa.Table) -> pa.Table:
         return receive(block, from_cells(replies.sort_by("range")["answers"])[0])
 
-    # Storing the replies frees the requests, which are larger, before the new ranks take up room.
-    replies = store(map_groups(requests, "range", answer, "block long, range long, answers binary"))
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(deliver, schema)
 
 
-def _reranked(blocks: DataFrame, step: _Pass, splitters: np.ndarray, range_size: int) -> tuple[DataFrame, int]:
-    """The blocks that have open positions after this pass, with their new ranks, and the bytes per rank.
+def _reranked(blocks: DataFrame, step: _Pass, splitters: np.ndarray, range_size: int) -> tuple[list[DataFrame], int]:
+    """For each turn the blocks that have open positions after this pass, with their new ranks; and the bytes per rank.
 
     Each range numbers its keys within a stretch of its own, four times its expected size. The ranks
     therefore have gaps but are in the order of the suffixes, and no range waits for another's count.
@@ -182,8 +188,10 @@ def _reranked(blocks: DataFrame, step: _Pass, splitters: np.ndarray, range_size:
     stretch = 4 * range_size
     width = math.ceil((2 * stretch * (len(splitters) + 1) + 1).bit_length() / 8)
     requests = _requests(blocks, step, splitters, with_owners=False)
-    answer, receive = partial(_rank_range, step, stretch, width), partial(_take_ranks, step, width)
-    return _exchange(blocks, requests, answer, receive, f"block long, {_PASSAGES}"), width
+    replies = _replies(requests, partial(_rank_range, step, stretch, width))
+    receive, schema = partial(_take_ranks, step, width), f"block long, {_PASSAGES}"
+    turns = (F.pmod(F.xxhash64("block"), F.lit(_TURNS)) == turn for turn in range(_TURNS))
+    return [_delivered(blocks.where(due), replies.where(due), receive, schema) for due in turns], width
 
 
 def _rank_range(step: _Pass, stretch: int, width: int, requests: pa.Table) -> pa.Table:
@@ -210,8 +218,8 @@ def _take_ranks(step: _Pass, width: int, block: pa.Table, answers: np.ndarray) -
 
 def _later_occurrences(blocks: DataFrame, step: _Pass, splitters: np.ndarray) -> DataFrame:
     """The last pass, in which equal keys are equal windows and the answer is the first document to have one."""
-    requests = _requests(blocks, step, splitters, with_owners=True)
-    return _exchange(blocks, requests, partial(_first_owners, step), partial(_spans_of, step), _SPANS)
+    replies = _replies(_requests(blocks, step, splitters, with_owners=True), partial(_first_owners, step))
+    return _delivered(blocks, replies, partial(_spans_of, step), _SPANS)
 
 
 def _first_owners(step: _Pass, requests: pa.Table) -> pa.Table:

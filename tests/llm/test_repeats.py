@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from smeltwork.llm import queries
 from smeltwork.llm.doubling import _dense_ranks, repeated_windows
 from smeltwork.llm.repeats import remove_repeats
+from smeltwork.llm.steps import store
 from smeltwork.llm.workers import TASK_ENTRIES
 from tests.llm.corpus import documents, edited, generated, prose
 from tests.support import data_dir, rows
@@ -84,5 +85,22 @@ def test_sorting_ends_when_every_rank_is_unique(spark):
     ) == []
 
 
+def test_no_shuffle_copies_most_of_the_ranks_at_once(spark, settings, monkeypatch):
+    def watched(table, folder=None):
+        written = store(table, folder)
+        if "symbols" in written.columns:
+            block_counts.append(written.count())
+        return written
+
+    block_counts = []
+    settings({TASK_ENTRIES: 2000})
+    monkeypatch.setattr("smeltwork.llm.doubling.store", watched)
+    records = [(doc_id, 0, random.Random(doc_id // 2).randbytes(500), 0) for doc_id in range(90)]
+    passages = documents(spark, records, "doc_id long, start long, text binary, likeness long")
+    assert rows(repeated_windows(passages, 26)) == [(doc_id, 0, 500) for doc_id in range(1, 90, 2)]
+    blocks, *reranked = block_counts
+    assert sum(reranked) == blocks and max(reranked) < 0.6 * blocks
+
+
 def test_no_documents(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
