@@ -94,10 +94,14 @@ def test_the_many_tables_of_a_large_corpus_report_each_pair_once(spark, monkeypa
     assert rows(found, "doc_id", "n_near", "first_near_id") == [(n, len(ids) - 1, ids[0]) for n, ids in enumerate(near)]
 
 
-def broadcasts(plan):
+def plan_nodes(plan, name):
     children = plan.children()
-    below = [found for n in range(children.size()) for found in broadcasts(children.apply(n))]
-    return below + [plan.toString()] * (plan.nodeName() == "BroadcastExchange")
+    below = [found for n in range(children.size()) for found in plan_nodes(children.apply(n), name)]
+    return below + [plan] * (plan.nodeName() == name)
+
+
+def broadcasts(plan):
+    return [node.toString() for node in plan_nodes(plan, "BroadcastExchange")]
 
 
 def test_table_entries_are_neither_broadcast_nor_stored(spark, settings, monkeypatch):
@@ -116,5 +120,23 @@ def test_table_entries_are_neither_broadcast_nor_stored(spark, settings, monkeyp
     assert max(stored) == 40_000
 
 
+def test_no_step_of_the_search_makes_rows_faster_than_the_corpus_grows(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": False})
+    write, made = DataFrameWriter.parquet, {2000: [], 10_000: []}
+
+    def watched(writer, path):
+        write(writer, path)
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        for node in plan_nodes(execution.executedPlan(), "Generate"):
+            made[size].append(node.longMetric("numOutputRows").value())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    for size in made:
+        with_neighbours(spark.range(size).selectExpr("id AS doc_id", "xxhash64(id) AS fingerprint"), 7)
+    assert max(made[2000]) > 2000
+    assert all(large <= 5 * small for small, large in zip(*made.values(), strict=True))
+
+
 def test_no_documents(spark):
     assert rows(with_neighbours(simhash(documents(spark, [])))) == []
