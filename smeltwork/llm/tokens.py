@@ -8,7 +8,6 @@ fragment once, and the ids are put together again by array lookups. They are exa
 import json
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from smeltwork.llm.arrays import from_cells, offsets_of, run_offsets, to_cells
-from smeltwork.llm.workers import byte_lengths, slices
+from smeltwork.llm.arrays import from_cells, run_offsets, to_cells
+from smeltwork.llm.workers import byte_lengths, kept, release_memory, slices
 
 # Each batch is matched against the whole cache, so batches should be about this large.
 BATCH_BYTES = 4 << 20
@@ -42,8 +41,8 @@ class Vocabulary:
         return cls(spark.sparkContext.broadcast(path.read_text(encoding="utf-8")))
 
     def encoder(self, parse_special: bool) -> "Encoder":
-        """This process's encoder, whose cache lasts from one task to the next."""
-        return _shared_encoder(self.definition.value, parse_special)
+        """This process's encoder, whose cache lasts from one task to the next while they tokenize."""
+        return kept(_task_encoder, self.definition.value, parse_special)
 
 
 class Encoder:
@@ -60,19 +59,24 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, end to end, and the offsets of each text's. Null is the empty text."""
+        fragments, firsts = self._fragments(texts)
+        release_memory()
+        ids = self._ids_of(fragments.dictionary).take(fragments.indices)
+        release_memory()
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
+
+    def _fragments(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The fragments of all `texts`, end to end, and the offsets of each text's."""
         data, offsets = from_cells(texts)
         bounds = run_offsets(self._cuts(data, offsets))
-        fragments = to_cells(data, bounds).dictionary_encode()
-        ids = self._ids_of(fragments.dictionary).take(fragments.indices)
-        firsts = offsets_of(ids.value_lengths().to_numpy())
-        return ids.flatten().to_numpy(), firsts[np.searchsorted(bounds, offsets)]
+        return to_cells(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where fragments begin: with a text, around the last white space before a word, and at its punctuation."""
         cuts = np.zeros(len(data) + 1, bool)
         if self._solid is not None:
             here, after = data[:-1], data[1:]
-            word_follows = np.append(self._solid.take(data), False)
+            word_follows = np.append(self._solid[data], False)
             word_follows[offsets] = False
             word_follows = word_follows[1:-1]
             last_line_end = (here == ord("\n")) & word_follows
@@ -104,8 +108,7 @@ class Encoder:
         return pa.table({"fragment": fragments, "ids": pa.array(ids, pa.list_(pa.uint32()))})
 
 
-@lru_cache(maxsize=1)
-def _shared_encoder(definition: str, parse_special: bool) -> Encoder:
+def _task_encoder(definition: str, parse_special: bool) -> Encoder:
     # A task has one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition, parse_special)

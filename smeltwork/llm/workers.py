@@ -1,8 +1,10 @@
 """Running array code in Spark's Python workers."""
 
+import ctypes
 import math
+import sys
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -24,6 +26,10 @@ _SLICE_BYTES = 1 << 19
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 TASK_ENTRIES = "spark.smeltwork.taskEntries"
 
+# What this worker keeps from one task to the next, and which of that the running task has asked for.
+_kept: dict[Hashable, object] = {}
+_asked_for: set[Hashable] = set()
+
 
 def task_entries(spark: SparkSession) -> int:
     """How many index entries a task sorts at once, in some 100 bytes of memory each.
@@ -76,12 +82,41 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def kept[T](make: Callable[..., T], *arguments: Hashable) -> T:
+    """`make(*arguments)`, which this worker keeps until a task of `map_batches` does without it."""
+    _asked_for.add(key := (make, *arguments))
+    if key not in _kept:
+        _kept[key] = make(*arguments)
+    return _kept[key]
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Arrow and numpy have an allocator each. Both hold on to the room of their largest batch, which neither the
+    other nor the executor can then use, and a worker lives as long as its executor.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def _run_task(
+    work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    _asked_for.clear()
+    yield from (made for batch in batches for made in work(batch))
+    for key in _kept.keys() - _asked_for:
+        del _kept[key]
+    release_memory()
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Replace each batch of rows by the batches that `work` makes of it."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (made for batch in batches for made in work(batch)), schema)
+    return rows.mapInArrow(lambda batches: _run_task(work, batches), schema)
 
 
 def map_texts(
